@@ -1,7 +1,7 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -23,6 +23,11 @@ class DateRange(NamedTuple):
         return (self.last - self.first).days + 1
 
 
+def utc_now() -> datetime:
+    """The current UTC time without a zone, as the logs and load stamps hold it."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

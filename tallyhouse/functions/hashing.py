@@ -16,5 +16,4 @@ def secret_digest(salt: str, purpose: str, key: Column) -> Column:
 
 def secret_draw(salt: str, purpose: str, key: Column, choices: int) -> Column:
     """One of 0 .. choices - 1 for a key, all equally likely."""
-    sixty_bits = F.conv(F.substring(secret_digest(salt, purpose, key), 1, 15), 16, 10)
-    return sixty_bits.cast("long") % choices
+    return F.pmod(F.xxhash64(secret_digest(salt, purpose, key)), choices)

@@ -1,9 +1,5 @@
 """Text comparison as the warehouse means it: case and trailing spaces carry no meaning."""
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +22,9 @@ def fold_case(text: Column | str) -> Column:
     return F.lower(F.translate(text, "İıſΣς", "iisσσ"))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The OR of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+def occurrences(text: Column, sign: str) -> Column:
+    """How often one ASCII character occurs in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(sign)))
 
 
 def sql_string(text: str) -> str:

@@ -1,8 +1,6 @@
 """Estimate what marketing adds to revenue, beyond what the calendar explains."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY_TOTAL, ratio
@@ -33,7 +31,7 @@ def attribute_revenue(
     `standard_error`s of zero it can't be told from noise. It is an association, not the result of
     an experiment, and may be negative. The attributed amounts add up to the revenue.
     """
-    controls = calendar_features(CALENDAR.last)
+    controls = calendar_features(CALENDAR.last, "days_seen")
     days = _trading_days(revenue, campaigns, social_days, dim_date)
     days = checkpoint(
         _with_exposures(days, carry_over_days).withColumns(
@@ -89,17 +87,15 @@ def _trading_days(
         .agg(F.avg("reach"))
     )
     earned = revenue_by_day(revenue.where(F.col("revenue_type").isNotNull()))
-    by_day = Window.orderBy("date_key")
-    until, since = (
-        F.count("total_revenue").over(by_day.rowsBetween(*frame))
-        for frame in ((Window.unboundedPreceding, 0), (0, Window.unboundedFollowing))
-    )
+    earning_day = F.when(F.isnotnull("total_revenue"), F.col("date_key"))
+    first, last = F.min(earning_day).over(_all_days()), F.max(earning_day).over(_all_days())
     return (
         dim_date.join(earned, "date_key", "left")
         .join(emails, "date_key", "left")
         .join(reach, "date_key", "left")
-        .withColumn("trading", (until > 0) & (since > 0))
+        .withColumn("trading", F.col("date_key").between(first, last))
         .where("trading")
+        .withColumn("days_seen", F.count("*").over(_all_days()))
         .fillna(0, ["total_revenue", "email"])
     )
 
@@ -109,8 +105,13 @@ def _with_exposures(days: DataFrame, carry_over_days: int) -> DataFrame:
 
     A day that a social channel didn't report takes the level of the days just before it.
     """
-    lately = Window.orderBy("date_key").rowsBetween(1 - carry_over_days, 0)
+    lately = _all_days().orderBy("date_key").rowsBetween(1 - carry_over_days, 0)
     levels = {name: F.greatest(F.avg(name).over(lately), F.lit(0.0)) for name in CHANNELS}
-    relative = {name: ratio(name, F.avg(name).over(Window.partitionBy())) for name in CHANNELS}
-    exposures = {name: F.log1p(F.zeroifnull(level)) / math.log(2) for name, level in relative.items()}
+    relative = {name: ratio(name, F.avg(name).over(_all_days())) for name in CHANNELS}
+    exposures = {name: F.log2(1 + F.zeroifnull(level)) for name, level in relative.items()}
     return days.withColumns(levels).withColumns({**exposures, "special_events": has_event()})
+
+
+def _all_days() -> WindowSpec:
+    """One window over the whole series, which has one row per day of the calendar."""
+    return Window.partitionBy()

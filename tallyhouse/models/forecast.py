@@ -29,29 +29,25 @@ def forecast_revenue(
     from the days before the horizon. The baseline is the daily mean of the year before it.
     """
     day, kind, actual = F.col("date_key"), F.col("revenue_type"), F.col("actual_revenue")
-    features = {**calendar_features(horizon.first), "event": has_event()}
+    features = {**calendar_features(horizon.first, "days_seen"), "event": has_event()}
     daily = revenue.groupBy(F.col("transaction_date").alias("date_key"), kind).agg(
         F.sum("transaction_amount").alias("amount")
     )
     same_type = Window.partitionBy(kind)
     last_year = day.between(horizon.first - timedelta(BASELINE_DAYS), horizon.first - timedelta(1))
     last_year_total = F.zeroifnull(F.sum(F.when(last_year, F.col("amount"))).over(same_type))
+    has_started = F.count("amount").over(same_type.orderBy(day)) > 0
     series = checkpoint(
         dim_date.where(day <= horizon.last)
         .withColumn("revenue_type", F.explode(F.lit(list(revenue_types))))
         .join(daily, ["date_key", "revenue_type"], "left")
-        .select(
-            day,
-            kind,
-            money_or_zero("amount").alias("actual_revenue"),
-            (last_year_total.cast("double") / BASELINE_DAYS).alias("baseline_revenue"),
-            (F.count("amount").over(same_type.orderBy(day)) > 0).alias("has_started"),
-            *(feature.alias(name) for name, feature in features.items()),
-        )
-    )
-    history = series.where(F.col("has_started") & (day < horizon.first)).withColumn(
-        "takings", F.greatest(actual, F.lit(0))
+        .withColumn("actual_revenue", money_or_zero("amount"))
+        .withColumn("baseline_revenue", last_year_total.cast("double") / BASELINE_DAYS)
+        .withColumn("is_history", has_started & (day < horizon.first))
+        .withColumn("days_seen", F.count_if("is_history").over(same_type))
+        .withColumns(features)
     )
+    history = series.where("is_history").withColumn("takings", F.greatest(actual, F.lit(0)))
 
     def forecast(revenue_type: str) -> Column:
         own = kind == revenue_type

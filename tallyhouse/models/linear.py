@@ -12,6 +12,7 @@ from tallyhouse.sources.scratch import checkpoint
 
 # Weights are cut to this many decimals, which hides the order in which tasks were summed.
 _DECIMALS = 8
+_MIN_ROWS_PER_FEATURE = 4
 _INVERSE_LINKS = {"poisson": "exp({})", "binomial": "1 / (1 + exp(-({})))"}
 
 
@@ -37,13 +38,16 @@ def fit_linear_model(
 ) -> LinearModel:
     """Fit a "poisson" (log link) or "binomial" (logit link) model of `label`.
 
-    Where there is nothing to learn, the model predicts the mean label, or 0 without rows.
+    Where there is too little to learn from, the model predicts the mean label, or 0 without rows.
     """
-    rows = checkpoint(rows.selectExpr(*(f"double({name}) AS {name}" for name in (*features, label))))
-    spreads = [f"min({name}) < max({name})" for name in (label, *features)]
-    mean, label_varies, *varies = rows.selectExpr(f"avg({label})", *spreads).first()
+    columns = (label, *features)
+    rows = checkpoint(rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)))
+    spreads = [f"min({name}) < max({name})" for name in columns]
+    size, mean, label_varies, *varies = rows.selectExpr(
+        "count(*)", f"avg({label})", *spreads
+    ).first()
     useful = [name for name, is_useful in zip(features, varies, strict=True) if is_useful]
-    if not (label_varies and useful):
+    if not label_varies or not useful or size < _MIN_ROWS_PER_FEATURE * len(useful):
         return LinearModel(_double(mean or 0.0))
 
     estimator = GeneralizedLinearRegression(family=family, labelCol=label, regParam=ridge, tol=1e-4)

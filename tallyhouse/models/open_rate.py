@@ -3,15 +3,14 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import BLANK_DATE
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.models.tokens import category_tokens, magnitude, word_tokens
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.models.tokens import category_tokens, magnitude, token_vectorizer, word_tokens
+from tallyhouse.sources.scratch import spill
 
 _VOCABULARY = 1000
 # A token's effect is shrunk as if it had also been seen this often without having any.
@@ -33,20 +32,19 @@ def predict_open_rates(campaigns: DataFrame, cutoff: date) -> DataFrame:
             weekday=F.weekday(sent.cast("date")),
             size=magnitude("total_recipients"),
         ),
-        word_tokens("subject", "email_subject"),
-        word_tokens("title", "email_title"),
+        word_tokens("email_subject", "email_title"),
     )
     usable = campaigns.where(
         (sent.cast("date") > BLANK_DATE) & (delivered > 0) & opens.between(0, delivered)
     ).withColumn("tokens", tokens)
     earlier = sent.cast("date") < cutoff
     log_odds = F.log((opens + 0.5) / (delivered - opens + 0.5))
-    history = checkpoint(usable.where(earlier).select("tokens", log_odds.alias("label")))
+    history = spill(usable.where(earlier).select("tokens", log_odds.alias("label")))
 
     later = usable.where(~earlier)
     if examples := history.count():
         stages = [
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY, binary=True),
+            token_vectorizer(_VOCABULARY),
             LinearRegression(regParam=_PRIOR_CAMPAIGNS / examples, standardization=False),
         ]
         later = Pipeline(stages=stages).fit(history).transform(later)

@@ -1,96 +1,115 @@
 """Recommend products from what customers with the same favourites buy.
 
-A product's fans are the customers who have it among their few most bought. Each product gets a
-list of all that its fans buy, by the share of them who do. Only favourites are paired with a
-customer's other purchases, so the work is linear in the purchases, even for the walk-in account.
+A product's fans are the customers who have it among their most bought. Each product gets a list
+of all that its fans buy, by the share of them who do. Only favourites are paired with a customer's
+other purchases, so the work is linear in the purchases, even for the walk-in account.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.orders import sku
 from tallyhouse.operators.ranking import with_rows_before
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import lookup_table, spill
 
-FAVOURITES = 3
 # Imaginary fans who buy nothing else. They keep a product with few fans from seeming decisive.
 _SCEPTICS = 20
+_PAGE_SIZE = 16
 
 
-def recommend_products(lines: DataFrame, cutoff: date, picks: int = 5) -> DataFrame:
+def recommend_products(
+    lines: DataFrame, cutoff: date, picks: int = 5, favourites: int = 2
+) -> DataFrame:
     """For each customer, the best `picks` SKUs that they hadn't bought before `cutoff`.
 
-    A SKU scores its best share on any of the customer's lists, times how often they bought that
-    list's favourite. Overall popularity fills the places that are left.
+    A SKU scores its best share on the lists of the customer's `favourites`, times how often they
+    bought that favourite. Overall popularity fills the places that are left.
     """
-    purchases = checkpoint(
+    purchases = spill(
         lines.where((F.col("order_date") < cutoff) & (F.col("quantity") > 0))
         .dropna(subset=["cust_num", "prod_sku"])
         .groupBy("cust_num", sku())
         .agg(F.count("*").alias("times"))
     )
-    popularity = checkpoint(purchases.groupBy("prod_sku").agg(F.count("*").alias("buyers")))
-    favourites = checkpoint(_favourites(purchases, popularity))
-    lists = checkpoint(_ranked_lists(purchases, favourites, popularity))
-
-    candidates = (
-        _places_to_read(purchases, favourites, lists, picks)
-        .join(lists, "place")
-        .select(
-            "cust_num", "prod_sku", (F.col("weight") * F.col("buyers")).alias("score"), "place"
-        )
-    )
+    popularity = lookup_table(purchases.groupBy("prod_sku").agg(F.count("*").alias("buyers")))
+    fans = spill(_fans(purchases, popularity, favourites))
+    lists = spill(_ranked_lists(purchases, fans, popularity))
+
     best_first = Window.partitionBy("cust_num").orderBy(F.desc("score"), "place")
     return (
-        candidates.unionByName(purchases, allowMissingColumns=True)
+        _candidates(purchases, fans, lists, picks)
+        .unionByName(purchases, allowMissingColumns=True)
         .groupBy("cust_num", "prod_sku")
-        .agg(F.max("score").alias("score"), F.min("place").alias("place"), F.max("times").alias("had"))
-        .where(F.col("had").isNull())
+        .agg(
+            F.max("score").alias("score"),
+            F.min("place").alias("place"),
+            F.count("times").alias("owned"),
+        )
+        .where(F.col("owned") == 0)
         .select("cust_num", F.row_number().over(best_first).alias("pick_no"), "prod_sku")
         .where(F.col("pick_no") <= picks)
     )
 
 
-def _favourites(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
+def _fans(purchases: DataFrame, popularity: DataFrame, favourites: int) -> DataFrame:
     liking = Window.partitionBy("cust_num").orderBy(F.desc("times"), F.desc("buyers"), "prod_sku")
     return (
         purchases.join(popularity, "prod_sku")
         .withColumn("rank", F.row_number().over(liking))
-        .where(F.col("rank") <= FAVOURITES)
+        .where(F.col("rank") <= favourites)
         .select("cust_num", F.col("prod_sku").alias("favourite"), "times")
     )
 
 
-def _ranked_lists(purchases: DataFrame, favourites: DataFrame, popularity: DataFrame) -> DataFrame:
+def _ranked_lists(purchases: DataFrame, fans: DataFrame, popularity: DataFrame) -> DataFrame:
     """All lists end to end, numbered by `place`. The one without a favourite is for everybody."""
     among_fans = (
-        purchases.join(favourites.drop("times"), "cust_num")
+        purchases.join(fans.drop("times"), "cust_num")
         .groupBy("favourite", "prod_sku")
         .agg(F.count("*").alias("buyers"))
     )
-    entries = checkpoint(among_fans.unionByName(popularity, allowMissingColumns=True))
+    entries = among_fans.unionByName(popularity, allowMissingColumns=True)
     return with_rows_before(entries, ["favourite", F.desc("buyers"), "prod_sku"], "place")
 
 
-def _places_to_read(
-    purchases: DataFrame, favourites: DataFrame, lists: DataFrame, picks: int
-) -> DataFrame:
-    """Each customer's places on the lists, with the `weight` that turns buyers into a score.
+def _candidates(purchases: DataFrame, fans: DataFrame, lists: DataFrame, picks: int) -> DataFrame:
+    """The scored entries at the top of each customer's lists.
 
     Someone who owns n SKUs finds at least `picks` new ones among a list's first n + `picks`, so
-    nothing further down could be picked and the result is the same as from reading it all.
+    nothing further down could be picked and the result is the same as from reading it all. Only
+    those with a shorter list than that also need everybody's.
     """
+    first, last, deepest = F.col("first"), F.col("last"), F.col("deepest")
     # Every fan buys the favourite itself, so a list's greatest count is its number of fans.
     extents = lists.groupBy(F.col("favourite").alias("list")).agg(
         F.min("place").alias("first"), F.max("place").alias("last"), F.max("buyers").alias("fans")
     )
+
+    def located(readers: DataFrame) -> DataFrame:
+        found = readers.join(extents, F.col("favourite").eqNullSafe(F.col("list")))
+        return found.withColumn("deepest", first + F.col("owned") + picks - 1)
+
     owned = purchases.groupBy("cust_num").agg(F.count("*").alias("owned"))
-    readers = owned.join(favourites, "cust_num").unionByName(owned, allowMissingColumns=True)
-    deepest = F.least("last", F.col("first") + F.col("owned") + picks - 1)
-    return readers.join(extents, F.col("favourite").eqNullSafe(F.col("list"))).select(
-        "cust_num",
-        (F.zeroifnull("times") / (F.col("fans") + _SCEPTICS)).alias("weight"),
-        F.explode(F.sequence("first", deepest)).alias("place"),
+    own_lists = located(owned.join(fans, "cust_num"))
+    left_short = own_lists.where(deepest > last).select("cust_num", "owned").distinct()
+    no_favourite = {"favourite": F.lit(None).cast("string"), "times": F.lit(0)}
+    readers = own_lists.unionByName(located(left_short.withColumns(no_favourite)))
+
+    pages = lists.groupBy(_page(F.col("place")).alias("page")).agg(
+        F.collect_list(F.struct("place", "prod_sku", "buyers")).alias("entries")
+    )
+    end = F.least(last, deepest)
+    score = F.col("times") * F.col("buyers") / (F.col("fans") + _SCEPTICS)
+    return (
+        readers.withColumn("page", F.explode(F.sequence(_page(first), _page(end))))
+        .join(lookup_table(pages), "page")
+        .select("*", F.inline("entries"))
+        .where(F.col("place").between(first, end))
+        .select("cust_num", "prod_sku", score.alias("score"), "place")
     )
+
+
+def _page(place: Column) -> Column:
+    return F.floor(place / _PAGE_SIZE)

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.tokens import category_tokens, magnitude, word_tokens
+from tallyhouse.models.tokens import category_tokens, magnitude, token_vectorizer, word_tokens
 from tallyhouse.operators.revenue import STANDARD_RULES, BankRules, is_credit, revenue_lines
 from tallyhouse.sources.scratch import checkpoint
 
@@ -26,8 +26,7 @@ def suggest_revenue_types(
     """
     tokens = F.concat(
         category_tokens(amount=magnitude("bank_amount")),
-        word_tokens("name", "bank_transaction_name"),
-        word_tokens("memo", "bank_memo"),
+        word_tokens("bank_transaction_name", "bank_memo"),
     )
     credits = revenue_lines(bank, rules).where(is_credit()).withColumn("tokens", tokens)
     examples = checkpoint(
@@ -39,8 +38,8 @@ def suggest_revenue_types(
     suggestion, confidence = F.lit(None), F.lit(None)
     if not examples.isEmpty():
         stages = [
-            StringIndexer(inputCol="revenue_type", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY, binary=True),
+            StringIndexer(inputCol="revenue_type", outputCol="label"),
+            token_vectorizer(_VOCABULARY),
             NaiveBayes(weightCol="count", smoothing=0.1),
         ]
         indexer, vectorizer, classifier = Pipeline(stages=stages).fit(examples).stages

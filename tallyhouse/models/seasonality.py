@@ -1,4 +1,4 @@
-"""What the calendar says about a day, as model features."""
+"""What the calendar says about a day, as model features for rows of the date dimension."""
 
 from datetime import date
 
@@ -6,17 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _YEARLY_WAVES = 3
+_YEAR = 365.25
 
 
-def calendar_features(origin: date) -> dict[str, Column]:
-    """Trend since `origin`, yearly waves, weekday and holiday, for rows of the date dimension."""
-    years = f"datediff(date_key, DATE '{origin}') / 365.25D"
-    features = {"trend": years, "holiday": "double(is_holiday)"}
-    for day in range(2, 8):
-        features[f"weekday_{day}"] = f"double(day_of_week_num = {day})"
+def calendar_features(origin: date, days_seen: str) -> dict[str, Column]:
+    """Weekday, holiday, yearly waves and the trend since `origin`.
+
+    Season and trend cannot be told apart within one year, so they stay 0 unless the column
+    `days_seen` says that there is a whole year to learn from.
+    """
+    features = {"holiday": "double(is_holiday)"}
+    features |= {f"weekday_{day}": f"double(day_of_week_num = {day})" for day in range(2, 8)}
+
+    years = f"datediff(date_key, DATE '{origin}') / {_YEAR}D"
+    slow = {"trend": years}
     for wave in range(1, _YEARLY_WAVES + 1):
         for shape in ("sin", "cos"):
-            features[f"{shape}_{wave}"] = f"{shape}(2 * pi() * {wave} * {years})"
+            slow[f"{shape}_{wave}"] = f"{shape}(2 * pi() * {wave} * {years})"
+    features |= {name: f"if({days_seen} > {_YEAR}, {sql}, 0)" for name, sql in slow.items()}
     return {name: F.expr(sql) for name, sql in features.items()}
 
 

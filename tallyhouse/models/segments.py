@@ -28,7 +28,9 @@ def customer_segments(lines: DataFrame, today: date, segments: int = 5, seed: in
     moments = customers.select(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     if not any(spread for _, spread in moments):
         return customers.withColumn("segment", F.lit(0))
-    point = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
+    point = [
+        (log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments, strict=True)
+    ]
 
     points = customers.select(array_to_vector(F.array(*point)).alias("features"))
     centres = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points).clusterCenters()

@@ -1,22 +1,29 @@
-"""Text and categories as lists of tokens, each tagged with where it came from."""
+"""Text and categories as lists of tokens."""
 
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def word_tokens(tag: str, text: Column | str) -> Column:
-    """The lower-cased words and symbols of the whole text, without digits; none for null."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+|[%\p{So}]"), 0)
-    return F.transform(words, lambda word: F.concat(F.lit(f"{tag}:"), word))
+def word_tokens(headline: str, detail: str) -> Column:
+    """All words and symbols of two texts, without digits. Case tells which text a word is from."""
+    both = F.concat_ws(" ", F.upper(headline), F.lower(detail))
+    return F.regexp_extract_all(both, F.lit(r"\p{L}+|[%\p{So}]"), 0)
 
 
 def category_tokens(**categories: Column) -> Column:
     """One token per category. Null is a value of its own."""
-    return F.array(
-        *(F.concat_ws("=", F.lit(tag), value.cast("string")) for tag, value in categories.items())
-    )
+    values = {f"{tag}=": value.cast("string") for tag, value in categories.items()}
+    return F.array(*(F.concat_ws("", F.lit(tag), value) for tag, value in values.items()))
 
 
 def magnitude(number: Column | str) -> Column:
     """The power of two that a number has reached; null unless it is above zero."""
     return F.floor(F.log2(number))
+
+
+def token_vectorizer(vocabulary: int) -> CountVectorizer:
+    """Turns `tokens` into `features` that say which of the commonest tokens a row has."""
+    return CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=vocabulary, binary=True
+    )

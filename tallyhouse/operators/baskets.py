@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.orders import sku
-from tallyhouse.sources.scratch import checkpoint, spill
+from tallyhouse.sources.scratch import checkpoint, lookup_table, spill
 
 # The most SKUs that are paired up inside one row. Larger orders take a route of their own.
 BLOCK_SIZE = 256
@@ -28,14 +28,16 @@ def pair_affinity(lines: DataFrame, min_orders: int = 2, block_size: int = BLOCK
     if min_orders < 2:
         raise ValueError("a pair must share at least two orders")
     bought = basket_lines(lines)
-    sizes = checkpoint(bought.groupBy("order_num").agg(F.count("*").alias("size")))
+    sizes = spill(bought.groupBy("order_num").agg(F.count("*").alias("size")))
     basket_count, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
-    sku_orders = spill(bought.groupBy("prod_sku").agg(F.count_distinct("order_num")).toDF("s", "n"))
+    sku_orders = lookup_table(
+        bought.groupBy("prod_sku").agg(F.count_distinct("order_num").alias("orders"))
+    )
 
     if largest <= block_size:
         pairs = _count_pairs(_pairs_within(_baskets(bought)))
     else:
-        large = spill(sizes.where(F.col("size") > block_size))
+        large = lookup_table(sizes.where(F.col("size") > block_size))
         pairs = _count_with_large_baskets(bought, large, block_size)
 
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
@@ -62,12 +64,12 @@ def frequent_bundles(lines: DataFrame, min_orders: int = 5, one_in: int = 1000)
     Rare SKUs are dropped before baskets are formed, which bounds a basket at `one_in` times the
     mean basket size. Spark's FP-growth is not used: one long basket overflows its stack.
     """
-    items = checkpoint(basket_lines(lines).distinct())
+    items = spill(basket_lines(lines).distinct())
     basket_count = items.agg(F.count_distinct("order_num")).first()[0]
     is_frequent = F.col("order_count") >= max(min_orders, -(-basket_count // one_in))
 
     singles = items.groupBy("prod_sku").agg(F.count("*").alias("order_count")).where(is_frequent)
-    baskets = _baskets(items.join(spill(singles), "prod_sku", "left_semi"))
+    baskets = _baskets(items.join(lookup_table(singles), "prod_sku", "left_semi"))
     # A row stands for order_count baskets that hold `bundle` and, after it, just these `skus`.
     alike = baskets.where(F.size("skus") > 1).groupBy("skus").agg(F.count("*").alias("order_count"))
     growing = _grow(checkpoint(alike).withColumn("bundle", F.array().cast("array<string>")))
@@ -81,7 +83,7 @@ def frequent_bundles(lines: DataFrame, min_orders: int = 5, one_in: int = 1000)
         )
         levels.append(checkpoint(counted.where(is_frequent)))
         options = levels[-1].groupBy("bundle").agg(F.collect_list("next_sku").alias("options"))
-        forks = checkpoint(options.where(F.size("options") > 1))
+        forks = lookup_table(options.where(F.size("options") > 1))
         if forks.isEmpty():
             break
         narrowed = (
@@ -143,7 +145,7 @@ def _count_with_large_baskets(bought: DataFrame, large: DataFrame, block_size: i
     ordinary = _baskets(bought.join(large, "order_num", "left_anti"))
     items = spill(bought.join(large, "order_num").distinct())
     basket = F.struct("size", "order_num")
-    sat_out = spill(items.groupBy("prod_sku").agg(F.max(basket).alias("sat_out")))
+    sat_out = lookup_table(items.groupBy("prod_sku").agg(F.max(basket).alias("sat_out")))
     playing = items.join(sat_out, "prod_sku").where(basket != F.col("sat_out"))
     pairs = _count_pairs(_pairs_within(ordinary).union(_pairs_by_block(playing, block_size)))
 

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, lookup_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,15 +18,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = checkpoint(_both_ways(links))
     merges: list[DataFrame] = []
     for seed in count():
-        merge = checkpoint(_merge_targets(edges, seed))
+        merge = lookup_table(_merge_targets(edges, seed))
         merges.append(merge)
         edges = checkpoint(_both_ways(_relabel(_relabel(edges, merge, "src"), merge, "dst")))
         if edges.isEmpty():
             break
 
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = _relabel(merge, components, "component")
+    components, *later_merges = merges
+    for merge in later_merges:
+        components = _relabel(components, merge, "component")
     return components
 
 

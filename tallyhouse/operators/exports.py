@@ -7,9 +7,9 @@ that they came with, which is null for those of the first load.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import text_key
 from tallyhouse.operators.customers import ranked_line
 from tallyhouse.operators.orders import sku
+from tallyhouse.sources.scratch import lookup_table
 
 
 def winning_lines(stored: DataFrame, exports: DataFrame) -> DataFrame:
@@ -30,20 +30,13 @@ def winning_lines(stored: DataFrame, exports: DataFrame) -> DataFrame:
     return unnumbered.unionByName(exports.join(latest, delivery, "left_semi"))
 
 
-def merged_lines(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The table as it is once the `winning_lines` have replaced their orders."""
-    return stored.join(_order_numbers(winners), "order_num", "left_anti").unionByName(winners)
-
-
-def affected_skus(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The SKUs on the `winning_lines` and on the stored lines that those replace."""
-    replaced = stored.join(_order_numbers(winners), "order_num", "left_semi")
-    return winners.select(sku()).union(replaced.select(sku())).dropna().distinct()
-
-
-def lines_of_skus(lines: DataFrame, skus: DataFrame) -> DataFrame:
-    wanted = skus.select(F.col("prod_sku").alias("wanted_sku"))
-    return lines.join(wanted, text_key("prod_sku") == F.col("wanted_sku"), "left_semi")
+def affected_products(stored: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The SKUs that the `winning_lines` add or replace, and all their lines afterwards."""
+    resent = lookup_table(winners.select("order_num").distinct())
+    replaced = stored.join(resent, "order_num", "left_semi")
+    skus = lookup_table(replaced.unionByName(winners).select(sku()).dropna().distinct())
+    merged = stored.join(resent, "order_num", "left_anti").unionByName(winners)
+    return skus, merged.withColumn("prod_sku", sku()).join(skus, "prod_sku", "left_semi")
 
 
 def customer_states(lines: DataFrame) -> DataFrame:
@@ -59,7 +52,8 @@ def customer_states(lines: DataFrame) -> DataFrame:
 
 
 def changed_customer_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The new states of the customers in `incoming`. No other stored customer is shuffled."""
+    """The new states of the customers in `incoming`, and of no others."""
+    incoming = lookup_table(incoming)
     known = stored.join(incoming, "cust_num", "left_semi").select(*incoming.columns)
     return _combine(known.unionByName(incoming))
 
@@ -72,7 +66,3 @@ def _combine(states: DataFrame) -> DataFrame:
         F.min("is_new").alias("is_new"),
         F.max("last_export_no").alias("last_export_no"),
     )
-
-
-def _order_numbers(lines: DataFrame) -> DataFrame:
-    return lines.select("order_num").distinct()

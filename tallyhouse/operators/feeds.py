@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.patterns import value_pattern
+from tallyhouse.functions.text import occurrences
 from tallyhouse.sources.schemas import BRONZE, FEEDS
 
 MAX_BAD_LINES = 10
@@ -98,14 +99,9 @@ def _first_fault(feed: str) -> Column:
     """A struct of reason and bad_column for a line that is known not to fit."""
     fields, text = FEEDS[feed].fields, _closed_fields()
     as_many_as_fit = "".join(f"(?:{field}" for field in _field_patterns(feed)) + ")?" * len(fields)
-    fit_fields = _commas(F.regexp_extract(text, as_many_as_fit, 0))
+    fit_fields = occurrences(F.regexp_extract(text, as_many_as_fit, 0), ",")
     reasons = ["too_long" if f.dataType.typeName() == "varchar" else "bad_value" for f in fields]
-    complete = _commas(text) == len(fields)
-    return F.struct(
-        F.when(complete, F.get(F.lit(reasons), fit_fields)).otherwise("field_count").alias("reason"),
-        F.when(complete, F.get(F.lit(FEEDS[feed].names), fit_fields)).alias("bad_column"),
-    )
-
-
-def _commas(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    complete = occurrences(text, ",") == len(fields)
+    reason = F.when(complete, F.get(F.lit(reasons), fit_fields)).otherwise("field_count")
+    column = F.when(complete, F.get(F.lit(FEEDS[feed].names), fit_fields))
+    return F.struct(reason.alias("reason"), column.alias("bad_column"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_or_zero
 from tallyhouse.operators.components import connected_components
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, lookup_table, spill
 
 MAX_HOLDERS = 20
 
@@ -39,7 +39,7 @@ def identity_links(marks: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFram
         .agg(F.count("*").alias("holders"), F.min("cust_num").alias("dst"))
         .where(F.col("holders").between(2, max_holders))
     )
-    return marks.join(checkpoint(shared), "mark").select(F.col("cust_num").alias("src"), "dst")
+    return marks.join(lookup_table(shared), "mark").select(F.col("cust_num").alias("src"), "dst")
 
 
 def identity_clusters(orders: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
@@ -47,7 +47,7 @@ def identity_clusters(orders: DataFrame, max_holders: int = MAX_HOLDERS) -> Data
 
     A cluster is named after its smallest cust_num.
     """
-    links = identity_links(checkpoint(identity_marks(orders)), max_holders)
+    links = identity_links(spill(identity_marks(orders)), max_holders)
     members = connected_components(links).withColumnRenamed("node", "cust_num")
     spend = (
         orders.where(F.col("cust_num").isNotNull())
@@ -64,4 +64,4 @@ def identity_clusters(orders: DataFrame, max_holders: int = MAX_HOLDERS) -> Data
         F.count("*").alias("cluster_size"),
         money_or_zero(F.sum("spend")).alias("cluster_spend"),
     )
-    return customers.join(checkpoint(clusters), "component").drop("component", "spend")
+    return customers.join(lookup_table(clusters), "component").drop("component", "spend")

@@ -150,15 +150,22 @@ def product_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_totals_sql() -> str:
     return """
-        SELECT cust_num,
-               count(DISTINCT order_num) AS cust_total_orders,
-               sum(order_total) AS cust_total_spend,
-               avg(order_total) AS cust_avg_spend_per_order,
-               min(order_date) AS first_order_date,
-               max(order_date) AS last_order_date
-        FROM {order_details}
-        WHERE cust_num IS NOT NULL
-        GROUP BY cust_num
+        WITH spend AS (
+            SELECT cust_num,
+                   sum(order_total) AS cust_total_spend,
+                   avg(order_total) AS cust_avg_spend_per_order,
+                   min(order_date) AS first_order_date,
+                   max(order_date) AS last_order_date
+            FROM {order_details}
+            WHERE cust_num IS NOT NULL
+            GROUP BY cust_num
+        ),
+        orders AS (
+            SELECT cust_num, count(DISTINCT order_num) AS cust_total_orders
+            FROM {order_details}
+            GROUP BY cust_num
+        )
+        SELECT * FROM spend LEFT JOIN orders USING (cust_num)
     """
 
 
@@ -168,6 +175,8 @@ def customer_totals(lines: DataFrame) -> DataFrame:
 
 
 def favourite_products_sql() -> str:
+    # The dimension has no null SKU. The null-safe join is there to give it a shuffle of its own
+    # even when it is computed on the fly, without which Spark cannot split a best seller's rows.
     return f"""
         WITH bought AS (
             SELECT cust_num, {_SKU} AS sku, count(*) AS lines
@@ -180,7 +189,7 @@ def favourite_products_sql() -> str:
                    min(named_struct('rank', -lines, 'sku', sku))
                        FILTER (WHERE prod_sku IS NOT NULL) AS best,
                    sum(if(prod_sku IS NULL, lines, 0)) AS unknown_lines
-            FROM bought LEFT JOIN {{dim_products}} ON sku = prod_sku
+            FROM bought LEFT JOIN {{dim_products}} ON sku <=> prod_sku
             GROUP BY cust_num
         )
         SELECT cust_num, if(-best.rank >= unknown_lines, best.sku, NULL) AS cust_top_product

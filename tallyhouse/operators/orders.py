@@ -29,10 +29,8 @@ def latest_prices(orders: DataFrame) -> DataFrame:
     """
     usable = orders.where(F.col("prod_sku").isNotNull() & has_usable_price())
     latest = F.max(F.struct("order_date", "order_num", "prod_retail_price"))
-    return (
-        usable.groupBy(sku())
-        .agg(latest.alias("latest"))
-        .select("prod_sku", "latest.prod_retail_price", F.col("latest.order_date").alias("price_date"))
+    return usable.groupBy(sku()).agg(
+        latest.prod_retail_price.alias("prod_retail_price"), latest.order_date.alias("price_date")
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import BLANK_DATE
-from tallyhouse.functions.text import any_of, is_blank, text_key
+from tallyhouse.functions.logic import any_of
+from tallyhouse.functions.text import is_blank, text_key
 from tallyhouse.operators.customers import COMPLETE
 from tallyhouse.operators.marketing import channel_days
 from tallyhouse.operators.revenue import HOSPITALITY, RETAIL

@@ -23,7 +23,8 @@ def with_rows_before(
     ranges. The cuts are sampled, so a checkpoint fixes them before they are used twice.
     """
     size = F.col(weight) if weight else F.lit(1)
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     range_sizes = ranged.groupBy("_range").agg(F.sum(size).alias("_size"))
     # One row per shuffle partition.
     shifts = range_sizes.select(

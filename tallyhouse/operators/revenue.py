@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import any_of, text_key
+from tallyhouse.functions.logic import any_of, computed_once
+from tallyhouse.functions.text import text_key
 from tallyhouse.privacy.figures import scaled_amount, with_factor
 
 CASH_INJECTION = "CashInjection"
@@ -97,7 +98,7 @@ def label_bank_lines(bank: DataFrame, rules: BankRules = STANDARD_RULES) -> Data
         F.when(is_credit() & channel.isNotNull(), RETAIL),
     )
     return (
-        bank.withColumn("_description", F.upper("bank_transaction_name"))
+        bank.withColumn("_description", computed_once(F.upper("bank_transaction_name")))
         .withColumn("_channel", _first_label(description, rules.channels))
         .withColumn("transaction_type", F.when(injection, CASH_INJECTION).otherwise(REVENUE))
         .withColumn("revenue_type", revenue_type)

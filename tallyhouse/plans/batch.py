@@ -6,12 +6,12 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_now
 from tallyhouse.parallel import PARALLELISM, run_all
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.schemas import DOUBLE, INT, LAYERS, LONG, MOMENT, TEXT, schema_of
@@ -24,6 +24,7 @@ LOADED, KEPT, FAILED, SKIPPED = "loaded", "kept", "failed", "skipped"
 # One row per step and attempt, and one without a step_no for the attempt as a whole. Times are UTC.
 LOAD_LOG = schema_of(
     batch_id=TEXT,
+    load_time=MOMENT,
     attempt=INT,
     step_no=INT,
     layer=TEXT,
@@ -38,10 +39,10 @@ LOAD_LOG = schema_of(
 
 
 class BatchFailed(RuntimeError):
-    """A step failed. Running the job again under `batch_id` resumes it."""
+    """A batch stopped on an error. Running the job again under `batch_id` resumes it."""
 
-    def __init__(self, batch_id: str, step: str):
-        super().__init__(f"batch {batch_id} failed at {step}")
+    def __init__(self, batch_id: str, where: str):
+        super().__init__(f"batch {batch_id} failed {where}")
         self.batch_id = batch_id
 
 
@@ -70,7 +71,7 @@ class Batch:
 
         earlier = self._journal.read().where(F.col("batch_id") == batch_id).collect()
         self.attempt = max((entry.attempt for entry in earlier), default=0) + 1
-        self.load_time = min((entry.started_at for entry in earlier), default=_now())
+        self.load_time = earlier[0].load_time if earlier else utc_now()
         self._finished = {
             (entry.layer, entry.table_name): entry.row_count
             for entry in earlier
@@ -99,14 +100,14 @@ class Batch:
         run_all(self.warehouse.spark, attempt, steps, self.parallelism)
         if errors and not keep_going:
             step, error = errors[0]
-            raise BatchFailed(self.batch_id, f"{step.layer}.{step.name}") from error
+            raise BatchFailed(self.batch_id, f"at {step.layer}.{step.name}") from error
         return counts
 
     @contextmanager
     def logged(self, **subject: object) -> Iterator[dict]:
         """Time a block and append its log entry, which the block may add to."""
-        entry = dict(subject, batch_id=self.batch_id, attempt=self.attempt)
-        entry.update(status=LOADED, started_at=_now())
+        entry = dict(subject, batch_id=self.batch_id, load_time=self.load_time)
+        entry.update(attempt=self.attempt, status=LOADED, started_at=utc_now())
         started = time.monotonic()
         try:
             yield entry
@@ -114,7 +115,7 @@ class Batch:
             entry.update(status=FAILED, error_message=f"{type(error).__name__}: {error}")
             raise
         finally:
-            entry.update(finished_at=_now(), seconds=round(time.monotonic() - started, 3))
+            entry.update(finished_at=utc_now(), seconds=round(time.monotonic() - started, 3))
             self._journal.append(entry)
             name = subject.get("table_name", f"batch {self.batch_id}")
             logger.info("%s %s after %.1f s", name, entry["status"], entry["seconds"])
@@ -152,8 +153,13 @@ def open_batch(
     run at a time.
     """
     batch = Batch(warehouse, batch_id or uuid.uuid4().hex, parallelism)
-    with batch.logged():
-        yield batch
+    try:
+        with batch.logged():
+            yield batch
+    except BatchFailed:
+        raise
+    except Exception as error:
+        raise BatchFailed(batch.batch_id, "between steps") from error
 
 
 def load_log(warehouse: Warehouse) -> DataFrame:
@@ -163,7 +169,3 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 
 def _journal(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.spark, warehouse.folder / "audit/load_log", LOAD_LOG)
-
-
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)

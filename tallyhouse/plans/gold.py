@@ -3,9 +3,14 @@
 from datetime import datetime
 from functools import partial
 
-from tallyhouse.functions.dates import DateRange
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import DateRange, utc_now
 from tallyhouse.operators import marts
 from tallyhouse.plans.batch import Batch, Step
+from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.schemas import LAYERS, MOMENT, TEXT, schema_of
+from tallyhouse.sources.warehouse import Warehouse
 
 # The silver tables that the views read.
 VIEW_SOURCES = (
@@ -18,17 +23,6 @@ VIEW_SOURCES = (
 )
 
 
-def view_definitions(
-    as_of: datetime | None = None, revenue_window: DateRange = marts.REVENUE_WINDOW
-) -> dict[str, str]:
-    return {
-        "vw_revenue_daily": marts.revenue_daily_sql(revenue_window),
-        "fact_sm_data": marts.social_fact_sql(),
-        "vw_prod_summary": marts.product_summary_sql(),
-        "vw_cust_summary": marts.customer_summary_sql(as_of),
-    }
-
-
 def publish_gold(
     batch: Batch, as_of: datetime | None = None, revenue_window: DateRange = marts.REVENUE_WINDOW
 ) -> None:
@@ -40,15 +34,38 @@ def publish_gold(
     warehouse = batch.warehouse
     warehouse.create("silver", VIEW_SOURCES)
     warehouse.create("gold")
-    tables = {table: warehouse.name("silver", table) for table in VIEW_SOURCES}
-
-    def publish(view: str, sql: str) -> None:
-        name = warehouse.name("gold", view)
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql.format(**tables)}")
-
-    batch.run(
-        [
-            Step("gold", view, partial(publish, view, sql), durable=False)
-            for view, sql in view_definitions(as_of, revenue_window).items()
-        ]
-    )
+    views = {
+        "vw_revenue_daily": marts.revenue_daily_sql(revenue_window),
+        "fact_sm_data": marts.social_fact_sql(),
+        "vw_prod_summary": marts.product_summary_sql(),
+        "vw_cust_summary": marts.customer_summary_sql(as_of),
+    }
+
+    def publish(view: str) -> None:
+        sql = views[view]
+        _create_view(warehouse, view, sql)
+        _definitions(warehouse).append({"view": view, "sql": sql, "published_at": utc_now()})
+
+    batch.run([Step("gold", view, partial(publish, view), durable=False) for view in views])
+
+
+def attach_catalog(warehouse: Warehouse) -> None:
+    """Make the tables, and the views as last published, known to a session that lacks them.
+
+    Only needed where the catalog doesn't outlive a session, as without a metastore.
+    """
+    for layer in LAYERS:
+        warehouse.create(layer)
+    latest = _definitions(warehouse).read().groupBy("view").agg(F.max_by("sql", "published_at"))
+    for view, sql in latest.collect():
+        _create_view(warehouse, view, sql)
+
+
+def _create_view(warehouse: Warehouse, view: str, sql: str) -> None:
+    query = sql.format(**{table: warehouse.name("silver", table) for table in VIEW_SOURCES})
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.name('gold', view)} AS {query}")
+
+
+def _definitions(warehouse: Warehouse) -> Journal:
+    schema = schema_of(view=TEXT, sql=TEXT, published_at=MOMENT)
+    return Journal(warehouse.spark, warehouse.folder / "gold/definitions", schema)

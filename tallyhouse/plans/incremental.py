@@ -1,11 +1,11 @@
 """Stored tables that follow the daily exports of the order feed without being rebuilt."""
 
 from abc import ABC, abstractmethod
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_now
 from tallyhouse.operators import exports as changes
 from tallyhouse.operators.customers import describe_customers
 from tallyhouse.operators.marts import product_summary
@@ -44,7 +44,7 @@ class ExportFollower(ABC):
         numbers = sorted(row.export_no for row in pending.collect())
         if numbers:
             self._store_changes(exports.where(F.col("export_no").isin(numbers)))
-            now = datetime.now(UTC).replace(tzinfo=None)
+            now = utc_now()
             self._ledger.append(*({"export_no": number, "applied_at": now} for number in numbers))
         return numbers
 
@@ -106,7 +106,7 @@ class CustomerDimension(ExportFollower):
         self.table.replace(self._rows(changes.customer_states(lines)))
 
     def _store_changes(self, exports: DataFrame) -> None:
-        incoming = spill(changes.customer_states(exports))
+        incoming = changes.customer_states(exports)
         self.table.upsert(self._rows(changes.changed_customer_states(self.table.read(), incoming)))
 
     @staticmethod
@@ -132,9 +132,8 @@ class ProductSummary(ExportFollower):
         self.table.replace(self._rows(self.facts.read()))
 
     def _store_changes(self, exports: DataFrame) -> None:
-        stored, winners = self.facts.read(), spill(self.facts.winning_lines(exports))
-        skus = spill(changes.affected_skus(stored, winners))
-        lines = changes.lines_of_skus(changes.merged_lines(stored, winners), skus)
+        winners = spill(self.facts.winning_lines(exports))
+        skus, lines = changes.affected_products(self.facts.read(), winners)
         # The summary goes first: once lines are replaced, nothing tells which SKUs they had.
         self.table.upsert(self._rows(lines), deleted=skus)
         self.facts.table.upsert(winners)

@@ -34,7 +34,7 @@ class LeakFound(RuntimeError):
 def export_masked(
     raw: Mapping[str, DataFrame], terms: DataFrame, places: DataFrame, target: str, salt: str
 ) -> str:
-    """Write the five masked data sets and return the folder that holds them, which is the one to share.
+    """Write the five masked data sets and return their folder, which is the one to share.
 
     The folder is a new one under `target`. It takes the place of the earlier export only after
     the written files have been searched for leaks. Neither the salt nor any mapping is written.
@@ -79,8 +79,8 @@ def require_no_leaks(
     """Raise if the export has a true name or email, or a listed term in its only free text."""
     people = _personal_values(written["order_details"]).join(_personal_values(true_orders), "value")
     between_masks = F.split("email_audience", rf"\Q{MASK}\E")
-    audiences = written["email_campaigns"].select(F.explode(between_masks).alias("value")).distinct()
-    terms = masker.mask(audiences, "value").where(F.col("replacements") > 0)
+    audiences = written["email_campaigns"].select(F.explode(between_masks).alias("value"))
+    terms = masker.mask(audiences.distinct(), "value").where(F.col("replacements") > 0)
     leaks = people.select(F.lit("true names or emails").alias("kind")).union(
         terms.select(F.lit("listed terms"))
     )
@@ -118,4 +118,5 @@ def _columns(feed: str, kind: object) -> list[str]:
 def _personal_values(orders: DataFrame) -> DataFrame:
     first, last, email = (F.col(name) for name in PERSONAL_COLUMNS)
     values = F.explode(F.array(F.when(~is_guest(first), first), last, email)).alias("value")
-    return orders.select(values).select(text_key("value").alias("value")).distinct()
+    people = orders.select(first, last, email).distinct()
+    return people.select(values).select(text_key("value").alias("value")).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.hashing import secret_digest, secret_draw
 from tallyhouse.operators.customers import email_ending, is_guest
 from tallyhouse.operators.ranking import with_rows_before
-from tallyhouse.sources.scratch import spill
+from tallyhouse.sources.scratch import lookup_table
 
 PERSONAL_COLUMNS = ("cust_first_name", "cust_last_name", "cust_email")
 
@@ -46,7 +46,7 @@ def randomize_locations(rows: DataFrame, pool: DataFrame, salt: str) -> DataFram
 
     The true address plays no part in the draw. Rows without a customer get no place.
     """
-    places = spill(with_rows_before(pool, ["place_id"], "_slot"))
+    places = lookup_table(with_rows_before(pool, ["place_id"], "_slot"))
     size = places.count()
     if not size:
         raise ValueError("the location pool is empty")

@@ -21,6 +21,6 @@ def relabel(name: str, mapping: Mapping[str, str]) -> Column:
 
 
 def mask_revenue_types(revenue: DataFrame, mapping: Mapping[str, str] = NEUTRAL_TYPES) -> DataFrame:
-    """Revenue with neutral types, and without the description and channel that would betray them."""
+    """Revenue with neutral types, and without the description and channel that betray them."""
     masked_type = relabel("revenue_type", mapping).alias("masked_type")
     return revenue.select("transaction_date", "transaction_amount", masked_type)

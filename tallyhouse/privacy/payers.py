@@ -15,7 +15,8 @@ LEAD_INS = (
     r"CARD +PURCHASE",
 )
 _WORD = r"\p{L}[\p{L}\p{M}'’.-]*"
-_NAMED_PARTY = rf"(?iu)\b((?>{'|'.join(LEAD_INS)}) +)({_WORD}(?: +{_WORD})*)"
+# Group 1 is the lead-in and group 2 the name.
+NAMED_PARTY = rf"(?iu)\b((?>{'|'.join(LEAD_INS)}) +)({_WORD}(?: +{_WORD})*)"
 
 
 def scrub_payer_names(bank: DataFrame, salt: str, rules: BankRules = STANDARD_RULES) -> DataFrame:
@@ -29,7 +30,7 @@ def scrub_payer_names(bank: DataFrame, salt: str, rules: BankRules = STANDARD_RU
     whole_phrases = Wording(equals=sum((wording.equals for wording in rules.wordings()), ()))
     name = F.when(
         ~whole_phrases.matches(F.upper(description)),
-        F.nullif(fold_case(F.regexp_extract(description, _NAMED_PARTY, 2)), F.lit("")),
+        F.nullif(fold_case(F.regexp_extract(description, NAMED_PARTY, 2)), F.lit("")),
     )
     directory = (
         bank.select(name.alias("phrase"))
@@ -39,7 +40,7 @@ def scrub_payer_names(bank: DataFrame, salt: str, rules: BankRules = STANDARD_RU
     )
 
     payer, is_named = F.col("payer_id"), F.col("_name").isNotNull()
-    hidden = F.regexp_replace(description, F.lit(_NAMED_PARTY), F.concat(F.lit("$1"), payer))
+    hidden = F.regexp_replace(description, F.lit(NAMED_PARTY), F.concat(F.lit("$1"), payer))
     return (
         replace_phrases(bank, "bank_memo", directory, whole_words=True)
         .withColumn("_name", name)

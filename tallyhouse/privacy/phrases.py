@@ -11,8 +11,8 @@ from os.path import commonprefix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import fold_case, is_blank
-from tallyhouse.sources.scratch import spill
+from tallyhouse.functions.text import fold_case, is_blank, occurrences
+from tallyhouse.sources.scratch import lookup_table
 
 MASK = "[MASKED]"
 MAX_PATTERN_TERMS = 5000
@@ -38,11 +38,14 @@ class TermMasker:
         if self._pattern is None:
             phrases = self._phrases.withColumn("replacement", F.lit(MASK))
             return replace_phrases(rows, column, phrases)
-        return rows.withColumns(
-            {
-                column: F.regexp_replace(column, self._pattern, MASK),
-                "replacements": F.zeroifnull(F.regexp_count(column, F.lit(self._pattern))),
-            }
+        # Counting the masks is far cheaper than a second search, unless the text had brackets.
+        replacements = F.when(
+            F.col(column).contains(MASK[0]), F.regexp_count(column, F.lit(self._pattern))
+        ).otherwise(occurrences(F.col("_masked"), MASK[0]))
+        return (
+            rows.withColumn("_masked", F.regexp_replace(column, self._pattern, MASK))
+            .withColumns({column: F.col("_masked"), "replacements": F.zeroifnull(replacements)})
+            .drop("_masked")
         )
 
 
@@ -55,7 +58,7 @@ def replace_phrases(
     Each position of a text looks up the lengths of the phrases that begin like it, and then the
     phrase of each length, so a common first word never pairs many texts with many phrases.
     """
-    phrases = spill(phrases)
+    phrases = lookup_table(phrases)
     head_length = min(phrases.agg(F.min(F.length("phrase"))).first()[0] or 1, _HEAD_LENGTH)
     heads = phrases.select(
         F.substring("phrase", 1, head_length).alias("head"), F.length("phrase").alias("length")
@@ -71,7 +74,7 @@ def replace_phrases(
     )
     hits = (
         positions.withColumn("head", F.substring(folded, start, head_length))
-        .join(spill(heads.distinct()), "head")
+        .join(lookup_table(heads.distinct()), "head")
         .where(start + length - 1 <= F.length(text))
         .withColumn("phrase", F.substring(folded, start, length))
         .join(phrases, "phrase")
@@ -84,7 +87,7 @@ def replace_phrases(
         F.collect_list(F.struct(start, (-length).alias("minus_length"), "replacement"))
     )
     rewritten = hits.groupBy(text).agg(_rewrite(text, in_reading_order).alias("_new"))
-    joined = rows.join(spill(rewritten.withColumnRenamed("text", column)), column, "left")
+    joined = rows.join(lookup_table(rewritten.withColumnRenamed("text", column)), column, "left")
     return joined.withColumn(column, F.coalesce("_new.text", column)).select(
         *rows.columns, F.zeroifnull("_new.replaced").alias("replacements")
     )

@@ -1,10 +1,10 @@
-"""Masking. Some results show true figures beside masked ones: those are for checking, not sharing."""
+"""Masking. Results that show true figures beside masked ones are for checking, not sharing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.sharing import export_manifest, export_masked
-from tallyhouse.privacy import customers, figures, labels, payers
+from tallyhouse.privacy import customers, figures, labels, payers, risk
 from tallyhouse.privacy.phrases import TermMasker
 from tallyhouse.queries.layers import Layers
 from tallyhouse.queries.settings import masking_salt
@@ -87,3 +87,8 @@ def perturb_campaign_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
         "total_recipients",
         *(F.col(f"new_{name}").alias(shown) for name, shown in shown_as.items()),
     )
+
+
+def reidentification_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many customers their birth date and address alone would give away."""
+    return risk.reidentification_risk(Layers(spark, sf_dir).silver("dim_customers"))

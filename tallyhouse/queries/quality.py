@@ -6,7 +6,7 @@ from tallyhouse.operators import quality
 from tallyhouse.plans.quality import run_quality_checks
 from tallyhouse.plans.silver import load_silver
 from tallyhouse.queries.layers import Layers, scratch_batch
-from tallyhouse.reports import reconciliation
+from tallyhouse.reports import data_health, reconciliation
 from tallyhouse.sources.inputs import read_raw_tables
 
 
@@ -73,3 +73,18 @@ def card_deposit_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_order_line_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """By month, what exactly repeated order lines add to reported sales."""
     return reconciliation.repeated_line_impact(Layers(spark, sf_dir).raw("order_details"))
+
+
+def unmatched_bank_wordings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The kinds of bank credit that no rule types, with their money and the nearest rule."""
+    return data_health.unmatched_wordings(Layers(spark, sf_dir).silver("revenue"))
+
+
+def check_order_arithmetic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """By month, the order lines whose total isn't subtotal plus taxes."""
+    return data_health.order_arithmetic(Layers(spark, sf_dir).silver("order_details"))
+
+
+def raw_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Null, blank and padded values in every column of the five feeds."""
+    return data_health.column_profile(read_raw_tables(spark, sf_dir))

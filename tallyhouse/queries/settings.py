@@ -16,5 +16,5 @@ _TRIAL_SALT = "public-salt-for-trials-only"
 
 
 def masking_salt(spark: SparkSession) -> str:
-    """The session's salt. The fallback is public and protects nothing, so set one before sharing."""
+    """The session's salt. Set one before sharing: the fallback is public and hides nothing."""
     return spark.conf.get(SALT_SETTING, _TRIAL_SALT)

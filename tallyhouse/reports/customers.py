@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import money_sum_or_zero, ratio
 from tallyhouse.functions.text import text_key
 from tallyhouse.operators.marts import AT_RISK, ENGAGEMENT_MONTHS
 from tallyhouse.operators.ranking import top_rows
-from tallyhouse.sources.scratch import spill
+from tallyhouse.sources.scratch import lookup_table
 
 # Each band by its lowest value, in rising order.
 AGE_BANDS = {0: "Under 25", 25: "25-34", 35: "35-44", 45: "45-54", 55: "55-64", 65: "65+"}
@@ -46,14 +46,15 @@ def spend_by_tenure(summary: DataFrame) -> DataFrame:
 
 def spend_by_segment(summary: DataFrame) -> DataFrame:
     """Spend by value bucket, engagement status and loyalty status; segment_by says which."""
-    segments = F.stack(
-        F.lit(3),
-        *(F.lit("ltv"), "cust_ltv_bucket"),
-        *(F.lit("engagement"), "cust_engagement_status"),
-        *(F.lit("loyalty"), text_key("cust_status")),
+    segments = {
+        "ltv": F.col("cust_ltv_bucket"),
+        "engagement": F.col("cust_engagement_status"),
+        "loyalty": text_key("cust_status"),
+    }
+    memberships = summary.withColumns(segments).unpivot(
+        ["cust_total_orders", "cust_total_spend"], list(segments), "segment_by", "segment"
     )
-    groups = ["segment_by", "segment"]
-    return spend_by(summary.select("*", segments.alias(*groups)), *groups)
+    return spend_by(memberships, "segment_by", "segment")
 
 
 def top_customers(summary: DataFrame, k: int = 10) -> DataFrame:
@@ -85,9 +86,10 @@ def top_cities(customers: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame
     """The `k` cities with the most orders. An order counts where its customer lives now."""
     place = ["cust_city", "cust_state"]
     homes = customers.select("cust_num", *(text_key(name).alias(name) for name in place))
-    homes = spill(homes.where(F.col("cust_city") != ""))
+    homes = lookup_table(homes.where(F.col("cust_city") != ""))
     orders = (
-        lines.join(homes, "cust_num")
+        lines.select("cust_num", "order_num")
+        .join(homes, "cust_num")
         .groupBy(*place)
         .agg(F.count_distinct("order_num").alias("orders"))
     )

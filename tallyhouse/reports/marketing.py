@@ -11,6 +11,7 @@ from tallyhouse.functions.numbers import money_or_zero, ratio
 from tallyhouse.functions.text import text_key
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.schemas import SOCIAL_METRICS
+from tallyhouse.sources.scratch import lookup_table
 
 # Each email rate as (counter, divided by counter).
 EMAIL_RATES = {
@@ -106,7 +107,7 @@ def campaign_sales_lift(campaigns: DataFrame, lines: DataFrame, days: int = 3) -
         .distinct()
     )
     before, after = money_or_zero("before"), money_or_zero("after")
-    return sends.join(around_sends, "send_date", "left").select(
+    return sends.join(lookup_table(around_sends), "send_date", "left").select(
         "unique_id",
         "send_date",
         before.alias("sales_before"),

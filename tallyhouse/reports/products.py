@@ -18,7 +18,7 @@ def top_products(summary: DataFrame, k: int = 10) -> DataFrame:
 
 
 def inventory_status(summary: DataFrame, as_of: datetime, months: int = 6) -> DataFrame:
-    """Active if a SKU was on an order in the last `months`, else Stale. No feed has stock levels."""
+    """Active if a SKU was ordered in the last `months`, else Stale. No feed has stock levels."""
     sold_lately = within_months("last_order_date", months, as_of)
     return summary.select(
         "prod_sku",

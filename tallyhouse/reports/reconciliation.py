@@ -51,12 +51,13 @@ def line_outcomes(
         .when(F.col("priced"), "reported")
         .otherwise("unpriced")
     )
-    outcomes = F.stack(
-        F.lit(2),
-        *(F.lit("vw_prod_summary"), product_outcome),
-        *(F.lit("vw_cust_summary"), F.when(F.col("anonymous"), "no_customer").otherwise("reported")),
+    outcomes = {
+        "vw_prod_summary": product_outcome,
+        "vw_cust_summary": F.when(F.col("anonymous"), "no_customer").otherwise("reported"),
+    }
+    order_lines = groups.withColumns(outcomes).unpivot(
+        ["lines", "amount"], list(outcomes), "view_name", "outcome"
     )
-    order_lines = groups.select(outcomes.alias("view_name", "outcome"), "lines", "amount")
 
     return (
         bank_lines.unionByName(order_lines)

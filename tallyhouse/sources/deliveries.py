@@ -1,12 +1,15 @@
 """A delivery of CSV feed files as numbered lines: feed_name, file_name, line_no, line_text."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.parallel import run_all
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.schemas import FEEDS, INPUTS
-from tallyhouse.sources.scratch import spill
+from tallyhouse.sources.scratch import lookup_table, spill
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,39 +27,52 @@ def read_event_list(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.csv(f"{folder}/{name}.csv", INPUTS[name], header=True, escape='"')
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the folder's UTF-8 files named `<feed>*.csv`. Other files are ignored.
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the UTF-8 files named `<feed>*.csv` or lying anywhere below `<feed>/`.
 
-    A large file is read by many tasks and its text is never shuffled: a line's number is its
-    place within its split plus the size of the splits before. The text is landed in the shared
-    folder first, because Spark may cut a file differently on each read.
+    A large file is read by many tasks and its text is never sorted: a line's number is its place
+    within its split plus the size of the splits before. The text is landed in the shared folder
+    first, because Spark may cut a file differently on each read.
     """
-    text = spark.read.text(
-        str(folder), lineSep="\n", pathGlobFilter="{" + ",".join(FEEDS) + "}*.csv"
-    )
-    # Spark gives the name as it stands in a URI, where a plus sign is not an encoded space.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    landed = spill(
-        text.select(
-            F.regexp_extract("_metadata.file_name", "|".join(FEEDS), 0).alias("feed_name"),
-            file_name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
+    folder = Folder(spark, path)
+    patterns = _feed_patterns(folder)
+    if not patterns:
+        raise FileNotFoundError(f"there are no feed files in {path}")
+
+    def land(feed: str) -> DataFrame:
+        text = spark.read.text(patterns[feed], lineSep="\n", recursiveFileLookup=True)
+        placed = text.select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
-        ),
-        partition_by=["feed_name"],
-    )
-    splits = landed.groupBy("file_name", "split_start").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = spill(
-        splits.select(
-            "file_name", "split_start", (last_line_no - F.col("last_serial")).alias("shift")
         )
+        return spill(placed).withColumn("feed_name", F.lit(feed))
+
+    landed = reduce(DataFrame.union, run_all(spark, land, patterns))
+    split = ["file_path", "file_block_start"]
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    splits = (
+        landed.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .withColumn("shift", last_line_no - F.col("last_serial"))
+        .withColumn("file_name", _relative_to(folder, F.col("file_path")))
     )
     return (
-        landed.join(shifts, ["file_name", "split_start"])
+        landed.join(lookup_table(splits), split)
         .withColumn("line_no", F.col("serial") + F.col("shift"))
         .select(*INPUTS["feed_lines"].names)
     )
+
+
+def _feed_patterns(folder: Folder) -> dict[str, list[str]]:
+    """For each feed that has something in the folder, the paths that cover it."""
+    patterns = {feed: [p for p in (feed, f"{feed}*.csv") if folder.has_match(p)] for feed in FEEDS}
+    return {feed: [folder / p for p in found] for feed, found in patterns.items() if found}
+
+
+def _relative_to(folder: Folder, uri: Column) -> Column:
+    scheme_and_host = "[^/]*(?://[^/]*)?+"
+    below = F.regexp_extract(uri, f"{scheme_and_host}(?:/[^/]*){{{folder.depth()}}}/(.*)", 1)
+    # In a path, a plus sign is not an encoded space.
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))

@@ -1,6 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write a new Parquet folder and return its row count, taken during the write."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    return written.get["rows"]
 
 
 class Folder:
@@ -8,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_of(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
@@ -23,6 +31,13 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._path_of(self / name))
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path_of(self / pattern)))
+
+    def depth(self) -> int:
+        """How many folders down from the root of its file system this one is."""
+        return self._path_of(self.path).depth()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         here = self._path_of(self.path)
@@ -30,6 +45,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(here))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path_of(self.path)).getLength()
+
     def make(self, name: str) -> str:
         self._fs.mkdirs(self._path_of(self / name))
         return self / name

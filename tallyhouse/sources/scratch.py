@@ -4,12 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.files import Folder, write_counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A lookup table is broadcast only within both limits. The row limit can be set per session.
+BROADCAST_ROWS_SETTING = "spark.tallyhouse.maxBroadcastRows"
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_FILE_BYTES = 16 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -22,8 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        temporary = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        folder = temporary
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -35,18 +43,30 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, and cut their lineage."""
+    """Compute `rows` once, now, and cut their lineage. The cheaper choice for narrow summaries."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table.
-
-    Later steps read only the columns they need, and since Spark knows the table's true size, it
-    broadcasts it in a join if it is small and shuffles it if not.
-    """
+def spill(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that later steps read only the columns they need."""
     spark = rows.sparkSession
     path = new_scratch_path(spark, "spill")
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store `rows` as the right side of a join whose left side may have hot keys.
+
+    The table is measured as it is written and broadcast only if it is small. A larger one is
+    shuffled, and adaptive execution then splits the hot keys. It can do that against a stored
+    table, but not against an aggregation that is computed in the same stage.
+    """
+    spark = rows.sparkSession
+    path = new_scratch_path(spark, "lookup")
+    count = write_counted(rows, path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    is_small = count <= max_rows and Folder(spark, path).size() <= MAX_BROADCAST_FILE_BYTES
+    return F.broadcast(stored) if is_small else stored

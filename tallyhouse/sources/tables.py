@@ -2,22 +2,16 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tallyhouse.sources.files import write_counted
 from tallyhouse.sources.inputs import local_rows
 from tallyhouse.sources.schemas import INT, columns_of, schema_of
 from tallyhouse.sources.versions import CHANGES, Versions
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Write a new Parquet folder and return its row count, taken during the write."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return written.get["rows"]
-
-
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, picked by name and cast. A missing column is an error."""
     return rows.selectExpr(

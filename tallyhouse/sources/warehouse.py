@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,12 +42,13 @@ class Warehouse:
 
     def create(self, layer: str, tables: Iterable[str] | None = None) -> None:
         """Enter a layer and its typed tables (default: all) in the catalog. Stored rows stay."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} "
-            f"LOCATION {sql_string(self.folder / layer)}"
-        )
+        database, location = f"{self.prefix}{layer}", self.folder / layer
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_string(location)}")
+        owner = self.spark.catalog.getDatabase(database).locationUri
+        if unquote(owner) != unquote(location):
+            raise ValueError(f"database {database} belongs to {owner}; choose another prefix")
         for name in LAYERS[layer] if tables is None else tables:
-            self._register(layer, name)
+            self._register(self.table(layer, name), self.name(layer, name))
 
     def replace(
         self,
@@ -59,12 +61,17 @@ class Warehouse:
 
         Readers, by folder or by catalog name, see the old rows until the new ones are complete.
         """
-        count = self.table(layer, name).replace(rows, verify)
-        self._register(layer, name)
+        table = self.table(layer, name)
+        count = table.replace(rows, verify)
+        self._register(table, self.name(layer, name))
         return count
 
-    def _register(self, layer: str, name: str) -> None:
-        table, catalog_name = self.table(layer, name), self.name(layer, name)
+    def superseded(self) -> list[str]:
+        """The folders of replaced table versions. Removing them is left to the owner."""
+        tables = (self.table(layer, name) for layer, names in LAYERS.items() for name in names)
+        return [version.path for table in tables for version in table.versions.superseded()]
+
+    def _register(self, table: Table, catalog_name: str) -> None:
         current = table.versions.current()
         location = sql_string(current[0].path if current else table.versions.folder.make("empty"))
         if self.spark.catalog.tableExists(catalog_name):

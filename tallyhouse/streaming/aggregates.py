@@ -4,8 +4,9 @@ They use no watermark, because a row must count however late it comes. All are b
 counts and maxima, so neither the order of arrival nor the size of the batches changes a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def customer_value(orders: DataFrame, bands: Sequence[ValueBand] = VALUE_BANDS)
     walk-in account's state is spread over all partitions.
     """
     lines = orders.where(F.col("cust_num").isNotNull())
-    new_orders = lines.select("cust_num", "order_num").dropDuplicates()
+    new_orders = _first_sightings(lines.select("cust_num", "order_num").dropna())
     return (
         lines.select("cust_num", "order_total", "order_date")
         .unionByName(new_orders, allowMissingColumns=True)
@@ -70,3 +71,18 @@ def fullest_reports(campaigns: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*REPORT_ORDER)).alias("fullest"), F.count("*").alias("reports"))
         .select("unique_id", "fullest.*", "reports")
     )
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Streaming deduplication shuffles all its input, so each task first drops its own repeats.
+    Otherwise all lines of a huge order would go to one task.
+    """
+
+    def distinct_within(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            grouped = pyarrow.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_within, rows.schema).dropDuplicates()

@@ -1,20 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
-import importlib
-import inspect
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
-from pkgutil import iter_modules
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse import queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import local_rows
 from tallyhouse.sources.schemas import INPUTS
@@ -25,6 +21,24 @@ _PARSERS = {
     "decimal": Decimal,
 }
 
+# A made-up delivery of one small file per feed. The last bank line is corrupt on purpose.
+_DELIVERY = {
+    "bank_transactions.csv": [
+        "2024-05-01,CREDIT,ELECTRONIC DEPOSIT BANKCARD 1,,10.005",
+        "2024-05-01,CREDIT,ELECTRONIC DEPOSIT SQUARE INC,till,20",
+        "2024-05-01,CREDIT,DEPOSIT,,500",
+        "2024-02-30,CREDIT,DEPOSIT,,1",
+    ],
+    "order_details.csv": [
+        "1,7,1990-01-01,Zoë,1,10,Quill,zq@example.com,2024-05-01,Ely,XA,02134,,11,1,10,0,10,red-1",
+    ]
+    * 2,
+    "email_campaigns.csv": ["c1,Title,Subject,All,2024-05-01 09:00:00,Wednesday" + ",1" * 16],
+    "facebook_data.csv": ["2024-05-01,1,2,3,4,5"],
+    "instagram_data.csv": ["2024-05-01,10,,30,40,50"],
+    "special_events_calendar.csv": ['5/1/2024,5/2/2024,"Jam, Jazz"'],
+}
+
 
 def start_session(folder: Path) -> SparkSession:
     """A small session in a zone with daylight saving, to show that no result depends on it."""
@@ -41,6 +55,12 @@ def start_session(folder: Path) -> SparkSession:
     return spark
 
 
+def write_delivery(folder: Path, without: str | None = None) -> None:
+    for name, lines in _DELIVERY.items():
+        if name != without:
+            (folder / name).write_bytes("\r\n".join(["a,b,c", *lines, ""]).encode())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}
@@ -112,19 +132,6 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = (
-        importlib.import_module(module.name)
-        for module in iter_modules(queries.__path__, f"{queries.__name__}.")
-    )
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
-    }
-
-
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
