@@ -117,7 +117,7 @@ class Batch:
         finally:
             entry.update(finished_at=utc_now(), seconds=round(time.monotonic() - started, 3))
             self._journal.append(entry)
-            name = subject.get("table_name", f"batch {self.batch_id}")
+            name = "{layer}.{table_name}".format(**subject) if subject else f"batch {self.batch_id}"
             logger.info("%s %s after %.1f s", name, entry["status"], entry["seconds"])
 
     def _perform(self, step: Step, entry: dict, skip: bool) -> None:

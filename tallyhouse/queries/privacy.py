@@ -62,12 +62,11 @@ def mask_revenue_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 def perturb_order_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order line's quantity and amounts, true and scaled by the line's secret factor."""
     amounts = ["order_subtotal", "order_taxes", "order_total"]
-    orders = read_input(spark, sf_dir, "order_details")
-    masked = figures.perturb_measures(orders, masking_salt(spark), ["quantity"], amounts, "masked_")
-    return masked.select(
-        *("order_num", "order_date", "prod_sku", "quantity", *amounts, "masked_quantity"),
-        *(F.col(f"masked_{name}").alias(name.replace("order_", "masked_")) for name in amounts),
+    lines = read_input(spark, sf_dir, "order_details").select(
+        "order_num", "order_date", "prod_sku", "quantity", *amounts
     )
+    masked = figures.perturb_measures(lines, masking_salt(spark), ["quantity"], amounts, "masked_")
+    return masked.toDF(*(name.replace("masked_order_", "masked_") for name in masked.columns))
 
 
 def perturb_campaign_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,7 +79,8 @@ def perturb_campaign_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
         "unique_clicks": "masked_clicks",
     }
     campaigns = read_input(spark, sf_dir, "email_campaigns")
-    masked = figures.perturb_measures(campaigns, masking_salt(spark), list(shown_as), prefix="new_")
+    counts = campaigns.select("unique_id", "send_date", *shown_as)
+    masked = figures.perturb_measures(counts, masking_salt(spark), list(shown_as), prefix="new_")
     return masked.select(
         "unique_id",
         "send_date",

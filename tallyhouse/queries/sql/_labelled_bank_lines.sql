@@ -1,20 +1,12 @@
 -- Every bank line, with whether it is a cash injection, its channel and its revenue type.
-SELECT *, coalesce(upper(bank_transaction_name), '') AS wording,
-       coalesce(upper(rtrim(bank_transaction, ' ')) = 'CREDIT', false) AS is_credit,
-       is_credit AND (
-           regexp_full_match(wording,
-               '(DEPOSIT|MOBILE CHECK DEPOSIT|REAL TIME PAYMENT CREDIT|ELECTRONIC DEPOSIT '
-               || '(CASHAPP|CASH APP|JPMORGAN CHASE|POS PROVIDER|VENMO)) *')
-           OR regexp_matches(wording,
-               '(ZELLE INSTANT PMT|REAL TIME PAYMENT) FROM CUSTOMER|ZELLE STANDARD PMT FROM|'
-               || '(INTERNET|MOBILE) BANKING TRANSFER DEPOSIT|LOAN/LINE DEPOSIT|'
-               || 'CASH REWARDS REDEMPTION')) AS is_injection,
-       CASE WHEN contains(wording, 'ELECTRONIC DEPOSIT BANKCARD') THEN 'WD'
-            WHEN contains(wording, 'ELECTRONIC DEPOSIT SQUARE INC') THEN 'Square'
-            WHEN contains(wording, 'ZELLE INSTANT PMT') THEN 'Zelle' END AS channel,
-       CASE WHEN regexp_full_match(wording, 'ELECTRONIC DEPOSIT (AIRBNB PAYMENTS|VRBO) *')
-                THEN 'Hospitality'
-            WHEN regexp_matches(wording, 'EVENTBRITE|\AELECTRONIC DEPOSIT WWW\.WINERYSITE *\z')
-                THEN 'Events'
-            WHEN is_credit AND channel IS NOT NULL THEN 'Retail' END AS revenue_type
-FROM bank_transactions
+SELECT *, coalesce(upper(rtrim(bank_transaction, ' ')) = 'CREDIT', false) AS is_credit,
+       is_credit AND 'injection' IN labels AS is_injection,
+       [c FOR c IN ['WD', 'Square', 'Zelle'] IF c IN labels][1] AS channel,
+       coalesce([t FOR t IN ['Hospitality', 'Events'] IF t IN labels][1],
+                if(is_credit AND channel IS NOT NULL, 'Retail', NULL)) AS revenue_type
+FROM (
+    SELECT *, (SELECT coalesce(list(label), []) FROM {_bank_phrases}
+               WHERE if(whole, upper(rtrim(bank_transaction_name, ' ')) = phrase,
+                        contains(upper(bank_transaction_name), phrase))) AS labels
+    FROM bank_transactions
+)

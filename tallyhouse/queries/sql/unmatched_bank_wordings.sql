@@ -1,33 +1,21 @@
+-- ¤ holds the place of the word CUSTOMER, which is no name. DuckDB measures distances in bytes,
+-- so accented letters are first replaced by one that no phrase has.
 WITH wordings AS (
-    SELECT regexp_replace(
-               replace(regexp_replace(
-                   regexp_replace(upper(trim(transaction_name, ' ')),
-                       '((?:PMT|PAYMENT|TRANSFER) +(?:FROM|TO) +)CUSTOMER\b', '\1¤', 'g'),
+    SELECT upper(trim(transaction_name, ' '))
+               .regexp_replace('((?:PMT|PAYMENT|TRANSFER) +(?:FROM|TO) +)CUSTOMER\b', '\1¤', 'g')
+               .regexp_replace(
                    '\b((?:(?:PMT|PAYMENT|TRANSFER) +(?:FROM|TO)(?: +¤)?|(?:INCOMING|OUTGOING) +WIRE'
                    || '|CARD +PURCHASE) +)\pL[\pL\pM''’.-]*(?: +\pL[\pL\pM''’.-]*)*',
-                   '\1<NAME>', 'g'), '¤', 'CUSTOMER'),
-               '\d+', '#', 'g') AS wording,
+                   '\1<NAME>', 'g')
+               .replace('¤', 'CUSTOMER')
+               .regexp_replace('\d+', '#', 'g') AS wording,
            count(*) AS transactions, sum(transaction_amount)::DECIMAL(22, 2) AS amount,
            min(transaction_date) AS first_date, max(transaction_date) AS last_date
     FROM {silver_revenue}
     WHERE revenue_type IS NULL AND upper(rtrim(bank_transaction, ' ')) = 'CREDIT'
     GROUP BY ALL
-),
-compared AS (
-    SELECT *, unnest([
-        'DEPOSIT', 'MOBILE CHECK DEPOSIT', 'REAL TIME PAYMENT CREDIT',
-        'ZELLE INSTANT PMT FROM CUSTOMER', 'ZELLE STANDARD PMT FROM',
-        'REAL TIME PAYMENT FROM CUSTOMER', 'INTERNET BANKING TRANSFER DEPOSIT',
-        'MOBILE BANKING TRANSFER DEPOSIT', 'LOAN/LINE DEPOSIT', 'CASH REWARDS REDEMPTION',
-        'EVENTBRITE', 'ZELLE INSTANT PMT'
-    ] || ['ELECTRONIC DEPOSIT ' || payer FOR payer IN [
-        'CASHAPP', 'CASH APP', 'JPMORGAN CHASE', 'POS PROVIDER', 'VENMO', 'AIRBNB PAYMENTS', 'VRBO',
-        'WWW.WINERYSITE', 'BANKCARD', 'SQUARE INC'
-    ]]) AS phrase
-    FROM wordings
 )
-SELECT DISTINCT ON (wording) * EXCLUDE (phrase),
-       if(wording IS NULL, NULL, phrase) AS nearest_phrase,
+SELECT DISTINCT ON (wording) wordings.*, phrase AS nearest_phrase,
        levenshtein(regexp_replace(wording, '[^ -~]', '?', 'g'), phrase)::INT AS edit_distance
-FROM compared
+FROM wordings LEFT JOIN {_bank_phrases} ON wording IS NOT NULL
 ORDER BY edit_distance, phrase

@@ -1,5 +1,7 @@
 """A delivery of CSV feed files as numbered lines: feed_name, file_name, line_no, line_text."""
 
+import re
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,12 +37,12 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     first, because Spark may cut a file differently on each read.
     """
     folder = Folder(spark, path)
-    patterns = _feed_patterns(folder)
-    if not patterns:
+    paths = _paths_by_feed(folder)
+    if not paths:
         raise FileNotFoundError(f"there are no feed files in {path}")
 
     def land(feed: str) -> DataFrame:
-        text = spark.read.text(patterns[feed], lineSep="\n", recursiveFileLookup=True)
+        text = spark.read.text(paths[feed], lineSep="\n", recursiveFileLookup=True)
         placed = text.select(
             "_metadata.file_path",
             "_metadata.file_block_start",
@@ -49,7 +51,7 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
         )
         return spill(placed).withColumn("feed_name", F.lit(feed))
 
-    landed = reduce(DataFrame.union, run_all(spark, land, patterns))
+    landed = reduce(DataFrame.union, run_all(spark, land, paths))
     split = ["file_path", "file_block_start"]
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     splits = (
@@ -65,10 +67,13 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _feed_patterns(folder: Folder) -> dict[str, list[str]]:
-    """For each feed that has something in the folder, the paths that cover it."""
-    patterns = {feed: [p for p in (feed, f"{feed}*.csv") if folder.has_match(p)] for feed in FEEDS}
-    return {feed: [folder / p for p in found] for feed, found in patterns.items() if found}
+def _paths_by_feed(folder: Folder) -> dict[str, list[str]]:
+    """The folder's entries that belong to a feed, escaped so that Spark sees no pattern in them."""
+    paths = defaultdict(list)
+    for name in folder.names():
+        if found := re.fullmatch(rf"({'|'.join(FEEDS)})(.*\.csv)?", name):
+            paths[found[1]].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder / name))
+    return paths
 
 
 def _relative_to(folder: Folder, uri: Column) -> Column:

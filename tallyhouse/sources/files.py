@@ -31,9 +31,6 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._path_of(self / name))
 
-    def has_match(self, pattern: str) -> bool:
-        return bool(self._fs.globStatus(self._path_of(self / pattern)))
-
     def depth(self) -> int:
         """How many folders down from the root of its file system this one is."""
         return self._path_of(self.path).depth()

@@ -134,7 +134,7 @@ def test_files_are_numbered_across_splits(spark, tmp_path):
     folder = tmp_path / "a delivery"
     files = {
         "bank_transactions_1.csv": [f"line {n} " + "é" * (n % 40) for n in range(3000)],
-        "order_details a+b%.csv": ["header\r", "", "a\rb\r", "🍇"],
+        "order_details [a+b%].csv": ["header\r", "", "a\rb\r", "🍇"],
         "order_details/day=1/part-0": ["header", "nested"],
         "order_details/day=2/part-0": ["header"],
     }
