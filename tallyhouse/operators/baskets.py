@@ -1,5 +1,6 @@
 """Which products are ordered together. A basket is the set of SKUs bought in one order."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.orders import sku
-from tallyhouse.sources.scratch import checkpoint, lookup_table, spill
+from tallyhouse.sources.scratch import Lookup, checkpoint, lookup_table, spill
 
-# The most SKUs that are paired up inside one row. Larger orders take a route of their own.
+# About the most SKUs that are paired up inside one row. Larger orders take a route of their own.
 BLOCK_SIZE = 256
 
 
@@ -23,26 +24,25 @@ def pair_affinity(lines: DataFrame, min_orders: int = 2, block_size: int = BLOCK
     """Every pair of SKUs that shares `min_orders` baskets or more, with confidence and lift.
 
     The counts are exact for baskets of any size, yet one huge order is never paired up: see
-    `_count_with_large_baskets`.
+    `_count_with_large_baskets`. Each SKU is also paired with itself, which counts its baskets.
     """
     if min_orders < 2:
         raise ValueError("a pair must share at least two orders")
     bought = basket_lines(lines)
-    sizes = spill(bought.groupBy("order_num").agg(F.count("*").alias("size")))
+    sizes = bought.groupBy("order_num").agg(F.count("*").alias("size"))
     basket_count, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
-    sku_orders = lookup_table(
-        bought.groupBy("prod_sku").agg(F.count_distinct("order_num").alias("orders"))
-    )
-
     if largest <= block_size:
-        pairs = _count_pairs(_pairs_within(_baskets(bought)))
+        counts = _count_pairs(_pairs_within(_baskets(bought)))
     else:
         large = lookup_table(sizes.where(F.col("size") > block_size))
-        pairs = _count_with_large_baskets(bought, large, block_size)
+        counts = _count_with_large_baskets(bought, large, block_size)
 
+    counts = spill(counts.where(F.col("orders_both") >= min_orders))
+    with_itself = F.col("sku_a") == F.col("sku_b")
+    sku_orders = lookup_table(counts.where(with_itself).drop("sku_b"))
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     return (
-        pairs.where(F.col("orders_both") >= min_orders)
+        counts.where(~with_itself)
         .join(sku_orders.toDF("sku_a", "orders_a"), "sku_a")
         .join(sku_orders.toDF("sku_b", "orders_b"), "sku_b")
         .select(
@@ -60,40 +60,33 @@ def pair_affinity(lines: DataFrame, min_orders: int = 2, block_size: int = BLOCK
 def frequent_bundles(lines: DataFrame, min_orders: int = 5, one_in: int = 1000) -> DataFrame:
     """Every set of two or more SKUs in at least `min_orders` baskets and one in `one_in` of all.
 
-    Sets grow by one SKU per pass, and only by SKUs that were frequent after the same prefix.
-    Rare SKUs are dropped before baskets are formed, which bounds a basket at `one_in` times the
-    mean basket size. Spark's FP-growth is not used: one long basket overflows its stack.
+    Sets grow by one SKU per pass, and only by SKUs that were frequent after the same prefix. SKUs
+    on too few lines are dropped before baskets are formed, which bounds a basket at `one_in` times
+    the mean lines per order. Spark's FP-growth is not used: one long basket overflows its stack.
     """
-    items = spill(basket_lines(lines).distinct())
-    basket_count = items.agg(F.count_distinct("order_num")).first()[0]
-    is_frequent = F.col("order_count") >= max(min_orders, -(-basket_count // one_in))
+    bought = basket_lines(lines)
+    basket_count = bought.agg(F.count_distinct("order_num")).first()[0]
+    needed = max(min_orders, math.ceil(basket_count / one_in))
 
-    singles = items.groupBy("prod_sku").agg(F.count("*").alias("order_count")).where(is_frequent)
-    baskets = _baskets(items.join(lookup_table(singles), "prod_sku", "left_semi"))
+    common = bought.groupBy("prod_sku").count().where(F.col("count") >= needed)
+    baskets = _baskets(bought.join(lookup_table(common), "prod_sku", "left_semi"))
     # A row stands for order_count baskets that hold `bundle` and, after it, just these `skus`.
-    alike = baskets.where(F.size("skus") > 1).groupBy("skus").agg(F.count("*").alias("order_count"))
-    growing = _grow(checkpoint(alike).withColumn("bundle", F.array().cast("array<string>")))
+    rows = baskets.withColumns({"bundle": F.array().cast("array<string>"), "order_count": F.lit(1)})
+    order_count = F.sum("order_count").alias("order_count")
 
     levels = []
     while True:
-        counted = (
-            growing.select("bundle", F.explode("skus").alias("next_sku"), "order_count")
-            .groupBy("bundle", "next_sku")
-            .agg(F.sum("order_count").alias("order_count"))
-        )
-        levels.append(checkpoint(counted.where(is_frequent)))
+        alike = rows.where(F.size("skus") > 1).groupBy("bundle", "skus").agg(order_count)
+        grown = _grow(checkpoint(alike))
+        extended = grown.withColumn("next_sku", F.explode("skus")).groupBy("bundle", "next_sku")
+        levels.append(checkpoint(extended.agg(order_count).where(F.col("order_count") >= needed)))
+
         options = levels[-1].groupBy("bundle").agg(F.collect_list("next_sku").alias("options"))
-        forks = lookup_table(options.where(F.size("options") > 1))
-        if forks.isEmpty():
+        forks = Lookup(options.where(F.size("options") > 1))
+        if not forks.count:
             break
-        narrowed = (
-            growing.join(forks, "bundle")
-            .withColumn("skus", F.array_sort(F.array_intersect("skus", "options")))
-            .where(F.size("skus") > 1)
-            .groupBy("bundle", "skus")
-            .agg(F.sum("order_count").alias("order_count"))
-        )
-        growing = _grow(checkpoint(narrowed))
+        still_possible = F.sort_array(F.array_intersect("skus", "options"))
+        rows = grown.join(forks.for_join, "bundle").withColumn("skus", still_possible)
 
     members = F.array_append("bundle", F.col("next_sku"))
     return reduce(DataFrame.unionByName, levels).select(
@@ -110,9 +103,9 @@ def _baskets(items: DataFrame, *within: str) -> DataFrame:
     return items.groupBy("order_num", *within).agg(skus.alias("skus"))
 
 
-def _after(place: str) -> Column:
-    """The `skus` that follow the one at a zero-based place."""
-    return F.slice("skus", F.col(place) + 2, F.size("skus"))
+def _skus_from(place: Column) -> Column:
+    """The `skus` from a zero-based place on."""
+    return F.slice("skus", place + 1, F.size("skus"))
 
 
 def _grow(rows: DataFrame) -> DataFrame:
@@ -120,14 +113,14 @@ def _grow(rows: DataFrame) -> DataFrame:
     picked = rows.select("*", F.posexplode("skus").alias("place", "picked"))
     return picked.where(F.col("place") < F.size("skus") - 1).select(
         F.array_append("bundle", F.col("picked")).alias("bundle"),
-        _after("place").alias("skus"),
+        _skus_from(F.col("place") + 1).alias("skus"),
         "order_count",
     )
 
 
 def _pairs_within(baskets: DataFrame) -> DataFrame:
     firsts = baskets.select("skus", F.posexplode("skus").alias("place", "sku_a"))
-    return firsts.select("sku_a", F.explode(_after("place")).alias("sku_b"))
+    return firsts.select("sku_a", F.explode(_skus_from(F.col("place"))).alias("sku_b"))
 
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:
@@ -164,21 +157,18 @@ def _count_with_large_baskets(bought: DataFrame, large: DataFrame, block_size: i
 
 def _pairs_by_block(items: DataFrame, block_size: int) -> DataFrame:
     """The pairs of large baskets, cut into blocks of SKUs so that no task gets a whole basket."""
-    blocks = checkpoint(
-        _baskets(
-            items.withColumn(
-                "block", F.pmod(F.xxhash64("prod_sku"), F.ceil(F.col("size") / block_size))
-            ),
-            "block",
-        )
+    cuts = items.groupBy("order_num").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    in_blocks = items.join(lookup_table(cuts), "order_num").withColumn(
+        "block", F.pmod(F.xxhash64("prod_sku"), "blocks")
     )
-    meetings = blocks.where(F.col("block") > 0).select(
+    blocks = checkpoint(_baskets(in_blocks, "block"))
+    visits = blocks.where(F.col("block") > 0).select(
         "order_num",
         F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"),
         F.col("skus").alias("visitors"),
     )
     across = (
-        meetings.join(blocks, ["order_num", "block"])
+        visits.join(blocks, ["order_num", "block"])
         .select(F.explode("skus").alias("host"), "visitors")
         .select("host", F.explode("visitors").alias("visitor"))
         .select(F.least("host", "visitor"), F.greatest("host", "visitor"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.customers import ranked_line
 from tallyhouse.operators.orders import sku
-from tallyhouse.sources.scratch import lookup_table
+from tallyhouse.sources.scratch import Lookup, lookup_table
 
 
 def winning_lines(stored: DataFrame, exports: DataFrame) -> DataFrame:
@@ -34,9 +34,10 @@ def affected_products(stored: DataFrame, winners: DataFrame) -> tuple[DataFrame,
     """The SKUs that the `winning_lines` add or replace, and all their lines afterwards."""
     resent = lookup_table(winners.select("order_num").distinct())
     replaced = stored.join(resent, "order_num", "left_semi")
-    skus = lookup_table(replaced.unionByName(winners).select(sku()).dropna().distinct())
+    skus = Lookup(replaced.unionByName(winners).select(sku()).dropna().distinct())
     merged = stored.join(resent, "order_num", "left_anti").unionByName(winners)
-    return skus, merged.withColumn("prod_sku", sku()).join(skus, "prod_sku", "left_semi")
+    lines = merged.withColumn("prod_sku", sku()).join(skus.for_join, "prod_sku", "left_semi")
+    return skus.rows, lines
 
 
 def customer_states(lines: DataFrame) -> DataFrame:
@@ -53,9 +54,9 @@ def customer_states(lines: DataFrame) -> DataFrame:
 
 def changed_customer_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The new states of the customers in `incoming`, and of no others."""
-    incoming = lookup_table(incoming)
-    known = stored.join(incoming, "cust_num", "left_semi").select(*incoming.columns)
-    return _combine(known.unionByName(incoming))
+    arrived = Lookup(incoming)
+    known = stored.join(arrived.for_join, "cust_num", "left_semi").select(*incoming.columns)
+    return _combine(known.unionByName(arrived.rows))
 
 
 def _combine(states: DataFrame) -> DataFrame:

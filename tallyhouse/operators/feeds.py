@@ -4,45 +4,47 @@ The feeds have no quoting: every comma separates, nothing is trimmed and an empt
 Each schema becomes one pattern, so a line is judged in a single pass without being split.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import computed_once
 from tallyhouse.functions.patterns import value_pattern
 from tallyhouse.functions.text import occurrences
-from tallyhouse.sources.schemas import BRONZE, FEEDS
+from tallyhouse.sources.schemas import BRONZE, FEEDS, TEXT
 
 MAX_BAD_LINES = 10
 FILE = ["feed_name", "file_name"]
 
 
-def data_lines(lines: DataFrame, feeds: Iterable[str] = FEEDS) -> DataFrame:
-    """The lines of the given feeds without their headers, whatever those say."""
-    return lines.where(F.col("feed_name").isin(*feeds) & (F.col("line_no") != 1))
-
-
-def rejected_lines(lines: DataFrame, feeds: Iterable[str] = FEEDS) -> DataFrame:
+def rejected_lines(lines: DataFrame, feeds: Collection[str] = FEEDS) -> DataFrame:
     """The lines that don't fit their feed, with the reason and the leftmost unfit column.
 
     The reason is field_count, too_long (text over its width) or bad_value.
     """
-    feeds = list(feeds)
-    feed_name = F.col("feed_name")
-    fits = F.coalesce(*(F.when(feed_name == feed, _fits(feed)) for feed in feeds))
-    fault = F.coalesce(*(F.when(feed_name == feed, _first_fault(feed)) for feed in feeds))
+
+    def by_feed(value: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("feed_name") == feed, value(feed)) for feed in feeds))
+
+    fields, faults = F.col("fields"), F.col("faults")
+    fit_part = by_feed(lambda feed: F.regexp_extract(fields, _leading_fit_fields(feed), 0))
+    is_complete = occurrences(fields, ",") == F.size(faults)
+    fault = F.when(is_complete, F.get(faults, occurrences(F.col("fit_part"), ",")))
     return (
-        data_lines(lines, feeds)
-        .where(~fits)
+        _data_lines(lines, feeds)
+        .where(~by_feed(lambda feed: fields.rlike(_all_fields_fit(feed))))
+        .withColumns({"fit_part": fit_part, "faults": by_feed(_possible_faults)})
         .withColumn("fault", fault)
-        .select(*FILE, "line_no", "fault.reason", "fault.bad_column", "line_text")
+        .withColumn("reason", F.coalesce("fault.reason", F.lit("field_count")))
+        .select(*FILE, "line_no", "reason", "fault.bad_column", "line_text")
     )
 
 
 def file_report(
     lines: DataFrame,
     rejects: DataFrame,
-    feeds: Iterable[str] = FEEDS,
+    feeds: Collection[str] = FEEDS,
     max_bad_lines: int = MAX_BAD_LINES,
 ) -> DataFrame:
     """Line counts and status per file. A file with over `max_bad_lines` bad lines is failed."""
@@ -69,39 +71,43 @@ def without_failed_files(lines: DataFrame, report: DataFrame) -> DataFrame:
 
 def typed_rows(lines: DataFrame, feed: str) -> DataFrame:
     """The good lines of one feed as rows of its bronze table, with fields bound by position."""
-    good = data_lines(lines, [feed]).where(_fits(feed))
-    return good.select(F.split(_closed_fields(), ",").alias("fields")).selectExpr(
+    good = _data_lines(lines, [feed]).where(F.col("fields").rlike(_all_fields_fit(feed)))
+    return good.select(F.split("fields", ",").alias("texts")).selectExpr(
         *(
-            f"CAST(nullif(fields[{place}], '') AS {field.dataType.simpleString()}) AS {field.name}"
+            f"CAST(nullif(texts[{place}], '') AS {field.dataType.simpleString()}) AS {field.name}"
             for place, field in enumerate(BRONZE[feed])
         )
     )
 
 
-def _closed_fields() -> Column:
-    """The line without its carriage return and with a comma after its last field too."""
-    return F.expr(
-        r"concat(if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text),"
-        " ',')"
-    )
+def _data_lines(lines: DataFrame, feeds: Collection[str]) -> DataFrame:
+    """The feeds' lines without their headers, whatever those say.
+
+    `fields` is the text without its carriage return and with a comma after the last field too.
+    """
+    text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    wanted = lines.where(F.col("feed_name").isin(*feeds) & (F.col("line_no") != 1))
+    return wanted.withColumn("fields", computed_once(F.expr(f"{text} || ','")))
 
 
 def _field_patterns(feed: str) -> list[str]:
     """One pattern per field and its comma; atomic, so a bad line causes no backtracking."""
-    return [f"(?>(?:{value_pattern(field.dataType)})?,)" for field in FEEDS[feed]]
+    return [f"(?>(?:{value_pattern(field.dataType)}|),)" for field in FEEDS[feed]]
+
 
+def _all_fields_fit(feed: str) -> str:
+    return r"\A" + "".join(_field_patterns(feed)) + r"\z"
 
-def _fits(feed: str) -> Column:
-    return _closed_fields().rlike(r"\A" + "".join(_field_patterns(feed)) + r"\z")
 
+def _leading_fit_fields(feed: str) -> str:
+    return "".join(f"(?:{field}" for field in _field_patterns(feed)) + ")?" * len(FEEDS[feed])
 
-def _first_fault(feed: str) -> Column:
-    """A struct of reason and bad_column for a line that is known not to fit."""
-    fields, text = FEEDS[feed].fields, _closed_fields()
-    as_many_as_fit = "".join(f"(?:{field}" for field in _field_patterns(feed)) + ")?" * len(fields)
-    fit_fields = occurrences(F.regexp_extract(text, as_many_as_fit, 0), ",")
-    reasons = ["too_long" if f.dataType.typeName() == "varchar" else "bad_value" for f in fields]
-    complete = occurrences(text, ",") == len(fields)
-    reason = F.when(complete, F.get(F.lit(reasons), fit_fields)).otherwise("field_count")
-    column = F.when(complete, F.get(F.lit(FEEDS[feed].names), fit_fields))
-    return F.struct(reason.alias("reason"), column.alias("bad_column"))
+
+def _possible_faults(feed: str) -> Column:
+    """For each field, the reason and bad_column to report if it is the first that doesn't fit."""
+    faults = (
+        f"struct('{'too_long' if field.dataType == TEXT else 'bad_value'}' AS reason, "
+        f"'{field.name}' AS bad_column)"
+        for field in BRONZE[feed]
+    )
+    return F.expr(f"array({', '.join(faults)})")

@@ -12,9 +12,8 @@ MAX_HOLDERS = 20
 
 def identity_marks(orders: DataFrame) -> DataFrame:
     """Each customer's distinct marks: their emails, and their full names with birth date."""
-    email, first, last = (
-        F.upper(F.trim(name)) for name in ("cust_email", "cust_first_name", "cust_last_name")
-    )
+    texts = ("cust_email", "cust_first_name", "cust_last_name")
+    email, first, last = (F.upper(F.trim(name)) for name in texts)
     born = F.col("cust_birth_date").cast("string")
     is_person = ~first.isin("", "GUEST") & (last != "")
     # The leading length keeps "ANN MARIE" + "LEE" apart from "ANN" + "MARIE LEE", and the
@@ -22,7 +21,9 @@ def identity_marks(orders: DataFrame) -> DataFrame:
     person = F.concat(F.lit("p"), F.length(first), F.lit(":"), first, last, F.lit(":"), born)
     marks = F.array(F.when(email.contains("@"), email), F.when(is_person, person))
     return (
-        orders.select("cust_num", F.explode(marks).alias("mark"))
+        orders.select("cust_num", "cust_birth_date", *texts)
+        .distinct()
+        .select("cust_num", F.explode(marks).alias("mark"))
         .where(F.col("cust_num").isNotNull() & F.col("mark").isNotNull())
         .distinct()
     )

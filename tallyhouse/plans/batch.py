@@ -1,6 +1,7 @@
 """A logged batch of load steps that can be restarted where it stopped."""
 
 import logging
+import re
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -9,7 +10,6 @@ from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.parallel import PARALLELISM, run_all
@@ -20,6 +20,7 @@ from tallyhouse.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 LOADED, KEPT, FAILED, SKIPPED = "loaded", "kept", "failed", "skipped"
+_LOG = "audit/load_log"
 
 # One row per step and attempt, and one without a step_no for the attempt as a whole. Times are UTC.
 LOAD_LOG = schema_of(
@@ -63,13 +64,15 @@ class Batch:
     """One attempt at a batch. Get one from `open_batch`."""
 
     def __init__(self, warehouse: Warehouse, batch_id: str, parallelism: int):
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch_id):
+            raise ValueError(f"a batch id must be usable as a folder name, unlike {batch_id!r}")
         self.warehouse = warehouse
         self.batch_id = batch_id
         self.parallelism = parallelism
-        self._journal = _journal(warehouse)
+        self._journal = Journal(warehouse.spark, warehouse.folder / f"{_LOG}/{batch_id}", LOAD_LOG)
         self._step_numbers = count(1)
 
-        earlier = self._journal.read().where(F.col("batch_id") == batch_id).collect()
+        earlier = self._journal.read().collect()
         self.attempt = max((entry.attempt for entry in earlier), default=0) + 1
         self.load_time = earlier[0].load_time if earlier else utc_now()
         self._finished = {
@@ -164,8 +167,4 @@ def open_batch(
 
 def load_log(warehouse: Warehouse) -> DataFrame:
     """Status, duration, row count and error of every step and batch run on the warehouse."""
-    return _journal(warehouse).read()
-
-
-def _journal(warehouse: Warehouse) -> Journal:
-    return Journal(warehouse.spark, warehouse.folder / "audit/load_log", LOAD_LOG)
+    return Journal(warehouse.spark, warehouse.folder / _LOG, LOAD_LOG).read()

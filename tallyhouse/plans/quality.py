@@ -52,5 +52,5 @@ def read_findings(warehouse: Warehouse, check: Check) -> DataFrame:
 def _findings(warehouse: Warehouse, check: Check) -> tuple[Table, DataFrame]:
     """The table for a check's findings, and what the check would find now."""
     found = check.find(warehouse.read("silver", check.table))
-    root = warehouse.folder / f"audit/findings/{check.name}"
+    root = warehouse.folder / f"findings/{check.name}"
     return Table(warehouse.spark, root, found.schema), found

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.hashing import secret_digest, secret_draw
 from tallyhouse.operators.customers import email_ending, is_guest
 from tallyhouse.operators.ranking import with_rows_before
-from tallyhouse.sources.scratch import lookup_table
+from tallyhouse.sources.scratch import Lookup
 
 PERSONAL_COLUMNS = ("cust_first_name", "cust_last_name", "cust_email")
 
@@ -46,16 +46,15 @@ def randomize_locations(rows: DataFrame, pool: DataFrame, salt: str) -> DataFram
 
     The true address plays no part in the draw. Rows without a customer get no place.
     """
-    places = lookup_table(with_rows_before(pool, ["place_id"], "_slot"))
-    size = places.count()
-    if not size:
+    places = Lookup(with_rows_before(pool, ["place_id"], "_slot"))
+    if not places.count:
         raise ValueError("the location pool is empty")
     customer = F.col("cust_num")
-    slot = F.when(customer.isNotNull(), secret_draw(salt, "place", customer, size))
+    slot = F.when(customer.isNotNull(), secret_draw(salt, "place", customer, places.count))
     address = {"place_city": "cust_city", "place_state": "cust_state", "place_zip": "cust_zip"}
     return (
         rows.drop(*address.values())
         .withColumn("_slot", slot)
-        .join(places.withColumnsRenamed(address), "_slot", "left")
+        .join(places.for_join.withColumnsRenamed(address), "_slot", "left")
         .drop("_slot")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold_case, is_blank, occurrences
-from tallyhouse.sources.scratch import lookup_table
+from tallyhouse.sources.scratch import Lookup, lookup_table
 
 MASK = "[MASKED]"
 MAX_PATTERN_TERMS = 5000
@@ -58,9 +58,9 @@ def replace_phrases(
     Each position of a text looks up the lengths of the phrases that begin like it, and then the
     phrase of each length, so a common first word never pairs many texts with many phrases.
     """
-    phrases = lookup_table(phrases)
-    head_length = min(phrases.agg(F.min(F.length("phrase"))).first()[0] or 1, _HEAD_LENGTH)
-    heads = phrases.select(
+    listed = Lookup(phrases)
+    head_length = min(listed.rows.agg(F.min(F.length("phrase"))).first()[0] or 1, _HEAD_LENGTH)
+    heads = listed.rows.select(
         F.substring("phrase", 1, head_length).alias("head"), F.length("phrase").alias("length")
     )
 
@@ -77,7 +77,7 @@ def replace_phrases(
         .join(lookup_table(heads.distinct()), "head")
         .where(start + length - 1 <= F.length(text))
         .withColumn("phrase", F.substring(folded, start, length))
-        .join(phrases, "phrase")
+        .join(listed.for_join, "phrase")
     )
     if whole_words:
         hits = hits.where(~_is_letter(text, start - 1) & ~_is_letter(text, start + length))

@@ -12,6 +12,8 @@ SETTINGS = {
     # Split a hot join key even where the next operator then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh has more generated classes than the default cache holds, and would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

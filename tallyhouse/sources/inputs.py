@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import FEEDS, INPUTS
 
+# A backlog is worked off in batches of this size, so that a stop loses only so much work.
+MAX_BATCH_BYTES = 256 << 30
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")
@@ -29,6 +32,8 @@ def stream_input(
     reader = spark.readStream.schema(INPUTS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     entry = f"{name}.parquet"
     if Folder(spark, folder).has_file(entry):
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.

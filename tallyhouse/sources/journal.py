@@ -28,6 +28,8 @@ class Journal:
         self._folder.write_text(f"{uuid.uuid4().hex}.json", "\n".join(lines))
 
     def read(self) -> DataFrame:
+        """The records of this journal and of any in folders below it."""
         if not self._folder.has("."):
             return local_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).json(self._folder.path, mode="FAILFAST")
+        reader = self.spark.read.schema(self.schema)
+        return reader.json(self._folder.path, mode="FAILFAST", recursiveFileLookup=True)

@@ -56,17 +56,24 @@ def spill(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store `rows` as the right side of a join whose left side may have hot keys.
+class Lookup:
+    """Rows stored to be the right side of a join whose left side may have hot keys.
 
-    The table is measured as it is written and broadcast only if it is small. A larger one is
-    shuffled, and adaptive execution then splits the hot keys. It can do that against a stored
+    They are measured as they are written, and `for_join` is broadcast only if they are few. More
+    are shuffled, and adaptive execution then splits the hot keys. It can do that against a stored
     table, but not against an aggregation that is computed in the same stage.
     """
-    spark = rows.sparkSession
-    path = new_scratch_path(spark, "lookup")
-    count = write_counted(rows, path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-    is_small = count <= max_rows and Folder(spark, path).size() <= MAX_BROADCAST_FILE_BYTES
-    return F.broadcast(stored) if is_small else stored
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        path = new_scratch_path(spark, "lookup")
+        self.count = write_counted(rows, path)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+        max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+        is_small = self.count <= max_rows and Folder(spark, path).size() <= MAX_BROADCAST_FILE_BYTES
+        self.for_join = F.broadcast(self.rows) if is_small else self.rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """A `Lookup` that is needed for nothing but joining."""
+    return Lookup(rows).for_join

@@ -10,6 +10,7 @@ from tallyhouse.functions.text import sql_string
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import LAYERS
 from tallyhouse.sources.tables import Table
+from tallyhouse.sources.versions import Versions
 
 
 class Warehouse:
@@ -66,10 +67,17 @@ class Warehouse:
         self._register(table, self.name(layer, name))
         return count
 
+    def reset(self, layer: str) -> None:
+        """Create a layer's tables anew, without rows."""
+        self.create(layer)
+        for name in LAYERS[layer]:
+            self.replace(layer, name, self.read(layer, name).limit(0))
+
     def superseded(self) -> list[str]:
         """The folders of replaced table versions. Removing them is left to the owner."""
-        tables = (self.table(layer, name) for layer, names in LAYERS.items() for name in names)
-        return [version.path for table in tables for version in table.versions.superseded()]
+        layers = [Folder(self.spark, self.folder / layer) for layer in self.folder.names()]
+        tables = [Versions(self.spark, layer / name) for layer in layers for name in layer.names()]
+        return [version.path for table in tables for version in table.superseded()]
 
     def _register(self, table: Table, catalog_name: str) -> None:
         current = table.versions.current()

@@ -107,6 +107,8 @@ def test_views_show_a_later_silver_load(spark, warehouse):
         with open_batch(Warehouse(spark, warehouse.folder.path, warehouse.prefix)) as batch:
             load_silver(batch, bank_lines(spark, *amounts), ["revenue"])
         assert reported() == [(total,)]
+    warehouse.reset("silver")
+    assert reported() == []
 
 
 def test_a_masked_load_stores_no_true_amount(spark, warehouse):
