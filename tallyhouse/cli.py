@@ -17,9 +17,11 @@ from tallyhouse.plans.quality import run_quality_checks
 from tallyhouse.plans.refresh import refresh_warehouse
 from tallyhouse.plans.sharing import export_manifest, export_masked
 from tallyhouse.plans.silver import load_silver
+from tallyhouse.queries.layers import Layers
 from tallyhouse.queries.listing import all_queries
+from tallyhouse.queries.settings import AS_OF_SETTING, SALT_SETTING
 from tallyhouse.session import build_session
-from tallyhouse.sources.inputs import read_input, read_raw_tables, stream_input
+from tallyhouse.sources.inputs import read_input, stream_input
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.ingest import FeedIngest
@@ -89,10 +91,9 @@ def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def share(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a masked copy of the input tables."""
-    terms = read_input(spark, args.inputs, "sensitive_terms")
-    places = read_input(spark, args.inputs, "location_pool")
-    raw = read_raw_tables(spark, args.inputs)
-    folder = export_masked(raw, terms, places, args.target, args.salt)
+    data = Layers(spark, args.inputs)
+    terms, places = data.raw("sensitive_terms"), data.raw("location_pool")
+    folder = export_masked(data.raw_feeds(), terms, places, args.target, args.salt)
     export_manifest(spark, folder).show(truncate=False)
     print(folder)
 
@@ -116,7 +117,11 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over the input tables."""
+    """Run a ready-made query over input tables, or a report over a warehouse."""
+    if args.as_of:
+        spark.conf.set(AS_OF_SETTING, args.as_of.isoformat())
+    if args.salt:
+        spark.conf.set(SALT_SETTING, args.salt)
     _deliver(all_queries()[args.name](spark, args.inputs), args)
 
 
@@ -132,7 +137,7 @@ COMMANDS: dict[Command, str] = {
     share: "inputs target salt",
     follow: "table inputs target",
     stream: "job inputs target --every --files-per-batch",
-    query: "name inputs --rows --output",
+    query: "name inputs --as-of --salt-file --rows --output",
 }
 
 
@@ -160,8 +165,8 @@ def _parser() -> argparse.ArgumentParser:
         "job": dict(choices=STREAMS),
         "name": dict(choices=sorted(all_queries()), metavar="name", help="one of %(choices)s"),
         "--prefix": dict(default="", help="prefix of the layers' database names"),
-        "--as-of": dict(type=datetime.fromisoformat, help="judge recency at this time, not now"),
-        "--salt-file": dict(salt_file, dest="salt", help="mask revenue amounts with this salt"),
+        "--as-of": dict(type=datetime.fromisoformat, help="judge age and recency at this time"),
+        "--salt-file": dict(salt_file, dest="salt", help="mask with the salt in this file"),
         "--batch-id": dict(help="name of the batch; give a failed one's to resume it"),
         "--every": dict(help="keep running, with a batch every so often, such as '1 minute'"),
         "--files-per-batch": dict(type=int),

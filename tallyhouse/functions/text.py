@@ -28,5 +28,5 @@ def occurrences(text: Column, sign: str) -> Column:
 
 
 def sql_string(text: str) -> str:
-    """`text` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a Spark SQL string literal. Braces are escaped too, as they mark slots in SQL."""
+    return "'" + "".join(f"\\u{ord(c):04x}" if c in "\\'{}" else c for c in text) + "'"

@@ -47,7 +47,7 @@ def churn_scores(lines: DataFrame, cutoff: date, horizon_months: int = 12) -> Da
     ).selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in _FEATURES.items()))
 
     answered = customers.where(asked_on < cutoff)
-    model = fit_linear_model(answered, list(_FEATURES), "lapsed", "binomial")
+    model = fit_linear_model(answered, list(_FEATURES), "lapsed", "binomial", ridge=0.01)
     return customers.where(asked_on == cutoff).select(
         "cust_num", "recency_days", "lapsed", model.predict().alias("churn_score")
     )

@@ -1,5 +1,6 @@
 """Generalised linear models that are fitted by Spark ML and scored as plain column expressions."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.scratch import checkpoint
 
 # Weights are cut to this many decimals, which hides the order in which tasks were summed.
-_DECIMALS = 8
+_DECIMALS = 6
 _MIN_ROWS_PER_FEATURE = 4
 _INVERSE_LINKS = {"poisson": "exp({})", "binomial": "1 / (1 + exp(-({})))"}
 
@@ -43,23 +44,33 @@ def fit_linear_model(
     columns = (label, *features)
     rows = checkpoint(rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)))
     spreads = [f"min({name}) < max({name})" for name in columns]
-    size, mean, label_varies, *varies = rows.selectExpr(
-        "count(*)", f"avg({label})", *spreads
+    size, mean, largest, label_varies, *varies = rows.selectExpr(
+        "count(*)", f"avg({label})", f"max({label})", *spreads
     ).first()
     useful = [name for name, is_useful in zip(features, varies, strict=True) if is_useful]
     if not label_varies or not useful or size < _MIN_ROWS_PER_FEATURE * len(useful):
         return LinearModel(_double(mean or 0.0))
 
-    estimator = GeneralizedLinearRegression(family=family, labelCol=label, regParam=ridge, tol=1e-4)
-    fitted = estimator.fit(rows.select(label, array_to_vector(F.array(*useful)).alias("features")))
+    # A Poisson fit that starts far below an outlier overshoots and diverges. Spark starts it at
+    # 0.1 or more, so with the labels scaled to at most that it comes down on them from above.
+    unit = 10 * largest if family == "poisson" else 1
+    examples = rows.select(
+        (F.col(label) / unit).alias("label"), array_to_vector(F.array(*useful)).alias("features")
+    )
+    fitted = GeneralizedLinearRegression(family=family, regParam=ridge, tol=1e-3).fit(examples)
+
     weights = {
         name: round(float(weight), _DECIMALS)
         for name, weight in zip(useful, fitted.coefficients, strict=True)
     }
-    terms = [f"{_double(weight)} * {name}" for name, weight in weights.items()]
-    formula = _INVERSE_LINKS[family].format(" + ".join([_double(fitted.intercept), *terms]))
-    errors = fitted.summary.coefficientStandardErrors if with_errors else []
-    return LinearModel(formula, weights, dict(zip(useful, errors, strict=False)))
+    terms = [_double(fitted.intercept + math.log(unit))]
+    terms += [f"{_double(weight)} * {name}" for name, weight in weights.items()]
+    errors = zip(useful, fitted.summary.coefficientStandardErrors if with_errors else [])
+    return LinearModel(
+        _INVERSE_LINKS[family].format(" + ".join(terms)),
+        weights,
+        {name: error / math.sqrt(unit) for name, error in errors},
+    )
 
 
 def _double(number: float) -> str:

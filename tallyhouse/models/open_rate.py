@@ -15,6 +15,8 @@ from tallyhouse.sources.scratch import spill
 _VOCABULARY = 1000
 # A token's effect is shrunk as if it had also been seen this often without having any.
 _PRIOR_CAMPAIGNS = 3
+# Rates are learned as at least this far from 0 and 1, where their log-odds would be infinite.
+_MARGIN = 0.02
 
 
 def predict_open_rates(campaigns: DataFrame, cutoff: date) -> DataFrame:
@@ -38,7 +40,8 @@ def predict_open_rates(campaigns: DataFrame, cutoff: date) -> DataFrame:
         (sent.cast("date") > BLANK_DATE) & (delivered > 0) & opens.between(0, delivered)
     ).withColumn("tokens", tokens)
     earlier = sent.cast("date") < cutoff
-    log_odds = F.log((opens + 0.5) / (delivered - opens + 0.5))
+    rate = F.least(F.greatest(ratio(opens, delivered), F.lit(_MARGIN)), F.lit(1 - _MARGIN))
+    log_odds = F.log(rate / (1 - rate))
     history = spill(usable.where(earlier).select("tokens", log_odds.alias("label")))
 
     later = usable.where(~earlier)

@@ -1,9 +1,11 @@
 """Stored tables that follow the daily exports of the order feed without being rebuilt."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.operators import exports as changes
@@ -18,17 +20,16 @@ from tallyhouse.sources.tables import KeyedTable
 
 
 class ExportFollower(ABC):
-    """A table under `root` that is started from the order history and then fed with exports.
+    """A stored table that is started from the order history and then fed with exports.
 
     Exports are recorded as applied only once their changes are stored, and storing the same
     changes twice is harmless. A job that stopped anywhere can therefore simply be run again.
     """
 
-    table: KeyedTable
-
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]):
+        self.table = KeyedTable(spark, f"{folder}/table", schema, key)
         ledger = schema_of(export_no=INT, applied_at=MOMENT)
-        self._ledger = Journal(spark, f"{root}/applied_exports", ledger)
+        self._ledger = Journal(spark, f"{folder}/applied_exports", ledger)
 
     def start(self, orders: DataFrame) -> None:
         """Store the starting table from raw order lines, unless that was done before."""
@@ -74,8 +75,7 @@ class OrderFacts(ExportFollower):
     KEY = ("order_num", "if(order_num IS NULL, export_no, NULL)")
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.table = KeyedTable(spark, f"{root}/order_details", self.SCHEMA, self.KEY)
+        super().__init__(spark, f"{root}/order_details", self.SCHEMA, self.KEY)
 
     def winning_lines(self, exports: DataFrame) -> DataFrame:
         return changes.winning_lines(self.read(), exports.select(*self.SCHEMA.names))
@@ -94,10 +94,9 @@ class CustomerDimension(ExportFollower):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
         no_lines = local_rows(spark, [], INPUTS["order_exports"])
         schema = self._rows(changes.customer_states(no_lines)).schema
-        self.table = KeyedTable(spark, f"{root}/dim_customers", schema, ["cust_num"])
+        super().__init__(spark, f"{root}/dim_customers", schema, ["cust_num"])
 
     def read(self) -> DataFrame:
         return self.table.read().drop("latest_line")
@@ -122,10 +121,10 @@ class ProductSummary(ExportFollower):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.facts = OrderFacts(spark, root)
+        folder = f"{root}/product_summary"
+        self.facts = OrderFacts(spark, folder)
         schema = self._rows(local_rows(spark, [], OrderFacts.SCHEMA)).schema
-        self.table = KeyedTable(spark, f"{root}/product_summary", schema, ["prod_sku"])
+        super().__init__(spark, folder, schema, ["prod_sku"])
 
     def _store_start(self, lines: DataFrame) -> None:
         self.facts.start(lines)

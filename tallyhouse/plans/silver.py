@@ -100,7 +100,7 @@ def load_dim_date(
 
 
 def _stamped(rows: DataFrame, batch: Batch) -> DataFrame:
-    # From text, because a datetime literal would be read in the machine's time zone.
+    """Add the batch's load time; as text, since a datetime would be read in the machine's zone."""
     return rows.withColumn(LOAD_TIME, F.lit(batch.load_time.isoformat()).cast(MOMENT))
 
 

@@ -16,7 +16,7 @@ LEAD_INS = (
 )
 _WORD = r"\p{L}[\p{L}\p{M}'’.-]*"
 # Group 1 is the lead-in and group 2 the name.
-NAMED_PARTY = rf"(?iu)\b((?>{'|'.join(LEAD_INS)}) +)({_WORD}(?: +{_WORD})*)"
+NAMED_PARTY = rf"(?iu)\b((?>{'|'.join(LEAD_INS)}) +)({_WORD}(?:,? +{_WORD})*)"
 
 
 def scrub_payer_names(bank: DataFrame, salt: str, rules: BankRules = STANDARD_RULES) -> DataFrame:

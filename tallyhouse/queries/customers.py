@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import history, identity, marts
 from tallyhouse.queries.layers import Layers
-from tallyhouse.queries.settings import AS_OF
+from tallyhouse.queries.settings import as_of
 from tallyhouse.reports import customers, estimates, lifecycle
 
 
 def spend_by_age_band(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers and their spend by age group."""
-    return customers.spend_by_age(Layers(spark, sf_dir).customer_summary(), AS_OF.date())
+    return customers.spend_by_age(Layers(spark, sf_dir).customer_summary(), as_of(spark).date())
 
 
 def spend_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def top_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def customer_retention_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each customer is a repeat buyer, and still retained."""
     totals = marts.customer_totals(Layers(spark, sf_dir).silver("order_details"))
-    return customers.retention_flags(totals, AS_OF)
+    return customers.retention_flags(totals, as_of(spark))
 
 
 def top_cities(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def customer_rfm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def engagement_status_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How customers move between active, at risk and dormant from month to month."""
     lines = Layers(spark, sf_dir).silver("order_details")
-    return lifecycle.status_migration(lines, marts.REVENUE_WINDOW.first, AS_OF.date())
+    return lifecycle.status_migration(lines, marts.REVENUE_WINDOW.first, as_of(spark).date())
 
 
 def customer_profile_history(spark: SparkSession, sf_dir: str) -> DataFrame:

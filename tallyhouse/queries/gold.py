@@ -8,7 +8,7 @@ from tallyhouse.plans.gold import VIEW_SOURCES, publish_gold
 from tallyhouse.plans.refresh import control_totals, refresh_warehouse
 from tallyhouse.plans.silver import load_silver, recipes
 from tallyhouse.queries.layers import Layers, scratch_batch, scratch_warehouse
-from tallyhouse.queries.settings import AS_OF
+from tallyhouse.queries.settings import as_of
 from tallyhouse.sources.inputs import read_raw_tables
 from tallyhouse.sources.schemas import BRONZE, SILVER
 
@@ -30,7 +30,7 @@ AMOUNTS = {
 def warehouse_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the whole warehouse from CSV lines; report each table's and view's rows and money."""
     warehouse = scratch_warehouse(spark)
-    refresh_warehouse(sf_dir, warehouse, AS_OF)
+    refresh_warehouse(sf_dir, warehouse, as_of(spark))
     totals = [control_totals(warehouse, layer, amounts) for layer, amounts in AMOUNTS.items()]
     return reduce(DataFrame.unionByName, totals).withColumnRenamed("control_total", "amount_total")
 
@@ -40,7 +40,7 @@ def gold_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, sf_dir, {recipes()[table].feed for table in VIEW_SOURCES})
     with scratch_batch(spark) as batch:
         load_silver(batch, raw, VIEW_SOURCES)
-        publish_gold(batch, AS_OF)
+        publish_gold(batch, as_of(spark))
     sums = AMOUNTS["gold"] | {"fact_sm_data": "total_reach"}
     totals = control_totals(batch.warehouse, "gold", sums)
     return totals.drop("layer").withColumnRenamed("table_name", "view_name")

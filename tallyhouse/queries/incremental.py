@@ -14,21 +14,25 @@ from tallyhouse.sources.scratch import new_scratch_path
 
 def merge_order_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order fact table with each order as it was last sent."""
-    return _brought_up_to_date(OrderFacts, spark, sf_dir).drop("prod_retail_price")
+    return _up_to_date(OrderFacts(spark, _root(spark)), sf_dir).drop("prod_retail_price")
 
 
 def upsert_dim_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customer dimension with the exports' new and changed customers."""
-    return _brought_up_to_date(CustomerDimension, spark, sf_dir)
+    return _up_to_date(CustomerDimension(spark, _root(spark)), sf_dir)
 
 
 def refresh_product_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product summary after orders were added, corrected or shortened."""
-    return _brought_up_to_date(ProductSummary, spark, sf_dir)
+    return _up_to_date(ProductSummary(spark, _root(spark)), sf_dir)
 
 
-def _brought_up_to_date(kind: type[ExportFollower], spark: SparkSession, folder: str) -> DataFrame:
-    table = kind(spark, new_scratch_path(spark, "incremental"))
-    table.start(read_input(spark, folder, "order_details"))
-    table.apply(read_input(spark, folder, "order_exports"))
-    return table.read()
+def _root(spark: SparkSession) -> str:
+    return new_scratch_path(spark, "incremental")
+
+
+def _up_to_date(follower: ExportFollower, folder: str) -> DataFrame:
+    spark = follower.table.spark
+    follower.start(read_input(spark, folder, "order_details"))
+    follower.apply(read_input(spark, folder, "order_exports"))
+    return follower.read()

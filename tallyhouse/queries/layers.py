@@ -1,4 +1,4 @@
-"""The two ways in which a query gets at the warehouse's layers: computed on the fly, or stored."""
+"""How the ready-made queries get at the tables they read and store."""
 
 import uuid
 from collections.abc import Iterator
@@ -9,23 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import calendar, marketing, marts
 from tallyhouse.plans.batch import Batch, open_batch
 from tallyhouse.plans.silver import recipes
-from tallyhouse.queries.settings import AS_OF
+from tallyhouse.queries.settings import as_of
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.schemas import FEEDS, LOAD_TIME
 from tallyhouse.sources.scratch import new_scratch_path
 from tallyhouse.sources.warehouse import Warehouse
 
 
 class Layers:
-    """The silver and gold tables as lazy DataFrames over an input folder. Nothing is stored."""
+    """The tables of all three layers as lazy DataFrames.
+
+    If `folder` is the root of a warehouse, its stored tables are read. Otherwise it holds input
+    tables, and the cleaned ones are worked out from those on the fly.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._warehouse = Warehouse(spark, folder)
+        self._is_stored = self._warehouse.folder.has("silver")
 
     def raw(self, name: str) -> DataFrame:
+        if self._is_stored and name in FEEDS:
+            return self._warehouse.read("bronze", name)
         return read_input(self.spark, self.folder, name)
 
+    def raw_feeds(self) -> dict[str, DataFrame]:
+        return {feed: self.raw(feed) for feed in FEEDS}
+
     def silver(self, table: str) -> DataFrame:
+        if self._is_stored:
+            return self._warehouse.read("silver", table).drop(LOAD_TIME)
         feed, clean = recipes()[table]
         return clean(self.raw(feed))
 
@@ -33,6 +47,8 @@ class Layers:
         return marketing.social_days(self.silver("facebook_data"), self.silver("instagram_data"))
 
     def dim_date(self) -> DataFrame:
+        if self._is_stored:
+            return self.silver("dim_date")
         return calendar.dim_date(calendar.event_calendar(self.raw("special_events_calendar")))
 
     def revenue_daily(self) -> DataFrame:
@@ -46,7 +62,7 @@ class Layers:
 
     def customer_summary(self) -> DataFrame:
         tables = map(self.silver, ("dim_customers", "order_details", "dim_products"))
-        return marts.customer_summary(*tables, as_of=AS_OF)
+        return marts.customer_summary(*tables, as_of(self.spark))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -12,41 +12,42 @@ from tallyhouse.models import (
     segments,
 )
 from tallyhouse.queries.layers import Layers
-from tallyhouse.queries.settings import AS_OF, FORECAST_QUARTER, LEARNING_CUTOFF
+from tallyhouse.queries.settings import as_of, forecast_quarter, learning_cutoff
 
 
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five learned groups of customers, by recency, order count and spend."""
-    return segments.customer_segments(Layers(spark, sf_dir).silver("order_details"), AS_OF.date())
+    lines = Layers(spark, sf_dir).silver("order_details")
+    return segments.customer_segments(lines, as_of(spark).date())
 
 
 def customer_churn_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's predicted chance of not ordering in the latest year, and whether they did."""
-    return churn.churn_scores(Layers(spark, sf_dir).silver("order_details"), LEARNING_CUTOFF)
+    return churn.churn_scores(Layers(spark, sf_dir).silver("order_details"), learning_cutoff(spark))
 
 
 def revenue_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quarter of daily revenue per type as forecast, beside what happened."""
-    data = Layers(spark, sf_dir)
-    return forecast.forecast_revenue(data.silver("revenue"), data.dim_date(), FORECAST_QUARTER)
+    data, quarter = Layers(spark, sf_dir), forecast_quarter(spark)
+    return forecast.forecast_revenue(data.silver("revenue"), data.dim_date(), quarter)
 
 
 def product_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five SKUs for each customer that they hadn't bought yet."""
     lines = Layers(spark, sf_dir).silver("order_details")
-    return recommendations.recommend_products(lines, LEARNING_CUTOFF)
+    return recommendations.recommend_products(lines, learning_cutoff(spark))
 
 
 def suggest_revenue_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A learned revenue type for every bank credit, including those the rules miss."""
     bank = Layers(spark, sf_dir).raw("bank_transactions")
-    return revenue_types.suggest_revenue_types(bank, LEARNING_CUTOFF)
+    return revenue_types.suggest_revenue_types(bank, learning_cutoff(spark))
 
 
 def campaign_open_rate_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted and actual open rate of the latest year's campaigns."""
     campaigns = Layers(spark, sf_dir).raw("email_campaigns")
-    return open_rate.predict_open_rates(campaigns, LEARNING_CUTOFF)
+    return open_rate.predict_open_rates(campaigns, learning_cutoff(spark))
 
 
 def marketing_revenue_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,16 +8,16 @@ from tallyhouse.privacy import customers, figures, labels, payers, risk
 from tallyhouse.privacy.phrases import TermMasker
 from tallyhouse.queries.layers import Layers
 from tallyhouse.queries.settings import masking_salt
-from tallyhouse.sources.inputs import read_input, read_raw_tables
 from tallyhouse.sources.scratch import new_scratch_path
 
 
 def anonymized_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a masked copy of orders, revenue and marketing figures, and return its manifest."""
+    data = Layers(spark, sf_dir)
     folder = export_masked(
-        read_raw_tables(spark, sf_dir),
-        terms=read_input(spark, sf_dir, "sensitive_terms"),
-        places=read_input(spark, sf_dir, "location_pool"),
+        data.raw_feeds(),
+        terms=data.raw("sensitive_terms"),
+        places=data.raw("location_pool"),
         target=new_scratch_path(spark, "export"),
         salt=masking_salt(spark),
     )
@@ -26,31 +26,31 @@ def anonymized_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pseudonymize_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order lines with stable placeholders for names and emails."""
-    masked = customers.pseudonymize(read_input(spark, sf_dir, "order_details"), masking_salt(spark))
-    return masked.select(
+    orders = Layers(spark, sf_dir).raw("order_details")
+    return customers.pseudonymize(orders, masking_salt(spark)).select(
         "order_num", "cust_num", "order_date", "prod_sku", *customers.PERSONAL_COLUMNS
     )
 
 
 def randomize_customer_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stand-in city, state and ZIP for every customer."""
-    accounts = read_input(spark, sf_dir, "order_details").select("cust_num").dropna().distinct()
-    pool = read_input(spark, sf_dir, "location_pool")
-    return customers.randomize_locations(accounts, pool, masking_salt(spark))
+    data = Layers(spark, sf_dir)
+    accounts = data.raw("order_details").select("cust_num").dropna().distinct()
+    return customers.randomize_locations(accounts, data.raw("location_pool"), masking_salt(spark))
 
 
 def mask_sensitive_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bank memos with the listed product names and business locations hidden."""
-    masker = TermMasker(read_input(spark, sf_dir, "sensitive_terms"))
-    memos = read_input(spark, sf_dir, "bank_transactions").select(
+    data = Layers(spark, sf_dir)
+    memos = data.raw("bank_transactions").select(
         "bank_date", "bank_amount", F.col("bank_memo").alias("masked_memo")
     )
-    return masker.mask(memos, "masked_memo")
+    return TermMasker(data.raw("sensitive_terms")).mask(memos, "masked_memo")
 
 
 def scrub_payer_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bank lines with placeholders for people's names. They classify as before."""
-    bank = read_input(spark, sf_dir, "bank_transactions")
+    bank = Layers(spark, sf_dir).raw("bank_transactions")
     return payers.scrub_payer_names(bank, masking_salt(spark))
 
 
@@ -62,7 +62,7 @@ def mask_revenue_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 def perturb_order_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order line's quantity and amounts, true and scaled by the line's secret factor."""
     amounts = ["order_subtotal", "order_taxes", "order_total"]
-    lines = read_input(spark, sf_dir, "order_details").select(
+    lines = Layers(spark, sf_dir).raw("order_details").select(
         "order_num", "order_date", "prod_sku", "quantity", *amounts
     )
     masked = figures.perturb_measures(lines, masking_salt(spark), ["quantity"], amounts, "masked_")
@@ -78,7 +78,7 @@ def perturb_campaign_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
         "unique_opens": "masked_opens",
         "unique_clicks": "masked_clicks",
     }
-    campaigns = read_input(spark, sf_dir, "email_campaigns")
+    campaigns = Layers(spark, sf_dir).raw("email_campaigns")
     counts = campaigns.select("unique_id", "send_date", *shown_as)
     masked = figures.perturb_measures(counts, masking_salt(spark), list(shown_as), prefix="new_")
     return masked.select(

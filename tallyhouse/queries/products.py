@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import baskets, history
 from tallyhouse.queries.layers import Layers
-from tallyhouse.queries.settings import AS_OF
+from tallyhouse.queries.settings import as_of
 from tallyhouse.reports import estimates, products
 
 
@@ -15,7 +15,7 @@ def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_inventory_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each priced SKU as active or stale, by when it last sold."""
-    return products.inventory_status(Layers(spark, sf_dir).product_summary(), AS_OF)
+    return products.inventory_status(Layers(spark, sf_dir).product_summary(), as_of(spark))
 
 
 def product_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ from tallyhouse.plans.quality import run_quality_checks
 from tallyhouse.plans.silver import load_silver
 from tallyhouse.queries.layers import Layers, scratch_batch
 from tallyhouse.reports import data_health, reconciliation
-from tallyhouse.sources.inputs import read_raw_tables
 
 
 def quality_check_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the silver layer, run all eleven checks on it and report what each one finds."""
     with scratch_batch(spark) as batch:
-        load_silver(batch, read_raw_tables(spark, sf_dir))
+        load_silver(batch, Layers(spark, sf_dir).raw_feeds())
         return run_quality_checks(batch)
 
 
@@ -87,4 +86,4 @@ def check_order_arithmetic(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Null, blank and padded values in every column of the five feeds."""
-    return data_health.column_profile(read_raw_tables(spark, sf_dir))
+    return data_health.column_profile(Layers(spark, sf_dir).raw_feeds())

@@ -1,20 +1,40 @@
-"""The dates and the salt that the ready-made queries work with."""
+"""The time and the salt that the ready-made queries work with. Both are session settings."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.functions.dates import DateRange
 
-AS_OF = datetime(2026, 8, 15, 12)
-# Models learn from before this day, which leaves the latest year to test them on.
-LEARNING_CUTOFF = date(2025, 8, 15)
-FORECAST_QUARTER = DateRange(date(2025, 10, 1), date(2025, 12, 31))
-
+AS_OF_SETTING = "spark.tallyhouse.asOf"
 SALT_SETTING = "spark.tallyhouse.masking.secret"
+
+# Fixed rather than the clock, so that a query gives the same answer tomorrow.
+_DEFAULT_AS_OF = "2026-08-15 12:00:00"
 _TRIAL_SALT = "public-salt-for-trials-only"
 
 
+def as_of(spark: SparkSession) -> datetime:
+    """The moment at which age and recency are judged."""
+    return datetime.fromisoformat(spark.conf.get(AS_OF_SETTING, _DEFAULT_AS_OF))
+
+
+def learning_cutoff(spark: SparkSession) -> date:
+    """Models learn from before this day, which leaves the latest year to test them on."""
+    return as_of(spark).date() - timedelta(days=365)
+
+
+def forecast_quarter(spark: SparkSession) -> DateRange:
+    """The first calendar quarter that begins after the learning cutoff."""
+    first = _next_quarter(learning_cutoff(spark))
+    return DateRange(first, _next_quarter(first) - timedelta(days=1))
+
+
 def masking_salt(spark: SparkSession) -> str:
     """The session's salt. Set one before sharing: the fallback is public and hides nothing."""
     return spark.conf.get(SALT_SETTING, _TRIAL_SALT)
+
+
+def _next_quarter(day: date) -> date:
+    years, quarter = divmod((day.month + 2) // 3, 4)
+    return date(day.year + years, 3 * quarter + 1, 1)

@@ -5,7 +5,7 @@ WITH wordings AS (
                .regexp_replace('((?:PMT|PAYMENT|TRANSFER) +(?:FROM|TO) +)CUSTOMER\b', '\1¤', 'g')
                .regexp_replace(
                    '\b((?:(?:PMT|PAYMENT|TRANSFER) +(?:FROM|TO)(?: +¤)?|(?:INCOMING|OUTGOING) +WIRE'
-                   || '|CARD +PURCHASE) +)\pL[\pL\pM''’.-]*(?: +\pL[\pL\pM''’.-]*)*',
+                   || '|CARD +PURCHASE) +)\pL[\pL\pM''’.-]*(?:,? +\pL[\pL\pM''’.-]*)*',
                    '\1<NAME>', 'g')
                .replace('¤', 'CUSTOMER')
                .regexp_replace('\d+', '#', 'g') AS wording,

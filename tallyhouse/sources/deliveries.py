@@ -30,7 +30,7 @@ def read_event_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the UTF-8 files named `<feed>*.csv` or lying anywhere below `<feed>/`.
+    """The lines of the UTF-8 files named `<feed>*.csv[.gz]` or lying anywhere below `<feed>/`.
 
     A large file is read by many tasks and its text is never sorted: a line's number is its place
     within its split plus the size of the splits before. The text is landed in the shared folder
@@ -71,7 +71,7 @@ def _paths_by_feed(folder: Folder) -> dict[str, list[str]]:
     """The folder's entries that belong to a feed, escaped so that Spark sees no pattern in them."""
     paths = defaultdict(list)
     for name in folder.names():
-        if found := re.fullmatch(rf"({'|'.join(FEEDS)})(.*\.csv)?", name):
+        if found := re.fullmatch(rf"({'|'.join(FEEDS)})(.*\.csv(\.gz)?)?", name):
             paths[found[1]].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder / name))
     return paths
 

@@ -28,6 +28,8 @@ def test_the_layers_can_be_loaded_one_by_one_and_queried(run, tmp_path):
     assert "Active" in run("sql", *warehouse, "SELECT * FROM cli_gold.vw_cust_summary")
     assert "30.01" in run("sql", *warehouse, "SELECT * FROM cli_gold.vw_revenue_daily")
     assert "fail" not in run("check", *warehouse)
+    assert "Zoë Quill" in run("query", "top_customers", root)
+    assert "500.00" in run("query", "bank_cash_injections", root)
 
     assert "silver/revenue/" not in run("superseded", root)
     run("silver", *warehouse, "--salt-file", salt)

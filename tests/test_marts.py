@@ -47,9 +47,9 @@ def test_value_bands_have_gaps_unless_the_caller_closes_them(spark):
     buckets = summarised(spark, "order_total", "cust_ltv_bucket", spends)
     assert [bucket.split()[0] for bucket in buckets] == "No No Low Low No Mid Mid No High".split()
 
-    closed = [marts.ValueBand("Patron's", 500), marts.ValueBand("Visitor", Decimal("0.01"))]
+    closed = [marts.ValueBand("Patron's {Club}", 500), marts.ValueBand("Visitor", Decimal("0.01"))]
     buckets = summarised(spark, "order_total", "cust_ltv_bucket", ["499.50", 500], bands=closed)
-    assert buckets == ["Visitor", "Patron's"]
+    assert buckets == ["Visitor", "Patron's {Club}"]
 
 
 def test_engagement_counts_from_the_time_of_day(spark):

@@ -8,19 +8,22 @@ import pandas
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import DateRange
 from tallyhouse.models.attribution import BASELINE, CHANNELS, attribute_revenue
 from tallyhouse.models.churn import churn_scores
 from tallyhouse.models.forecast import forecast_revenue
+from tallyhouse.models.linear import fit_linear_model
 from tallyhouse.models.open_rate import predict_open_rates
 from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.models.revenue_types import suggest_revenue_types
 from tallyhouse.models.segments import customer_segments
 from tallyhouse.queries import models
 from tallyhouse.queries.layers import Layers
-from tallyhouse.queries.settings import FORECAST_QUARTER, LEARNING_CUTOFF
 from tallyhouse.sources.schemas import CLEANED, DATE, INT, TEXT, schema_of
 from tests.support import assert_matches_sql, duck, grid, shown
 
+FORECAST_QUARTER = DateRange(date(2025, 10, 1), date(2025, 12, 31))
+LEARNING_CUTOFF = date(2025, 8, 15)
 CUTOFF = f"DATE '{LEARNING_CUTOFF}'"
 TAKINGS = "transaction_date transaction_amount revenue_type"
 
@@ -82,6 +85,13 @@ def test_the_forecast_beats_the_baseline_and_ignores_the_future(spark, medium):
     assert rows[rows.revenue_type == "Events"].baseline_revenue.tolist() == [expected] * 92
 
 
+def test_one_absurd_amount_does_not_break_a_fit(spark):
+    takings = "if(id = 700, 1e10, id % 3 * 50) AS takings"
+    days = spark.range(2000).selectExpr("int(id % 7 = 0) AS sunday", "id / 365 AS trend", takings)
+    model = fit_linear_model(days, ["sunday", "trend"], "takings", "poisson")
+    assert days.agg(F.sum(model.predict())).first()[0] == pytest.approx(1e10, rel=0.01)
+
+
 def test_recommendations_are_exact_and_beat_popularity(spark, small):
     purchases = duck(small).execute(f"""
         SELECT cust_num, upper(rtrim(prod_sku, ' ')), order_date < {CUTOFF} FROM order_details

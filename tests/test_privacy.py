@@ -181,6 +181,7 @@ def test_a_payer_has_one_placeholder_in_descriptions_and_memos(spark):
         ("ZELLE INSTANT PMT FROM CUSTOMER PAT", None),
         ("ZELLE INSTANT PMT FROM CUSTOMERSON", None),
         ("INCOMING WIRE EVENTBRITE PAYOUTS", None),
+        ("INCOMING WIRE LI, ANN JR.", None),
         (None, None),
     ]
     columns = "bank_amount bank_transaction bank_transaction_name bank_memo"
@@ -198,6 +199,7 @@ def test_a_payer_has_one_placeholder_in_descriptions_and_memos(spark):
         ("ZELLE INSTANT PMT FROM CUSTOMER 7", "customer refund", 0),
         (f"ZELLE INSTANT PMT FROM CUSTOMER {pat}", None, 1),
     ]
+    assert rows[8][2] == f"INCOMING WIRE {rows[8][1]}"
     assert labels_of(scrubbed) == labels_of(bank)
 
 

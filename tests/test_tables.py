@@ -31,8 +31,9 @@ def test_a_failed_or_refused_write_leaves_the_old_rows(spark, tmp_path):
         raise ValueError(f"{written.count()} is too few")
 
     last_row_fails = F.when(F.col("id") == 99, F.raise_error("made-up fault")).otherwise(0)
+    failing = spark.range(100, numPartitions=1).select("id", last_row_fails)
     with pytest.raises(Exception, match="made-up fault"):
-        table.replace(spark.range(100).select("id", last_row_fails).toDF("key", "value"))
+        table.replace(failing.toDF("key", "value"))
     with pytest.raises(ValueError, match="1 is too few"):
         table.replace(pairs(spark, (2, 2)), verify=refuse)
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
