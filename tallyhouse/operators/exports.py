@@ -1,4 +1,4 @@
-"""What later exports of the order feed change in stored orders, customers and product figures.
+"""What later exports of the order feed change in the stored orders and customers.
 
 An export holds whole orders, and a higher export_no is later. Stored lines carry the export_no
 that they came with, which is null for those of the first load.
@@ -8,36 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.customers import ranked_line
-from tallyhouse.operators.orders import sku
-from tallyhouse.sources.scratch import Lookup, lookup_table
+from tallyhouse.sources.scratch import Lookup
+
+# What a delivery replaces, as SQL. Lines without an order number stand together by their export.
+ORDER_KEY = ("order_num", "if(order_num IS NULL, export_no, NULL)")
 
 
 def winning_lines(stored: DataFrame, exports: DataFrame) -> DataFrame:
-    """The exported lines that belong in the table: each order's latest delivery.
+    """The exported lines that belong in the table and are not in it yet.
 
-    An order that is stored from a still later export is left out. Lines without an order number
-    have nothing to compete with and are all kept.
+    These are each order's latest delivery, unless that or a later one is stored, and every
+    export's lines without an order number, unless they are stored.
     """
-    delivery = ["order_num", "export_no"]
-    latest = (
-        exports.select(delivery)
-        .unionByName(stored.select(delivery))
-        .dropna()
-        .groupBy("order_num")
-        .agg(F.max("export_no").alias("export_no"))
+    offered = exports.select("order_num", "export_no", F.col("export_no").alias("offered"))
+    held = stored.select("order_num", "export_no", F.col("export_no").alias("held"))
+    news = (
+        offered.unionByName(held, allowMissingColumns=True)
+        .groupBy(*map(F.expr, ORDER_KEY))
+        .agg(F.max("offered").alias("offered"), F.max("held").alias("held"))
+        .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
+        .select(F.col("order_num").alias("won"), "offered")
     )
-    unnumbered = exports.where(F.col("order_num").isNull())
-    return unnumbered.unionByName(exports.join(latest, delivery, "left_semi"))
-
-
-def affected_products(stored: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The SKUs that the `winning_lines` add or replace, and all their lines afterwards."""
-    resent = lookup_table(winners.select("order_num").distinct())
-    replaced = stored.join(resent, "order_num", "left_semi")
-    skus = Lookup(replaced.unionByName(winners).select(sku()).dropna().distinct())
-    merged = stored.join(resent, "order_num", "left_anti").unionByName(winners)
-    lines = merged.withColumn("prod_sku", sku()).join(skus.for_join, "prod_sku", "left_semi")
-    return skus.rows, lines
+    return exports.join(news, F.expr("order_num <=> won AND export_no = offered"), "left_semi")
 
 
 def customer_states(lines: DataFrame) -> DataFrame:

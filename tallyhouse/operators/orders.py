@@ -16,6 +16,11 @@ def has_usable_price() -> Column:
     return F.col("prod_retail_price") > 0
 
 
+def ranked_price() -> Column:
+    """A line's list price in a struct whose maximum is the most recent, then the highest, price."""
+    return F.struct("order_date", "order_num", "prod_retail_price")
+
+
 def order_lines(orders: DataFrame) -> DataFrame:
     """Every raw line without its customer and product details. Repeated lines stay."""
     return orders.select(*CLEANED["order_details"].names)
@@ -24,11 +29,10 @@ def order_lines(orders: DataFrame) -> DataFrame:
 def latest_prices(orders: DataFrame) -> DataFrame:
     """Each SKU's most recent price above zero, and that price's date. Works on streams too.
 
-    A later line without a usable price never hides an earlier one. Ties go to the greater order
-    number, then the greater price.
+    A later line without a usable price never hides an earlier one.
     """
     usable = orders.where(F.col("prod_sku").isNotNull() & has_usable_price())
-    latest = F.max(F.struct("order_date", "order_num", "prod_retail_price"))
+    latest = F.max(ranked_price())
     return usable.groupBy(sku()).agg(
         latest.prod_retail_price.alias("prod_retail_price"), latest.order_date.alias("price_date")
     )

@@ -10,12 +10,16 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.operators import exports as changes
 from tallyhouse.operators.customers import describe_customers
-from tallyhouse.operators.marts import product_summary
-from tallyhouse.operators.orders import dim_products
+from tallyhouse.operators.product_states import (
+    changed_product_states,
+    product_states,
+    summarise_states,
+)
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import local_rows
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.schemas import CLEANED, INPUTS, INT, MOMENT, MONEY, columns_of, schema_of
-from tallyhouse.sources.scratch import spill
+from tallyhouse.sources.scratch import checkpoint, spill
 from tallyhouse.sources.tables import KeyedTable
 
 
@@ -44,7 +48,7 @@ class ExportFollower(ABC):
         pending = offered.join(self.applied_exports(), "export_no", "left_anti")
         numbers = sorted(row.export_no for row in pending.collect())
         if numbers:
-            self._store_changes(exports.where(F.col("export_no").isin(numbers)))
+            self._store_changes(exports.where(F.col("export_no").isin(numbers)), numbers[0])
             now = utc_now()
             self._ledger.append(*({"export_no": number, "applied_at": now} for number in numbers))
         return numbers
@@ -56,10 +60,12 @@ class ExportFollower(ABC):
         return self.table.read()
 
     @abstractmethod
-    def _store_start(self, lines: DataFrame) -> None: ...
+    def _store_start(self, lines: DataFrame) -> None:
+        """Write the table for raw lines whose export_no is null."""
 
     @abstractmethod
-    def _store_changes(self, exports: DataFrame) -> None: ...
+    def _store_changes(self, exports: DataFrame, earliest: int) -> None:
+        """Change the table by some exports, of which `earliest` has the lowest number."""
 
 
 class OrderFacts(ExportFollower):
@@ -71,20 +77,20 @@ class OrderFacts(ExportFollower):
     SCHEMA = schema_of(
         **columns_of(CLEANED["order_details"]), prod_retail_price=MONEY, export_no=INT
     )
-    # Lines without an order number can only be replaced by a repeat of their own export.
-    KEY = ("order_num", "if(order_num IS NULL, export_no, NULL)")
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, f"{root}/order_details", self.SCHEMA, self.KEY)
+        super().__init__(spark, f"{root}/order_details", self.SCHEMA, changes.ORDER_KEY)
 
-    def winning_lines(self, exports: DataFrame) -> DataFrame:
-        return changes.winning_lines(self.read(), exports.select(*self.SCHEMA.names))
+    def winning_lines(self, exports: DataFrame, earliest: int) -> DataFrame:
+        # When exports come in order there are no rivals, and Parquet's statistics skip every file.
+        rivals = self.read().where(F.col("export_no") >= earliest)
+        return changes.winning_lines(rivals, exports.select(*self.SCHEMA.names))
 
     def _store_start(self, lines: DataFrame) -> None:
         self.table.replace(lines)
 
-    def _store_changes(self, exports: DataFrame) -> None:
-        self.table.upsert(self.winning_lines(exports))
+    def _store_changes(self, exports: DataFrame, earliest: int) -> None:
+        self.table.upsert(self.winning_lines(exports, earliest))
 
 
 class CustomerDimension(ExportFollower):
@@ -104,7 +110,7 @@ class CustomerDimension(ExportFollower):
     def _store_start(self, lines: DataFrame) -> None:
         self.table.replace(self._rows(changes.customer_states(lines)))
 
-    def _store_changes(self, exports: DataFrame) -> None:
+    def _store_changes(self, exports: DataFrame, earliest: int) -> None:
         incoming = changes.customer_states(exports)
         self.table.upsert(self._rows(changes.changed_customer_states(self.table.read(), incoming)))
 
@@ -116,27 +122,37 @@ class CustomerDimension(ExportFollower):
 class ProductSummary(ExportFollower):
     """The product summary, together with the merged order lines (`facts`) that it is made from.
 
-    Distinct counts, dates and prices cannot be subtracted when a line is replaced, so the SKUs
-    that an export touches are summed afresh. All other rows stay as they are.
+    Exports adjust the rows of the SKUs that they touch and leave all others as they are. That is
+    only sound while summary and lines agree, so each matching pair of their versions is marked. If
+    a job stopped between the two writes, the next one first rebuilds the summary from the lines.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        folder = f"{root}/product_summary"
-        self.facts = OrderFacts(spark, folder)
-        schema = self._rows(local_rows(spark, [], OrderFacts.SCHEMA)).schema
-        super().__init__(spark, folder, schema, ["prod_sku"])
+        self._folder = Folder(spark, f"{root}/product_summary")
+        self.facts = OrderFacts(spark, self._folder.path)
+        schema = product_states(local_rows(spark, [], OrderFacts.SCHEMA)).schema
+        super().__init__(spark, self._folder.path, schema, ["prod_sku"])
+
+    def read(self) -> DataFrame:
+        return summarise_states(self.table.read())
 
     def _store_start(self, lines: DataFrame) -> None:
         self.facts.start(lines)
-        self.table.replace(self._rows(self.facts.read()))
-
-    def _store_changes(self, exports: DataFrame) -> None:
-        winners = spill(self.facts.winning_lines(exports))
-        skus, lines = changes.affected_products(self.facts.read(), winners)
-        # The summary goes first: once lines are replaced, nothing tells which SKUs they had.
-        self.table.upsert(self._rows(lines), deleted=skus)
+        self._rebuild()
+
+    def _store_changes(self, exports: DataFrame, earliest: int) -> None:
+        if not self._folder.has(self._pairing_mark()):
+            self._rebuild()
+        winners = spill(self.facts.winning_lines(exports, earliest))
+        states = checkpoint(changed_product_states(self.table.read(), self.facts.read(), winners))
+        self.table.upsert(states.where("lines > 0"), states.where("lines = 0").select("prod_sku"))
         self.facts.table.upsert(winners)
+        self._folder.touch(self._pairing_mark())
 
-    @staticmethod
-    def _rows(lines: DataFrame) -> DataFrame:
-        return product_summary(lines, dim_products(lines))
+    def _rebuild(self) -> None:
+        self.table.replace(product_states(self.facts.read()))
+        self._folder.touch(self._pairing_mark())
+
+    def _pairing_mark(self) -> str:
+        summary, facts = (table.versions.current()[-1] for table in (self.table, self.facts.table))
+        return f"in_step/{summary.number}-{facts.number}"

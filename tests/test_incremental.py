@@ -1,8 +1,12 @@
 """Tables that follow the exports, in any order and across stops."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.marts import product_summary
+from tallyhouse.operators.orders import dim_products
 from tallyhouse.plans.incremental import CustomerDimension, OrderFacts, ProductSummary
 from tallyhouse.queries.specs import spec_sql
 from tallyhouse.sources.inputs import read_input
@@ -92,3 +96,38 @@ def test_replaced_lines_leave_the_summary_even_after_a_stop(spark, tmp_path, mon
 def test_exports_need_a_started_table(spark, tiny, tmp_path):
     with pytest.raises(RuntimeError, match="start"):
         OrderFacts(spark, str(tmp_path)).apply(read_input(spark, tiny, "order_exports"))
+
+
+def test_unnumbered_lines_count_once_when_an_export_is_redone(spark, tmp_path, monkeypatch):
+    summary = ProductSummary(spark, str(tmp_path))
+    summary.start(grid(spark, "order_details", LINE, (None, "2024-01-01", "A", 5, 1)))
+    exports = grid(spark, "order_exports", f"export_no {LINE}", (1, None, "2024-01-02", "A", 5, 10))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Journal, "append", stop)
+        summary.apply(exports)
+    summary.apply(exports)
+    assert shown(summary.read(), "total_prod_revenue") == [("11.00",)]
+
+
+def test_the_summary_follows_heavy_churn_like_a_rebuild(spark, tmp_path):
+    chance = random.Random(8)
+
+    def lines(count: int) -> list[tuple]:
+        options = (
+            [None, *range(40)],
+            [None, *(f"2024-01-0{day}" for day in range(1, 6))],
+            [None, "a ", *(f"S{number}" for number in range(25))],
+            [None, 0, 1, 2],
+            [None, "-0.01", 10],
+            [None, 1, 2],
+        )
+        return [tuple(map(chance.choice, options)) for _ in range(count)]
+
+    columns = f"{LINE} order_subtotal"
+    summary = ProductSummary(spark, str(tmp_path))
+    summary.start(grid(spark, "order_details", columns, *lines(80)))
+    for export_no in (2, 1, 3):
+        export = grid(spark, "order_exports", columns, *lines(30))
+        summary.apply(export.withColumn("export_no", F.lit(export_no)))
+        merged = summary.facts.read()
+        assert shown(summary.read()) == shown(product_summary(merged, dim_products(merged)))
