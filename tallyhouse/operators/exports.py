@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.customers import ranked_line
-from tallyhouse.sources.scratch import Lookup
+from tallyhouse.sources.scratch import Lookup, lookup_table
 
 # What a delivery replaces, as SQL. Lines without an order number stand together by their export.
 ORDER_KEY = ("order_num", "if(order_num IS NULL, export_no, NULL)")
@@ -29,7 +29,8 @@ def winning_lines(stored: DataFrame, exports: DataFrame) -> DataFrame:
         .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
         .select(F.col("order_num").alias("won"), "offered")
     )
-    return exports.join(news, F.expr("order_num <=> won AND export_no = offered"), "left_semi")
+    is_news = F.expr("order_num <=> won AND export_no = offered")
+    return exports.join(lookup_table(news), is_news, "left_semi")
 
 
 def customer_states(lines: DataFrame) -> DataFrame:

@@ -152,8 +152,8 @@ def open_batch(
 ) -> Iterator[Batch]:
     """Start a new batch, or resume the one named, and log how the attempt ends.
 
-    A resumed batch keeps its load time and the steps it has finished. Up to `parallelism` steps
-    run at a time.
+    A resumed batch keeps its load time and the steps it has finished, so it must be given the same
+    input and options; start a new one if those change. Up to `parallelism` steps run at a time.
     """
     batch = Batch(warehouse, batch_id or uuid.uuid4().hex, parallelism)
     try:

@@ -39,13 +39,14 @@ def load_bronze(
         report = file_report(lines(), rejects, feeds, max_bad_lines)
         return _replace_feeds(warehouse, "feed_files", report, feeds)
 
-    def load_feed(feed: str) -> int:
-        usable = without_failed_files(lines(), warehouse.read("audit", "feed_files"))
+    def load_feed(feed: str, report: DataFrame) -> int:
+        usable = without_failed_files(lines(), report)
         return warehouse.replace("bronze", feed, typed_rows(usable, feed))
 
     batch.run([Step("audit", "rejected_lines", lambda: quarantine(warehouse, lines(), feeds))])
     batch.run([Step("audit", "feed_files", report_files)])
-    batch.run([Step("bronze", feed, partial(load_feed, feed)) for feed in feeds])
+    files = warehouse.table("audit", "feed_files").for_join()
+    batch.run([Step("bronze", feed, partial(load_feed, feed, files)) for feed in feeds])
 
 
 def quarantine(warehouse: Warehouse, lines: DataFrame, feeds: Iterable[str] = FEEDS) -> int:

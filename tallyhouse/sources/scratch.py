@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tallyhouse.sources.files import Folder, write_counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A lookup table is broadcast only within both limits. The row limit can be set per session.
+# A stored table is broadcast only within both limits. The row limit can be set per session.
 BROADCAST_ROWS_SETTING = "spark.tallyhouse.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_FILE_BYTES = 16 << 20
@@ -56,6 +57,15 @@ def spill(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(rows: DataFrame, count: int, paths: Iterable[str]) -> DataFrame:
+    """`rows`, marked for broadcast if their `count` and the folders they come from are small."""
+    spark = rows.sparkSession
+    if count > int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS))):
+        return rows
+    size = sum(Folder(spark, path).size() for path in paths)
+    return F.broadcast(rows) if size <= MAX_BROADCAST_FILE_BYTES else rows
+
+
 class Lookup:
     """Rows stored to be the right side of a join whose left side may have hot keys.
 
@@ -69,9 +79,7 @@ class Lookup:
         path = new_scratch_path(spark, "lookup")
         self.count = write_counted(rows, path)
         self.rows = spark.read.schema(rows.schema).parquet(path)
-        max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-        is_small = self.count <= max_rows and Folder(spark, path).size() <= MAX_BROADCAST_FILE_BYTES
-        self.for_join = F.broadcast(self.rows) if is_small else self.rows
+        self.for_join = broadcast_if_small(self.rows, self.count, [path])
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

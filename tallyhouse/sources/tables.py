@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, StructType
 from tallyhouse.sources.files import write_counted
 from tallyhouse.sources.inputs import local_rows
 from tallyhouse.sources.schemas import INT, columns_of, schema_of
+from tallyhouse.sources.scratch import broadcast_if_small
 from tallyhouse.sources.versions import CHANGES, Versions
 
 
@@ -34,6 +35,11 @@ class Table:
         current = self.versions.current()
         return self._scan(current[0].path) if current else local_rows(self.spark, [], self.schema)
 
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they are few."""
+        rows, paths = self.read(), [version.path for version in self.versions.current()]
+        return broadcast_if_small(rows, rows.count(), paths)
+
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> int:
         """Store `rows` in place of the present ones and return their number.
 
@@ -85,6 +91,7 @@ class KeyedTable(Table):
             *(part.alias(name) for name, part in key.items()), F.col("_version").alias("_newest")
         )
         changed = changed.groupBy(*key).agg(F.max("_newest").alias("_newest"))
+        changed = broadcast_if_small(changed, changes.count(), change_sets)
         if len(change_sets) > 1:
             is_newest = F.col("_version") == F.col("_newest")
             changes = changes.join(changed, [*same_key, is_newest], "left_semi")
