@@ -24,7 +24,7 @@ def attribute_revenue(
     dim_date: DataFrame,
     carry_over_days: int = 3,
 ) -> DataFrame:
-    """Split all typed revenue between email, each social channel, events and the baseline.
+    """Split the dated, typed revenue between email, each social channel, events and the baseline.
 
     Daily revenue is modelled as calendar effects times a factor per source. `effect` is the log of
     that factor on an event day, or on a day of average exposure to a channel; within two

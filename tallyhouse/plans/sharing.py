@@ -1,5 +1,7 @@
 """Write a masked copy of the business's data that can be handed to outsiders."""
 
+import logging
+from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 
@@ -17,6 +19,8 @@ from tallyhouse.privacy.phrases import MASK, TermMasker
 from tallyhouse.sources.schemas import BRONZE, CAMPAIGN_COUNTERS, INT, MONEY
 from tallyhouse.sources.versions import Versions
 
+logger = logging.getLogger(__name__)
+
 # The data sets of an export, each with the column that dates its rows.
 DATA_SETS = {
     "order_details": "order_date",
@@ -26,6 +30,15 @@ DATA_SETS = {
     "instagram_data": "instagram_date",
 }
 
+# All the text that is carried over from the raw tables, as (data set, column). Listed terms are
+# masked in the labels. Ids must stay as they are, so a term in one is only warned about.
+LABELS = (
+    ("order_details", "cust_status"),
+    ("email_campaigns", "email_audience"),
+    ("email_campaigns", "send_weekday"),
+)
+IDS = (("order_details", "prod_sku"), ("email_campaigns", "unique_id"))
+
 
 class LeakFound(RuntimeError):
     """The written files held something that should have been masked. They were not published."""
@@ -61,31 +74,40 @@ def masked_data_sets(
     )
     orders = randomize_locations(pseudonymize(orders, salt), places, salt)
     campaigns = perturb_measures(raw["email_campaigns"], salt, CAMPAIGN_COUNTERS)
-    campaigns = masker.mask(campaigns.drop("email_title", "email_subject"), "email_audience")
-    return {
+    masked = {
         "order_details": orders.select(*BRONZE["order_details"].names),
         "revenue": mask_revenue_types(masked_revenue(raw["bank_transactions"], salt)),
-        "email_campaigns": campaigns.drop("replacements"),
-        **{
-            channel: perturb_measures(raw[channel], salt, _columns(channel, INT))
-            for channel in ("facebook_data", "instagram_data")
-        },
+        "email_campaigns": campaigns.drop("email_title", "email_subject"),
     }
+    for channel in ("facebook_data", "instagram_data"):
+        masked[channel] = perturb_measures(raw[channel], salt, _columns(channel, INT))
+    for name, column in LABELS:
+        masked[name] = masker.mask(masked[name], column).drop("replacements")
+    return masked
 
 
 def require_no_leaks(
     written: Mapping[str, DataFrame], true_orders: DataFrame, masker: TermMasker
 ) -> None:
-    """Raise if the export has a true name or email, or a listed term in its only free text."""
+    """Raise if the export has a true name or email, or a listed term outside its ids."""
+    texts = [
+        written[name].select(F.col(column).alias("value"), F.lit(kind).alias("kind"))
+        for kind, columns in (("label", LABELS), ("id", IDS))
+        for name, column in columns
+    ]
+    between_masks = F.explode(F.split("value", rf"\Q{MASK}\E"))
+    pieces = reduce(DataFrame.union, texts).distinct().withColumn("value", between_masks)
+    terms = masker.mask(pieces, "value").where(F.col("replacements") > 0)
     people = _personal_values(written["order_details"]).join(_personal_values(true_orders), "value")
-    between_masks = F.split("email_audience", rf"\Q{MASK}\E")
-    audiences = written["email_campaigns"].select(F.explode(between_masks).alias("value"))
-    terms = masker.mask(audiences.distinct(), "value").where(F.col("replacements") > 0)
-    leaks = people.select(F.lit("true names or emails").alias("kind")).union(
-        terms.select(F.lit("listed terms"))
-    )
-    if found := leaks.groupBy("kind").count().collect():
-        raise LeakFound(", ".join(f"{count} {kind}" for kind, count in found))
+
+    leaks = terms.select("kind").union(people.select(F.lit("person")))
+    found = Counter(dict(leaks.groupBy("kind").count().collect()))
+    if found["person"]:
+        raise LeakFound(f"{found['person']} true names or emails were written")
+    if found["label"]:
+        raise LeakFound(f"{found['label']} texts with listed terms were written")
+    if found["id"]:
+        logger.warning("%d SKUs or campaign ids in the export hold a listed term", found["id"])
 
 
 def latest_export(spark: SparkSession, target: str) -> str:

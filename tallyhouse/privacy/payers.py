@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import secret_digest
+from tallyhouse.functions.logic import computed_once
 from tallyhouse.functions.text import fold_case
 from tallyhouse.operators.revenue import STANDARD_RULES, BankRules, Wording
 from tallyhouse.privacy.phrases import replace_phrases
@@ -17,6 +18,7 @@ LEAD_INS = (
 _WORD = r"\p{L}[\p{L}\p{M}'’.-]*"
 # Group 1 is the lead-in and group 2 the name.
 NAMED_PARTY = rf"(?iu)\b((?>{'|'.join(LEAD_INS)}) +)({_WORD}(?:,? +{_WORD})*)"
+_DESCRIPTION = "bank_transaction_name"
 
 
 def scrub_payer_names(bank: DataFrame, salt: str, rules: BankRules = STANDARD_RULES) -> DataFrame:
@@ -26,40 +28,32 @@ def scrub_payer_names(bank: DataFrame, salt: str, rules: BankRules = STANDARD_RU
     is then looked for in all memos. A person has the same placeholder everywhere, so lines can
     still be grouped by payer. The lines classify under `rules` exactly as before.
     """
-    description = F.col("bank_transaction_name")
-    whole_phrases = Wording(equals=sum((wording.equals for wording in rules.wordings()), ()))
-    name = F.when(
-        ~whole_phrases.matches(F.upper(description)),
-        F.nullif(fold_case(F.regexp_extract(description, NAMED_PARTY, 2)), F.lit("")),
-    )
-    directory = (
-        bank.select(name.alias("phrase"))
-        .distinct()
-        .dropna()
-        .withColumn("replacement", _placeholder(F.col("phrase"), salt))
-    )
+    name, payer = F.col("_name"), F.col("payer_id")
+    is_named = name != ""
+    names = _with_name(bank, rules).where(is_named).select(name.alias("phrase")).distinct()
+    directory = names.withColumn("replacement", _placeholder(F.col("phrase"), salt))
 
-    payer, is_named = F.col("payer_id"), F.col("_name").isNotNull()
-    hidden = F.regexp_replace(description, F.lit(NAMED_PARTY), F.concat(F.lit("$1"), payer))
+    original = F.col(_DESCRIPTION)
+    hidden = F.regexp_replace(original, F.lit(NAMED_PARTY), F.concat(F.lit("$1"), payer))
+    scrubbed = F.when(is_named, _with_lost_phrases(F.col("_hidden"), original, rules))
+    replaced = F.col("replacements") + is_named.cast("int")
     return (
-        replace_phrases(bank, "bank_memo", directory, whole_words=True)
-        .withColumn("_name", name)
-        .withColumn("payer_id", F.when(is_named, _placeholder(F.col("_name"), salt)))
+        _with_name(replace_phrases(bank, "bank_memo", directory, whole_words=True), rules)
+        .withColumn("payer_id", F.when(is_named, _placeholder(name, salt)))
         .withColumn("_hidden", F.when(is_named, hidden))
-        .withColumn(
-            "bank_transaction_name",
-            F.when(is_named, _with_lost_phrases(F.col("_hidden"), description, rules)).otherwise(
-                description
-            ),
-        )
-        .select(
-            *bank.columns,
-            payer,
-            (F.col("replacements") + is_named.cast("int")).alias("names_replaced"),
-        )
+        .withColumn(_DESCRIPTION, F.coalesce(scrubbed, original))
+        .select(*bank.columns, payer, replaced.alias("names_replaced"))
     )
 
 
+def _with_name(bank: DataFrame, rules: BankRules) -> DataFrame:
+    """Add the case-folded `_name` in the description. It is empty if a rule needs all the text."""
+    whole_phrases = Wording(equals=sum((wording.equals for wording in rules.wordings()), ()))
+    found = fold_case(F.regexp_extract(_DESCRIPTION, NAMED_PARTY, 2))
+    name = F.when(~whole_phrases.matches(F.upper(_DESCRIPTION)), found)
+    return bank.withColumn("_name", computed_once(F.coalesce(name, F.lit(""))))
+
+
 def _placeholder(folded_name: Column, salt: str) -> Column:
     digest = secret_digest(salt, "payer", F.regexp_replace(folded_name, " +", " "))
     return F.concat(F.lit("PAYER-"), F.substring(digest, 1, 16))

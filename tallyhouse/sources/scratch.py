@@ -5,7 +5,10 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable
+from contextlib import suppress
+from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It lasts until the process ends."""
+    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -85,3 +88,16 @@ class Lookup:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """A `Lookup` that is needed for nothing but joining."""
     return Lookup(rows).for_join
+
+
+@cache
+def _run_folder(spark: SparkSession, shared: str) -> str:
+    """A new folder below `shared` for this run alone, removed at exit if Java is still up."""
+    parent, name = Folder(spark, shared), f"run-{uuid.uuid4().hex}"
+
+    @atexit.register
+    def release() -> None:
+        with suppress(Py4JError, OSError):
+            parent.release(name)
+
+    return parent.claim(name)

@@ -72,3 +72,12 @@ def test_a_listed_term_is_a_leak(spark, tiny, terms):
     raw = read_raw_tables(spark, tiny)
     with pytest.raises(LeakFound, match="listed terms"):
         sharing.require_no_leaks(raw, raw["order_details"].limit(0), TermMasker(terms))
+
+
+def test_terms_are_masked_in_statuses_and_warned_about_in_ids(spark, tiny, caplog):
+    raw, places = read_raw_tables(spark, tiny), read_input(spark, tiny, "location_pool")
+    masker = TermMasker(grid(spark, "sensitive_terms", "term_text", ("club",), ("red-",)))
+    masked = sharing.masked_data_sets(raw, masker, places, SALT)
+    sharing.require_no_leaks(masked, raw["order_details"], masker)
+    assert not masked["order_details"].where(f"cust_status = '{MASK}Member'").isEmpty()
+    assert "hold a listed term" in caplog.text
