@@ -54,6 +54,8 @@ def attach_catalog(warehouse: Warehouse) -> None:
 
     Only needed where the catalog doesn't outlive a session, as without a metastore.
     """
+    if not warehouse.folder.names():
+        raise FileNotFoundError(f"there is no warehouse at {warehouse.folder.path}")
     for layer in LAYERS:
         warehouse.create(layer)
     latest = _definitions(warehouse).read().groupBy("view").agg(F.max_by("sql", "published_at"))

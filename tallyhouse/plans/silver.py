@@ -16,6 +16,7 @@ from tallyhouse.operators.quality import repeated_keys
 from tallyhouse.operators.revenue import STANDARD_RULES, BankRules, masked_revenue, revenue
 from tallyhouse.plans.batch import Batch, Step
 from tallyhouse.sources.schemas import LOAD_TIME, MOMENT
+from tallyhouse.sources.warehouse import Warehouse
 
 
 class Recipe(NamedTuple):
@@ -57,7 +58,7 @@ def load_silver(
 
     def load(table: str) -> int:
         feed, clean = known[table]
-        source = warehouse.read("bronze", feed) if raw is None else raw[feed]
+        source = _bronze(warehouse, feed) if raw is None else raw[feed]
         return warehouse.replace("silver", table, _stamped(clean(source), batch))
 
     batch.run([Step("silver", table, partial(load, table)) for table in tables])
@@ -99,6 +100,13 @@ def load_dim_date(
     )
 
 
+def _bronze(warehouse: Warehouse, feed: str) -> DataFrame:
+    table = warehouse.table("bronze", feed)
+    if not table.exists():
+        raise FileNotFoundError(f"bronze.{feed} has never been loaded")
+    return table.read()
+
+
 def _stamped(rows: DataFrame, batch: Batch) -> DataFrame:
     """Add the batch's load time; as text, since a datetime would be read in the machine's zone."""
     return rows.withColumn(LOAD_TIME, F.lit(batch.load_time.isoformat()).cast(MOMENT))

@@ -6,18 +6,31 @@ from tallyhouse.operators.orders import latest_prices
 from tallyhouse.streaming import aggregates
 from tallyhouse.streaming.live_table import LiveTable
 
+# State that the calendar bounds needs only a few partitions, however large the cluster is.
+BOUNDED_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# State that grows with the business is kept off the heap.
+GROWING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def live_revenue_daily(bank: DataFrame, root: str) -> LiveTable:
-    return LiveTable(aggregates.daily_revenue(bank), root, ["transaction_date", "revenue_type"])
+    key = ["transaction_date", "revenue_type"]
+    return LiveTable(aggregates.daily_revenue(bank), root, key, BOUNDED_STATE)
 
 
 def live_product_prices(orders: DataFrame, root: str) -> LiveTable:
-    return LiveTable(latest_prices(orders), root, ["prod_sku"])
+    return LiveTable(latest_prices(orders), root, ["prod_sku"], GROWING_STATE)
 
 
 def live_customer_value(orders: DataFrame, root: str) -> LiveTable:
-    return LiveTable(aggregates.customer_value(orders), root, ["cust_num"])
+    return LiveTable(aggregates.customer_value(orders), root, ["cust_num"], GROWING_STATE)
 
 
 def live_campaigns(campaigns: DataFrame, root: str) -> LiveTable:
-    return LiveTable(aggregates.fullest_reports(campaigns), root, ["unique_id"])
+    return LiveTable(aggregates.fullest_reports(campaigns), root, ["unique_id"], GROWING_STATE)

@@ -1,10 +1,11 @@
 """A stored table that a streaming aggregation keeps current."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.session import configured
 from tallyhouse.sources.tables import KeyedTable
 
 
@@ -18,20 +19,26 @@ class LiveTable:
 
     Offsets and state are kept in `<root>/checkpoint`. A batch that is replayed after a stop yields
     the same rows again, which an upsert absorbs, so nothing is lost or counted twice.
+    `settings` are Spark settings for this stream alone.
     """
 
-    def __init__(self, updates: DataFrame, root: str, key: Sequence[str]):
+    def __init__(
+        self, updates: DataFrame, root: str, key: Sequence[str], settings: Mapping[str, str]
+    ):
         self.updates = updates
         self.root = root
+        self.settings = settings
         self.table = KeyedTable(updates.sparkSession, f"{root}/table", updates.schema, key)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        return (
-            paced(self.updates.writeStream, every)
-            .outputMode("update")
-            .foreachBatch(lambda changed, _: self.table.upsert(changed))
-            .start(checkpointLocation=f"{self.root}/checkpoint")
-        )
+        # A stream takes its own copy of the session's settings as it starts.
+        with configured(self.updates.sparkSession, self.settings):
+            return (
+                paced(self.updates.writeStream, every)
+                .outputMode("update")
+                .foreachBatch(lambda changed, _: self.table.upsert(changed))
+                .start(checkpointLocation=f"{self.root}/checkpoint")
+            )
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived so far and return the table."""

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.patterns import value_pattern
 from tallyhouse.operators.feeds import file_report, rejected_lines, typed_rows
+from tallyhouse.session import configured
 from tallyhouse.sources.deliveries import read_csv_folder
 from tallyhouse.sources.schemas import DATE, FEEDS
-from tests.support import assert_same_rows, configured, grid, shown
+from tests.support import assert_same_rows, grid, shown
 
 LINE = "feed_name file_name line_no line_text"
 

@@ -149,3 +149,11 @@ def test_a_warehouse_cannot_take_over_the_names_of_another(spark, warehouse, tmp
     warehouse.create("gold")
     with pytest.raises(ValueError, match="another prefix"):
         Warehouse(spark, str(tmp_path), warehouse.prefix).create("gold")
+
+
+def test_silver_is_not_emptied_from_a_bronze_layer_that_was_never_loaded(spark, warehouse):
+    with open_batch(warehouse) as batch:
+        load_silver(batch, bank_lines(spark, 1), ["revenue"])
+    with pytest.raises(BatchFailed), open_batch(warehouse) as batch:
+        load_silver(batch, tables=["revenue"])
+    assert warehouse.read("silver", "revenue").count() == 1

@@ -9,9 +9,9 @@ import pytest
 from tallyhouse.operators.marts import favourite_products
 from tallyhouse.operators.orders import dim_products
 from tallyhouse.queries import customers, gold, quality
+from tallyhouse.session import configured
 from tallyhouse.sources.scratch import BROADCAST_ROWS_SETTING, lookup_table
 from tallyhouse.sources.tables import KeyedTable
-from tests.support import configured
 
 # Nothing may be broadcast, and a few kilobytes already count as a large partition.
 AS_IF_HUGE = {

@@ -11,8 +11,9 @@ from tallyhouse.operators.marts import customer_summary, product_summary, revenu
 from tallyhouse.operators.orders import dim_products
 from tallyhouse.operators.ranking import with_rows_before
 from tallyhouse.reports import customers, data_health, lifecycle, marketing, products, revenue
+from tallyhouse.session import configured
 from tallyhouse.sources.schemas import CLEANED
-from tests.support import configured, grid, shown
+from tests.support import grid, shown
 
 
 def takings(spark, *rows):

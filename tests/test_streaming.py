@@ -24,7 +24,8 @@ def deliver(source: str, name: str, inbox: Path, *parts: int) -> None:
     folder = inbox / f"{name}.parquet"
     folder.mkdir(exist_ok=True)
     for part in parts:
-        parquet.write_table(rows.take(order[part::PARTS]), folder / f"{part}.parquet")
+        parquet.write_table(rows.take(order[part::PARTS]), inbox / "unfinished")
+        (inbox / "unfinished").rename(folder / f"{part}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -69,3 +70,21 @@ def test_feed_lines_are_stored_once_across_restarts(spark, tiny, tmp_path):
     assert_matches_sql(ingest.outcomes(), spec_sql("stream_feed_ingest"), tiny)
     expected = typed_rows(read_input(spark, tiny, "feed_lines"), "order_details")
     assert_same_rows(read_input(spark, root, "order_details").collect(), expected.collect())
+
+
+def test_a_running_stream_picks_up_files_and_keeps_its_settings_to_itself(spark, tiny, tmp_path):
+    deliver(tiny, "email_campaigns", tmp_path, 0)
+    rows = stream_input(spark, str(tmp_path), "email_campaigns")
+    job = jobs.live_campaigns(rows, str(tmp_path / "job"))
+    job.table.compact_after = 1
+    query = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert all(spark.conf.get(key, None) is None for key in jobs.GROWING_STATE)
+        for part in (1, 2):
+            deliver(tiny, "email_campaigns", tmp_path, part)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.read(), spec_sql("stream_campaign_upsert"), tiny)
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/0").read_text()
