@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import money_or_zero
+from tallyhouse.functions.numbers import money_sum_or_zero
 from tallyhouse.operators.components import connected_components
 from tallyhouse.sources.scratch import checkpoint, lookup_table, spill
 
@@ -53,16 +53,17 @@ def identity_clusters(orders: DataFrame, max_holders: int = MAX_HOLDERS) -> Data
     spend = (
         orders.where(F.col("cust_num").isNotNull())
         .groupBy("cust_num")
-        .agg(F.sum("order_total").alias("spend"))
+        .agg(money_sum_or_zero("order_total").alias("spend"))
     )
-    customers = checkpoint(
-        spend.join(members, "cust_num", "left").withColumn(
-            "component", F.coalesce("component", "cust_num")
-        )
-    )
-    clusters = customers.groupBy("component").agg(
+    customers = checkpoint(spend.join(members, "cust_num", "left"))
+    linked = customers.where(F.col("component").isNotNull())
+    clusters = linked.groupBy("component").agg(
         F.min("cust_num").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
-        money_or_zero(F.sum("spend")).alias("cluster_spend"),
+        money_sum_or_zero("spend").alias("cluster_spend"),
+    )
+    alone = customers.where(F.col("component").isNull()).withColumns(
+        {"cluster_id": F.col("cust_num"), "cluster_size": F.lit(1), "cluster_spend": F.col("spend")}
     )
-    return customers.join(lookup_table(clusters), "component").drop("component", "spend")
+    everyone = linked.join(lookup_table(clusters), "component").unionByName(alone)
+    return everyone.drop("component", "spend")

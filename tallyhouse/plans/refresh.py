@@ -6,8 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.dates import DateRange
 from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.functions.text import sql_string
+from tallyhouse.operators.calendar import CALENDAR
+from tallyhouse.operators.marts import REVENUE_WINDOW
+from tallyhouse.operators.revenue import STANDARD_RULES, BankRules
 from tallyhouse.plans.batch import open_batch
 from tallyhouse.plans.bronze import load_bronze
 from tallyhouse.plans.gold import publish_gold
@@ -23,6 +27,10 @@ def refresh_warehouse(
     as_of: datetime | None = None,
     salt: str | None = None,
     batch_id: str | None = None,
+    *,
+    rules: BankRules = STANDARD_RULES,
+    calendar: DateRange = CALENDAR,
+    revenue_window: DateRange = REVENUE_WINDOW,
 ) -> str:
     """Load the feeds and the event list in `source` through all layers; return the batch's id.
 
@@ -31,10 +39,10 @@ def refresh_warehouse(
     """
     with open_batch(warehouse, batch_id) as batch:
         load_bronze(batch, source)
-        load_silver(batch, salt=salt)
+        load_silver(batch, salt=salt, rules=rules)
         load_events(batch, read_event_list(warehouse.spark, source))
-        load_dim_date(batch)
-        publish_gold(batch, as_of)
+        load_dim_date(batch, calendar)
+        publish_gold(batch, as_of, revenue_window)
         run_quality_checks(batch)
     return batch.batch_id
 

@@ -1,11 +1,14 @@
 """The time and the salt that the ready-made queries work with. Both are session settings."""
 
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.functions.dates import DateRange
 
+logger = logging.getLogger(__name__)
+
 AS_OF_SETTING = "spark.tallyhouse.asOf"
 SALT_SETTING = "spark.tallyhouse.masking.secret"
 
@@ -32,7 +35,10 @@ def forecast_quarter(spark: SparkSession) -> DateRange:
 
 def masking_salt(spark: SparkSession) -> str:
     """The session's salt. Set one before sharing: the fallback is public and hides nothing."""
-    return spark.conf.get(SALT_SETTING, _TRIAL_SALT)
+    if salt := spark.conf.get(SALT_SETTING, None):
+        return salt
+    logger.warning("%s is not set; masking with a public salt", SALT_SETTING)
+    return _TRIAL_SALT
 
 
 def _next_quarter(day: date) -> date:

@@ -2,7 +2,7 @@
 
 from tallyhouse.queries.customers import approx_active_customers, approx_order_value_percentiles
 from tallyhouse.queries.products import approx_best_sellers
-from tallyhouse.reports.estimates import active_customers, best_sellers
+from tallyhouse.reports.estimates import active_customers, best_sellers, order_value_percentiles
 from tests.support import duck, grid, shown
 
 
@@ -50,6 +50,14 @@ def test_order_value_percentiles(spark, medium):
     assert not months
 
 
+def test_an_order_belongs_whole_to_the_month_it_began_in(spark):
+    plain = [(number, "2024-01-15", number) for number in range(1, 9)]
+    split = [(20, "2024-01-31", 50), (20, "2024-02-01", 25), (20, None, 25)]
+    odd = [(21, "2024-01-01", -5), (22, None, 1), (23, "2024-03-01", None), (None, "2024-03-01", 1)]
+    lines = grid(spark, "order_details", "order_num order_date order_total", *plain, *split, *odd)
+    assert shown(order_value_percentiles(lines)) == [("2024-01-01", 10, "4.00", "8.00", "100.00")]
+
+
 def test_best_sellers(spark, medium):
     counts = duck(medium).execute("""
         SELECT y, sku, sum(count(*)) OVER (PARTITION BY y), count(*)

@@ -8,7 +8,8 @@ from tallyhouse.plans.sharing import DATA_SETS, LeakFound, export_manifest, expo
 from tallyhouse.privacy.phrases import MASK, TermMasker
 from tallyhouse.queries.specs import spec_sql
 from tallyhouse.sources.inputs import read_input, read_raw_tables
-from tests.support import assert_matches_sql, grid, in_order
+from tallyhouse.sources.schemas import FEEDS
+from tests.support import assert_matches_sql, grid, in_order, table
 
 SALT = "made-up salt"
 
@@ -61,6 +62,15 @@ def test_an_export_is_whole_masked_and_repeatable(spark, tiny, export, tmp_path)
     assert contents(second) == written
 
 
+def test_empty_and_repeated_rows_are_exported_as_they_are(spark, tiny, terms, tmp_path):
+    raw = {feed: table(spark, feed, {}, {}) for feed in FEEDS}
+    places = read_input(spark, tiny, "location_pool")
+    written = contents(export_masked(raw, terms, places, str(tmp_path), SALT))
+    assert written.pop("revenue") == []
+    for rows in written.values():
+        assert [set(row) for row in rows] == [{None}, {None}]
+
+
 def test_an_export_with_true_names_is_withdrawn(export, tmp_path, monkeypatch):
     monkeypatch.setattr(sharing, "pseudonymize", lambda orders, salt: orders)
     with pytest.raises(LeakFound, match="true names"):
