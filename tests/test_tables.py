@@ -82,7 +82,10 @@ def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
 
 
 def test_scratch_goes_to_the_configured_folder(spark):
-    assert new_scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
+    one, other = (Path(new_scratch_path(spark, "x").removeprefix("file:")) for _ in range(2))
+    assert one != other and one.name.startswith("x-")
+    assert one.parent == other.parent and one.parent.name.startswith("run-")
+    assert one.parent.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
