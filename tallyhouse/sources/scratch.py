@@ -83,6 +83,7 @@ class Lookup:
         self.count = write_counted(rows, path)
         self.rows = spark.read.schema(rows.schema).parquet(path)
         self.for_join = broadcast_if_small(self.rows, self.count, [path])
+        self.is_small = self.for_join is not self.rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
