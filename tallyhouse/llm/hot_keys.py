@@ -1,0 +1,82 @@
+"""Prefix sums and joins that stay evenly spread when one key holds a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.scratch import Lookup
+
+_RANGES_PER_PARTITION = 8
+_HOT_KEYS_PER_PARTITION = 4
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_total_before(
+    rows: DataFrame, group: Sequence[str], key: str, weight: Column, name: str
+) -> DataFrame:
+    """Add the summed `weight` of the rows that precede each row in its `group`, in `key` order.
+
+    `key` must be a 64-bit hash. Its leading bits then cut every group, however large, into ranges
+    of equal size without any sampling, so a retried task sees the same ranges. Each range is
+    sorted and summed on its own and shifted by the totals of the ranges before it. Null is a group
+    like any other, and rows with equal keys follow each other in any order. `rows` is read twice.
+    """
+    bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
+    ranged = rows.withColumns(
+        {"_group": F.struct(F.lit(0), *group), "_range": F.shiftright(key, 64 - bits)}
+    )
+    totals = ranged.groupBy("_group", "_range").agg(F.sum(weight).alias("_total"))
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range")
+    shifts = totals.select(
+        "_group", "_range", (F.sum("_total").over(earlier_ranges) - F.col("_total")).alias("_shift")
+    )
+    in_range = Window.partitionBy("_group", "_range").orderBy(key)
+    so_far = F.sum(weight).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        ranged.join(shifts, ["_group", "_range"])
+        .withColumn(name, F.col("_shift") + so_far - weight)
+        .drop("_group", "_range", "_shift")
+    )
+
+
+class KeyTable:
+    """A stored table with a row or a few per key, to be joined to rows with hot keys.
+
+    Its column `load` says how many rows of the other side have the key. A table measured to be
+    small is broadcast. Otherwise both sides are shuffled, and the rows of the most loaded keys are
+    dealt over many partitions, each of which gets its own copy of the key's row. A few such keys
+    per partition suffice: any other key holds less than a partition's fair share.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, load: str, rows_per_salt: int = 100):
+        self._stored = Lookup(rows)
+        self._key, self._load, self._rows_per_salt = key, load, rows_per_salt
+        self.rows, self.count = self._stored.rows, self._stored.count
+
+    def join_to(self, rows: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
+        """An inner or left join of `rows` to this table. `spread_by` must vary within a key."""
+        key, load = self._key, self._load
+        if self._stored.is_small:
+            return rows.join(self._stored.for_join, key, how)
+
+        partitions = shuffle_partitions(rows)
+        salts = F.least(F.ceil(F.col(load) / self._rows_per_salt), F.lit(4 * partitions))
+        loaded = self.rows.where(F.col(load) > self._rows_per_salt).select(key, load).distinct()
+        hottest = loaded.orderBy(F.desc(load), key).limit(_HOT_KEYS_PER_PARTITION * partitions)
+        hot = F.broadcast(hottest.select(key, salts.alias("_salts")))
+
+        count = F.coalesce("_salts", F.lit(1))
+        left = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), count))
+        right = self.rows.join(hot, key, "left")
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+        return left.drop("_salts").join(right.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+    def count_rows(self, rows: DataFrame, name: str) -> DataFrame:
+        """This table's rows whose key occurs in `rows`, with how often it does as `name`."""
+        if self._stored.is_small:
+            rows = rows.join(self._stored.for_join, self._key, "semi")
+        return rows.groupBy(self._key).agg(F.count("*").alias(name)).join(self.rows, self._key)
