@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.fuzzy_trie import FuzzyTrie
@@ -37,7 +37,7 @@ class Learning:
     """
 
     max_labelled: int = 50_000
-    nominees: int = 3
+    nominees: int = 5
     min_documents: int = 2
     purity: float = 0.95
     prior: float = 0.001
@@ -82,7 +82,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, learning: Learning = Learn
         math.log(purity / usual), math.log((1 - purity) / (1 - usual)), learning.prior
     )
     terms = _nominees(words.where("is_toxic"), counts, evidence, learning)
-    return _weighed(_neighbours(counts, terms), evidence, learning)
+    neighbours = _neighbours(counts, terms)
+    weights = _weights(neighbours, evidence, learning)
+    harmless = (row.word for row in neighbours if evidence.log_odds(row.toxic, row.clean) < 0)
+    uses = sum(row.toxic * weights.get(row.term, [0])[0] for row in neighbours if not row.edits)
+    [characters] = examples.where("is_toxic").agg(F.sum("characters")).first()
+    return Lexicon(weights, frozenset(harmless), usual, round(uses, 6) / characters)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -93,7 +98,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     labelled = docs.select("doc_id", "text").dropna().join(sample, "doc_id")
     texts = labelled.groupBy("text").agg(F.bool_or("is_toxic").alias("is_toxic"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0))
-    return texts.select(F.xxhash64("text").alias("example"), "is_toxic", words.alias("words"))
+    examples = texts.select(F.xxhash64("text"), "is_toxic", F.length("text"), words)
+    return examples.toDF("example", "is_toxic", "characters", "words")
 
 
 def _nominees(
@@ -105,10 +111,10 @@ def _nominees(
     best_first = Window.partitionBy("example").orderBy(F.desc("log_odds"), "word")
     ranked = found.withColumn("rank", F.row_number().over(best_first))
     votes = ranked.where(F.col("rank") <= learning.nominees).groupBy("word").count()
-    return sorted(row.word for row in votes.where(F.col("count") >= learning.min_documents).collect())
+    return [row.word for row in votes.where(F.col("count") >= learning.min_documents).collect()]
 
 
-def _neighbours(counts: DataFrame, terms: list[str]) -> list[tuple]:
+def _neighbours(counts: DataFrame, terms: list[str]) -> list[Row]:
     """(term, edits, word, toxic, clean) for each word of the examples that lies near a term."""
     limits = counts.sparkSession.sparkContext.broadcast({term: max_edits(term) for term in terms})
 
@@ -124,26 +130,24 @@ def _neighbours(counts: DataFrame, terms: list[str]) -> list[tuple]:
     return counts.mapInArrow(search, schema).collect()
 
 
-def _weighed(neighbours: Iterable[tuple], evidence: _Evidence, learning: Learning) -> Lexicon:
+def _weights(
+    neighbours: Iterable[tuple], evidence: _Evidence, learning: Learning
+) -> dict[str, tuple[float, ...]]:
     rings = defaultdict(lambda: defaultdict(list))
-    harmless = set()
-    for term, edits, word, toxic, clean in neighbours:
+    for term, edits, _, toxic, clean in neighbours:
         rings[term][edits].append((toxic, clean))
-        if evidence.log_odds(toxic, clean) < 0:
-            harmless.add(word)
 
     weights = {}
-    for term, ring in rings.items():
-        pooled, toxic, clean = [], 0, 0
+    for term, ring in sorted(rings.items()):
+        own, toxic, clean = [0.0], 0, 0
         for edits in range(max_edits(term) + 1):
-            toxic += sum(own for own, _ in ring[edits])
-            clean += sum(own for _, own in ring[edits])
-            pooled.append(evidence.chance(toxic, clean) * toxic / (toxic + clean + 1))
-        own = [max(pooled)]
-        for edits in range(1, len(pooled)):
-            # Harmless neighbours seen just once show how many more are yet to be met.
-            strangers = ring[edits].count((0, 1))
-            own.append(max(*pooled[edits:], own[-1] * learning.per_edit / (1 + strangers)))
+            toxic += sum(count for count, _ in ring[edits])
+            clean += sum(count for _, count in ring[edits])
+            own[0] = max(own[0], evidence.chance(toxic, clean) * toxic / (toxic + clean + 1))
+        for edits in range(1, max_edits(term) + 1):
+            # The neighbours seen just once show what those not seen yet will be like (Good-Turing).
+            toxic, clean = ring[edits].count((1, 0)), ring[edits].count((0, 1))
+            own.append(min(own[-1], (toxic + own[-1] * learning.per_edit) / (toxic + clean + 1)))
         if own := tuple(weight for weight in own if weight >= learning.min_weight):
             weights[term] = own
-    return Lexicon(weights, frozenset(harmless))
+    return weights

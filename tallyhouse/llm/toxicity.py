@@ -1,10 +1,10 @@
 """Toxicity scores from a lexicon that tolerates misspellings and reads each hit in its context."""
 
-import math
 from bisect import bisect
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -28,10 +28,10 @@ _QUOTATION = regex.compile(
 )
 _SENTENCE_END = regex.compile(r"[.!?]\s|\n")
 _MAX_REMEMBERED_WORDS = 300_000
-_SCHEMA = """
-    doc_id long, score double,
-    hits array<struct<start: int, end: int, term: string, edits: int, quoted: boolean, weight: double>>
-"""
+# Nodes and weights that average over an exponentially distributed intensity of abuse.
+_INTENSITIES, _INTENSITY_SHARES = np.polynomial.laguerre.laggauss(8)
+_HIT = "start: int, end: int, term: string, edits: int, quoted: boolean, weight: double"
+_SCHEMA = f"doc_id long, score double, hits array<struct<{_HIT}>>"
 
 
 def max_edits(term: str) -> int:
@@ -43,11 +43,29 @@ def max_edits(term: str) -> int:
 class Lexicon:
     """Lower-case terms, each with the chance of abuse for a word 0, 1, ... edits away from it.
 
-    `harmless` words are real words that merely resemble a term; they never match.
+    `harmless` words are real words that merely resemble a term; they never match. `base_rate` is
+    the share of text that is toxic, and `density` the abusive words per character of such text.
     """
 
     weights: Mapping[str, tuple[float, ...]]
     harmless: frozenset[str] = frozenset()
+    base_rate: float = 0.1
+    density: float = 0.0
+
+    def chance_of_abuse(self, weights: Sequence[float], characters: int) -> float:
+        """The posterior that a text with hits of these weights is toxic.
+
+        A toxic text is taken to be ordinary text plus abusive words at an unknown intensity. One
+        hit in a short text therefore scores its weight, several add up quickly, and a lone weak
+        hit in a long text, where abuse would have left more, is put down to chance.
+        """
+        weights = np.minimum(weights, 0.9999)
+        prior_odds = self.base_rate / (1 - self.base_rate)
+        expected = 1 + self.density * characters
+        lifts = np.outer(_INTENSITIES, weights / (1 - weights) / prior_odds / expected)
+        likelihoods = np.expm1(np.log1p(lifts).sum(axis=1).clip(max=500))
+        odds = prior_odds * (_INTENSITY_SHARES @ likelihoods) / expected
+        return round(float(odds / (1 + odds)), 9)
 
     @classmethod
     def of(cls, weights: Mapping[str, float], per_edit: float = 0.7) -> "Lexicon":
@@ -96,14 +114,16 @@ class Scorer:
     _plain: set[str] = field(default_factory=set)
 
     def score(self, text: str) -> tuple[float, list[tuple]]:
-        """The chance that at least one hit is abuse, and the hits.
+        """The chance that a text is toxic, and its hits.
 
         All mere mentions together count as the strongest of them: quoting much is still quoting.
         """
-        hits = list(self._hits(text)) if self._may_have_hits(text) else []
+        if not self._may_have_hits(text):
+            return 0.0, []
+        hits = list(self._hits(text))
         mentioned = max((weight for *_, quoted, weight in hits if quoted), default=0)
         used = (weight for *_, quoted, weight in hits if not quoted)
-        return 1.0 - math.prod(1 - weight for weight in (mentioned, *used)), hits
+        return self.lexicon.chance_of_abuse([mentioned, *used], len(text)), hits
 
     def _match(self, word: str) -> tuple[float, str, int] | None:
         """The weight, term and edits of the best match of a lower-case word."""
