@@ -1,0 +1,47 @@
+import random
+from collections import defaultdict
+from itertools import accumulate
+
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.columns import running_sums
+from tallyhouse.llm.hot_keys import KeyTable, with_total_before
+from tallyhouse.session import configured
+from tests.llm.corpus import NO_BROADCASTS, rows_of
+
+UNCOALESCED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+
+
+def largest_share(rows) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_running_sums_of_any_length(spark):
+    chance = random.Random(0)
+    arrays = [[chance.randrange(9) for _ in range(size)] for size in range(35)]
+    rows = rows_of(spark, "numbers array<int>", zip(arrays)).select(running_sums(F.col("numbers")))
+    assert [sums for sums, in rows.collect()] == [list(accumulate(one)) for one in arrays]
+
+
+def test_prefix_sums_are_exact_and_split_a_hot_group(spark):
+    rows = spark.range(6000).selectExpr(
+        "if(id % 2 = 0, NULL, id % 5) AS kind", "xxhash64(id) AS key", "id % 7 AS weight"
+    )
+    with configured(spark, NO_BROADCASTS | UNCOALESCED):
+        summed = with_total_before(rows, ["kind"], "key", F.col("weight"), "before")
+        assert largest_share(summed.where("before >= 0")) < 0.15
+        totals = defaultdict(int)
+        for row in sorted(summed.collect(), key=lambda row: row.key):
+            assert row.before == totals[row.kind]
+            totals[row.kind] += row.weight
+
+
+def test_a_join_spreads_a_hot_key_without_adaptive_execution(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 0, id % 1000) AS key")
+    with configured(spark, NO_BROADCASTS | UNCOALESCED):
+        counts = KeyTable(rows.where("key < 900").groupBy("key").count(), "key", load="count")
+        joined = counts.join_to(rows, "id", "left")
+        assert largest_share(joined) < 0.15
+        loads = dict(joined.groupBy("count").agg(F.count("id")).collect())
+    assert loads == {15_000: 15_000, 30: 13_500, None: 1500}
