@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import bounds_of, chunks, utf8_of
+from tallyhouse.llm.batches import chunks, utf8_of
 from tallyhouse.llm.columns import whole_row
 from tallyhouse.llm.hot_keys import KeyTable
-from tallyhouse.llm.sketching import PARITY_WORDS, Sketcher, sketch_documents
+from tallyhouse.llm.sketching import PARITY_WORDS, Sketcher, count_shared_shingles, sketch_documents
 from tallyhouse.operators.components import connected_components
 from tallyhouse.sources.scratch import lookup_table, spill
 
+_MEMBER = ("bucket", "doc_id", "n_shingles")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -104,7 +106,7 @@ class _BucketSearch:
 
     def __init__(self, docs: DataFrame, sketches: DataFrame, similarity: Similarity):
         self._similarity = similarity
-        banded = sketches.select("doc_id", F.explode("bands").alias("bucket"))
+        banded = sketches.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
         buckets = banded.groupBy("bucket").agg(
             F.count("*").alias("size"), F.min("doc_id").alias("leader")
         )
@@ -121,7 +123,7 @@ class _BucketSearch:
     def links(self) -> DataFrame:
         followers = self._members.where(F.col("doc_id") != F.col("leader"))
         verdicts = self._verified(followers.select("doc_id", F.col("leader").alias("partner")))
-        waiting = followers.where(F.col("size") > 2).select("bucket", "doc_id")
+        waiting = followers.where(F.col("size") > 2).select(*_MEMBER)
         components, tried = self._components(verdicts), 1
         while True:
             members = self._unsettled(waiting, components)
@@ -133,7 +135,7 @@ class _BucketSearch:
             pairs = self._trials(members, tried).join(verdicts, ["doc_id", "partner"], "anti")
             found = self._verified(pairs)
             verdicts = verdicts.union(found)
-            waiting = members.where(F.col("size") > tried).select("bucket", "doc_id")
+            waiting = members.where(F.col("size") > tried).select(*_MEMBER)
             if not waiting.isEmpty() and not found.where("linked").isEmpty():
                 components = self._components(verdicts)
 
@@ -146,17 +148,20 @@ class _BucketSearch:
     def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame | None:
         """The members of buckets that span several components, if there are any.
 
-        Each gets its `component`, its bucket's `size`, and the bucket's `main` component.
+        Each gets its `component`, and its bucket's `size`, `main` component and `fewest` shingles.
         """
         if members.isEmpty():
             return None
         members = members.join(components, "doc_id", "left")
         members = members.withColumn("component", F.coalesce("component", "doc_id"))
-        parts = members.groupBy("bucket", "component").count()
+        parts = members.groupBy("bucket", "component").agg(
+            F.count("*").alias("count"), F.min("n_shingles").alias("fewest")
+        )
         largest = F.max(F.struct("count", "component"))
         buckets = parts.groupBy("bucket").agg(
             F.sum("count").alias("size"),
             largest["component"].alias("main"),
+            F.min("fewest").alias("fewest"),
             F.count("*").alias("parts"),
         )
         mixed = KeyTable(buckets.where(F.col("parts") > 1).drop("parts"), "bucket", load="size")
@@ -185,34 +190,16 @@ class _BucketSearch:
         )
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Drop the documents that have too few shingles in common with all other components.
+        """Drop the members that share too few shingles with all others to match any in the bucket.
 
-        This empties, in linear time, the crowded buckets of unlike texts that share a passage.
+        In linear time, this clears crowded buckets of unlike texts that share a passage, and of
+        the heavily edited ones among near copies.
         """
-        sketcher = self._similarity.sketcher
-
-        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                sets = sketcher.hashed_shingles(utf8_of(chunk["text"]))
-                values = pa.concat_arrays([pa.array(one.view("i8")) for one in sets])
-                lists = pa.ListArray.from_arrays(bounds_of([len(one) for one in sets]), values)
-                yield chunk.select(["doc_id", "component"]).append_column("shingles", lists)
-
-        documents = members.select("doc_id", "component").distinct().join(self._texts, "doc_id")
-        sets = documents.mapInArrow(hashed, "doc_id long, component long, shingles array<long>")
-        shingles = spill(sets).select(
-            "doc_id",
-            "component",
-            F.size("shingles").alias("n_shingles"),
-            F.explode("shingles").alias("shingle"),
-        )
-        holders = shingles.groupBy("shingle").agg(
-            F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("common")
-        )
-        common = KeyTable(holders.where("common").drop("common"), "shingle", load="holders")
-        counts = common.join_to(shingles, "doc_id").groupBy("doc_id", "n_shingles").count()
-        enough = 100 * F.col("count") >= self._similarity.percent * F.col("n_shingles").cast("long")
-        return spill(members.join(counts.where(enough), "doc_id", "semi").select("bucket", "doc_id"))
+        percent, shared, own = self._similarity.percent, F.col("shared"), F.col("n_shingles")
+        texts = self._texts.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "semi")
+        counts = lookup_table(count_shared_shingles(texts, self._similarity.sketcher))
+        enough = 100 * shared >= percent * (own + F.greatest(F.col("fewest") - shared, F.lit(0)))
+        return members.join(counts, "doc_id").where(enough).select(*_MEMBER)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs (doc_id, partner) that bounds cannot rule out, with `linked`."""

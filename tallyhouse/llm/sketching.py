@@ -14,8 +14,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import bounds_of, chunks, mix64, utf8_of
+from tallyhouse.llm.batches import CHUNK_BYTES, bounds_of, chunks, mix64, utf8_of
+from tallyhouse.sources.scratch import spill
 
 PARITY_WORDS = 16
 
@@ -108,6 +110,36 @@ def sketch_documents(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, _SCHEMA)
 
 
+def count_shared_shingles(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Per doc_id, how many of its shingles are `shared` with any other row; the most, if repeated.
+
+    Shingles that recur within a chunk are shuffled once and without an owner, so the text that many
+    documents have in common costs next to nothing.
+    """
+
+    def owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, size=16 * CHUNK_BYTES):
+            sets = sketcher.hashed_shingles(utf8_of(chunk["text"]))
+            elements, owners = _flattened(sets)
+            shingles, first, counts = np.unique(elements, return_index=True, return_counts=True)
+            rows = chunk.select(["doc_id", "version"])
+            sole_owners = rows.take(pa.array(owners[first], mask=counts > 1))
+            for part, shingle, size in (
+                (sole_owners, shingles.view(np.int64), pa.nulls(len(shingles), pa.int64())),
+                (rows, pa.nulls(len(sets), pa.int64()), [len(one) for one in sets]),
+            ):
+                yield part.append_column("shingle", shingle).append_column("size", size)
+
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    rows = spill(rows.mapInArrow(owned, "doc_id long, version long, shingle long, size long"))
+    owner = [F.max(name).alias(name) for name in ("doc_id", "version")]
+    holders = rows.dropna(subset="shingle").groupBy("shingle").agg(F.count("*").alias("n"), *owner)
+    private = holders.where(F.col("n") == 1).select("doc_id", "version", F.lit(-1))
+    balances = rows.drop("shingle").union(private).dropna()
+    shared = balances.groupBy("doc_id", "version").agg(F.sum("size").alias("shared"))
+    return shared.groupBy("doc_id").agg(F.max("shared").alias("shared"))
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     first = np.ones(len(values), bool)
