@@ -30,6 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def extend_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Stored `components` after more `links`. Only the graph of the new links is contracted."""
+    joined = connected_components(_relabel(_relabel(links, components, "src"), components, "dst"))
+    joined = lookup_table(joined)
+    return _relabel(components, joined, "component").union(joined).distinct()
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     forward = F.struct("src", "dst")
     backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
