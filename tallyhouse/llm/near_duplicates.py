@@ -19,7 +19,7 @@ from tallyhouse.llm.batches import chunks, utf8_of
 from tallyhouse.llm.columns import whole_row
 from tallyhouse.llm.hot_keys import KeyTable
 from tallyhouse.llm.sketching import PARITY_WORDS, Sketcher, count_shared_shingles, sketch_documents
-from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.components import connected_components, extend_components
 from tallyhouse.sources.scratch import lookup_table, spill
 
 _MEMBER = ("bucket", "doc_id", "n_shingles")
@@ -72,8 +72,8 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     is_copy = F.coalesce(F.col("doc_id") != F.col("first"), F.lit(False))
     copy_links = folded.where(is_copy).select("doc_id", "first").toDF("src", "dst")
 
-    links = _BucketSearch(docs, folded.where(~is_copy), similarity).links()
-    members = spill(connected_components(links.unionByName(copy_links)))
+    near = _BucketSearch(docs, folded.where(~is_copy), similarity).components()
+    members = spill(extend_components(near, copy_links))
     smallest, size = F.min("node").alias("smallest"), F.count("*").alias("size")
     components = KeyTable(members.groupBy("component").agg(smallest, size), "component", "size")
     members = components.join_to(members, "node").select(F.col("node").alias("doc_id"), "smallest")
@@ -120,29 +120,25 @@ class _BucketSearch:
         self._outlines = spill(outlines.distinct())
         self._texts = spill(docs.select("doc_id", "text").join(ids, "doc_id", "semi").distinct())
 
-    def links(self) -> DataFrame:
+    def components(self) -> DataFrame:
+        """Each linked document as a `node`, with a document that stands for its `component`."""
+        growth = self._similarity.growth
         followers = self._members.where(F.col("doc_id") != F.col("leader"))
         verdicts = self._verified(followers.select("doc_id", F.col("leader").alias("partner")))
-        waiting = followers.where(F.col("size") > 2).select(*_MEMBER)
-        components, tried = self._components(verdicts), 1
+        components = lookup_table(connected_components(_links_of(verdicts)))
+        waiting, tried = followers.where(F.col("size") > 2), 1
         while True:
-            members = self._unsettled(waiting, components)
-            if members is not None and tried == self._similarity.growth:
+            members = self._unsettled(waiting.select(*_MEMBER), components)
+            if members is not None and tried == growth:
                 members = self._unsettled(self._without_loners(members), components)
             if members is None:
-                return _links_of(verdicts)
-            tried *= self._similarity.growth
+                return components
+            tried *= growth
             pairs = self._trials(members, tried).join(verdicts, ["doc_id", "partner"], "anti")
             found = self._verified(pairs)
-            verdicts = verdicts.union(found)
-            waiting = members.where(F.col("size") > tried).select(*_MEMBER)
-            if not waiting.isEmpty() and not found.where("linked").isEmpty():
-                components = self._components(verdicts)
-
-    @staticmethod
-    def _components(verdicts: DataFrame) -> DataFrame:
-        components = connected_components(_links_of(verdicts))
-        return lookup_table(components.withColumnRenamed("node", "doc_id"))
+            if not _links_of(found).isEmpty():
+                components = lookup_table(extend_components(components, _links_of(found)))
+            verdicts, waiting = verdicts.union(found), members.where(F.col("size") > tried)
 
     @staticmethod
     def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame | None:
@@ -152,7 +148,7 @@ class _BucketSearch:
         """
         if members.isEmpty():
             return None
-        members = members.join(components, "doc_id", "left")
+        members = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         members = members.withColumn("component", F.coalesce("component", "doc_id"))
         parts = members.groupBy("bucket", "component").agg(
             F.count("*").alias("count"), F.min("n_shingles").alias("fewest")
