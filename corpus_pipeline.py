@@ -6,7 +6,6 @@ tasks. All stages but the last return the columns of `documents`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.language import keep_identified, train_language_model
 from tallyhouse.llm.mixing import Mixture
@@ -49,12 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row: its token `ids`, their checksum, its sequence and offset.
+    """One row per piece of each row: its token `ids` in two bytes each, its sequence and offset.
 
     A null or empty text is a piece of one id.
     """
-    pieces = tokenize_pieces(docs, word_encoder(), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    pieces = tokenize_pieces(docs, word_encoder(id_bytes=2), SEQUENCE_TOKENS)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

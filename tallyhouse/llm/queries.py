@@ -31,10 +31,10 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def word_encoder(folder: str | None = None) -> Encoder:
+def word_encoder(folder: str | None = None, id_bytes: int = 4) -> Encoder:
     """The word-level BPE tokenizer in `folder`, by default the one that TOKENIZER_DIR names."""
     path = Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Encoder.from_file(path, end_id=0, word_by_word=True)
+    return Encoder.from_file(path, end_id=0, word_by_word=True, id_bytes=id_bytes)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

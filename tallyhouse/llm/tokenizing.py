@@ -13,9 +13,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import broadcast, chunks, utf8_of
 
-# Token ids are stored as little-endian unsigned 32-bit integers.
-ID_BYTES = 4
-
+_ID_FORMATS = {2: "H", 4: "I"}
 _MAX_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED_WORD = 64
 
@@ -25,24 +23,26 @@ class Encoder:
     """A tokenizer, as the JSON of the `tokenizers` library, and the id that ends a document.
 
     Set `word_by_word` only if the tokenizer drops white space and no token reaches across it. Each
-    worker then encodes a word once and reuses its ids, which is several times faster.
+    worker then encodes a word once and reuses its ids, which is several times faster. Ids are
+    stored as little-endian unsigned integers of `id_bytes`: 4, or 2 if the vocabulary allows.
     """
 
     definition: str = field(repr=False)
     end_id: int
     word_by_word: bool = False
+    id_bytes: int = 4
     _tokenizer: Tokenizer | None = field(default=None, repr=False)
     _known: dict[bytes, bytes] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_file(cls, path: str | Path, end_id: int, word_by_word: bool = False) -> "Encoder":
+    def from_file(cls, path: str | Path, end_id: int, **options) -> "Encoder":
         """The file is read here and now; executors need no copy of it."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, word_by_word)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, **options)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without special tokens, followed by `end_id`."""
         encoded = self._by_words(texts) if self.word_by_word else self._whole(texts)
-        return [ids + struct.pack("<I", self.end_id) for ids in encoded]
+        return [ids + self._packed([self.end_id]) for ids in encoded]
 
     def _whole(self, texts: list[bytes]) -> list[bytes]:
         if self._tokenizer is None:
@@ -51,7 +51,10 @@ class Encoder:
             self._tokenizer.no_padding()
         strings = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [struct.pack(f"<{len(one)}I", *one.ids) for one in encodings]
+        return [self._packed(one.ids) for one in encodings]
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{_ID_FORMATS[self.id_bytes]}", *ids)
 
     def _by_words(self, texts: list[bytes]) -> list[bytes]:
         known = self._known
@@ -76,7 +79,8 @@ def tokenize_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFra
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     shared = broadcast(docs.sparkSession, encoder)
-    step = capacity * ID_BYTES
+    id_bytes = encoder.id_bytes
+    step = capacity * id_bytes
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs one task per core; the tokenizer's own threads would only compete with them.
@@ -93,7 +97,7 @@ def tokenize_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFra
                     "doc_id": chunk["doc_id"].cast(pa.int64()).take(rows),
                     "piece": pa.array(numbers, pa.int32()),
                     "start": [number * capacity for number in numbers],
-                    "length": [len(own) // ID_BYTES for own in ids],
+                    "length": [len(own) // id_bytes for own in ids],
                     "ids": ids,
                 }
             )

@@ -39,7 +39,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     before, after = (sum(len(words(row.text)) for row in own) for own in (sanitised, mixed))
     assert after == pytest.approx(1.5 * before, abs=2)
     assert all(row.n_chars == len(row.text) for row in sanitised + mixed)
-    ids = word_encoder().encode([row.text.encode() for row in mixed])
+    ids = word_encoder(id_bytes=2).encode([row.text.encode() for row in mixed])
     assert Counter(b"".join(row.ids for row in packed)) == Counter(b"".join(ids))
 
 
