@@ -1,13 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
+def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write a new Parquet folder and return its row count, taken during the write."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.partitionBy(*partition_by).parquet(path)
     return written.get["rows"]
 
 
@@ -68,11 +71,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a new file. Until it is whole, it has a name that Spark's readers skip."""
-        unfinished = self._path_of(self / f"_{name}")
-        stream = self._fs.create(unfinished, False)
+        stream = self._fs.create(self._path_of(self / f"_{name}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(unfinished, self._path_of(self / name)):
-            raise OSError(f"could not create {self / name}")
+        self.rename(f"_{name}", name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is not taken."""
+        if self.has(new) or not self._fs.rename(self._path_of(self / old), self._path_of(self / new)):
+            raise OSError(f"could not create {self / new}")

@@ -15,7 +15,8 @@ MAX_BATCH_BYTES = 256 << 30
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")
+    return rows.select(*INPUTS[name].names)
 
 
 def read_raw_tables(

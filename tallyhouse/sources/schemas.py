@@ -124,6 +124,7 @@ BRONZE = {feed: schema_of(**columns_of(schema)) for feed, schema in FEEDS.items(
 # Every table that can be read from an input folder.
 INPUTS = {
     **BRONZE,
+    "bank_transfers": BRONZE["bank_transactions"],
     "order_exports": schema_of(export_no=INT, **columns_of(FEEDS["order_details"])),
     "feed_lines": schema_of(feed_name=TEXT, file_name=TEXT, line_no=LONG, line_text=TEXT),
     "special_events_calendar": schema_of(

@@ -4,9 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable
-from contextlib import suppress
-from functools import cache
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,8 @@ BROADCAST_ROWS_SETTING = "spark.tallyhouse.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_FILE_BYTES = 16 << 20
 
+_run_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -43,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet. It lasts until the process ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -60,13 +61,29 @@ def spill(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like `spill`, but in folders by `partition_by`, and only for the length of a block."""
+    spark = rows.sparkSession
+    folder, name = Folder(spark, _run_folder(spark)), uuid.uuid4().hex
+    try:
+        rows.write.partitionBy(*partition_by).parquet(folder.claim(name))
+        yield spark.read.schema(rows.schema).parquet(folder / name)
+    finally:
+        folder.release(name)
+
+
+def fits_broadcast(spark: SparkSession, count: int, size: int) -> bool:
+    """Whether so many rows of so many bytes in all may be broadcast."""
+    most = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    return count <= most and size <= MAX_BROADCAST_FILE_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, count: int, paths: Iterable[str]) -> DataFrame:
     """`rows`, marked for broadcast if their `count` and the folders they come from are small."""
     spark = rows.sparkSession
-    if count > int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS))):
-        return rows
     size = sum(Folder(spark, path).size() for path in paths)
-    return F.broadcast(rows) if size <= MAX_BROADCAST_FILE_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(spark, count, size) else rows
 
 
 class Lookup:
@@ -91,9 +108,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return Lookup(rows).for_join
 
 
-@cache
-def _run_folder(spark: SparkSession, shared: str) -> str:
-    """A new folder below `shared` for this run alone, removed at exit if Java is still up."""
+def _run_folder(spark: SparkSession) -> str:
+    """A folder in the shared one for this run alone, removed at exit if Java is still up."""
+    shared = shared_folder(spark)
+    if shared in _run_folders:
+        return _run_folders[shared]
     parent, name = Folder(spark, shared), f"run-{uuid.uuid4().hex}"
 
     @atexit.register
@@ -101,4 +120,4 @@ def _run_folder(spark: SparkSession, shared: str) -> str:
         with suppress(Py4JError, OSError):
             parent.release(name)
 
-    return parent.claim(name)
+    return _run_folders.setdefault(shared, parent.claim(name))

@@ -41,6 +41,13 @@ class Warehouse:
             return self.table(layer, name).read()
         return self.spark.table(self.name(layer, name))
 
+    def read_loaded(self, layer: str, name: str) -> DataFrame:
+        """Like `read`, but a table that was never loaded is an error and not just empty."""
+        table = self.table(layer, name)
+        if not table.exists():
+            raise FileNotFoundError(f"{layer}.{name} has never been loaded in {self.folder.path}")
+        return table.read()
+
     def create(self, layer: str, tables: Iterable[str] | None = None) -> None:
         """Enter a layer and its typed tables (default: all) in the catalog. Stored rows stay."""
         database, location = f"{self.prefix}{layer}", self.folder / layer
