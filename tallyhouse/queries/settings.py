@@ -1,20 +1,18 @@
 """The time and the salt that the ready-made queries work with. Both are session settings."""
 
-import logging
+import os
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.functions.dates import DateRange
 
-logger = logging.getLogger(__name__)
-
 AS_OF_SETTING = "spark.tallyhouse.asOf"
 SALT_SETTING = "spark.tallyhouse.masking.secret"
+SALT_VARIABLE = "TALLYHOUSE_MASKING_SECRET"
 
 # Fixed rather than the clock, so that a query gives the same answer tomorrow.
 _DEFAULT_AS_OF = "2026-08-15 12:00:00"
-_TRIAL_SALT = "public-salt-for-trials-only"
 
 
 def as_of(spark: SparkSession) -> datetime:
@@ -34,11 +32,10 @@ def forecast_quarter(spark: SparkSession) -> DateRange:
 
 
 def masking_salt(spark: SparkSession) -> str:
-    """The session's salt. Set one before sharing: the fallback is public and hides nothing."""
-    if salt := spark.conf.get(SALT_SETTING, None):
+    """The secret salt of the session, or else of the environment. There is no default."""
+    if salt := spark.conf.get(SALT_SETTING, None) or os.environ.get(SALT_VARIABLE):
         return salt
-    logger.warning("%s is not set; masking with a public salt", SALT_SETTING)
-    return _TRIAL_SALT
+    raise ValueError(f"masking needs a secret salt; set {SALT_SETTING} or {SALT_VARIABLE}")
 
 
 def _next_quarter(day: date) -> date:

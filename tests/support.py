@@ -1,7 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
+import re
 from collections.abc import Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +13,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.queries.settings import SALT_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import local_rows
 from tallyhouse.sources.schemas import INPUTS
@@ -43,6 +47,7 @@ def start_session(folder: Path) -> SparkSession:
     """A small session in a zone with daylight saving, to show that no result depends on it."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        SALT_SETTING: "made-up salt of the session",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
@@ -111,6 +116,16 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(rows.collect(), expected.fetchall())
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode=mode)
+    return text.getvalue()
+
+
+def assert_no_cross_join(rows: DataFrame) -> None:
+    assert not re.search("Cartesian|NestedLoop", plan_of(rows, "simple"))
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table of the folder."""
     connection = duckdb.connect()
