@@ -13,7 +13,8 @@ from tallyhouse.sources.scratch import checkpoint
 
 # Weights are cut to this many decimals, which hides the order in which tasks were summed.
 _DECIMALS = 6
-_MIN_ROWS_PER_FEATURE = 4
+# Weights are shrunk as if this many more rows had shown no effect, which steadies a short history.
+_PRIOR_ROWS = 1
 _INVERSE_LINKS = {"poisson": "exp({})", "binomial": "1 / (1 + exp(-({})))"}
 
 
@@ -39,7 +40,7 @@ def fit_linear_model(
 ) -> LinearModel:
     """Fit a "poisson" (log link) or "binomial" (logit link) model of `label`.
 
-    Where there is too little to learn from, the model predicts the mean label, or 0 without rows.
+    Where nothing varies, the model predicts the mean label, or 0 without rows.
     """
     columns = (label, *features)
     rows = checkpoint(rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)))
@@ -48,7 +49,7 @@ def fit_linear_model(
         "count(*)", f"avg({label})", f"max({label})", *spreads
     ).first()
     useful = [name for name, is_useful in zip(features, varies, strict=True) if is_useful]
-    if not label_varies or not useful or size < _MIN_ROWS_PER_FEATURE * len(useful):
+    if not label_varies or not useful:
         return LinearModel(_double(mean or 0.0))
 
     # A Poisson fit that starts far below an outlier overshoots and diverges. Spark starts it at
@@ -57,7 +58,8 @@ def fit_linear_model(
     examples = rows.select(
         (F.col(label) / unit).alias("label"), array_to_vector(F.array(*useful)).alias("features")
     )
-    fitted = GeneralizedLinearRegression(family=family, regParam=ridge, tol=1e-3).fit(examples)
+    penalty = ridge + _PRIOR_ROWS / size
+    fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3).fit(examples)
 
     weights = {
         name: round(float(weight), _DECIMALS)

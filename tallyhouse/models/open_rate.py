@@ -12,7 +12,6 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.models.tokens import category_tokens, magnitude, token_vectorizer, word_tokens
 from tallyhouse.sources.scratch import spill
 
-_VOCABULARY = 1000
 # A token's effect is shrunk as if it had also been seen this often without having any.
 _PRIOR_CAMPAIGNS = 3
 # Rates are learned as at least this far from 0 and 1, where their log-odds would be infinite.
@@ -47,7 +46,7 @@ def predict_open_rates(campaigns: DataFrame, cutoff: date) -> DataFrame:
     later = usable.where(~earlier)
     if examples := history.count():
         stages = [
-            token_vectorizer(_VOCABULARY),
+            token_vectorizer(),
             LinearRegression(regParam=_PRIOR_CAMPAIGNS / examples, standardization=False),
         ]
         later = Pipeline(stages=stages).fit(history).transform(later)

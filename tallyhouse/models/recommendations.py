@@ -1,8 +1,10 @@
-"""Recommend products from what customers with the same favourites buy.
+"""Recommend products from what customers of the same taste buy.
 
-A product's fans are the customers who have it among their most bought. Each product gets a list
-of all that its fans buy, by the share of them who do. Only favourites are paired with a customer's
-other purchases, so the work is linear in the purchases, even for the walk-in account.
+Tastes are learned by label propagation between customers and products: each product starts as a
+taste of its own, a customer takes the taste on which most of their purchases fall, and a product
+that of most of its buyers. Every purchase has a vote, and every purchase then counts in its taste's
+list of products. No purchase is paired with another, so the work is linear in the purchases, even
+for the walk-in account.
 """
 
 from datetime import date
@@ -14,18 +16,16 @@ from tallyhouse.operators.orders import sku
 from tallyhouse.operators.ranking import with_rows_before
 from tallyhouse.sources.scratch import lookup_table, spill
 
-# Imaginary fans who buy nothing else. They keep a product with few fans from seeming decisive.
-_SCEPTICS = 20
 _PAGE_SIZE = 16
 
 
 def recommend_products(
-    lines: DataFrame, cutoff: date, picks: int = 5, favourites: int = 2
+    lines: DataFrame, cutoff: date, picks: int = 5, passes: int = 1
 ) -> DataFrame:
     """For each customer, the best `picks` SKUs that they hadn't bought before `cutoff`.
 
-    A SKU scores its best share on the lists of the customer's `favourites`, times how often they
-    bought that favourite. Overall popularity fills the places that are left.
+    The best are those that most customers of their taste bought. Overall popularity settles ties
+    and fills the places that are left.
     """
     purchases = spill(
         lines.where((F.col("order_date") < cutoff) & (F.col("quantity") > 0))
@@ -34,80 +34,89 @@ def recommend_products(
         .agg(F.count("*").alias("times"))
     )
     popularity = lookup_table(purchases.groupBy("prod_sku").agg(F.count("*").alias("buyers")))
-    fans = spill(_fans(purchases, popularity, favourites))
-    lists = spill(_ranked_lists(purchases, fans, popularity))
+    customers = lookup_table(customer_tastes(purchases, popularity, passes))
+    lists = spill(_ranked_lists(purchases, customers, popularity))
 
-    best_first = Window.partitionBy("cust_num").orderBy(F.desc("score"), "place")
+    best_first = Window.partitionBy("cust_num").orderBy("place")
     return (
-        _candidates(purchases, fans, lists, picks)
+        _candidates(customers, lists, picks)
         .unionByName(purchases, allowMissingColumns=True)
         .groupBy("cust_num", "prod_sku")
-        .agg(
-            F.max("score").alias("score"),
-            F.min("place").alias("place"),
-            F.count("times").alias("owned"),
-        )
+        .agg(F.min("place").alias("place"), F.count("times").alias("owned"))
         .where(F.col("owned") == 0)
         .select("cust_num", F.row_number().over(best_first).alias("pick_no"), "prod_sku")
         .where(F.col("pick_no") <= picks)
     )
 
 
-def _fans(purchases: DataFrame, popularity: DataFrame, favourites: int) -> DataFrame:
-    liking = Window.partitionBy("cust_num").orderBy(F.desc("times"), F.desc("buyers"), "prod_sku")
-    return (
-        purchases.join(popularity, "prod_sku")
-        .withColumn("rank", F.row_number().over(liking))
-        .where(F.col("rank") <= favourites)
-        .select("cust_num", F.col("prod_sku").alias("favourite"), "times")
-    )
+def customer_tastes(purchases: DataFrame, popularity: DataFrame, passes: int) -> DataFrame:
+    """Per customer: their `taste`, the SKUs they have `owned`, and their number of `lines`."""
 
+    def of_customers(products: DataFrame) -> DataFrame:
+        votes = purchases.join(products, "prod_sku").groupBy("cust_num", "taste")
+        votes = votes.agg(
+            F.sum("times").alias("votes"), F.max("buyers").alias("buyers"), F.count("*").alias("skus")
+        )
+        return votes.groupBy("cust_num").agg(
+            F.max(F.struct("votes", "buyers", "taste"))["taste"].alias("taste"),
+            F.sum("skus").alias("owned"),
+            F.sum("votes").alias("lines"),
+        )
 
-def _ranked_lists(purchases: DataFrame, fans: DataFrame, popularity: DataFrame) -> DataFrame:
-    """All lists end to end, numbered by `place`. The one without a favourite is for everybody."""
-    among_fans = (
-        purchases.join(fans.drop("times"), "cust_num")
-        .groupBy("favourite", "prod_sku")
-        .agg(F.count("*").alias("buyers"))
+    customers = of_customers(popularity.withColumn("taste", F.col("prod_sku")))
+    for _ in range(passes):
+        # A customer's one vote is shared among their purchases; as decimals, so that sums are exact.
+        share = (F.col("times") / F.col("lines")).cast("decimal(7,6)")
+        votes = purchases.join(lookup_table(customers), "cust_num").groupBy("prod_sku", "taste")
+        votes = votes.agg(F.sum(share).alias("votes"), F.count("*").alias("buyers"))
+        products = votes.groupBy("prod_sku").agg(
+            F.max(F.struct("votes", "taste"))["taste"].alias("taste"), F.sum("buyers").alias("buyers")
+        )
+        customers = of_customers(lookup_table(products))
+    return customers
+
+
+def _ranked_lists(purchases: DataFrame, customers: DataFrame, popularity: DataFrame) -> DataFrame:
+    """All tastes' lists end to end, numbered by `place`. The last has no taste and is everybody's."""
+    entries = (
+        purchases.join(customers, "cust_num")
+        .groupBy("taste", "prod_sku")
+        .agg(F.count("*").alias("fans"))
+        .join(popularity, "prod_sku")
+        .unionByName(popularity, allowMissingColumns=True)
     )
-    entries = among_fans.unionByName(popularity, allowMissingColumns=True)
-    return with_rows_before(entries, ["favourite", F.desc("buyers"), "prod_sku"], "place")
+    order = [F.asc_nulls_last("taste"), F.desc("fans"), F.desc("buyers"), "prod_sku"]
+    return with_rows_before(entries, order, "place")
 
 
-def _candidates(purchases: DataFrame, fans: DataFrame, lists: DataFrame, picks: int) -> DataFrame:
-    """The scored entries at the top of each customer's lists.
+def _candidates(customers: DataFrame, lists: DataFrame, picks: int) -> DataFrame:
+    """The entries at the top of each customer's list.
 
     Someone who owns n SKUs finds at least `picks` new ones among a list's first n + `picks`, so
     nothing further down could be picked and the result is the same as from reading it all. Only
     those with a shorter list than that also need everybody's.
     """
-    first, last, deepest = F.col("first"), F.col("last"), F.col("deepest")
-    # Every fan buys the favourite itself, so a list's greatest count is its number of fans.
-    extents = lists.groupBy(F.col("favourite").alias("list")).agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.max("buyers").alias("fans")
+    first, last = F.col("first"), F.col("last")
+    extents = lists.groupBy("taste").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    extents = lookup_table(extents)
+    everybody = extents.where(F.isnull("taste")).first() or {"first": 0, "last": 0}
+
+    deepest = first + F.col("owned") + picks - 1
+    own_lists = customers.join(extents, "taste")
+    left_short = own_lists.where(deepest > last)
+    readers = own_lists.union(
+        left_short.withColumns({end: F.lit(everybody[end]) for end in ("first", "last")})
     )
-
-    def located(readers: DataFrame) -> DataFrame:
-        found = readers.join(extents, F.col("favourite").eqNullSafe(F.col("list")))
-        return found.withColumn("deepest", first + F.col("owned") + picks - 1)
-
-    owned = purchases.groupBy("cust_num").agg(F.count("*").alias("owned"))
-    own_lists = located(owned.join(fans, "cust_num"))
-    left_short = own_lists.where(deepest > last).select("cust_num", "owned").distinct()
-    no_favourite = {"favourite": F.lit(None).cast("string"), "times": F.lit(0)}
-    readers = own_lists.unionByName(located(left_short.withColumns(no_favourite)))
-
     pages = lists.groupBy(_page(F.col("place")).alias("page")).agg(
-        F.collect_list(F.struct("place", "prod_sku", "buyers")).alias("entries")
+        F.collect_list(F.struct("place", "prod_sku")).alias("entries")
     )
     end = F.least(last, deepest)
-    score = F.col("times") * F.col("buyers") / (F.col("fans") + _SCEPTICS)
     return (
         readers.withColumn("page", F.explode(F.sequence(_page(first), _page(end))))
         .join(lookup_table(pages), "page")
         .select("*", F.inline("entries"))
         .where(F.col("place").between(first, end))
-        .select("cust_num", "prod_sku", score.alias("score"), "place")
+        .select("cust_num", "prod_sku", "place")
     )
 
 

@@ -13,8 +13,6 @@ from tallyhouse.models.tokens import category_tokens, magnitude, token_vectorize
 from tallyhouse.operators.revenue import STANDARD_RULES, BankRules, is_credit, revenue_lines
 from tallyhouse.sources.scratch import checkpoint
 
-_VOCABULARY = 1 << 16
-
 
 def suggest_revenue_types(
     bank: DataFrame, cutoff: date, rules: BankRules = STANDARD_RULES
@@ -39,7 +37,7 @@ def suggest_revenue_types(
     if not examples.isEmpty():
         stages = [
             StringIndexer(inputCol="revenue_type", outputCol="label"),
-            token_vectorizer(_VOCABULARY),
+            token_vectorizer(),
             NaiveBayes(weightCol="count", smoothing=0.1),
         ]
         indexer, vectorizer, classifier = Pipeline(stages=stages).fit(examples).stages

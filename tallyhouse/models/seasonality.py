@@ -9,21 +9,14 @@ _YEARLY_WAVES = 3
 _YEAR = 365.25
 
 
-def calendar_features(origin: date, days_seen: str) -> dict[str, Column]:
-    """Weekday, holiday, yearly waves and the trend since `origin`.
-
-    Season and trend cannot be told apart within one year, so they stay 0 unless the column
-    `days_seen` says that there is a whole year to learn from.
-    """
-    features = {"holiday": "double(is_holiday)"}
-    features |= {f"weekday_{day}": f"double(day_of_week_num = {day})" for day in range(2, 8)}
-
+def calendar_features(origin: date) -> dict[str, Column]:
+    """Weekday, holiday, yearly waves and the trend since `origin`."""
     years = f"datediff(date_key, DATE '{origin}') / {_YEAR}D"
-    slow = {"trend": years}
+    features = {"holiday": "double(is_holiday)", "trend": years}
+    features |= {f"weekday_{day}": f"double(day_of_week_num = {day})" for day in range(2, 8)}
     for wave in range(1, _YEARLY_WAVES + 1):
         for shape in ("sin", "cos"):
-            slow[f"{shape}_{wave}"] = f"{shape}(2 * pi() * {wave} * {years})"
-    features |= {name: f"if({days_seen} > {_YEAR}, {sql}, 0)" for name, sql in slow.items()}
+            features[f"{shape}_{wave}"] = f"{shape}(2 * pi() * {wave} * {years})"
     return {name: F.expr(sql) for name, sql in features.items()}
 
 

@@ -4,17 +4,22 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Words and categories are each hashed to this many tokens. That bounds every model's size without
+# leaving any word out, however many there are.
+BUCKETS = 1 << 20
+
 
 def word_tokens(headline: str, detail: str) -> Column:
     """All words and symbols of two texts, without digits. Case tells which text a word is from."""
     both = F.concat_ws(" ", F.upper(headline), F.lower(detail))
-    return F.regexp_extract_all(both, F.lit(r"\p{L}+|[%\p{So}]"), 0)
+    return _hashed(F.regexp_extract_all(both, F.lit(r"\p{L}+|[%\p{So}]"), 0), "word")
 
 
 def category_tokens(**categories: Column) -> Column:
-    """One token per category. Null is a value of its own."""
+    """One token per category, which no word can share. Null is a value of its own."""
     values = {f"{tag}=": value.cast("string") for tag, value in categories.items()}
-    return F.array(*(F.concat_ws("", F.lit(tag), value) for tag, value in values.items()))
+    tagged = (F.concat_ws("", F.lit(tag), value) for tag, value in values.items())
+    return _hashed(F.array(*tagged), "category")
 
 
 def magnitude(number: Column | str) -> Column:
@@ -22,8 +27,12 @@ def magnitude(number: Column | str) -> Column:
     return F.floor(F.log2(number))
 
 
-def token_vectorizer(vocabulary: int) -> CountVectorizer:
-    """Turns `tokens` into `features` that say which of the commonest tokens a row has."""
+def token_vectorizer() -> CountVectorizer:
+    """Turns `tokens` into `features`, one for every token that the examples have."""
     return CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=vocabulary, binary=True
+        inputCol="tokens", outputCol="features", vocabSize=2 * BUCKETS, binary=True
     )
+
+
+def _hashed(values: Column, kind: str) -> Column:
+    return F.transform(values, lambda one: F.concat(F.lit(kind), F.pmod(F.xxhash64(one), BUCKETS)))

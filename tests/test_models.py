@@ -1,5 +1,6 @@
 """Models are judged on data they have not seen, and must not be moved by it."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -20,7 +21,7 @@ from tallyhouse.models.segments import customer_segments
 from tallyhouse.queries import models
 from tallyhouse.queries.layers import Layers
 from tallyhouse.sources.schemas import CLEANED, DATE, INT, TEXT, schema_of
-from tests.support import assert_matches_sql, duck, grid, shown
+from tests.support import assert_matches_sql, assert_no_cross_join, duck, grid, shown
 
 FORECAST_QUARTER = DateRange(date(2025, 10, 1), date(2025, 12, 31))
 LEARNING_CUTOFF = date(2025, 8, 15)
@@ -102,20 +103,29 @@ def test_recommendations_are_exact_and_beat_popularity(spark, small):
     buyers = Counter(sku for bought in earlier.values() for sku in bought)
     popular = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
 
-    favourites, among_fans = {}, defaultdict(Counter)
+    def tastes_of_customers(of_products: dict) -> dict:
+        tastes = {}
+        for customer, bought in earlier.items():
+            votes, reach = Counter(), Counter()
+            for sku, times in bought.items():
+                votes[of_products[sku]] += times
+                reach |= {of_products[sku]: buyers[sku]}
+            tastes[customer] = max(votes, key=lambda taste: (votes[taste], reach[taste], taste))
+        return tastes
+
+    shares = defaultdict(Counter)
+    for customer, taste in tastes_of_customers({sku: sku for sku in buyers}).items():
+        lines = earlier[customer].total()
+        for sku, times in earlier[customer].items():
+            shares[sku][taste] += (2_000_000 * times + lines) // (2 * lines)
+    tastes = tastes_of_customers({sku: max(zip(v.values(), v))[1] for sku, v in shares.items()})
+    fans = defaultdict(Counter)
     for customer, bought in earlier.items():
-        favourites[customer] = sorted(bought, key=lambda sku: (-bought[sku], -buyers[sku], sku))[:2]
-        for favourite in favourites[customer]:
-            among_fans[favourite].update(bought.keys())
-
-    def score(customer: int, sku: str) -> float:
-        return max(
-            earlier[customer][liked] * among_fans[liked][sku] / (among_fans[liked][liked] + 20)
-            for liked in favourites[customer]
-        )
-
-    picks = defaultdict(list)
-    for customer, pick_no, sku in shown(models.product_recommendations(spark, small)):
+        fans[tastes[customer]].update(bought.keys())
+
+    picks, recommended = defaultdict(list), models.product_recommendations(spark, small)
+    assert_no_cross_join(recommended)
+    for customer, pick_no, sku in shown(recommended):
         picks[customer].append(sku)
         assert pick_no == len(picks[customer])
     assert picks.keys() == earlier.keys()
@@ -123,9 +133,7 @@ def test_recommendations_are_exact_and_beat_popularity(spark, small):
     hits = Counter()
     for customer, picked in picks.items():
         new = [sku for sku in popular if sku not in earlier[customer]]
-        assert len(set(picked)) == min(5, len(new)) and set(picked) <= set(new)
-        best = sorted((score(customer, sku) for sku in new), reverse=True)[:5]
-        assert [score(customer, sku) for sku in picked] == pytest.approx(best)
+        assert picked == sorted(new, key=lambda sku: -fans[tastes[customer]][sku])[:5]
         hits["model"] += any(sku in later[customer] for sku in picked)
         hits["popularity"] += any(sku in later[customer] for sku in new[:5])
     assert hits["model"] > 1.3 * hits["popularity"]
@@ -169,6 +177,27 @@ def test_open_rates_beat_the_mean_without_seeing_later_opens(spark, small):
     assert set(shown(predicted.drop("actual_rate"))) <= set(shown(blind.drop("actual_rate")))
 
 
+def test_many_common_words_do_not_crowd_out_the_audiences(spark):
+    chance = random.Random(3)
+    vocabulary = ["".join(chance.choices("abcdefghijklmnop", k=8)) for _ in range(1500)]
+    opens = {f"audience {number}": chance.randrange(50, 800) for number in range(200)}
+    sends = [
+        (day, audience, " ".join(chance.sample(vocabulary, 25)), 1000, opens[audience])
+        for day in ["2025-01-01"] * 30 + ["2026-01-01"]
+        for audience in opens
+    ]
+    columns = "send_date email_audience email_subject successful_deliveries unique_opens"
+    rows = frame(predict_open_rates(grid(spark, "email_campaigns", columns, *sends), LEARNING_CUTOFF))
+    error = (rows.predicted_rate - rows.actual_rate).abs().mean()
+    assert error <= 0.3 * (rows.actual_rate - rows.actual_rate.mean()).abs().mean()
+
+
+def test_a_short_history_is_still_learned_from(spark):
+    days = spark.range(6).selectExpr("id % 2 AS busy", "id / 365 AS trend", "10 + id % 2 * 90 AS sales")
+    model = fit_linear_model(days, ["busy", "trend"], "sales", "poisson")
+    assert model.weights["busy"] > 0.5 > abs(model.weights["trend"])
+
+
 def test_attribution_recovers_planted_effects(spark, tiny):
     dim_date = Layers(spark, tiny).dim_date().where("year BETWEEN 2021 AND 2024")
     days, chance = frame(dim_date.orderBy("date_key")), numpy.random.default_rng(6)
