@@ -3,6 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Second lower-case forms of a letter, such as the micro sign or the final sigma, with the usual one.
+_VARIANTS = {
+    letter: letter.upper().lower()
+    for letter in map(chr, range(0x2000))
+    if len(letter.upper()) == 1 and letter.upper().lower() != letter.lower()
+}
+# The capitals whose lower case is longer, or depends on context.
+_VARIANTS |= {"İ": "i", "Σ": "σ"}
+
 
 def text_key(text: Column | str) -> Column:
     """The form in which codes and labels are compared, grouped and shown."""
@@ -15,11 +24,8 @@ def is_blank(text: Column | str) -> Column:
 
 
 def fold_case(text: Column | str) -> Column:
-    """Lower case that keeps every character in its place, so positions stay valid.
-
-    The few letters whose lower case is longer, or depends on context, are mapped by hand.
-    """
-    return F.lower(F.translate(text, "İıſΣς", "iisσσ"))
+    """One lower-case form per letter. Every character keeps its place, so positions stay valid."""
+    return F.lower(F.translate(text, "".join(_VARIANTS), "".join(_VARIANTS.values())))
 
 
 def occurrences(text: Column, sign: str) -> Column:

@@ -1,69 +1,106 @@
 """Take the names of people out of bank descriptions and memos."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import secret_digest
-from tallyhouse.functions.logic import computed_once
 from tallyhouse.functions.text import fold_case
 from tallyhouse.operators.revenue import STANDARD_RULES, BankRules, Wording
-from tallyhouse.privacy.phrases import replace_phrases
+from tallyhouse.privacy.phrases import PhraseBook
 
-# The wordings after which the bank prints the other party. A bare CUSTOMER is no name.
+# The wordings after which the other party is named. A bare CUSTOMER is no name.
 LEAD_INS = (
-    r"(?:PMT|PAYMENT|TRANSFER) +(?:FROM|TO)(?: +CUSTOMER\b)?",
-    r"(?:INCOMING|OUTGOING) +WIRE",
-    r"CARD +PURCHASE",
+    r"(?:PMT|PAYMENT|TRANSFER|REFUND) (?:FROM|TO)(?: CUSTOMER\b)?",
+    r"(?:INCOMING|OUTGOING) WIRE",
+    r"CARD PURCHASE",
+)
+# The wordings that people add when they write a memo.
+MEMO_LEAD_INS = (r"THANKS,?", r"THANK YOU,?", r"PAID (?:BY|TO)", r"PICKUP", r"CALL", r"ATTN:?")
+# The words that end a name or stand in its place: small words, the bank's own terms, kinds of
+# account, and payment services.
+NOT_NAMES = (
+    "AND AT BY FOR FROM IN MY OF ON OUR RE REF THE TO VIA WITH YOU",
+    "CARD CASH CHECK DEPOSIT FEE INCOMING INVOICE OUTGOING PAYMENT PMT REFUND THANKS TRANSFER",
+    "ACCOUNT ACCT CHECKING CREDIT LOAN PAYROLL SAVINGS",
+    "AIRBNB BANKCARD CASHAPP EVENTBRITE PAYPAL SQUARE VENMO VRBO ZELLE",
+)
+
+_WORD = (
+    rf"(?!(?:{'|'.join(' '.join(NOT_NAMES).split())})(?![\p{{L}}\p{{M}}'’-]))"
+    r"(?>(?:(?:JR|SR|DR|MRS?|MS|ST|\p{L})\.)++|\p{L}[\p{L}\p{M}'’-]*+)"
 )
-_WORD = r"\p{L}[\p{L}\p{M}'’.-]*"
-# Group 1 is the lead-in and group 2 the name.
-NAMED_PARTY = rf"(?iu)\b((?>{'|'.join(LEAD_INS)}) +)({_WORD}(?:,? +{_WORD})*)"
-_DESCRIPTION = "bank_transaction_name"
+_DESCRIPTION, _MEMO = "bank_transaction_name", "bank_memo"
+_PLACEHOLDER = "PAYER-[0-9a-f]{16}"
 
 
 def scrub_payer_names(bank: DataFrame, salt: str, rules: BankRules = STANDARD_RULES) -> DataFrame:
     """The bank lines with names replaced by placeholders, plus payer_id and names_replaced.
 
-    Names are recognised in descriptions by the bank's wording, and every name found in any line
-    is then looked for in all memos. A person has the same placeholder everywhere, so lines can
-    still be grouped by payer. The lines classify under `rules` exactly as before.
+    Names are recognised by the wording before them, and every name found in any line is then
+    looked for in all descriptions and memos; one that never follows such a wording is missed. A
+    person has the same placeholder everywhere, and payer_id is the first in the description, so
+    lines can still be grouped by payer. The lines classify under `rules` exactly as before.
     """
-    name, payer = F.col("_name"), F.col("payer_id")
-    is_named = name != ""
-    names = _with_name(bank, rules).where(is_named).select(name.alias("phrase")).distinct()
-    directory = names.withColumn("replacement", _placeholder(F.col("phrase"), salt))
-
-    original = F.col(_DESCRIPTION)
-    hidden = F.regexp_replace(original, F.lit(NAMED_PARTY), F.concat(F.lit("$1"), payer))
-    scrubbed = F.when(is_named, _with_lost_phrases(F.col("_hidden"), original, rules))
-    replaced = F.col("replacements") + is_named.cast("int")
-    return (
-        _with_name(replace_phrases(bank, "bank_memo", directory, whole_words=True), rules)
-        .withColumn("payer_id", F.when(is_named, _placeholder(name, salt)))
-        .withColumn("_hidden", F.when(is_named, hidden))
-        .withColumn(_DESCRIPTION, F.coalesce(scrubbed, original))
-        .select(*bank.columns, payer, replaced.alias("names_replaced"))
+    found = F.concat(
+        # Only the bank writes "LAST, FIRST"; in a memo a comma ends the name.
+        _names_in(_DESCRIPTION, LEAD_INS, between=",? "),
+        _names_in(_MEMO, LEAD_INS + MEMO_LEAD_INS, between=" "),
     )
+    names = bank.select(F.explode(found).alias("name")).select(fold_case("name").alias("phrase"))
+    digest = secret_digest(salt, "payer", F.col("phrase"))
+    placeholder = F.concat(F.lit("PAYER-"), F.substring(digest, 1, 16))
+    directory = PhraseBook(names.distinct().withColumn("replacement", placeholder))
 
+    rows = bank
+    for column in (_DESCRIPTION, _MEMO):
+        spaced = rows.withColumn(f"_{column}", _single_spaced(column))
+        rows = directory.replace(spaced, f"_{column}", whole_words=True)
+        rows = rows.withColumnRenamed("replacements", f"_names_in_{column}")
 
-def _with_name(bank: DataFrame, rules: BankRules) -> DataFrame:
-    """Add the case-folded `_name` in the description. It is empty if a rule needs all the text."""
+    original, hidden = F.col(_DESCRIPTION), F.col(f"_{_DESCRIPTION}")
     whole_phrases = Wording(equals=sum((wording.equals for wording in rules.wordings()), ()))
-    found = fold_case(F.regexp_extract(_DESCRIPTION, NAMED_PARTY, 2))
-    name = F.when(~whole_phrases.matches(F.upper(_DESCRIPTION)), found)
-    return bank.withColumn("_name", computed_once(F.coalesce(name, F.lit(""))))
+    is_fixed = whole_phrases.matches(F.upper(original))
+    in_description = F.when(is_fixed, 0).otherwise(F.col(f"_names_in_{_DESCRIPTION}"))
+    in_memo = F.col(f"_names_in_{_MEMO}")
+    scrubbed = F.when(in_description > 0, _classified_alike(hidden, original, rules))
+    return rows.withColumns(
+        {
+            _DESCRIPTION: scrubbed.otherwise(original),
+            _MEMO: F.when(in_memo > 0, F.col(f"_{_MEMO}")).otherwise(F.col(_MEMO)),
+            "payer_id": F.when(in_description > 0, F.regexp_extract(hidden, _PLACEHOLDER, 0)),
+            "names_replaced": in_description + in_memo,
+        }
+    ).select(*bank.columns, "payer_id", "names_replaced")
+
+
+def _single_spaced(column: str) -> Column:
+    return F.regexp_replace(column, " {2,}", " ")
 
 
-def _placeholder(folded_name: Column, salt: str) -> Column:
-    digest = secret_digest(salt, "payer", F.regexp_replace(folded_name, " +", " "))
-    return F.concat(F.lit("PAYER-"), F.substring(digest, 1, 16))
+def _names_in(column: str, lead_ins: Sequence[str], between: str) -> Column:
+    """The names that follow a lead-in, or an "and" right after such a name."""
+    lead_in = rf"\b(?>{'|'.join(lead_ins)})|\G(?!\A) (?:AND|&)"
+    pattern = rf"(?iu)(?:{lead_in}) ({_WORD}(?:{between}{_WORD})*+)"
+    return F.regexp_extract_all(F.coalesce(_single_spaced(column), F.lit("")), F.lit(pattern), 1)
 
 
-def _with_lost_phrases(scrubbed: Column, original: Column, rules: BankRules) -> Column:
-    """Append any phrase that the rules look for and that was removed with the name."""
-    lost = [
-        F.when(F.upper(original).contains(phrase) & ~F.upper(scrubbed).contains(phrase), phrase)
-        for wording in rules.wordings()
-        for phrase in map(str.upper, wording.contains)
-    ]
-    return F.concat_ws(" / ", scrubbed, *lost)
+def _classified_alike(scrubbed: Column, original: Column, rules: BankRules) -> Column:
+    """The scrubbed description, holding just those of the rules' phrases that the original did.
+
+    One that went with a name is appended. If single spacing has formed one, the spaces are doubled.
+    """
+    phrases = [phrase.upper() for wording in rules.wordings() for phrase in wording.contains]
+
+    def only_in(one: Column, other: Column) -> list[Column]:
+        return [
+            F.when(F.upper(one).contains(phrase) & ~F.upper(other).contains(phrase), phrase)
+            for phrase in phrases
+        ]
+
+    formed = F.concat_ws("", *only_in(scrubbed, original)) != ""
+    doubled = F.replace(scrubbed, F.lit(" "), F.lit("  "))
+    return F.when(formed, F.concat_ws(" / ", doubled, *only_in(original, doubled))).otherwise(
+        F.concat_ws(" / ", scrubbed, *only_in(original, scrubbed))
+    )

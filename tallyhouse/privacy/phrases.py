@@ -4,11 +4,13 @@ Case is ignored. Reading from the left, the longest phrase at a position is repl
 goes on after it, so inserted text is never matched.
 """
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
+from functools import cache
 from itertools import groupby
 from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold_case, is_blank, occurrences
@@ -23,21 +25,23 @@ class TermMasker:
     """Hides the term_text values of a list of terms, even inside words.
 
     A list of up to `max_pattern_terms` becomes one pattern and needs no shuffle. A longer one is
-    joined with the text, with the same result.
+    joined with the text. Both go by `fold_case`, so the result is the same.
     """
 
     def __init__(self, terms: DataFrame, max_pattern_terms: int = MAX_PATTERN_TERMS):
         listed = terms.where(~is_blank("term_text"))
-        self._phrases = listed.select(fold_case("term_text").alias("phrase")).distinct()
-        few = [row.phrase for row in self._phrases.take(max_pattern_terms + 1)]
-        fits = len(few) <= max_pattern_terms
-        self._pattern = "(?iu)" + (_longest_of(few) or "(?!)") if fits else None
+        phrases = listed.select(fold_case("term_text").alias("phrase")).distinct()
+        few = [row.phrase for row in phrases.take(max_pattern_terms + 1)]
+        self._pattern = self._book = None
+        if len(few) <= max_pattern_terms:
+            self._pattern = _longest_of(few, _other_cases(terms.sparkSession)) or "(?!)"
+        else:
+            self._book = PhraseBook(phrases.withColumn("replacement", F.lit(MASK)))
 
     def mask(self, rows: DataFrame, column: str) -> DataFrame:
         """`rows` with the terms in `column` masked, and their number as `replacements`."""
-        if self._pattern is None:
-            phrases = self._phrases.withColumn("replacement", F.lit(MASK))
-            return replace_phrases(rows, column, phrases)
+        if self._book:
+            return self._book.replace(rows, column)
         # Counting the masks is far cheaper than a second search, unless the text had brackets.
         replacements = F.when(
             F.col(column).contains(MASK[0]), F.regexp_count(column, F.lit(self._pattern))
@@ -49,48 +53,48 @@ class TermMasker:
         )
 
 
-def replace_phrases(
-    rows: DataFrame, column: str, phrases: DataFrame, whole_words: bool = False
-) -> DataFrame:
-    """`rows` with phrases in `column` replaced, and their number as `replacements`.
+class PhraseBook:
+    """A table (phrase, replacement) of any size, whose phrases are distinct and case-folded.
 
-    `phrases` (phrase, replacement) may be of any size; its phrases are distinct and case-folded.
     Each position of a text looks up the lengths of the phrases that begin like it, and then the
     phrase of each length, so a common first word never pairs many texts with many phrases.
     """
-    listed = Lookup(phrases)
-    head_length = min(listed.rows.agg(F.min(F.length("phrase"))).first()[0] or 1, _HEAD_LENGTH)
-    heads = listed.rows.select(
-        F.substring("phrase", 1, head_length).alias("head"), F.length("phrase").alias("length")
-    )
-
-    text, folded, start, length = (F.col(name) for name in ("text", "folded", "start", "length"))
-    positions = (
-        rows.select(F.col(column).alias("text"))
-        .where(F.length(text) >= head_length)
-        .distinct()
-        .withColumn("folded", fold_case(text))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(text) - head_length + 1)))
-    )
-    hits = (
-        positions.withColumn("head", F.substring(folded, start, head_length))
-        .join(lookup_table(heads.distinct()), "head")
-        .where(start + length - 1 <= F.length(text))
-        .withColumn("phrase", F.substring(folded, start, length))
-        .join(listed.for_join, "phrase")
-    )
-    if whole_words:
-        hits = hits.where(~_is_letter(text, start - 1) & ~_is_letter(text, start + length))
-
-    # A text has at most one hit per position and phrase length.
-    in_reading_order = F.sort_array(
-        F.collect_list(F.struct(start, (-length).alias("minus_length"), "replacement"))
-    )
-    rewritten = hits.groupBy(text).agg(_rewrite(text, in_reading_order).alias("_new"))
-    joined = rows.join(lookup_table(rewritten.withColumnRenamed("text", column)), column, "left")
-    return joined.withColumn(column, F.coalesce("_new.text", column)).select(
-        *rows.columns, F.zeroifnull("_new.replaced").alias("replacements")
-    )
+
+    def __init__(self, phrases: DataFrame):
+        listed, length = Lookup(phrases), F.length("phrase")
+        self._phrases = listed.for_join
+        self._head_length = min(listed.rows.agg(F.min(length)).first()[0] or 1, _HEAD_LENGTH)
+        heads = listed.rows.select(F.substring("phrase", 1, self._head_length), length)
+        self._heads = lookup_table(heads.toDF("head", "length").distinct())
+
+    def replace(self, rows: DataFrame, column: str, whole_words: bool = False) -> DataFrame:
+        """`rows` with the phrases in `column` replaced, and their number as `replacements`."""
+        text, folded, start, length = map(F.col, ("text", "folded", "start", "length"))
+        starts = F.sequence(F.lit(1), F.length(text) - self._head_length + 1)
+        hits = (
+            rows.select(F.col(column).alias("text"))
+            .where(F.length(text) >= self._head_length)
+            .distinct()
+            .withColumn("folded", fold_case(text))
+            .withColumn("start", F.explode(starts))
+            .withColumn("head", F.substring(folded, start, self._head_length))
+            .join(self._heads, "head")
+            .where(start + length - 1 <= F.length(text))
+            .withColumn("phrase", F.substring(folded, start, length))
+            .join(self._phrases, "phrase")
+        )
+        if whole_words:
+            hits = hits.where(~_is_letter(text, start - 1) & ~_is_letter(text, start + length))
+
+        # A text has at most one hit per position and phrase length.
+        in_reading_order = F.sort_array(
+            F.collect_list(F.struct(start, (-length).alias("minus_length"), "replacement"))
+        )
+        rewritten = hits.groupBy(text).agg(_rewrite(text, in_reading_order).alias("_new"))
+        joined = rows.join(lookup_table(rewritten.withColumnRenamed("text", column)), column, "left")
+        return joined.withColumn(column, F.coalesce("_new.text", column)).select(
+            *rows.columns, F.zeroifnull("_new.replaced").alias("replacements")
+        )
 
 
 def _is_letter(text: Column, position: Column) -> Column:
@@ -118,14 +122,31 @@ def _rewrite(text: Column, hits: Column) -> Column:
     return F.aggregate(hits, progress(F.lit(""), F.lit(1), F.lit(0)), take, finish)
 
 
-def _longest_of(phrases: Collection[str]) -> str:
+@cache
+def _other_cases(spark: SparkSession) -> dict[str, str]:
+    """For each folded letter, the other characters that Spark folds to it."""
+    characters = "".join(chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000)
+    [folded] = spark.range(1).select(fold_case(F.lit(characters)).alias("folded")).first()
+    others = defaultdict(str)
+    for character, letter in zip(characters, folded, strict=True):
+        if character != letter:
+            others[letter] += character
+    return dict(others)
+
+
+def _longest_of(phrases: Collection[str], other_cases: Mapping[str, str]) -> str:
     """A Java pattern for the longest of the phrases, which reads their shared beginnings once."""
+
+    def any_case(letter: str) -> str:
+        forms = letter + other_cases.get(letter, "")
+        return "[" + "".join(f"\\x{{{ord(form):x}}}" for form in forms) + "]"
+
     branches = []
     for _, alike in groupby(sorted(filter(None, phrases)), key=lambda phrase: phrase[0]):
         alike = list(alike)
         stem = commonprefix(alike)
-        literal = "".join(c if c.isalnum() else f"\\x{{{ord(c):x}}}" for c in stem)
-        branches.append(literal + _longest_of([phrase[len(stem) :] for phrase in alike]))
+        rests = _longest_of([phrase[len(stem) :] for phrase in alike], other_cases)
+        branches.append("".join(map(any_case, stem)) + rests)
     if not branches:
         return ""
     return f"(?:{'|'.join(branches)})" + ("?" if "" in phrases else "")

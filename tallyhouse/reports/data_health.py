@@ -10,7 +10,14 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.numbers import money_sum, money_sum_or_zero
 from tallyhouse.functions.text import sql_string
 from tallyhouse.operators.revenue import STANDARD_RULES, BankRules, is_credit
-from tallyhouse.privacy.payers import NAMED_PARTY
+
+_LEAD_IN = (
+    r"(?:PMT|PAYMENT|TRANSFER) +(?:FROM|TO)(?: +CUSTOMER\b)?"
+    r"|(?:INCOMING|OUTGOING) +WIRE|CARD +PURCHASE"
+)
+_WORD = r"\p{L}[\p{L}\p{M}'’.-]*"
+# A lead-in, as group 1, and all the words after it, whether they name a person or an account.
+_OTHER_PARTY = rf"\b((?>{_LEAD_IN}) +){_WORD}(?:,? +{_WORD})*"
 
 
 def unmatched_wordings(revenue: DataFrame, rules: BankRules = STANDARD_RULES) -> DataFrame:
@@ -20,7 +27,7 @@ def unmatched_wordings(revenue: DataFrame, rules: BankRules = STANDARD_RULES) ->
     small edit_distance suggests that the bank has reworded something.
     """
     description = F.upper(F.trim("transaction_name"))
-    wording = F.regexp_replace(F.regexp_replace(description, NAMED_PARTY, "$1<NAME>"), r"\d+", "#")
+    wording = F.regexp_replace(F.regexp_replace(description, _OTHER_PARTY, "$1<NAME>"), r"\d+", "#")
     phrases = [p.upper() for known in rules.wordings() for p in known.equals + known.contains]
     distances = F.transform(
         F.lit(phrases),
