@@ -16,6 +16,8 @@ _LEAP_DAY = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
 _DAY = rf"(?:(?!0000)\d{{4}}-(?:{_MONTH_AND_DAY})|{_LEAP_DAY})"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _FRACTION = r"(?:\.\d+)?"
+# The smallest number that is too large to round to a double.
+_DOUBLE_LIMIT = 2**1024 - 2**970
 
 
 def value_pattern(kind: T.DataType) -> str:
@@ -32,7 +34,7 @@ def value_pattern(kind: T.DataType) -> str:
             rounds_past_largest = rf"0*9{{{whole}}}\.9{{{scale}}}[5-9]"
             return rf"-?(?!{rounds_past_largest})0*\d{{1,{whole}}}{_FRACTION}"
         case T.DoubleType():
-            return rf"-?0*\d{{1,308}}{_FRACTION}"
+            return rf"-?0*(?:{_below(_DOUBLE_LIMIT)}){_FRACTION}"
         case T.DateType():
             return _DAY
         case T.TimestampNTZType():
@@ -41,12 +43,20 @@ def value_pattern(kind: T.DataType) -> str:
 
 
 def _integer(bits: int) -> str:
-    limit = str(2 ** (bits - 1))
-    shorter = rf"\d{{1,{len(limit) - 1}}}"
-    # A number as long as the limit is below it if it has the smaller digit where they first differ.
-    as_long = [
-        rf"{limit[:place]}[0-{int(digit) - 1}]\d{{{len(limit) - place - 1}}}"
-        for place, digit in enumerate(limit)
-        if digit != "0"
-    ]
-    return f"-?0*(?:{'|'.join([shorter, *as_long])})|-0*{limit}"
+    limit = 2 ** (bits - 1)
+    return f"-?0*(?:{_below(limit)})|-0*{limit}"
+
+
+def _below(limit: int) -> str:
+    return rf"\d{{1,{len(str(limit)) - 1}}}|{_as_long_and_smaller(str(limit))}"
+
+
+def _as_long_and_smaller(digits: str) -> str:
+    """Such a number is smaller in its first half, or equal there and smaller in the second."""
+    if not digits.strip("0"):
+        return "(?!)"
+    if len(digits) == 1:
+        return f"[0-{int(digits) - 1}]"
+    head, tail = digits[: len(digits) // 2], digits[len(digits) // 2 :]
+    smaller_head = rf"{_as_long_and_smaller(head)}\d{{{len(tail)}}}"
+    return f"(?:{smaller_head}|{head}{_as_long_and_smaller(tail)})"

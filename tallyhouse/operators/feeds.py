@@ -16,45 +16,47 @@ from tallyhouse.sources.schemas import BRONZE, FEEDS, TEXT
 
 MAX_BAD_LINES = 10
 FILE = ["feed_name", "file_name"]
+PARTITIONS = ["feed_name", "outcome"]
+HEADER, FIT = "header", "fit"
 
 
-def rejected_lines(lines: DataFrame, feeds: Collection[str] = FEEDS) -> DataFrame:
-    """The lines that don't fit their feed, with the reason and the leftmost unfit column.
+def judge_lines(lines: DataFrame, feeds: Collection[str] = FEEDS) -> DataFrame:
+    """The lines of `feeds`, each with its `outcome` and its leftmost unfit column, if any.
 
-    The reason is field_count, too_long (text over its width) or bad_value.
+    The outcome is header, fit, field_count, too_long (text over its width) or bad_value. Stored by
+    `PARTITIONS`, the result serves all the functions below without a line being matched again.
     """
 
     def by_feed(value: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("feed_name") == feed, value(feed)) for feed in feeds))
+        cases = (F.when(F.col("feed_name") == feed, value(feed)) for feed in feeds or FEEDS)
+        return F.coalesce(*cases)
 
     fields, faults = F.col("fields"), F.col("faults")
     fit_part = by_feed(lambda feed: F.regexp_extract(fields, _leading_fit_fields(feed), 0))
-    is_complete = occurrences(fields, ",") == F.size(faults)
-    fault = F.when(is_complete, F.get(faults, occurrences(F.col("fit_part"), ",")))
+    is_header, is_complete = F.col("line_no") == 1, occurrences(fields, ",") == F.size(faults)
+    fault = F.when(is_complete & ~is_header, F.get(faults, occurrences(F.col("fit_part"), ",")))
+    outcome = F.when(is_header, HEADER).when(~is_complete, "field_count")
     return (
-        _data_lines(lines, feeds)
-        .where(~by_feed(lambda feed: fields.rlike(_all_fields_fit(feed))))
+        lines.where(F.col("feed_name").isin(list(feeds)))
+        .withColumn("fields", _fields())
         .withColumns({"fit_part": fit_part, "faults": by_feed(_possible_faults)})
-        .withColumn("fault", fault)
-        .withColumn("reason", F.coalesce("fault.reason", F.lit("field_count")))
-        .select(*FILE, "line_no", "reason", "fault.bad_column", "line_text")
+        .withColumn("fault", computed_once(fault))
+        .withColumn("outcome", F.coalesce(outcome, "fault.reason", F.lit(FIT)))
+        .select(*FILE, "line_no", "outcome", "fault.bad_column", "line_text")
     )
 
 
-def file_report(
-    lines: DataFrame,
-    rejects: DataFrame,
-    feeds: Collection[str] = FEEDS,
-    max_bad_lines: int = MAX_BAD_LINES,
-) -> DataFrame:
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The lines that don't fit their feed, with their outcome as the `reason`."""
+    reason = F.col("outcome").alias("reason")
+    return judged.where(_is_bad()).select(*FILE, "line_no", reason, "bad_column", "line_text")
+
+
+def file_report(judged: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
     """Line counts and status per file. A file with over `max_bad_lines` bad lines is failed."""
-    tallies = lines.select(*FILE, (F.col("line_no") != 1).alias("is_data")).unionByName(
-        rejects.select(*FILE, F.lit(True).alias("is_bad")), allowMissingColumns=True
-    )
-    counts = (
-        tallies.where(F.col("feed_name").isin(*feeds))
-        .groupBy(*FILE)
-        .agg(F.count_if("is_data").alias("data_lines"), F.count_if("is_bad").alias("bad_lines"))
+    counts = judged.groupBy(*FILE).agg(
+        F.count_if(F.col("outcome") != HEADER).alias("data_lines"),
+        F.count_if(_is_bad()).alias("bad_lines"),
     )
     failed = F.col("bad_lines") > max_bad_lines
     return counts.withColumns(
@@ -65,14 +67,14 @@ def file_report(
     )
 
 
-def without_failed_files(lines: DataFrame, report: DataFrame) -> DataFrame:
-    return lines.join(report.where(F.col("status") == "failed"), FILE, "left_anti")
+def without_failed_files(judged: DataFrame, report: DataFrame) -> DataFrame:
+    return judged.join(report.where(F.col("status") == "failed"), FILE, "left_anti")
 
 
-def typed_rows(lines: DataFrame, feed: str) -> DataFrame:
+def typed_rows(judged: DataFrame, feed: str) -> DataFrame:
     """The good lines of one feed as rows of its bronze table, with fields bound by position."""
-    good = _data_lines(lines, [feed]).where(F.col("fields").rlike(_all_fields_fit(feed)))
-    return good.select(F.split("fields", ",").alias("texts")).selectExpr(
+    good = judged.where((F.col("feed_name") == feed) & (F.col("outcome") == FIT))
+    return good.select(F.split(_fields(), ",").alias("texts")).selectExpr(
         *(
             f"CAST(nullif(texts[{place}], '') AS {field.dataType.simpleString()}) AS {field.name}"
             for place, field in enumerate(BRONZE[feed])
@@ -80,14 +82,14 @@ def typed_rows(lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _data_lines(lines: DataFrame, feeds: Collection[str]) -> DataFrame:
-    """The feeds' lines without their headers, whatever those say.
+def _is_bad() -> Column:
+    return ~F.col("outcome").isin(HEADER, FIT)
 
-    `fields` is the text without its carriage return and with a comma after the last field too.
-    """
+
+def _fields() -> Column:
+    """A line's text without its carriage return and with a comma after the last field too."""
     text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    wanted = lines.where(F.col("feed_name").isin(*feeds) & (F.col("line_no") != 1))
-    return wanted.withColumn("fields", computed_once(F.expr(f"{text} || ','")))
+    return F.expr(f"{text} || ','")
 
 
 def _field_patterns(feed: str) -> list[str]:
@@ -95,10 +97,6 @@ def _field_patterns(feed: str) -> list[str]:
     return [f"(?>(?:{value_pattern(field.dataType)}|),)" for field in FEEDS[feed]]
 
 
-def _all_fields_fit(feed: str) -> str:
-    return r"\A" + "".join(_field_patterns(feed)) + r"\z"
-
-
 def _leading_fit_fields(feed: str) -> str:
     return "".join(f"(?:{field}" for field in _field_patterns(feed)) + ")?" * len(FEEDS[feed])
 

@@ -2,9 +2,11 @@
 
 import logging
 import re
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
@@ -47,10 +49,15 @@ class BatchFailed(RuntimeError):
         self.batch_id = batch_id
 
 
+class _Overtaken(Exception):
+    """An earlier step failed, so this one must not take effect."""
+
+
 @dataclass(frozen=True)
 class Step:
     """Work that is safe to repeat. `run` returns the number of rows it stored, if it stores any.
 
+    It takes effect only through `Batch.replace`, or after `Batch.await_turn`.
     A step that isn't `durable` is repeated on restart, as its effect may end with the session.
     """
 
@@ -71,6 +78,7 @@ class Batch:
         self.parallelism = parallelism
         self._journal = Journal(warehouse.spark, warehouse.folder / f"{_LOG}/{batch_id}", LOAD_LOG)
         self._step_numbers = count(1)
+        self._running = threading.local()
 
         earlier = self._journal.read().collect()
         self.attempt = max((entry.attempt for entry in earlier), default=0) + 1
@@ -84,28 +92,59 @@ class Batch:
     def run(self, steps: Sequence[Step], keep_going: bool = False) -> dict[str, int | None]:
         """Run steps that don't depend on each other; return the row counts of those that finish.
 
-        After an error, no further step starts and `BatchFailed` is raised. With `keep_going` the
-        error is only logged.
+        They work side by side but take effect in order. After an error, no later step takes effect
+        and `BatchFailed` is raised. With `keep_going` the error is only logged.
         """
-        numbers = {step: next(self._step_numbers) for step in steps}
+        numbers = [next(self._step_numbers) for _ in steps]
+        successes = [Future() for _ in steps]
         counts: dict[str, int | None] = {}
-        errors: list[tuple[Step, Exception]] = []
+        errors: dict[int, Exception] = {}
 
-        def attempt(step: Step) -> None:
-            subject = {"step_no": numbers[step], "layer": step.layer, "table_name": step.name}
+        def attempt(place: int) -> None:
+            step = steps[place]
+            subject = {"step_no": numbers[place], "layer": step.layer, "table_name": step.name}
+            self._running.earlier = [] if keep_going else successes[:place]
+            succeeded = False
             try:
                 with self.logged(**subject) as entry:
-                    self._perform(step, entry, skip=bool(errors) and not keep_going)
-                counts[step.name] = entry["row_count"]
+                    self._perform(step, entry)
+                counts[step.name], succeeded = entry["row_count"], True
             except Exception as error:
-                errors.append((step, error))
+                errors[place] = error
+            finally:
+                successes[place].set_result(succeeded)
 
-        run_all(self.warehouse.spark, attempt, steps, self.parallelism)
+        run_all(self.warehouse.spark, attempt, range(len(steps)), self.parallelism)
         if errors and not keep_going:
-            step, error = errors[0]
-            raise BatchFailed(self.batch_id, f"at {step.layer}.{step.name}") from error
+            step = steps[min(errors)]
+            raise BatchFailed(self.batch_id, f"at {step.layer}.{step.name}") from errors[min(errors)]
         return counts
 
+    def has_loaded(self, layer: str, name: str) -> bool:
+        """Whether an earlier attempt at this batch finished the step."""
+        return (layer, name) in self._finished
+
+    def await_turn(self) -> None:
+        """From within a step: wait for the steps before it, and end this one if any failed."""
+        if not all(success.result() for success in self._running.earlier):
+            raise _Overtaken
+
+    def replace(
+        self,
+        layer: str,
+        name: str,
+        rows: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> int:
+        """From within a step: write a table's new rows now, and commit them in the step's turn."""
+
+        def approve(written: DataFrame) -> None:
+            if verify:
+                verify(written)
+            self.await_turn()
+
+        return self.warehouse.replace(layer, name, rows, approve)
+
     @contextmanager
     def logged(self, **subject: object) -> Iterator[dict]:
         """Time a block and append its log entry, which the block may add to."""
@@ -123,17 +162,20 @@ class Batch:
             name = "{layer}.{table_name}".format(**subject) if subject else f"batch {self.batch_id}"
             logger.info("%s %s after %.1f s", name, entry["status"], entry["seconds"])
 
-    def _perform(self, step: Step, entry: dict, skip: bool) -> None:
-        if step.durable and (step.layer, step.name) in self._finished:
+    def _perform(self, step: Step, entry: dict) -> None:
+        if step.durable and self.has_loaded(step.layer, step.name):
             entry.update(status=KEPT, row_count=self._finished[step.layer, step.name])
-        elif skip:
-            entry.update(status=SKIPPED, row_count=self._rows_left_in(step))
-        else:
-            try:
-                entry.update(row_count=step.run())
-            except Exception:
-                entry.update(row_count=self._rows_left_in(step))
+            return
+        earlier = self._running.earlier
+        try:
+            if any(success.done() and not success.result() for success in earlier):
+                raise _Overtaken
+            entry.update(row_count=step.run())
+        except Exception:
+            entry.update(row_count=self._rows_left_in(step))
+            if all(success.result() for success in earlier):
                 raise
+            entry.update(status=SKIPPED)
 
     def _rows_left_in(self, step: Step) -> int | None:
         """What readers still find in the table of a step that didn't replace it, if known."""

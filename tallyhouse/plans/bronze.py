@@ -1,21 +1,26 @@
 """Load CSV feeds into the typed raw tables."""
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 from functools import cache, partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.feeds import (
     MAX_BAD_LINES,
+    PARTITIONS,
     file_report,
+    judge_lines,
     rejected_lines,
     typed_rows,
     without_failed_files,
 )
 from tallyhouse.plans.batch import Batch, Step
-from tallyhouse.sources.deliveries import read_delivery
+from tallyhouse.sources.deliveries import delivered_feeds, read_delivery
 from tallyhouse.sources.schemas import FEEDS
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -24,35 +29,47 @@ def load_bronze(
 ) -> None:
     """Replace the bronze tables of `feeds` with what was delivered to the folder `source`.
 
-    Every line is validated before any table changes. Bad lines go to audit.rejected_lines and
-    each file gets a row in audit.feed_files. A file with more than `max_bad_lines` bad lines
-    loads nothing, without holding back the others.
+    Every line is validated, once, before any table changes. Bad lines go to audit.rejected_lines
+    and each file gets a row in audit.feed_files. A file with more than `max_bad_lines` bad lines
+    loads nothing, without holding back the others. A feed without any file fails the batch: it and
+    the feeds after it keep their rows, in the audit tables too.
     """
-    warehouse, feeds = batch.warehouse, list(feeds)
+    warehouse, spark, feeds = batch.warehouse, batch.warehouse.spark, list(feeds)
     warehouse.create("bronze", feeds)
     warehouse.create("audit", ["rejected_lines", "feed_files"])
-    # Read on first use, so that a restart past this layer doesn't need the files any more.
-    lines = cache(partial(read_delivery, warehouse.spark, source))
+    scratch = ExitStack()
+
+    # Both are looked up on first use, so that a restart past this layer doesn't need the files.
+    @cache
+    def loadable() -> list[str]:
+        return list(takewhile(delivered_feeds(spark, source).__contains__, feeds))
+
+    @cache
+    def judged() -> DataFrame:
+        lines = judge_lines(read_delivery(spark, source), loadable())
+        return scratch.enter_context(staged(lines, PARTITIONS))
 
     def report_files() -> int:
-        rejects = warehouse.read("audit", "rejected_lines")
-        report = file_report(lines(), rejects, feeds, max_bad_lines)
-        return _replace_feeds(warehouse, "feed_files", report, feeds)
+        report = file_report(judged(), max_bad_lines)
+        return _replace_feeds(warehouse, "feed_files", report, loadable())
 
     def load_feed(feed: str, report: DataFrame) -> int:
-        usable = without_failed_files(lines(), report)
-        return warehouse.replace("bronze", feed, typed_rows(usable, feed))
+        if feed not in loadable():
+            raise FileNotFoundError(f"{source} has no file of the feed {feed}")
+        return batch.replace("bronze", feed, typed_rows(without_failed_files(judged(), report), feed))
 
-    batch.run([Step("audit", "rejected_lines", lambda: quarantine(warehouse, lines(), feeds))])
-    batch.run([Step("audit", "feed_files", report_files)])
-    files = warehouse.table("audit", "feed_files").for_join()
-    batch.run([Step("bronze", feed, partial(load_feed, feed, files)) for feed in feeds])
+    # While a feed is still to be loaded, a restart audits again: its file may have come since.
+    audit = partial(Step, "audit", durable=all(batch.has_loaded("bronze", feed) for feed in feeds))
+    with scratch:
+        batch.run([audit("rejected_lines", lambda: quarantine(warehouse, judged(), loadable()))])
+        batch.run([audit("feed_files", report_files)])
+        files = warehouse.table("audit", "feed_files").for_join()
+        batch.run([Step("bronze", feed, partial(load_feed, feed, files)) for feed in feeds])
 
 
-def quarantine(warehouse: Warehouse, lines: DataFrame, feeds: Iterable[str] = FEEDS) -> int:
-    """Store a delivery's bad lines, with their reasons, in audit.rejected_lines."""
-    feeds = list(feeds)
-    return _replace_feeds(warehouse, "rejected_lines", rejected_lines(lines, feeds), feeds)
+def quarantine(warehouse: Warehouse, judged: DataFrame, feeds: Iterable[str] = FEEDS) -> int:
+    """Store the bad ones of some feeds' judged lines, with their reasons, in audit.rejected_lines."""
+    return _replace_feeds(warehouse, "rejected_lines", rejected_lines(judged), list(feeds))
 
 
 def _replace_feeds(warehouse: Warehouse, table: str, rows: DataFrame, feeds: list[str]) -> int:

@@ -43,6 +43,7 @@ def publish_gold(
 
     def publish(view: str) -> None:
         sql = views[view]
+        batch.await_turn()
         _create_view(warehouse, view, sql)
         _definitions(warehouse).append({"view": view, "sql": sql, "published_at": utc_now()})
 

@@ -18,7 +18,8 @@ RESULTS = "quality_results"
 def run_quality_checks(batch: Batch, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
     """Run every check, keep the rows it finds, and store and return audit.quality_results.
 
-    Neither findings nor an error in one check stop the others or fail the batch.
+    A check of a table that was never loaded has the status error. Neither findings nor an error in
+    one check stop the others or fail the batch.
     """
     warehouse = batch.warehouse
     warehouse.create("audit", [RESULTS])
@@ -51,6 +52,6 @@ def read_findings(warehouse: Warehouse, check: Check) -> DataFrame:
 
 def _findings(warehouse: Warehouse, check: Check) -> tuple[Table, DataFrame]:
     """The table for a check's findings, and what the check would find now."""
-    found = check.find(warehouse.read("silver", check.table))
+    found = check.find(warehouse.read_loaded("silver", check.table))
     root = warehouse.folder / f"findings/{check.name}"
     return Table(warehouse.spark, root, found.schema), found

@@ -16,7 +16,7 @@ from tallyhouse.plans.batch import open_batch
 from tallyhouse.plans.bronze import load_bronze
 from tallyhouse.plans.gold import publish_gold
 from tallyhouse.plans.quality import run_quality_checks
-from tallyhouse.plans.silver import load_dim_date, load_events, load_silver
+from tallyhouse.plans.silver import load_calendar, load_silver
 from tallyhouse.sources.deliveries import read_event_list
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -40,8 +40,7 @@ def refresh_warehouse(
     with open_batch(warehouse, batch_id) as batch:
         load_bronze(batch, source)
         load_silver(batch, salt=salt, rules=rules)
-        load_events(batch, read_event_list(warehouse.spark, source))
-        load_dim_date(batch, calendar)
+        load_calendar(batch, read_event_list(warehouse.spark, source), calendar)
         publish_gold(batch, as_of, revenue_window)
         run_quality_checks(batch)
     return batch.batch_id

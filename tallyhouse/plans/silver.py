@@ -1,5 +1,6 @@
 """Rebuild the cleaned tables from the raw ones."""
 
+import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 from functools import partial
@@ -18,6 +19,10 @@ from tallyhouse.plans.batch import Batch, Step
 from tallyhouse.sources.schemas import LOAD_TIME, MOMENT
 from tallyhouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+_MASKED = "_MASKED"
+
 
 class Recipe(NamedTuple):
     """The bronze table that a silver table is made from, and how."""
@@ -46,11 +51,13 @@ def load_silver(
     tables: Iterable[str] | None = None,
     salt: str | None = None,
     rules: BankRules = STANDARD_RULES,
-) -> None:
+) -> list[str]:
     """Replace the seven cleaned tables, or those in `tables`, stamped with the load time.
 
     They are made from the warehouse's bronze layer, or from `raw` where the typed feeds are kept
-    elsewhere. With a `salt`, revenue amounts are masked and the true ones are not stored.
+    elsewhere. After an error, no later table changes. With a `salt`, revenue amounts are masked and
+    the true ones are not stored; the folders of earlier versions that still hold true amounts are
+    then logged and returned, for their owner to remove.
     """
     warehouse, known = batch.warehouse, recipes(salt, rules)
     tables = list(known if tables is None else tables)
@@ -58,10 +65,24 @@ def load_silver(
 
     def load(table: str) -> int:
         feed, clean = known[table]
-        source = _bronze(warehouse, feed) if raw is None else raw[feed]
-        return warehouse.replace("silver", table, _stamped(clean(source), batch))
+        source = warehouse.read_loaded("bronze", feed) if raw is None else raw[feed]
+        count = batch.replace("silver", table, _stamped(clean(source), batch))
+        if table == "revenue" and salt:
+            versions = warehouse.table("silver", table).versions
+            versions.folder.touch(f"{versions.current()[0].name}/{_MASKED}")
+        return count
 
     batch.run([Step("silver", table, partial(load, table)) for table in tables])
+    exposed = unmasked_revenue(warehouse) if salt else []
+    for path in exposed:
+        logger.warning("an earlier version still holds true amounts; remove %s", path)
+    return exposed
+
+
+def load_calendar(batch: Batch, typed_in: DataFrame, span: DateRange = calendar.CALENDAR) -> None:
+    """Replace the special events with a hand-typed list, then the date dimension; nothing else."""
+    load_events(batch, typed_in)
+    load_dim_date(batch, span)
 
 
 def load_events(batch: Batch, typed_in: DataFrame) -> None:
@@ -69,7 +90,7 @@ def load_events(batch: Batch, typed_in: DataFrame) -> None:
     warehouse, table = batch.warehouse, "special_events_calendar"
     warehouse.create("silver", [table])
     events = _stamped(calendar.event_calendar(typed_in), batch)
-    batch.run([Step("silver", table, partial(warehouse.replace, "silver", table, events))])
+    batch.run([Step("silver", table, partial(batch.replace, "silver", table, events))])
 
 
 def load_dim_date(
@@ -82,15 +103,15 @@ def load_dim_date(
     warehouse = batch.warehouse
     warehouse.create("silver", ["dim_date"])
     warehouse.create("audit", ["contested_event_days"])
-    events = warehouse.read("silver", "special_events_calendar")
+    events = warehouse.read_loaded("silver", "special_events_calendar")
 
     def report_contests() -> int:
         contested = calendar.contested_event_days(events, span)
-        return warehouse.replace("audit", "contested_event_days", contested)
+        return batch.replace("audit", "contested_event_days", contested)
 
     def load_days() -> int:
         days = _stamped(calendar.dim_date(events, span, holidays), batch)
-        return warehouse.replace("silver", "dim_date", days, verify=_require_unique_days)
+        return batch.replace("silver", "dim_date", days, verify=_require_unique_days)
 
     batch.run(
         [
@@ -100,11 +121,11 @@ def load_dim_date(
     )
 
 
-def _bronze(warehouse: Warehouse, feed: str) -> DataFrame:
-    table = warehouse.table("bronze", feed)
-    if not table.exists():
-        raise FileNotFoundError(f"bronze.{feed} has never been loaded")
-    return table.read()
+def unmasked_revenue(warehouse: Warehouse) -> list[str]:
+    """The folders of all stored versions of silver.revenue that hold true amounts."""
+    versions = warehouse.table("silver", "revenue").versions
+    stored = [*versions.superseded(), *versions.current()]
+    return [one.path for one in stored if not versions.folder.has(f"{one.name}/{_MASKED}")]
 
 
 def _stamped(rows: DataFrame, batch: Batch) -> DataFrame:

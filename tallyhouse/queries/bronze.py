@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.feeds import judge_lines
 from tallyhouse.operators.marketing import social_days
 from tallyhouse.plans.bronze import load_bronze, quarantine
 from tallyhouse.queries.layers import scratch_batch, scratch_warehouse
@@ -19,7 +20,7 @@ def bronze_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the lines that don't fit their feed's schema, with reason and column."""
     warehouse = scratch_warehouse(spark)
     warehouse.create("audit", ["rejected_lines"])
-    quarantine(warehouse, read_delivery(spark, sf_dir))
+    quarantine(warehouse, judge_lines(read_delivery(spark, sf_dir)))
     return warehouse.read("audit", "rejected_lines")
 
 

@@ -19,8 +19,9 @@ from tallyhouse.sources.warehouse import Warehouse
 class Layers:
     """The tables of all three layers as lazy DataFrames.
 
-    If `folder` is the root of a warehouse, its stored tables are read. Otherwise it holds input
-    tables, and the cleaned ones are worked out from those on the fly.
+    If `folder` is the root of a warehouse, its stored tables are read, and one that was never
+    loaded is an error. Otherwise it holds input tables, and the cleaned ones are worked out from
+    those on the fly.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,7 +32,7 @@ class Layers:
 
     def raw(self, name: str) -> DataFrame:
         if self._is_stored and name in FEEDS:
-            return self._warehouse.read("bronze", name)
+            return self._warehouse.read_loaded("bronze", name)
         return read_input(self.spark, self.folder, name)
 
     def raw_feeds(self) -> dict[str, DataFrame]:
@@ -39,7 +40,7 @@ class Layers:
 
     def silver(self, table: str) -> DataFrame:
         if self._is_stored:
-            return self._warehouse.read("silver", table).drop(LOAD_TIME)
+            return self._warehouse.read_loaded("silver", table).drop(LOAD_TIME)
         feed, clean = recipes()[table]
         return clean(self.raw(feed))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.marketing import social_days
 from tallyhouse.operators.revenue import masked_revenue
 from tallyhouse.plans.refresh import control_totals
-from tallyhouse.plans.silver import load_dim_date, load_events, load_silver, recipes
+from tallyhouse.plans.silver import load_calendar, load_events, load_silver, recipes
 from tallyhouse.queries.layers import scratch_batch
 from tallyhouse.queries.settings import masking_salt
 from tallyhouse.sources.deliveries import read_event_list
@@ -95,8 +95,7 @@ def silver_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_calendar(spark: SparkSession, folder: str) -> Warehouse:
     with scratch_batch(spark) as batch:
-        load_events(batch, read_event_list(spark, folder))
-        load_dim_date(batch)
+        load_calendar(batch, read_event_list(spark, folder))
     return batch.warehouse
 
 

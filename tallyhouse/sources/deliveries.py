@@ -21,6 +21,18 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_folder(spark, folder)
 
 
+def delivered_feeds(spark: SparkSession, path: str) -> set[str]:
+    """The feeds that have a file in a folder. A `feed_lines` table speaks for all of them."""
+    folder = Folder(spark, path)
+    if folder.has("feed_lines.parquet"):
+        return set(FEEDS)
+    return {
+        feed
+        for feed, paths in _paths_by_feed(folder).items()
+        if spark.read.text(paths, recursiveFileLookup=True).inputFiles()
+    }
+
+
 def read_event_list(spark: SparkSession, folder: str) -> DataFrame:
     """The hand-typed `special_events_calendar`, as a Parquet table or a CSV file with a header."""
     name = "special_events_calendar"

@@ -1,53 +1,51 @@
 """Load the lines of the CSV feeds as they arrive."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.feeds import rejected_lines, typed_rows
-from tallyhouse.sources.schemas import FEEDS
+from tallyhouse.operators.feeds import PARTITIONS, judge_lines, rejected_lines, typed_rows
+from tallyhouse.parallel import run_all
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.schemas import AUDIT, BRONZE, FEEDS
+from tallyhouse.sources.scratch import staged
 from tallyhouse.streaming.live_table import paced
 
 QUARANTINE = "rejected_lines"
+_SCHEMAS = {**BRONZE, QUARANTINE: AUDIT[QUARANTINE]}
 
 
 class FeedIngest:
     """Appends good lines to one bronze table per feed, and bad ones to a quarantine table.
 
-    Each line is judged alone: no file fails as a whole, since its end is not known. Every table
-    has its own file sink and checkpoint, which makes it exactly-once across restarts. The tables
-    are named `<root>/<feed>.parquet`, so `root` can serve other jobs as their input folder.
+    One stream reads and judges each line once, and alone: no file fails as a whole, since its end
+    is not known. A batch's rows join a table as one folder that appears whole or not at all, and a
+    replayed batch skips the tables that already have theirs, so no row is lost or doubled. The
+    tables are named `<root>/<feed>.parquet`, so `root` can serve other jobs as their input folder.
     """
 
     def __init__(self, lines: DataFrame, root: str):
         self.spark = lines.sparkSession
         self.root = root
-        self._streams = {feed: typed_rows(lines, feed) for feed in FEEDS}
-        self._streams[QUARANTINE] = rejected_lines(lines)
+        self._lines = lines
 
-    def start(self, every: str | None = None) -> list[StreamingQuery]:
-        return [
-            paced(rows.writeStream, every).start(
-                self._path(table), "parquet", checkpointLocation=f"{self.root}/checkpoint/{table}"
-            )
-            for table, rows in self._streams.items()
-        ]
+    def start(self, every: str | None = None) -> StreamingQuery:
+        for table in _SCHEMAS:
+            Folder(self.spark, self.root).make(f"{table}.parquet")
+        writer = paced(self._lines.writeStream, every).foreachBatch(self._store)
+        return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
     def catch_up(self) -> None:
-        """Take in everything that has arrived so far. If one table fails, all are stopped."""
-        queries = self.start()
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        """Take in everything that has arrived so far."""
+        self.start().awaitTermination()
 
     def read(self, table: str) -> DataFrame:
-        """A feed's table or the quarantine, as far as batches have been committed."""
-        return self.spark.read.schema(self._streams[table].schema).parquet(self._path(table))
+        """A feed's table or the quarantine, as far as batches have been stored."""
+        rows = self.spark.read.schema(_SCHEMAS[table]).parquet(f"{self.root}/{table}.parquet")
+        return rows.drop("batch")
 
     def outcomes(self) -> DataFrame:
         """The stored lines per feed and outcome: loaded, or the reason for their rejection."""
@@ -59,5 +57,15 @@ class FeedIngest:
             .agg(F.count("*").alias("line_count"))
         )
 
-    def _path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+    def _store(self, lines: DataFrame, batch_id: int) -> None:
+        with staged(judge_lines(lines), PARTITIONS) as judged:
+            tables = {feed: typed_rows(judged, feed) for feed in FEEDS}
+            tables[QUARANTINE] = rejected_lines(judged)
+            run_all(self.spark, lambda name: self._append(name, tables[name], batch_id), tables)
+
+    def _append(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        folder, name = Folder(self.spark, f"{self.root}/{table}.parquet"), f"batch={batch_id}"
+        if not folder.has(name):
+            unfinished = f"_{uuid.uuid4().hex}"
+            rows.write.parquet(folder / unfinished)
+            folder.rename(unfinished, name)

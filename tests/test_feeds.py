@@ -1,5 +1,6 @@
 """Validating and typing CSV lines. All lines here, corrupt ones included, are made up."""
 
+import math
 import random
 import re
 from datetime import date, datetime
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.patterns import value_pattern
-from tallyhouse.operators.feeds import file_report, rejected_lines, typed_rows
+from tallyhouse.operators.feeds import file_report, judge_lines, rejected_lines, typed_rows
 from tallyhouse.session import configured
 from tallyhouse.sources.deliveries import read_csv_folder
 from tallyhouse.sources.schemas import DATE, FEEDS
@@ -24,7 +25,8 @@ TRICKY_VALUES = {
     "9223372036854775799 9300000000000000000 0x10",
     "decimal": "1 -1.005 1.004 0.125 9999999999.99 9999999999.994 9999999999.995 -9999999999.995 "
     f"10000000000 0009999999998.999 1. .5 1e2 $5 0.{'3' * 60} {'0' * 60}1.5",
-    "double": "0.25 -3 12.5000 .5 1e-3 NaN Infinity 50% 1d",
+    "double": "0.25 -3 12.5000 .5 1e-3 NaN Infinity 50% 1d "
+    f"{10**308} {2**1024 - 2**970 - 1}.9 {2**1024 - 2**970} -{18 * 10**307} {10**309}",
     "date": "2024-02-29 2023-02-29 1900-02-29 2000-02-29 2024-04-31 2024-12-31 2024-13-01 "
     "0000-01-01 0001-01-01 9999-12-31 2024-1-01 01/02/2024 2024-01-01T",
     "timestamp_ntz": "2024-03-10_02:30:00 2024-05-01_23:59:59.999999 2024-05-01_09:30:15.5 "
@@ -56,8 +58,9 @@ def parse_by_hand(text: str, kind):
         except ValueError:
             raise ValueError("bad_value") from None
     if name == "double":
-        return float(text)
-    if name == "decimal":
+        value = float(text)
+        fits = math.isfinite(value)
+    elif name == "decimal":
         with localcontext(prec=200):
             value = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
         fits = abs(value) < 10**10
@@ -104,8 +107,8 @@ def test_lines_are_judged_and_typed_as_by_hand(spark, feed):
     good = [row for row, _ in verdicts.values() if row]
     bad = [(line_no, *fault, texts[line_no]) for line_no, (_, fault) in verdicts.items() if fault]
     assert len(good) > 500 and len(bad) > 500
-    assert_same_rows(typed_rows(lines, feed).collect(), good)
-    assert shown(rejected_lines(lines), "line_no reason bad_column line_text") == bad
+    assert_same_rows(typed_rows(judge_lines(lines), feed).collect(), good)
+    assert shown(rejected_lines(judge_lines(lines)), "line_no reason bad_column line_text") == bad
 
 
 def test_the_date_pattern_knows_every_real_day(spark):
@@ -123,7 +126,7 @@ def test_a_file_fails_only_beyond_ten_bad_lines(spark):
 
     rows = file("ten", 2, 10) + file("eleven", 2, 11) + file("bare", 0, 0)
     lines = grid(spark, "feed_lines", LINE, *rows, *file("other", 1, 1, feed="Facebook_Data"))
-    report = file_report(lines, rejected_lines(lines))
+    report = file_report(judge_lines(lines))
     assert shown(report.drop("feed_name")) == [
         ("bare", 0, 0, 0, "loaded"),
         ("eleven", 13, 11, 0, "failed"),

@@ -7,8 +7,9 @@ import pyarrow.parquet as parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.operators.feeds import typed_rows
+from tallyhouse.operators.feeds import judge_lines, typed_rows
 from tallyhouse.queries.specs import spec_sql
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_input, stream_input
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.ingest import FeedIngest
@@ -60,15 +61,26 @@ def test_a_replayed_batch_counts_once(spark, tiny, tmp_path, monkeypatch, make_j
     assert_matches_sql(job().catch_up(), spec_sql(spec), tiny)
 
 
-def test_feed_lines_are_stored_once_across_restarts(spark, tiny, tmp_path):
-    root = str(tmp_path / "bronze")
-    for parts in ([0], [1, 2], []):
+def test_feed_lines_are_stored_once_across_restarts(spark, tiny, tmp_path, monkeypatch):
+    root, rename = str(tmp_path / "bronze"), Folder.rename
+
+    def stop_at_the_orders(folder, old, new):
+        if "order_details" in folder.path:
+            raise InterruptedError("made-up stop between two tables")
+        rename(folder, old, new)
+
+    deliver(tiny, "feed_lines", tmp_path, 0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "rename", stop_at_the_orders)
+        FeedIngest(stream_input(spark, str(tmp_path), "feed_lines", 1), root).catch_up()
+
+    for parts in ([1, 2], []):
         deliver(tiny, "feed_lines", tmp_path, *parts)
         ingest = FeedIngest(stream_input(spark, str(tmp_path), "feed_lines", 1), root)
         ingest.catch_up()
 
     assert_matches_sql(ingest.outcomes(), spec_sql("stream_feed_ingest"), tiny)
-    expected = typed_rows(read_input(spark, tiny, "feed_lines"), "order_details")
+    expected = typed_rows(judge_lines(read_input(spark, tiny, "feed_lines")), "order_details")
     assert_same_rows(read_input(spark, root, "order_details").collect(), expected.collect())
 
 
