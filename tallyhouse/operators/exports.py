@@ -33,6 +33,13 @@ def winning_lines(stored: DataFrame, exports: DataFrame) -> DataFrame:
     return exports.join(lookup_table(news), is_news, "left_semi")
 
 
+def surviving_lines(orders: DataFrame, exports: DataFrame) -> DataFrame:
+    """The raw lines after all exports: each order as last sent, and all lines without a number."""
+    winners = winning_lines(exports.limit(0), exports).select(*orders.columns)
+    resent = lookup_table(exports.select("order_num").dropna().distinct())
+    return orders.join(resent, "order_num", "left_anti").unionByName(winners)
+
+
 def customer_states(lines: DataFrame) -> DataFrame:
     """Per customer, all that must be remembered of some lines to combine them with any others."""
     per_line = lines.where(F.col("cust_num").isNotNull()).select(

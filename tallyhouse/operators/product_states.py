@@ -1,36 +1,31 @@
 """The product summary in a form that can follow changes without a product's history being reread.
 
 A SKU's state holds sums and counts, which can be added and subtracted, and three extremes, which
-cannot. Orders are only ever replaced whole, so even the count of distinct orders adds up.
+cannot. Orders are only ever replaced whole, so even the count of distinct orders adds up. The state
+also keeps these figures for each range of order numbers, so that a lost extreme is found again by
+reading one range. Lines must carry their range as `KEY_RANGE`.
 """
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import any_of
 from tallyhouse.operators.orders import has_usable_price, ranked_price, sku
-from tallyhouse.sources.scratch import Lookup, checkpoint, lookup_table, spill
+from tallyhouse.sources.scratch import checkpoint, lookup_table, spill
+from tallyhouse.sources.tables import KEY_RANGE, ranges_of
 
 _MEASURES = ("order_subtotal", "quantity", "order_total", "prod_item_discount")
 _TALLIES = {f"{how}_{name}": f"{how}({name})" for name in _MEASURES for how in ("sum", "count")}
 _ADDITIVE = ("lines", "orders", *_TALLIES)
 _EXTREMES = {"first_order_date": F.min, "last_order_date": F.max, "latest_price": F.max}
+_PART = ["prod_sku", KEY_RANGE]
 
 
-def product_states(lines: DataFrame, *apart: str) -> DataFrame:
-    """The state of every SKU on the lines, priced or not; one for each value of `apart`."""
-    lines, key = lines.where(F.col("prod_sku").isNotNull()), ["prod_sku", *apart]
-    by_sku = lines.groupBy(sku(), *apart)
-    sums = by_sku.agg(
-        F.count("*").alias("lines"),
-        *(F.expr(tally).alias(name) for name, tally in _TALLIES.items()),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
-    orders = by_sku.agg(F.count_distinct("order_num").alias("orders"))
-    priced = lines.where(has_usable_price()).groupBy(sku(), *apart)
-    prices = priced.agg(F.max(ranked_price()).alias("latest_price"))
-    return sums.join(orders, key).join(prices, key, "left")
+def product_states(lines: DataFrame) -> DataFrame:
+    """The state of every SKU on the lines, priced or not."""
+    return _rolled_up(_parts(lines))
 
 
 def summarise_states(states: DataFrame) -> DataFrame:
@@ -56,30 +51,58 @@ def summarise_states(states: DataFrame) -> DataFrame:
     )
 
 
-def changed_product_states(states: DataFrame, lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """The new states of the SKUs that change when `winners` replace their orders among `lines`.
+def changed_product_states(
+    states: DataFrame, lines_in: Callable[[Collection[int]], DataFrame], winners: DataFrame
+) -> DataFrame:
+    """The new states of the SKUs that change when `winners` replace their orders.
 
-    Only a SKU that loses its first date, last date or latest price is summed afresh. One that has
-    no lines left comes back with `lines` at 0.
+    `lines_in` reads the stored lines of some ranges. Only where a SKU loses its first date, last
+    date or latest price of a range is that range summed afresh. A SKU that has no lines left comes
+    back with `lines` at 0.
     """
     resent = lookup_table(winners.select("order_num").distinct())
-    removed = lines.join(resent, "order_num", "left_semi").withColumn("side", F.lit("removed"))
+    removed = lines_in(ranges_of(winners)).join(resent, "order_num", "left_semi")
+    removed = removed.withColumn("side", F.lit("removed"))
     moved = spill(removed.unionByName(winners.withColumn("side", F.lit("added"))))
     known = states.join(lookup_table(moved.select(sku()).distinct()), "prod_sku", "left_semi")
-    parts = known.withColumn("side", F.lit("stored")).unionByName(product_states(moved, "side"))
+    stored = known.select("prod_sku", F.inline("parts"), F.lit("stored").alias("side"))
+
+    adjusted = checkpoint(_adjust(stored.unionByName(_parts(moved, "side"))))
+    parts, doubtful = adjusted.where(~F.col("in_doubt")).drop("in_doubt"), adjusted.where("in_doubt")
+    if ranges := ranges_of(doubtful):
+        lines = lines_in(ranges).join(resent, "order_num", "left_anti").unionByName(winners)
+        lines = lines.withColumn("prod_sku", sku())
+        afresh = lines.join(lookup_table(doubtful.select(*_PART)), _PART, "left_semi")
+        parts = parts.unionByName(_parts(spill(afresh)))
+    return _rolled_up(parts)
+
+
+def _parts(lines: DataFrame, *apart: str) -> DataFrame:
+    """The figures of each SKU and range; apart for each value of `apart`."""
+    lines, key = lines.where(F.col("prod_sku").isNotNull()), [sku(), KEY_RANGE, *apart]
+    sums = lines.groupBy(*key).agg(
+        F.count("*").alias("lines"),
+        F.count_distinct("order_num").alias("orders"),
+        *(F.expr(tally).alias(name) for name, tally in _TALLIES.items()),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    # Apart, since the greatest of some structs takes a sort, which the sums need not share.
+    priced = lines.where(has_usable_price()).groupBy(*key)
+    prices = priced.agg(F.max(ranked_price()).alias("latest_price"))
+    return sums.join(prices, [*_PART, *apart], "left")
 
-    adjusted = checkpoint(_adjust(parts))
-    certain = adjusted.where(~F.col("in_doubt")).drop("in_doubt")
-    doubtful = Lookup(adjusted.where("in_doubt").select("prod_sku"))
-    if not doubtful.count:
-        return certain
-    kept = _lines_of(lines, doubtful).join(resent, "order_num", "left_anti")
-    afresh = product_states(spill(kept.unionByName(_lines_of(winners, doubtful))))
-    return certain.unionByName(afresh)
 
+def _rolled_up(parts: DataFrame) -> DataFrame:
+    def if_any_lines(value: Column) -> Column:
+        return F.when(F.col("lines") > 0, value)
 
-def _lines_of(lines: DataFrame, skus: Lookup) -> DataFrame:
-    return lines.withColumn("prod_sku", sku()).join(skus.for_join, "prod_sku", "left_semi")
+    part = F.struct(KEY_RANGE, *_ADDITIVE, *_EXTREMES)
+    return parts.groupBy("prod_sku").agg(
+        *(F.sum(name).alias(name) for name in _ADDITIVE),
+        *(pick(if_any_lines(F.col(name))).alias(name) for name, pick in _EXTREMES.items()),
+        F.collect_list(if_any_lines(part)).alias("parts"),
+    )
 
 
 def _adjust(parts: DataFrame) -> DataFrame:
@@ -97,7 +120,7 @@ def _adjust(parts: DataFrame) -> DataFrame:
         for name, best in extremes.items()
     )
     return (
-        parts.groupBy("prod_sku")
+        parts.groupBy(*_PART)
         .agg(*sums, *(best.alias(name) for name, best in extremes.items()), lost.alias("in_doubt"))
         .withColumn("in_doubt", F.col("in_doubt") & (F.col("lines") > 0))
     )

@@ -1,7 +1,7 @@
 """Stored tables that follow the daily exports of the order feed without being rebuilt."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,10 @@ from tallyhouse.sources.inputs import local_rows
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.schemas import CLEANED, INPUTS, INT, MOMENT, MONEY, columns_of, schema_of
 from tallyhouse.sources.scratch import checkpoint, spill
-from tallyhouse.sources.tables import KeyedTable
+from tallyhouse.sources.tables import KEY_RANGE, KeyedTable, ranges_of
+
+MIN_ORDERS_PER_RANGE = 1 << 16
+_STARTING_RANGES, _MAX_RANGES = 256, 1024
 
 
 class ExportFollower(ABC):
@@ -71,23 +74,44 @@ class ExportFollower(ABC):
 class OrderFacts(ExportFollower):
     """The order fact table, in which an order that is sent again replaces all its stored lines.
 
-    Each line also keeps its list price and its export_no.
+    Each line also keeps its list price and its export_no. The lines are laid out by ranges of order
+    numbers, so the old orders that no export touches are never joined or shuffled again. A range
+    spans `min_range` numbers or more; its width is fixed from the history when the table is started.
     """
 
     SCHEMA = schema_of(
         **columns_of(CLEANED["order_details"]), prod_retail_price=MONEY, export_no=INT
     )
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, min_range: int = MIN_ORDERS_PER_RANGE):
         super().__init__(spark, f"{root}/order_details", self.SCHEMA, changes.ORDER_KEY)
+        self._min_range = min_range
+        self._layout = Folder(spark, f"{root}/order_details/orders_per_range")
+        self._laid_out()
+
+    def read(self, ranges: Collection[int] | None = None) -> DataFrame:
+        return self._laid_out().read(ranges)
+
+    def with_range(self, lines: DataFrame) -> DataFrame:
+        return lines.withColumn(KEY_RANGE, F.expr(self._laid_out().key_range or "0"))
 
     def winning_lines(self, exports: DataFrame, earliest: int) -> DataFrame:
         # When exports come in order there are no rivals, and Parquet's statistics skip every file.
-        rivals = self.read().where(F.col("export_no") >= earliest)
+        near = self.read(ranges_of(self.with_range(exports)))
+        rivals = near.where(F.col("export_no") >= earliest)
         return changes.winning_lines(rivals, exports.select(*self.SCHEMA.names))
 
+    def _laid_out(self) -> KeyedTable:
+        """The table, knowing its ranges. They wrap around, which bounds the number of folders."""
+        for width in self._layout.names():
+            self.table.key_range = f"int(nvl(pmod(order_num DIV {int(width)}, {_MAX_RANGES}), -1))"
+        return self.table
+
     def _store_start(self, lines: DataFrame) -> None:
-        self.table.replace(lines)
+        if not self._layout.names():
+            low, high = lines.approxQuantile("order_num", [0.01, 0.99], 0.005) or [0, 0]
+            self._layout.touch(str(max(self._min_range, int(high - low) // _STARTING_RANGES)))
+        self._laid_out().replace(lines)
 
     def _store_changes(self, exports: DataFrame, earliest: int) -> None:
         self.table.upsert(self.winning_lines(exports, earliest))
@@ -127,11 +151,11 @@ class ProductSummary(ExportFollower):
     a job stopped between the two writes, the next one first rebuilds the summary from the lines.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, min_range: int = MIN_ORDERS_PER_RANGE):
         self._folder = Folder(spark, f"{root}/product_summary")
-        self.facts = OrderFacts(spark, self._folder.path)
-        schema = product_states(local_rows(spark, [], OrderFacts.SCHEMA)).schema
-        super().__init__(spark, self._folder.path, schema, ["prod_sku"])
+        self.facts = OrderFacts(spark, self._folder.path, min_range)
+        no_lines = self.facts.with_range(local_rows(spark, [], OrderFacts.SCHEMA))
+        super().__init__(spark, self._folder.path, product_states(no_lines).schema, ["prod_sku"])
 
     def read(self) -> DataFrame:
         return summarise_states(self.table.read())
@@ -143,14 +167,17 @@ class ProductSummary(ExportFollower):
     def _store_changes(self, exports: DataFrame, earliest: int) -> None:
         if not self._folder.has(self._pairing_mark()):
             self._rebuild()
-        winners = spill(self.facts.winning_lines(exports, earliest))
-        states = checkpoint(changed_product_states(self.table.read(), self.facts.read(), winners))
+        winners = spill(self.facts.with_range(self.facts.winning_lines(exports, earliest)))
+        states = checkpoint(changed_product_states(self.table.read(), self._lines_in, winners))
         self.table.upsert(states.where("lines > 0"), states.where("lines = 0").select("prod_sku"))
         self.facts.table.upsert(winners)
         self._folder.touch(self._pairing_mark())
 
+    def _lines_in(self, ranges: Collection[int] | None = None) -> DataFrame:
+        return self.facts.with_range(self.facts.read(ranges))
+
     def _rebuild(self) -> None:
-        self.table.replace(product_states(self.facts.read()))
+        self.table.replace(product_states(self._lines_in()))
         self._folder.touch(self._pairing_mark())
 
     def _pairing_mark(self) -> str:

@@ -1,16 +1,20 @@
 """Parquet tables that are replaced, or changed by key, without ever showing a partial write."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from tallyhouse.sources.files import write_counted
+from tallyhouse.sources.files import Folder, write_counted
 from tallyhouse.sources.inputs import local_rows
 from tallyhouse.sources.schemas import INT, columns_of, schema_of
-from tallyhouse.sources.scratch import broadcast_if_small
-from tallyhouse.sources.versions import CHANGES, Versions
+from tallyhouse.sources.scratch import broadcast_if_small, fits_broadcast
+from tallyhouse.sources.versions import CHANGES, FOLDED, Version, Versions
+
+KEY_RANGE = "key_range"
+# Changes are folded into a new full copy once they take up this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -20,6 +24,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def ranges_of(rows: DataFrame) -> list[int]:
+    """The values in the column `KEY_RANGE`, of which there is a bounded number."""
+    return rows.agg(F.collect_set(KEY_RANGE)).first()[0]
+
+
 class Table:
     """A table whose rows are replaced as a whole. It is empty until first written."""
 
@@ -46,11 +55,14 @@ class Table:
         `verify` sees the written rows before any reader does, and refuses them by raising.
         """
         with self.versions.draft() as version:
-            count = write_counted(conform(rows, self.schema), version.path)
+            count = self._write(conform(rows, self.schema), version.path)
             if verify:
                 verify(self._scan(version.path))
         return count
 
+    def _write(self, rows: DataFrame, path: str) -> int:
+        return write_counted(rows, path)
+
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 
@@ -58,11 +70,13 @@ class Table:
 class KeyedTable(Table):
     """A table in which new rows take the place of all stored rows with the same key.
 
-    An upsert writes only its own rows, so its cost does not grow with the table. Reading joins
-    the changed keys against the last full copy, and after `compact_after` upserts the result
-    becomes the next full copy. Repeating an upsert changes nothing.
+    An upsert writes only its own rows, and repeating it changes nothing. After `compact_after`
+    upserts their rows are folded into one set; the full copy is rewritten only when that set has
+    grown to a fair share of it. The cost of writing thus follows the changes and not the table.
 
-    `key` holds SQL expressions over the table's columns; nulls in them are equal.
+    `key` holds SQL expressions over the table's columns; nulls in them are equal. `key_range` is
+    SQL that maps a key to one of a bounded number of integers. The full copy then has a folder for
+    each, and reading joins the changed keys only against the folders that they fall in.
     """
 
     def __init__(
@@ -72,32 +86,29 @@ class KeyedTable(Table):
         schema: StructType,
         key: Sequence[str],
         compact_after: int = 16,
+        key_range: str | None = None,
     ):
         super().__init__(spark, root, schema)
         self.key = key
         self.compact_after = compact_after
+        self.key_range = key_range
         self._change_schema = schema_of(**columns_of(schema), _deleted=BooleanType(), _version=INT)
 
-    def read(self) -> DataFrame:
+    def read(self, ranges: Collection[int] | None = None) -> DataFrame:
+        """The rows; with `ranges` only those of these key ranges, and no other folder is opened."""
         current = self.versions.current()
-        if len(current) < 2:
+        if not current:
             return super().read()
-        full, *change_sets = (version.path for version in current)
-        changes = self.spark.read.schema(self._change_schema).parquet(*change_sets)
-
-        key = {f"_key{place}": F.expr(part) for place, part in enumerate(self.key)}
-        same_key = [part.eqNullSafe(F.col(name)) for name, part in key.items()]
-        changed = changes.select(
-            *(part.alias(name) for name, part in key.items()), F.col("_version").alias("_newest")
-        )
-        changed = changed.groupBy(*key).agg(F.max("_newest").alias("_newest"))
-        changed = broadcast_if_small(changed, changes.count(), change_sets)
-        if len(change_sets) > 1:
-            is_newest = F.col("_version") == F.col("_newest")
-            changes = changes.join(changed, [*same_key, is_newest], "left_semi")
-
-        untouched = self._scan(full).join(changed, same_key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*self.schema.names))
+        full, *change_sets = current
+        wanted = F.lit(True) if ranges is None else F.col(KEY_RANGE).isin(list(ranges))
+        rows = self._scan_ranges(full.path).where(wanted)
+        if change_sets:
+            changes, changed, touched = self._newest(change_sets, wanted)
+            is_touched = F.col(KEY_RANGE).isin(touched)
+            outlasting = rows.where(is_touched).join(changed, self._same_key(), "left_anti")
+            added = changes.where(~F.col("_deleted")).select(*rows.columns)
+            rows = rows.where(~is_touched).union(outlasting).union(added)
+        return rows.drop(KEY_RANGE)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Put `rows` in place of those with their keys, and remove the keys in `deleted`.
@@ -115,13 +126,55 @@ class KeyedTable(Table):
         with self.versions.draft(CHANGES) as version:
             changes.withColumn("_version", F.lit(version.number)).write.parquet(version.path)
         if len(current) >= self.compact_after:
-            self.compact()
+            full, *changed = (Folder(self.spark, one.path).size() for one in [*current, version])
+            self.compact(rewrite=sum(changed) >= _REWRITE_SHARE * full)
 
-    def compact(self) -> None:
-        """Fold the change sets into a new full copy.
+    def compact(self, rewrite: bool = True) -> None:
+        """Fold the change sets into a new full copy, or without `rewrite` into one change set.
 
         What the previous compaction made obsolete is released first, so that a long-running
         stream stays within bounded space while its readers get time to finish.
         """
         self.versions.release_superseded()
-        self.replace(self.read())
+        if rewrite:
+            self.replace(self.read())
+        elif change_sets := self.versions.current()[1:]:
+            changes, _, _ = self._newest(change_sets, F.lit(True))
+            with self.versions.draft(FOLDED) as version:
+                changes.drop(KEY_RANGE).write.parquet(version.path)
+
+    def _newest(
+        self, change_sets: Sequence[Version], wanted: Column
+    ) -> tuple[DataFrame, DataFrame, list[int]]:
+        """Each wanted key's newest changes, those keys ready for a join, and their ranges."""
+        changes = self.spark.read.schema(self._change_schema)
+        changes = changes.parquet(*(version.path for version in change_sets))
+        changes = changes.withColumn(KEY_RANGE, F.expr(self.key_range or "0")).where(wanted)
+        key = [F.expr(part).alias(f"_key{place}") for place, part in enumerate(self.key)]
+        key_bytes = F.octet_length(F.concat_ws("", *(part.cast("string") for part in key)))
+        count, size, touched = changes.agg(
+            F.count("*"), F.zeroifnull(F.sum(key_bytes)), F.collect_set(KEY_RANGE)
+        ).first()
+
+        changed = changes.groupBy(*key).agg(F.max("_version").alias("_newest"))
+        if fits_broadcast(self.spark, count, size):
+            changed = F.broadcast(changed)
+        if len(change_sets) > 1:
+            is_newest = F.col("_version") == F.col("_newest")
+            changes = changes.join(changed, [*self._same_key(), is_newest], "left_semi")
+        return changes, changed, touched
+
+    def _same_key(self) -> list[Column]:
+        return [F.expr(f"({part}) <=> _key{place}") for place, part in enumerate(self.key)]
+
+    def _scan_ranges(self, path: str) -> DataFrame:
+        if not self.key_range:
+            return self._scan(path).withColumn(KEY_RANGE, F.lit(0))
+        schema = schema_of(**columns_of(self.schema), **{KEY_RANGE: INT})
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _write(self, rows: DataFrame, path: str) -> int:
+        if not self.key_range:
+            return super()._write(rows, path)
+        ranged = rows.withColumn(KEY_RANGE, F.expr(self.key_range))
+        return write_counted(ranged.hint("rebalance", KEY_RANGE), path, [KEY_RANGE])

@@ -16,6 +16,8 @@ from tallyhouse.sources.files import Folder
 
 FULL = "full"
 CHANGES = "changes"
+# All changes since the last full copy, in one set.
+FOLDED = "folded"
 _COMMITTED = "_COMMITTED"
 
 
@@ -46,19 +48,27 @@ class Versions:
         self.folder.touch(f"{name}/{_COMMITTED}")
 
     def current(self) -> list[Version]:
-        """The newest full copy and the change sets after it, oldest first."""
+        """The newest full copy and the change sets that apply to it, oldest first."""
         found: list[Version] = []
         for version in reversed(self._all()):
-            if self.folder.has(f"{version.name}/{_COMMITTED}"):
+            is_folded_in = found and found[0].kind == FOLDED and version.kind != FULL
+            if not is_folded_in and self.folder.has(f"{version.name}/{_COMMITTED}"):
                 found.insert(0, version)
                 if version.kind == FULL:
                     break
         return found
 
+    def latest(self) -> str:
+        """The folder of the newest full copy. It is an error if there is none."""
+        if current := self.current():
+            return current[0].path
+        raise FileNotFoundError(f"nothing complete has been written under {self.folder.path}")
+
     def superseded(self) -> list[Version]:
         """The versions that no new reader will open."""
         current = self.current()
-        return [old for old in self._all() if current and old.number < current[0].number]
+        earlier = [old for old in self._all() if current and old.number < current[-1].number]
+        return [old for old in earlier if old not in current]
 
     def release_superseded(self) -> None:
         """Remove the superseded versions that this very object drafted, and no others."""
@@ -69,6 +79,6 @@ class Versions:
         versions = []
         for name in self.folder.names():
             match name.split("-"):
-                case [number, kind, _] if number.isdigit() and kind in (FULL, CHANGES):
+                case [number, kind, _] if number.isdigit() and kind in (FULL, CHANGES, FOLDED):
                     versions.append(Version(int(number), kind, name, self.folder / name))
         return versions

@@ -124,7 +124,7 @@ def test_the_summary_follows_heavy_churn_like_a_rebuild(spark, tmp_path):
         return [tuple(map(chance.choice, options)) for _ in range(count)]
 
     columns = f"{LINE} order_subtotal"
-    summary = ProductSummary(spark, str(tmp_path))
+    summary = ProductSummary(spark, str(tmp_path), min_range=8)
     summary.start(grid(spark, "order_details", columns, *lines(80)))
     for export_no in (2, 1, 3):
         export = grid(spark, "order_exports", columns, *lines(30))

@@ -68,6 +68,17 @@ def test_upserts_behave_like_a_dictionary_of_row_lists(spark, tmp_path):
         assert len(table.versions.current()) <= 3
 
 
+def test_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    table.replace(spark.range(50_000).selectExpr("id AS key", "0 AS value"))
+    [full] = table.versions.current()
+    for step in range(1, 5):
+        table.upsert(pairs(spark, (0, step), (10 + step, step)), pairs(spark, (step, 0)).drop("value"))
+    assert table.versions.current()[0] == full and len(table.versions.current()) == 2
+    changed = table.read().where("key < 5 OR value > 0")
+    assert shown(changed) == [(0, 4), (11, 1), (12, 2), (13, 3), (14, 4)]
+
+
 def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(pairs(spark, (0, 0)))
     (tmp_path / "notes").mkdir()
