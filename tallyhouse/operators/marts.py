@@ -113,13 +113,13 @@ def social_fact(facebook: DataFrame, instagram: DataFrame) -> DataFrame:
 
 
 def product_summary_sql() -> str:
-    # Lines shrink to one row per SKU before any join, so a best seller cannot skew one. Orders
-    # are counted apart from the sums, which keeps the sums out of the larger shuffle.
+    # Lines shrink to one row per SKU before the join, so a best seller cannot skew it.
     return f"""
         WITH sales AS (
             SELECT {_SKU} AS prod_sku,
                    avg(order_subtotal) AS avg_sales_price,
                    sum(quantity) AS total_prod_quantity,
+                   count(DISTINCT order_num) AS orders_with_product,
                    sum(order_total) AS total_prod_revenue,
                    sum(prod_item_discount) AS total_prod_discount,
                    avg(prod_item_discount) AS avg_prod_discount,
@@ -127,16 +127,11 @@ def product_summary_sql() -> str:
                    max(order_date) AS last_order_date
             FROM {{order_details}}
             GROUP BY {_SKU}
-        ),
-        orders AS (
-            SELECT {_SKU} AS prod_sku, count(DISTINCT order_num) AS orders_with_product
-            FROM {{order_details}}
-            GROUP BY {_SKU}
         )
         SELECT prod_sku, prod_retail_price AS retail_price, avg_sales_price, total_prod_quantity,
                orders_with_product, total_prod_revenue, total_prod_discount, avg_prod_discount,
                first_order_date, last_order_date
-        FROM sales JOIN {{dim_products}} USING (prod_sku) LEFT JOIN orders USING (prod_sku)
+        FROM sales JOIN {{dim_products}} USING (prod_sku)
     """
 
 
@@ -150,22 +145,15 @@ def product_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_totals_sql() -> str:
     return """
-        WITH spend AS (
-            SELECT cust_num,
-                   sum(order_total) AS cust_total_spend,
-                   avg(order_total) AS cust_avg_spend_per_order,
-                   min(order_date) AS first_order_date,
-                   max(order_date) AS last_order_date
-            FROM {order_details}
-            WHERE cust_num IS NOT NULL
-            GROUP BY cust_num
-        ),
-        orders AS (
-            SELECT cust_num, count(DISTINCT order_num) AS cust_total_orders
-            FROM {order_details}
-            GROUP BY cust_num
-        )
-        SELECT * FROM spend LEFT JOIN orders USING (cust_num)
+        SELECT cust_num,
+               sum(order_total) AS cust_total_spend,
+               avg(order_total) AS cust_avg_spend_per_order,
+               min(order_date) AS first_order_date,
+               max(order_date) AS last_order_date,
+               count(DISTINCT order_num) AS cust_total_orders
+        FROM {order_details}
+        WHERE cust_num IS NOT NULL
+        GROUP BY cust_num
     """
 
 

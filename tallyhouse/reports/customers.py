@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import BLANK_DATE, within_months
 from tallyhouse.functions.numbers import money_sum_or_zero, ratio
 from tallyhouse.functions.text import text_key
+from tallyhouse.operators.hot_keys import KeyTable
 from tallyhouse.operators.marts import AT_RISK, ENGAGEMENT_MONTHS
 from tallyhouse.operators.ranking import top_rows
-from tallyhouse.sources.scratch import Lookup
 
 # Each band by its lowest value, in rising order.
 AGE_BANDS = {0: "Under 25", 25: "25-34", 35: "35-44", 45: "45-54", 55: "55-64", 65: "65+"}
@@ -86,10 +86,11 @@ def top_cities(customers: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame
     """The `k` cities with the most orders. An order counts where its customer lives now."""
     place = ["cust_city", "cust_state"]
     homes = customers.select("cust_num", *(text_key(name).alias(name) for name in place))
-    homes = Lookup(homes.where(F.col("cust_city") != ""))
+    homes = homes.where(F.col("cust_city") != "")
+    homes = homes.join(lines.groupBy("cust_num").count(), "cust_num", "left")
+    homes = KeyTable(homes, "cust_num", load="count")
     orders = (
-        lines.select("cust_num", "order_num")
-        .join(homes.for_join, "cust_num")
+        homes.join_to(lines.select("cust_num", "order_num").distinct(), "order_num")
         .groupBy(*place)
         .agg(F.count_distinct("order_num").alias("orders"))
     )

@@ -1,15 +1,13 @@
 """How the email and social channels perform. Rates are worked out from counts, never averaged."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import BLANK_DATE, GRAINS, month_start, periods_of
 from tallyhouse.functions.numbers import money_or_zero, ratio
 from tallyhouse.functions.text import text_key
-from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.schemas import SOCIAL_METRICS
 from tallyhouse.sources.scratch import lookup_table
 
@@ -72,14 +70,15 @@ def top_campaigns(
         F.asc_nulls_last("unique_id"),
         F.asc_nulls_last("send_date"),
     ]
-
-    def best(metric: str) -> DataFrame:
-        rated = performance.where(F.col(metric).isNotNull()).select(
-            "unique_id", "send_date", "successful_deliveries", F.col(metric).alias("metric_value")
-        )
-        return top_rows(rated, k, order, "campaign_rank").select(F.lit(metric).alias("metric"), "*")
-
-    return reduce(DataFrame.unionByName, map(best, metrics))
+    report = ["unique_id", "send_date", "successful_deliveries"]
+    # Spark applies the limit on the rank before the shuffle, so each task hands on its own best.
+    rank = F.row_number().over(Window.partitionBy("metric").orderBy(*order))
+    return (
+        performance.unpivot(report, list(metrics), "metric", "metric_value")
+        .where(F.col("metric_value").isNotNull())
+        .select("metric", rank.alias("campaign_rank"), *report, "metric_value")
+        .where(F.col("campaign_rank") <= k)
+    )
 
 
 def campaign_sales_lift(campaigns: DataFrame, lines: DataFrame, days: int = 3) -> DataFrame:

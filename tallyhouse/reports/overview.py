@@ -22,9 +22,11 @@ def daily_overview(
     sources = [
         revenue_by_day(revenue),
         # Apart, since two distinct counts in one aggregation would triple the rows with the sum.
-        orders_by_day.agg(F.count_distinct("order_num").alias("order_count")),
+        orders_by_day.agg(
+            F.count_distinct("order_num").alias("order_count"),
+            F.sum("order_total").alias("order_sales"),
+        ),
         orders_by_day.agg(F.count_distinct("cust_num").alias("customers")),
-        orders_by_day.agg(F.sum("order_total").alias("order_sales")),
         social_days.groupBy(F.col("metric_date").alias("date_key")).agg(
             F.sum("reach").alias("social_reach")
         ),

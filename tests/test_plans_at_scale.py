@@ -1,17 +1,21 @@
 """Properties of the physical plans that decide whether a job survives on a large cluster."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
+import pyarrow.parquet as parquet
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.marts import favourite_products
+from tallyhouse.operators import feeds
+from tallyhouse.operators.marts import favourite_products, product_summary
 from tallyhouse.operators.orders import dim_products
-from tallyhouse.queries import customers, gold, quality
+from tallyhouse.plans.incremental import OrderFacts, ProductSummary
+from tallyhouse.queries import customers, gold, marketing, quality, revenue
 from tallyhouse.session import configured
-from tallyhouse.sources.scratch import BROADCAST_ROWS_SETTING, lookup_table
+from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import BROADCAST_ROWS_SETTING, lookup_table, staged
 from tallyhouse.sources.tables import KeyedTable
+from tests.support import plan_of, shown
 
 # Nothing may be broadcast, and a few kilobytes already count as a large partition.
 AS_IF_HUGE = {
@@ -23,12 +27,6 @@ AS_IF_HUGE = {
 }
 
 
-def plan_of(rows, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode=mode)
-    return text.getvalue()
-
-
 def splits_a_hot_key(rows) -> bool:
     rows.toArrow()
     return "skew=true" in plan_of(rows)
@@ -86,3 +84,55 @@ def test_a_hot_key_is_split_when_a_changed_table_is_read(spark, lopsided, tmp_pa
     table.upsert(lopsided.where("prod_sku < '5'"))
     with configured(spark, AS_IF_HUGE):
         assert splits_a_hot_key(table.read())
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [
+        (gold.gold_customer_summary, "order_details", 4),
+        (gold.gold_product_summary, "order_details", 2),
+        (customers.spend_by_segment, "order_details", 2),
+        (revenue.daily_business_overview, "order_details", 2),
+        (marketing.top_campaigns, "email_campaigns", 1),
+    ],
+)
+def test_how_often_a_report_scans_its_main_table(spark, tiny, query, table, scans):
+    """The counts include one scan for each dimension that is worked out on the fly."""
+    assert plan_of(query(spark, tiny)).count(f"{table}.parquet") == scans
+
+
+def test_a_line_is_matched_once_and_later_steps_read_only_their_own(spark, tiny):
+    judged = feeds.judge_lines(read_input(spark, tiny, "feed_lines"), ["facebook_data"])
+    plan = plan_of(judged, "simple")
+    assert (plan.count("FileScan"), plan.count("regexp_extract("), plan.count("RLIKE")) == (1, 1, 0)
+    with staged(judged, feeds.PARTITIONS) as stored:
+        typed = plan_of(feeds.typed_rows(stored, "facebook_data"))
+        assert re.search("PartitionFilters:.*facebook_data.*fit", typed) and "regexp" not in typed
+        assert "line_text" not in plan_of(feeds.file_report(stored))
+
+
+def test_an_export_neither_reads_nor_shuffles_the_ranges_it_leaves_alone(spark, tiny, tmp_path):
+    orders = read_input(spark, tiny, "order_details").dropna(subset="order_num")
+    [last] = orders.agg(F.max("order_num")).first()
+    resent = orders.where(F.col("order_num") == last).limit(1).withColumn("prod_sku", F.lit("NEW"))
+    summary = ProductSummary(spark, str(tmp_path), min_range=100)
+    summary.start(orders)
+
+    # While the export is applied, the files of all other ranges are made unreadable on purpose.
+    files = tmp_path.glob("*/order_details/table/*/key_range=*/*.parquet")
+    others = {file: file.read_bytes() for file in files if last not in orders_in(file)}
+    assert len(others) > 3
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    with configured(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "2"}):
+        summary.apply(resent.withColumn("export_no", F.lit(1)))
+        for file, content in others.items():
+            file.write_bytes(content)
+        lines = OrderFacts(spark, str(tmp_path / "product_summary")).read()
+        untouched, touched = re.split(r"\n   [:+]- ", plan_of(lines, "simple"))[1:3]
+    assert "Exchange" not in untouched and "Exchange" in touched
+    assert shown(summary.read()) == shown(product_summary(lines, dim_products(lines)))
+
+
+def orders_in(file) -> list[int]:
+    return parquet.ParquetFile(file).read(["order_num"])["order_num"].to_pylist()
