@@ -1,8 +1,8 @@
 """Write a masked copy of the business's data that can be handed to outsiders."""
 
-import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import text_key
 from tallyhouse.operators.customers import is_guest
+from tallyhouse.operators.marts import customer_totals, ltv_bucket_sql
 from tallyhouse.operators.revenue import masked_revenue
 from tallyhouse.parallel import run_all
 from tallyhouse.privacy.customers import PERSONAL_COLUMNS, pseudonymize, randomize_locations
+from tallyhouse.privacy.demographics import generalize_demographics, require_k_anonymity
 from tallyhouse.privacy.figures import perturb_measures
 from tallyhouse.privacy.labels import mask_revenue_types
 from tallyhouse.privacy.phrases import MASK, TermMasker
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import BRONZE, CAMPAIGN_COUNTERS, INT, MONEY
-from tallyhouse.sources.versions import Versions
-
-logger = logging.getLogger(__name__)
+from tallyhouse.sources.scratch import spill, staged
+from tallyhouse.sources.tables import Table
 
 # The data sets of an export, each with the column that dates its rows.
 DATA_SETS = {
@@ -30,14 +32,14 @@ DATA_SETS = {
     "instagram_data": "instagram_date",
 }
 
-# All the text that is carried over from the raw tables, as (data set, column). Listed terms are
-# masked in the labels. Ids must stay as they are, so a term in one is only warned about.
+# Listed terms are masked in these labels, given as (data set, column).
 LABELS = (
     ("order_details", "cust_status"),
     ("email_campaigns", "email_audience"),
     ("email_campaigns", "send_weekday"),
 )
-IDS = (("order_details", "prod_sku"), ("email_campaigns", "unique_id"))
+# Ids must stay as they are, so a listed term in one can only be refused or accepted.
+IDS = ("prod_sku", "unique_id")
 
 
 class LeakFound(RuntimeError):
@@ -45,24 +47,32 @@ class LeakFound(RuntimeError):
 
 
 def export_masked(
-    raw: Mapping[str, DataFrame], terms: DataFrame, places: DataFrame, target: str, salt: str
-) -> str:
-    """Write the five masked data sets and return their folder, which is the one to share.
+    raw: Mapping[str, DataFrame],
+    terms: DataFrame,
+    places: DataFrame,
+    target: str,
+    salt: str,
+    accept_terms_in_ids: bool = False,
+    write: Callable[[DataFrame, str], None] | None = None,
+) -> None:
+    """Write the five masked data sets as `<target>/<data set>`, without the salt or any mapping.
 
-    The folder is a new one under `target`. It takes the place of the earlier export only after
-    the written files have been searched for leaks. Neither the salt nor any mapping is written.
+    They are first written to the shared folder and searched for leaks; `target` is touched only if
+    there are none. It never holds two exports. This function deletes nothing there, so it refuses a
+    target that has an earlier one. To replace that, pass a `write(rows, path)` that overwrites.
     """
     spark, masker = terms.sparkSession, TermMasker(terms)
-    masked = masked_data_sets(raw, masker, places, salt)
-    with Versions(spark, target).draft() as export:
+    folder = Folder(spark, target)
+    if write is None and any(map(folder.has, DATA_SETS)):
+        raise FileExistsError(f"{target} holds an earlier export; remove it or name another target")
+    write = write or (lambda rows, path: rows.write.parquet(path))
 
-        def write(name: str) -> DataFrame:
-            masked[name].write.parquet(f"{export.path}/{name}")
-            return spark.read.schema(masked[name].schema).parquet(f"{export.path}/{name}")
-
-        written = dict(zip(masked, run_all(spark, write, masked), strict=True))
-        require_no_leaks(written, raw["order_details"], masker)
-    return export.path
+    masked = masked_data_sets(raw, masker, places, salt)
+    with ExitStack() as scratch:
+        drafts = run_all(spark, lambda rows: scratch.enter_context(staged(rows)), masked.values())
+        written = dict(zip(masked, drafts, strict=True))
+        require_no_leaks(written, raw["order_details"], masker, accept_terms_in_ids)
+        run_all(spark, lambda name: write(written[name], folder / name), written)
 
 
 def masked_data_sets(
@@ -87,14 +97,13 @@ def masked_data_sets(
 
 
 def require_no_leaks(
-    written: Mapping[str, DataFrame], true_orders: DataFrame, masker: TermMasker
+    written: Mapping[str, DataFrame],
+    true_orders: DataFrame,
+    masker: TermMasker,
+    accept_terms_in_ids: bool = False,
 ) -> None:
-    """Raise if the export has a true name or email, or a listed term outside its ids."""
-    texts = [
-        written[name].select(F.col(column).alias("value"), F.lit(kind).alias("kind"))
-        for kind, columns in (("label", LABELS), ("id", IDS))
-        for name, column in columns
-    ]
+    """Raise if the export has a true name or email, or a listed term in any text but a placeholder."""
+    texts = list(map(_texts, written.values()))
     between_masks = F.explode(F.split("value", rf"\Q{MASK}\E"))
     pieces = reduce(DataFrame.union, texts).distinct().withColumn("value", between_masks)
     terms = masker.mask(pieces, "value").where(F.col("replacements") > 0)
@@ -106,16 +115,29 @@ def require_no_leaks(
         raise LeakFound(f"{found['person']} true names or emails were written")
     if found["label"]:
         raise LeakFound(f"{found['label']} texts with listed terms were written")
-    if found["id"]:
-        logger.warning("%d SKUs or campaign ids in the export hold a listed term", found["id"])
+    if found["id"] and not accept_terms_in_ids:
+        raise LeakFound(f"{found['id']} SKUs or campaign ids hold listed terms")
 
 
-def latest_export(spark: SparkSession, target: str) -> str:
-    """The folder of the newest export under `target` that passed its checks."""
-    current = Versions(spark, target).current()
-    if not current:
-        raise FileNotFoundError(f"there is no export under {target}")
-    return current[0].path
+def release_demographics(
+    customers: DataFrame, lines: DataFrame, target: str, k: int = 5
+) -> DataFrame:
+    """Store the customers' coarsened demographics and value bucket as the table `target`.
+
+    The table has no cust_num and no withheld customers, and takes the place of an earlier release
+    only after the written rows have shown that every group has `k` or more. The rows returned, one
+    for every cust_num, are for checking and not for sharing.
+    """
+    bucket = F.when(F.isnotnull("detail_level"), F.expr(ltv_bucket_sql("cust_total_spend")))
+    general = generalize_demographics(customers, k)
+    rows = general.join(customer_totals(lines), "cust_num", "left")
+    rows = spill(rows.select(*general.columns, bucket.alias("cust_ltv_bucket")))
+    public = rows.where(F.isnotnull("detail_level")).drop("cust_num")
+    # Sorted, since the order in which rows were joined would betray their cust_num.
+    Table(rows.sparkSession, target, public.schema).replace(
+        public.orderBy(*public.columns), verify=lambda written: require_k_anonymity(written, k)
+    )
+    return rows
 
 
 def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +159,17 @@ def _columns(feed: str, kind: object) -> list[str]:
     return [field.name for field in BRONZE[feed] if field.dataType == kind]
 
 
+def _texts(rows: DataFrame) -> DataFrame:
+    """Each text of a data set that is no placeholder, with its kind: id or label."""
+    names = [name for name, kind in rows.dtypes if kind == "string"]
+    labels = [F.col(name) for name in names if name not in (*IDS, *PERSONAL_COLUMNS)]
+    labels += [F.when(is_guest(F.col(name)), F.col(name)) for name in names if name in PERSONAL_COLUMNS]
+    kinds = {"label": labels, "id": [F.col(name) for name in names if name in IDS]}
+    pairs = [F.struct(value, F.lit(kind)) for kind, values in kinds.items() for value in values]
+    pair = "struct<value: string, kind: string>"
+    return rows.select(F.inline(F.array(*(one.cast(pair) for one in pairs)).cast(f"array<{pair}>")))
+
+
 def _personal_values(orders: DataFrame) -> DataFrame:
     first, last, email = (F.col(name) for name in PERSONAL_COLUMNS)
     values = F.explode(F.array(F.when(~is_guest(first), first), last, email)).alias("value")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.sharing import export_manifest, export_masked
+from tallyhouse.plans.sharing import export_manifest, export_masked, release_demographics
 from tallyhouse.privacy import customers, figures, labels, payers, risk
 from tallyhouse.privacy.phrases import TermMasker
 from tallyhouse.queries.layers import Layers
@@ -13,12 +13,12 @@ from tallyhouse.sources.scratch import new_scratch_path
 
 def anonymized_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a masked copy of orders, revenue and marketing figures, and return its manifest."""
-    data = Layers(spark, sf_dir)
-    folder = export_masked(
+    data, folder = Layers(spark, sf_dir), new_scratch_path(spark, "export")
+    export_masked(
         data.raw_feeds(),
         terms=data.raw("sensitive_terms"),
         places=data.raw("location_pool"),
-        target=new_scratch_path(spark, "export"),
+        target=folder,
         salt=masking_salt(spark),
     )
     return export_manifest(spark, folder)
@@ -54,6 +54,12 @@ def scrub_payer_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     return payers.scrub_payer_names(bank, masking_salt(spark))
 
 
+def scrub_transfer_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same for the account that pays people, whose memos are full of names."""
+    transfers = Layers(spark, sf_dir).raw("bank_transfers")
+    return payers.scrub_payer_names(transfers, masking_salt(spark))
+
+
 def mask_revenue_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue under neutral type labels, without description or channel."""
     return labels.mask_revenue_types(Layers(spark, sf_dir).silver("revenue"))
@@ -89,6 +95,12 @@ def perturb_campaign_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def generalize_customer_demographics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Release each customer's birth years and place, coarsened until five or more share them."""
+    data, target = Layers(spark, sf_dir), new_scratch_path(spark, "demographics")
+    return release_demographics(data.silver("dim_customers"), data.silver("order_details"), target)
+
+
 def reidentification_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many customers their birth date and address alone would give away."""
     return risk.reidentification_risk(Layers(spark, sf_dir).silver("dim_customers"))

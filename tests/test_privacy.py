@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -16,7 +17,9 @@ from tallyhouse.privacy.labels import mask_revenue_types
 from tallyhouse.privacy.payers import scrub_payer_names
 from tallyhouse.privacy.phrases import MASK, TermMasker
 from tallyhouse.queries import privacy, silver
+from tallyhouse.queries.settings import SALT_SETTING, SALT_VARIABLE
 from tallyhouse.queries.specs import spec_sql
+from tallyhouse.session import configured
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.schemas import CLEANED
 from tests.support import assert_matches_sql, duck, grid, in_order, shown
@@ -157,6 +160,25 @@ def test_terms_are_masked_as_by_hand(spark, max_pattern_terms):
     assert shown(masker.mask(bank, "bank_memo"), "bank_memo replacements") == expected
 
 
+def test_both_routes_fold_every_cased_letter_alike(spark):
+    cased = [c for c in map(chr, range(0x20000)) if c.lower() != c.upper()]
+    terms = grid(spark, "sensitive_terms", "term_text", *zip(c for c in cased if c.islower()))
+    bank = grid(spark, "bank_transactions", "bank_amount bank_memo", *enumerate(cased))
+    joined, matched = (shown(TermMasker(terms, most).mask(bank, "bank_memo")) for most in (0, 9999))
+    assert joined == matched
+
+    terms = grid(spark, "sensitive_terms", "term_text", ("µ-Brut",), ("ϑς",))
+    bank = grid(spark, "bank_transactions", "bank_memo", ("µ-Brut ϑς".upper(),))
+    for most in (0, 9999):
+        assert shown(TermMasker(terms, most).mask(bank, "bank_memo"), "replacements") == [(2,)]
+
+
+def test_masking_without_a_salt_is_refused(spark, tiny, monkeypatch):
+    monkeypatch.delenv(SALT_VARIABLE, raising=False)
+    with configured(spark, {SALT_SETTING: ""}), pytest.raises(ValueError, match="secret salt"):
+        privacy.pseudonymize_customers(spark, tiny)
+
+
 def test_a_type_mapping_must_be_one_to_one_and_complete(spark):
     revenue = grid(spark, CLEANED["revenue"], "revenue_type", ("Retail",), (None,))
     assert shown(mask_revenue_types(revenue, {"Retail": "X"}), "masked_type") == [(None,), ("X",)]
@@ -203,6 +225,42 @@ def test_a_payer_has_one_placeholder_in_descriptions_and_memos(spark):
     assert labels_of(scrubbed) == labels_of(bank)
 
 
+def test_every_name_has_its_own_placeholder_and_other_words_stay(spark):
+    lines = {
+        ("PMT FROM ANN LEE FOR WINE", "thanks Ann Lee."): ("PMT FROM #0 FOR WINE", "thanks #0."),
+        ("PMT FROM JO KIM 12 PAYMENT TO BOB RAY", "Bob  Ray, Jo Kim"): (
+            "PMT FROM #1 12 PAYMENT TO #2",
+            "#2, #1",
+        ),
+        ("DEPOSIT", "refund to Maria Lopez, wine"): ("DEPOSIT", "refund to #3, wine"),
+        ("TRANSFER FROM SAVINGS", "from  savings"): ("TRANSFER FROM SAVINGS", "from  savings"),
+        ("PMT TO AL WU AND J.R. DE VOS", "Payment from Venmo"): (
+            "PMT TO #4 AND #5",
+            "Payment from Venmo",
+        ),
+        ("ZELLE  INSTANT  PMT  FROM  ANN  LEE", None): ("ZELLE  INSTANT  PMT  FROM  #0", None),
+    }
+    columns = "bank_amount bank_transaction bank_transaction_name bank_memo"
+    credits = ((amount, "CREDIT", *line) for amount, line in enumerate(lines))
+    bank = grid(spark, "bank_transactions", columns, *credits)
+    scrubbed, numbers = scrub_payer_names(bank, SALT), {}
+
+    def numbered(text: str | None) -> str | None:
+        return text and re.sub(r"PAYER-\w+", lambda m: f"#{numbers.setdefault(m[0], len(numbers))}", text)
+
+    assert [tuple(map(numbered, row[2:])) for row in shown(scrubbed, columns)] == [*lines.values()]
+    assert labels_of(scrubbed) == labels_of(bank)
+
+
+def test_no_person_of_a_transfer_stays_in_any_memo(spark, small):
+    transfers, scrubbed = read_input(spark, small, "bank_transfers"), privacy.scrub_transfer_names(spark, small)
+    assert labels_of(scrubbed) == labels_of(transfers)
+    descriptions = "\n".join(filter(None, (row.bank_transaction_name for row in transfers.collect())))
+    people = set(re.findall(r"PMT FROM (?!CUSTOMER)([^\W\d]+ [^\W\d]+)$", descriptions, re.MULTILINE))
+    left = str(shown(scrubbed, "bank_transaction_name bank_memo")).upper()
+    assert len(people) > 100 and not [name for name in people if name in left]
+
+
 def test_scrubbing_leaves_no_rare_word_and_changes_no_label(spark, small):
     bank = read_input(spark, small, "bank_transactions")
     scrubbed = privacy.scrub_payer_names(spark, small)

@@ -5,11 +5,12 @@ import pytest
 
 from tallyhouse.plans import sharing
 from tallyhouse.plans.sharing import DATA_SETS, LeakFound, export_manifest, export_masked
+from tallyhouse.privacy.demographics import require_k_anonymity
 from tallyhouse.privacy.phrases import MASK, TermMasker
 from tallyhouse.queries.specs import spec_sql
 from tallyhouse.sources.inputs import read_input, read_raw_tables
-from tallyhouse.sources.schemas import FEEDS
-from tests.support import assert_matches_sql, grid, in_order, table
+from tallyhouse.sources.schemas import CLEANED, FEEDS
+from tests.support import assert_matches_sql, grid, in_order, shown, table
 
 SALT = "made-up salt"
 
@@ -21,9 +22,10 @@ def terms(spark):
 
 @pytest.fixture
 def export(spark, tiny, terms, tmp_path):
-    def run(salt: str = SALT) -> str:
-        places = read_input(spark, tiny, "location_pool")
-        return export_masked(read_raw_tables(spark, tiny), terms, places, str(tmp_path), salt)
+    def run(terms=terms, **options) -> str:
+        raw, places = read_raw_tables(spark, tiny), read_input(spark, tiny, "location_pool")
+        export_masked(raw, terms, places, str(tmp_path), SALT, **options)
+        return str(tmp_path)
 
     return run
 
@@ -57,15 +59,20 @@ def test_an_export_is_whole_masked_and_repeatable(spark, tiny, export, tmp_path)
     assert not [text for text in texts if SALT in text or "lodge" in text.lower()]
     assert "Retail" not in texts
 
-    second = export()
-    assert sharing.latest_export(spark, str(tmp_path)) == second != first
+    with pytest.raises(FileExistsError, match="earlier export"):
+        export()
+    earlier_files = set(tmp_path.glob("*/*.parquet"))
+    second = export(write=lambda rows, path: rows.write.parquet(path, mode="overwrite"))
+    assert {folder.name for folder in tmp_path.iterdir()} == set(DATA_SETS)
+    assert not earlier_files & set(tmp_path.glob("*/*.parquet"))
     assert contents(second) == written
 
 
 def test_empty_and_repeated_rows_are_exported_as_they_are(spark, tiny, terms, tmp_path):
     raw = {feed: table(spark, feed, {}, {}) for feed in FEEDS}
     places = read_input(spark, tiny, "location_pool")
-    written = contents(export_masked(raw, terms, places, str(tmp_path), SALT))
+    export_masked(raw, terms, places, str(tmp_path), SALT)
+    written = contents(str(tmp_path))
     assert written.pop("revenue") == []
     for rows in written.values():
         assert [set(row) for row in rows] == [{None}, {None}]
@@ -84,10 +91,44 @@ def test_a_listed_term_is_a_leak(spark, tiny, terms):
         sharing.require_no_leaks(raw, raw["order_details"].limit(0), TermMasker(terms))
 
 
-def test_terms_are_masked_in_statuses_and_warned_about_in_ids(spark, tiny, caplog):
-    raw, places = read_raw_tables(spark, tiny), read_input(spark, tiny, "location_pool")
-    masker = TermMasker(grid(spark, "sensitive_terms", "term_text", ("club",), ("red-",)))
-    masked = sharing.masked_data_sets(raw, masker, places, SALT)
-    sharing.require_no_leaks(masked, raw["order_details"], masker)
-    assert not masked["order_details"].where(f"cust_status = '{MASK}Member'").isEmpty()
-    assert "hold a listed term" in caplog.text
+@pytest.mark.parametrize("term", ["red-", "spring24", "oakvale"], ids=["SKU", "campaign", "city"])
+def test_a_listed_term_in_an_id_or_a_place_stops_the_export(spark, tmp_path, term):
+    raw = {feed: table(spark, feed) for feed in FEEDS}
+    line = {"cust_num": 1, "prod_sku": "RED-1", "cust_status": "ClubMember"}
+    raw["order_details"] = table(spark, "order_details", line)
+    raw["email_campaigns"] = table(spark, "email_campaigns", {"unique_id": "Spring24"})
+    places = grid(spark, "location_pool", "place_id place_city", (1, "Oakvale"))
+    terms = grid(spark, "sensitive_terms", "term_text", ("club",), (term,))
+    with pytest.raises(LeakFound, match="listed terms"):
+        export_masked(raw, terms, places, str(tmp_path), SALT, accept_terms_in_ids=term == "oakvale")
+    assert not list(tmp_path.iterdir())
+
+    if term == "red-":
+        export_masked(raw, terms, places, str(tmp_path), SALT, accept_terms_in_ids=True)
+        assert {"RED-1", f"{MASK}Member"} <= set(*contents(str(tmp_path))["order_details"])
+
+
+def test_demographics_are_coarsened_only_as_far_as_needed(spark, tmp_path):
+    people = [
+        *[("1970-01-01", "xa", "Ély "), ("1970-12-31", "XA", "ély")],
+        *[("1971-01-01", "XA", "Ély"), ("1979-01-01", "XA", "Ély")],
+        *[("1970-01-01", "XA", "Ely"), ("1975-01-01", "XA", None)],
+        *[(None, "XA", "Ély"), (None, "XB", "Ély")],
+        ("1980-01-01", "XA", "Ély"),
+    ]
+    columns = "cust_num cust_birth_date cust_state cust_city"
+    numbered = ((number, *person) for number, person in enumerate(people))
+    customers = grid(spark, CLEANED["dim_customers"], columns, *numbered)
+    lines = grid(spark, "order_details", "cust_num order_total", (0, 1000), (8, 1000))
+    checked = shown(sharing.release_demographics(customers, lines, str(tmp_path), k=2))
+    assert [row[1:] for row in checked[::2]] == [
+        (1, 1970, 1970, "XA", "ÉLY", 2, "High Value"),
+        (2, 1970, 1979, "XA", "ÉLY", 2, "No Spend"),
+        (3, 1970, 1979, "XA", None, 2, "No Spend"),
+        (4, None, None, None, None, 2, "No Spend"),
+        (None,) * 7,
+    ]
+    released = spark.read.parquet(*map(str, tmp_path.iterdir()))
+    assert shown(released) == in_order(row[1:] for row in checked[:8])
+    with pytest.raises(ValueError, match="4 released groups"):
+        require_k_anonymity(released, 3)
