@@ -9,19 +9,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import utc_now
 from tallyhouse.plans.batch import BatchFailed, load_log, open_batch
 from tallyhouse.plans.bronze import load_bronze
 from tallyhouse.plans.gold import attach_catalog, publish_gold
 from tallyhouse.plans.incremental import CustomerDimension, OrderFacts, ProductSummary
 from tallyhouse.plans.quality import run_quality_checks
 from tallyhouse.plans.refresh import refresh_warehouse
-from tallyhouse.plans.sharing import export_manifest, export_masked
-from tallyhouse.plans.silver import load_silver
+from tallyhouse.plans.reporting import refresh_report, report_manifest
+from tallyhouse.plans.sharing import LeakFound, export_manifest, export_masked, release_demographics
+from tallyhouse.plans.silver import load_calendar, load_silver
+from tallyhouse.plans.star import SalesStar
 from tallyhouse.queries.layers import Layers
 from tallyhouse.queries.listing import all_queries
 from tallyhouse.queries.settings import AS_OF_SETTING, SALT_SETTING
 from tallyhouse.session import build_session
+from tallyhouse.sources.deliveries import read_event_list
 from tallyhouse.sources.inputs import read_input, stream_input
+from tallyhouse.sources.versions import Versions
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.ingest import FeedIngest
@@ -55,7 +60,14 @@ def bronze(spark: SparkSession, args: argparse.Namespace) -> None:
 def silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the cleaned tables from the raw ones."""
     with open_batch(_warehouse(spark, args), args.batch_id) as batch:
-        load_silver(batch, salt=args.salt)
+        for path in load_silver(batch, salt=args.salt):
+            print("still holds true amounts:", path)
+
+
+def calendar(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reload the special events from a folder's event list, and the date dimension."""
+    with open_batch(_warehouse(spark, args), args.batch_id) as batch:
+        load_calendar(batch, read_event_list(spark, args.source))
 
 
 def gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,6 +84,18 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if results.where("status IN ('fail', 'error')").isEmpty() else 1
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh the data sets of the business report, and print their folder."""
+    folder = refresh_report(_warehouse(spark, args), args.target, args.as_of or utc_now())
+    report_manifest(spark, args.target).show(truncate=False)
+    print(folder)
+
+
+def star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the sales star from the raw order lines."""
+    print("facts:", SalesStar(spark, args.target).load(Layers(spark, args.inputs).raw("order_details")))
+
+
 def log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the load log, newest first."""
     _deliver(load_log(_warehouse(spark, args)).orderBy("finished_at", ascending=False), args)
@@ -93,9 +117,15 @@ def share(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a masked copy of the input tables."""
     data = Layers(spark, args.inputs)
     terms, places = data.raw("sensitive_terms"), data.raw("location_pool")
-    folder = export_masked(data.raw_feeds(), terms, places, args.target, args.salt)
-    export_manifest(spark, folder).show(truncate=False)
-    print(folder)
+    export_masked(data.raw_feeds(), terms, places, args.target, args.salt, args.accept_terms_in_ids)
+    export_manifest(spark, args.target).show(truncate=False)
+
+
+def demographics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release customer demographics that single out nobody, and print their folder."""
+    data = Layers(spark, args.inputs)
+    release_demographics(data.silver("dim_customers"), data.silver("order_details"), args.target)
+    print(Versions(spark, args.target).latest())
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,12 +159,16 @@ COMMANDS: dict[Command, str] = {
     refresh: "source warehouse --prefix --as-of --salt-file --batch-id",
     bronze: "source warehouse --prefix --batch-id",
     silver: "warehouse --prefix --salt-file --batch-id",
+    calendar: "source warehouse --prefix --batch-id",
     gold: "warehouse --prefix --as-of",
     check: "warehouse --prefix",
+    report: "warehouse target --as-of",
+    star: "inputs target",
     log: "warehouse --rows --output",
     sql: "warehouse statement --prefix --rows --output",
     superseded: "warehouse",
-    share: "inputs target salt",
+    share: "inputs target salt --accept-terms-in-ids",
+    demographics: "inputs target",
     follow: "table inputs target",
     stream: "job inputs target --every --files-per-batch",
     query: "name inputs --as-of --salt-file --rows --output",
@@ -149,7 +183,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.command(build_session(), args) or 0
     except BatchFailed as failure:
         print(f"{failure}: {failure.__cause__}", file=sys.stderr)
-        return 1
+    except (FileNotFoundError, FileExistsError, LeakFound) as refusal:
+        print(refusal, file=sys.stderr)
+    return 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -168,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of": dict(type=datetime.fromisoformat, help="judge age and recency at this time"),
         "--salt-file": dict(salt_file, dest="salt", help="mask with the salt in this file"),
         "--batch-id": dict(help="name of the batch; give a failed one's to resume it"),
+        "--accept-terms-in-ids": dict(action="store_true", help="share ids with listed terms"),
         "--every": dict(help="keep running, with a batch every so often, such as '1 minute'"),
         "--files-per-batch": dict(type=int),
         "--rows": dict(type=int, default=20, help="how many rows to print"),

@@ -4,13 +4,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.exports import surviving_lines
 from tallyhouse.plans.gold import VIEW_SOURCES, publish_gold
 from tallyhouse.plans.refresh import control_totals, refresh_warehouse
-from tallyhouse.plans.silver import load_silver, recipes
+from tallyhouse.plans.reporting import refresh_report, report_manifest
+from tallyhouse.plans.silver import load_calendar, load_silver, recipes
+from tallyhouse.plans.star import SalesStar
 from tallyhouse.queries.layers import Layers, scratch_batch, scratch_warehouse
 from tallyhouse.queries.settings import as_of
-from tallyhouse.sources.inputs import read_raw_tables
+from tallyhouse.sources.deliveries import read_event_list
+from tallyhouse.sources.inputs import read_input, read_raw_tables
 from tallyhouse.sources.schemas import BRONZE, SILVER
+from tallyhouse.sources.scratch import new_scratch_path
 
 # The column that holds the money of each table and view, or None.
 AMOUNTS = {
@@ -46,6 +51,28 @@ def gold_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     return totals.drop("layer").withColumnRenamed("table_name", "view_name")
 
 
+def report_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the silver layer, store the report's seventeen data sets, and return their manifest."""
+    with scratch_batch(spark) as batch:
+        load_silver(batch, read_raw_tables(spark, sf_dir))
+        load_calendar(batch, read_event_list(spark, sf_dir))
+    target = new_scratch_path(spark, "report")
+    refresh_report(batch.warehouse, target, as_of(spark))
+    return report_manifest(spark, target)
+
+
+def gold_sales_star(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the sales star before and after the exports; return its facts with their members."""
+    orders, exports = (read_input(spark, sf_dir, n) for n in ("order_details", "order_exports"))
+    star = SalesStar(spark, new_scratch_path(spark, "star"))
+    star.load(orders)
+    star.load(surviving_lines(orders, exports))
+    return star.read().select(
+        *("order_num", "order_date", "customer_key", "product_key", "quantity", "order_total"),
+        *("cust_num", "cust_status", "prod_sku", "prod_retail_price"),
+    )
+
+
 def gold_revenue_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue per day and type; also becomes the session's view vw_revenue_daily."""
     return _as_session_view(Layers(spark, sf_dir).revenue_daily(), "vw_revenue_daily")

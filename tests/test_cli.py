@@ -1,7 +1,9 @@
 import pytest
 
 from tallyhouse.cli import main
-from tests.support import write_delivery
+from tallyhouse.queries.gold import AMOUNTS
+from tallyhouse.sources.schemas import LOAD_TIME
+from tests.support import shown, write_delivery
 
 
 @pytest.fixture
@@ -14,7 +16,7 @@ def run(spark, capsys):
     return run
 
 
-def test_the_layers_can_be_loaded_one_by_one_and_queried(run, tmp_path):
+def test_the_layers_can_be_loaded_one_by_one_and_queried(run, spark, tmp_path):
     inbox, root, salt = tmp_path / "inbox", tmp_path / "a warehouse", tmp_path / "salt"
     warehouse = (root, "--prefix", "cli_")
     inbox.mkdir()
@@ -23,8 +25,16 @@ def test_the_layers_can_be_loaded_one_by_one_and_queried(run, tmp_path):
     write_delivery(inbox)
     salt.write_text("made-up salt\n")
     run("bronze", inbox, *warehouse, "--batch-id", "monday")
+    assert "error" in run("check", *warehouse, status=1)
     run("silver", *warehouse)
+    assert "dim_date has never been loaded" in run("report", root, tmp_path / "report", status=1)
+    run("calendar", inbox, *warehouse)
     run("gold", *warehouse, "--as-of", "2024-06-01")
+    run("refresh", inbox, tmp_path / "whole", "--prefix", "cli_whole_", "--as-of", "2024-06-01")
+    for relation in (f"{layer}.{name}" for layer in AMOUNTS for name in AMOUNTS[layer]):
+        one_by_one, at_once = (spark.table(f"{p}{relation}") for p in ("cli_", "cli_whole_"))
+        assert shown(one_by_one.drop(LOAD_TIME)) == shown(at_once.drop(LOAD_TIME)) != []
+    assert "Jam, Jazz" in run("query", "special_event_revenue", root)
     assert "Active" in run("sql", *warehouse, "SELECT * FROM cli_gold.vw_cust_summary")
     assert "30.01" in run("sql", *warehouse, "SELECT * FROM cli_gold.vw_revenue_daily")
     assert "fail" not in run("check", *warehouse)

@@ -1,5 +1,7 @@
 """The batch jobs from CSV files to views. The delivery and the faults are made up."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from tallyhouse.plans.bronze import load_bronze
 from tallyhouse.plans.gold import attach_catalog, publish_gold
 from tallyhouse.plans.quality import read_findings, run_quality_checks
 from tallyhouse.plans.refresh import refresh_warehouse
+from tallyhouse.plans.reporting import refresh_report
 from tallyhouse.plans.silver import load_silver, recipes
 from tallyhouse.queries.layers import scratch_warehouse
+from tallyhouse.queries.revenue import special_event_revenue
+from tallyhouse.reports import products
 from tallyhouse.sources.inputs import read_raw_tables
-from tallyhouse.sources.schemas import LOAD_TIME, SILVER
+from tallyhouse.sources.schemas import FEEDS, LOAD_TIME, SILVER
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, grid, shown, table, write_delivery
 
@@ -33,7 +38,7 @@ def steps_of(warehouse, attempt: int, columns: str) -> list[tuple]:
     return [row[1:] for row in shown(steps, f"step_no {columns}")]
 
 
-def test_a_stopped_refresh_is_finished_without_redoing_work(spark, warehouse, tmp_path):
+def test_a_stopped_refresh_is_finished_without_redoing_work(spark, warehouse, tmp_path, monkeypatch):
     write_delivery(tmp_path, without="special_events_calendar.csv")
     with pytest.raises(BatchFailed) as failure:
         refresh_warehouse(str(tmp_path), warehouse)
@@ -55,6 +60,14 @@ def test_a_stopped_refresh_is_finished_without_redoing_work(spark, warehouse, tm
     assert warehouse.read("silver", "dim_date").where("special_event = 'Jam, Jazz'").count() == 2
     assert warehouse.read("audit", "quality_results").count() == 11
 
+    report, noon = str(tmp_path / "report"), datetime(2024, 6, 1, 12)
+    first = refresh_report(warehouse, report, noon)
+    fault = F.raise_error("made-up fault").cast("int").alias("sales_rank")
+    monkeypatch.setattr(products, "top_products", lambda summary: summary.select(fault))
+    with pytest.raises(Exception, match="made-up fault"):
+        refresh_report(warehouse, report, noon)
+    assert [f"file:{folder}" for folder in (tmp_path / "report").iterdir()] == [first]
+
     elsewhere = Warehouse(spark, warehouse.folder.path, prefix=f"{warehouse.prefix}copy_")
     attach_catalog(elsewhere)
     assert shown(elsewhere.read("gold", "vw_cust_summary")) == shown(summary)
@@ -71,6 +84,37 @@ def test_loading_a_feed_again_doubles_nothing_and_spares_the_others(warehouse, t
         assert shown(warehouse.read("audit", "feed_files"), "loaded_rows") == [(1,), (3,)]
 
 
+@pytest.mark.parametrize("leaves_a_folder", [False, True])
+def test_an_absent_feed_stops_the_load_and_keeps_its_rows(warehouse, tmp_path, leaves_a_folder):
+    write_delivery(tmp_path)
+    with open_batch(warehouse) as batch:
+        load_bronze(batch, str(tmp_path))
+
+    later = tmp_path / "later"
+    (later / "order_details" if leaves_a_folder else later).mkdir(parents=True)
+    for feed in FEEDS.keys() - {"order_details"}:
+        (later / f"{feed}.csv").write_text("only a header\n")
+    with pytest.raises(BatchFailed, match="bronze.order_details"), open_batch(warehouse) as batch:
+        load_bronze(batch, str(later))
+    assert [warehouse.read("bronze", feed).count() for feed in FEEDS] == [0, 2, 1, 1, 1]
+    assert shown(warehouse.read("audit", "feed_files"), "loaded_rows") == [*zip([0, 1, 1, 1, 2])]
+
+    (later / "order_details.csv").write_text("only a header\n")
+    with open_batch(warehouse, batch.batch_id) as batch:
+        load_bronze(batch, str(later))
+    assert steps_of(warehouse, 2, "status row_count")[2:] == [("kept", 0)] + [("loaded", 0)] * 4
+    assert shown(warehouse.read("audit", "feed_files"), "loaded_rows") == [(0,)] * 5
+
+
+def test_nothing_passes_on_tables_that_were_never_loaded(spark, warehouse):
+    with open_batch(warehouse) as batch:
+        load_silver(batch, bank_lines(spark, 1), ["revenue"])
+        statuses = dict(shown(run_quality_checks(batch), "check_name status"))
+    assert all((statuses[c.name] == "error") == (c.table != "revenue") for c in STANDARD_CHECKS)
+    with pytest.raises(FileNotFoundError, match="silver.dim_date"):
+        special_event_revenue(spark, warehouse.folder.path)
+
+
 def test_a_failed_step_stops_the_batch_and_a_restart_completes_it(spark, warehouse, tiny):
     raw = read_raw_tables(spark, tiny)
     with open_batch(warehouse) as batch:
@@ -79,8 +123,9 @@ def test_a_failed_step_stops_the_batch_and_a_restart_completes_it(spark, warehou
     faulty = raw | {"bank_transactions": raw["bank_transactions"].withColumn("bank_amount", fault)}
 
     with pytest.raises(BatchFailed, match="silver.revenue") as failure:
-        with open_batch(warehouse, parallelism=1) as batch:
+        with open_batch(warehouse) as batch:
             load_silver(batch, faulty)
+    assert not any(warehouse.table("silver", name).exists() for name in list(recipes())[4:])
     log = load_log(warehouse).where((F.col("batch_id") == batch.batch_id) & F.isnotnull("step_no"))
     entries = shown(log, "step_no status row_count error_message")
     assert [entry[1] for entry in entries] == ["loaded"] * 3 + ["failed"] + ["skipped"] * 3
@@ -120,6 +165,15 @@ def test_a_masked_load_stores_no_true_amount(spark, warehouse):
     assert 1.5 < files.agg(F.sum("transaction_amount")).first()[0] / sum(amounts) < 2.5
 
 
+def test_a_masked_load_names_the_versions_that_hold_true_amounts(spark, warehouse):
+    exposed = []
+    for salt in ("made-up salt", None, "made-up salt"):
+        with open_batch(warehouse) as batch:
+            exposed += load_silver(batch, bank_lines(spark, 1000), ["revenue"], salt)
+    assert len(exposed) == 1
+    assert shown(spark.read.parquet(*exposed), "transaction_amount") == [("1000.00",)]
+
+
 def test_every_check_fires_keeps_its_rows_and_outlasts_a_broken_one(spark, warehouse):
     dirty = {
         "dim_customers": [{"data_quality_flag": "Complete"}, {"data_quality_flag": "Incomplete"}],
