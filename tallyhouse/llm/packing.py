@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.columns import whole_row
-from tallyhouse.llm.hot_keys import with_total_before
 from tallyhouse.llm.packing_plan import Layout, plan_packing
+from tallyhouse.operators.hot_keys import with_total_before
 from tallyhouse.sources.inputs import local_rows
 from tallyhouse.sources.scratch import spill
 

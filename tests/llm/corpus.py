@@ -10,10 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.scratch import BROADCAST_ROWS_SETTING
-from tests.support import assert_same_rows, grid
-
-NO_BROADCASTS = {BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import assert_same_rows, grid, plan_of
 
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", " ", "a\x00b ﻿🍇 İß é", "12 + 34"]
 
@@ -61,4 +58,4 @@ def assert_matches_sql(rows: DataFrame, sql: str, **tables: DataFrame) -> None:
 
 
 def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().sparkPlan().toString()))
+    return bool(re.search("Python|Pandas|Arrow", plan_of(rows, "simple")))

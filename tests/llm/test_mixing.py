@@ -6,17 +6,8 @@ import pytest
 from tallyhouse.llm.mixing import Mixture, Recipe
 from tallyhouse.llm.queries import source_mix
 from tallyhouse.session import configured
-from tests.llm.corpus import (
-    NO_BROADCASTS,
-    ODD_TEXTS,
-    prose,
-    rows_of,
-    runs_python,
-    stored,
-    with_clashes,
-    words,
-)
-from tests.support import shown
+from tests.llm.corpus import ODD_TEXTS, prose, rows_of, runs_python, stored, with_clashes, words
+from tests.support import NO_BROADCASTS, shown
 
 COLUMNS = "doc_id long, source string, text string, n_chars long"
 

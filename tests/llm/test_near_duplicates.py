@@ -12,16 +12,8 @@ from tallyhouse.llm.near_duplicates import (
 from tallyhouse.llm.queries import near_duplicates
 from tallyhouse.llm.sketching import Sketcher
 from tallyhouse.session import configured
-from tests.llm.corpus import (
-    NO_BROADCASTS,
-    ODD_TEXTS,
-    documents,
-    prose,
-    stored,
-    with_clashes,
-    words,
-)
-from tests.support import in_order, shown
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashes, words
+from tests.support import NO_BROADCASTS, in_order, shown
 
 
 def components_by_hand(texts: dict[int, str | None], width: int) -> list[tuple]:

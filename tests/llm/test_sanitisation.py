@@ -10,16 +10,8 @@ import pytest
 from tallyhouse.llm.queries import personal_data_spans
 from tallyhouse.llm.sanitisation import DisclosurePolicy, Sanitiser
 from tallyhouse.session import configured
-from tests.llm.corpus import (
-    NO_BROADCASTS,
-    ODD_TEXTS,
-    documents,
-    prose,
-    runs_python,
-    stored,
-    with_clashes,
-)
-from tests.support import in_order, shown
+from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python, stored, with_clashes
+from tests.support import NO_BROADCASTS, in_order, shown
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",

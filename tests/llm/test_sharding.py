@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 from tallyhouse.llm.queries import document_shards
 from tallyhouse.llm.sharding import assign_shards, equal_value_links, grant_quotas
 from tallyhouse.session import configured
-from tests.llm.corpus import NO_BROADCASTS, ODD_TEXTS, documents, rows_of, stored, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, rows_of, stored, with_clashes
+from tests.support import NO_BROADCASTS
 
 LINKS = "src long, dst long"
 

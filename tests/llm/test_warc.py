@@ -14,8 +14,8 @@ from tallyhouse.llm.warc_format import MalformedArchive, compressed_record, read
 from tallyhouse.llm.warc_pages import archive_pages, archived_pages
 from tallyhouse.llm.warc_source import WarcReader, register_warc
 from tallyhouse.session import configured
-from tests.llm.corpus import NO_BROADCASTS, assert_matches_sql, prose, rows_of, with_clashes
-from tests.support import shown
+from tests.llm.corpus import assert_matches_sql, prose, rows_of, with_clashes
+from tests.support import NO_BROADCASTS, shown
 
 PAGES = "page_id long, url string, html string"
 HTTP = b"Content-Type: application/http;\r\n msgtype=response\r\n"
