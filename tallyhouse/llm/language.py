@@ -95,7 +95,8 @@ def train_language_model(
         totals = defaultdict(lambda: np.zeros(buckets, np.int64))
         for chunk in chunks(batches):
             rows, found, counts = ngrams.count(strings_of(chunk["text"]))
-            for language, start, end in zip(chunk["lang"].to_pylist(), rows, rows[1:], strict=False):
+            labels = chunk["lang"].to_pylist()
+            for language, start, end in zip(labels, rows[:-1], rows[1:], strict=True):
                 np.add.at(totals[numbers[language]], found[start:end], counts[start:end])
         for number, counts in totals.items():
             seen = np.flatnonzero(counts)
@@ -126,7 +127,13 @@ def keep_identified(
     min_score: float = 0.5,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, found with `min_score` or more to be in one of `languages` (or any)."""
+    """The rows, unchanged, found with `min_score` or more to be in one of `languages` (or any).
+
+    A text without a letter always goes. If the model knows no language and none is asked for, it
+    has no grounds to reject any other.
+    """
+    if not model.languages and languages is None:
+        return docs.where(F.col("text").rlike(_LETTER))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     guess = _guess(docs.sparkSession, model, F.col("text"))
     guessed = docs.select(whole_row(docs), F.inline(F.array(guess)))

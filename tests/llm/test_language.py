@@ -66,7 +66,9 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_teach_nothing(spark):
     twins = rows_of(spark, "text string, lang string", [("same", "b"), ("same", "a")])
     docs = documents(spark, ["same"])
     assert shown(identify_languages(docs, train_language_model(twins))) == [(0, "a", 0.5)]
-    assert shown(identify_languages(docs, train_language_model(twins.limit(0)))) == [(0, "und", 0)]
+    untaught = train_language_model(twins.limit(0))
+    assert shown(identify_languages(docs, untaught)) == [(0, "und", 0)]
+    assert shown(keep_identified(documents(spark, ["same", "12", None]), untaught)) == [(0, "same")]
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
