@@ -166,7 +166,8 @@ class _BucketSearch:
     def _trials(self, members: DataFrame, tried: int) -> DataFrame:
         """Pair those outside a bucket's main component with about `tried` of its members."""
         members = members.join(self._outlines, "doc_id")
-        drawn = members.where(F.pmod(F.xxhash64("doc_id"), 1 << 30) / (1 << 30) * F.col("size") < tried)
+        lot = F.pmod(F.xxhash64("doc_id"), 1 << 40) / (1 << 40)
+        drawn = members.where(lot * F.col("size") < tried)
         partner = F.struct("doc_id", "component", "outline").alias("other")
         partners = KeyTable(drawn.select("bucket", "size", partner), "bucket", load="size")
 
@@ -192,7 +193,8 @@ class _BucketSearch:
         the heavily edited ones among near copies.
         """
         percent, shared, own = self._similarity.percent, F.col("shared"), F.col("n_shingles")
-        texts = self._texts.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "semi")
+        ids = lookup_table(members.select("doc_id").distinct())
+        texts = self._texts.join(ids, "doc_id", "semi")
         counts = lookup_table(count_shared_shingles(texts, self._similarity.sketcher))
         enough = 100 * shared >= percent * (own + F.greatest(F.col("fewest") - shared, F.lit(0)))
         return members.join(counts, "doc_id").where(enough).select(*_MEMBER)
@@ -203,8 +205,8 @@ class _BucketSearch:
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, ["text", "other"]):
-                linked = list(map(similarity.holds, utf8_of(chunk["text"]), utf8_of(chunk["other"])))
-                yield chunk.select(["doc_id", "partner"]).append_column("linked", pa.array(linked))
+                linked = map(similarity.holds, utf8_of(chunk["text"]), utf8_of(chunk["other"]))
+                yield chunk.select(["doc_id", "partner"]).append_column("linked", list(linked))
 
         outlined = _with_both(spill(pairs.distinct()), self._outlines, "outline")
         possible = outlined.where(similarity.is_possible(F.col("outline"), F.col("other")))
@@ -213,9 +215,10 @@ class _BucketSearch:
 
 
 def _with_both(pairs: DataFrame, documents: DataFrame, column: str) -> DataFrame:
-    """Pairs with their document's `column`, and as `other` that of their partner, which may be hot."""
+    """Pairs with their document's `column`, and their partner's as `other`."""
     theirs = documents.select(F.col("doc_id").alias("partner"), F.col(column).alias("other"))
-    partners = KeyTable(pairs.groupBy("partner").count().join(theirs, "partner"), "partner", "count")
+    loads = pairs.groupBy("partner").count()
+    partners = KeyTable(loads.join(theirs, "partner"), "partner", load="count")
     joined = partners.join_to(pairs.join(documents, "doc_id"), "doc_id")
     return joined.select("doc_id", "partner", column, "other")
 

@@ -13,7 +13,7 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class Detector:
-    """Finds the leftmost non-overlapping matches of `pattern`, and drops those that are not `valid`.
+    """Finds the leftmost non-overlapping matches of `pattern`, and keeps those that are `valid`.
 
     `clue` is a quicker pattern that every text with a valid match contains. `identity` gives the
     form under which two spellings count as the same entity.

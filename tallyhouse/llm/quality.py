@@ -109,7 +109,8 @@ def quality_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """The ledger with the verdict `kept` and the `policy_version` that gave it."""
-    return ledger.withColumns({"kept": policy.broken() == 0, "policy_version": F.lit(policy.version)})
+    verdict = {"kept": policy.broken() == 0, "policy_version": F.lit(policy.version)}
+    return ledger.withColumns(verdict)
 
 
 def rule_ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:

@@ -55,7 +55,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its personal data by kind, a digest of those spans, and all spans to rewrite."""
+    """Per document: its personal data by kind, a digest of those spans, and all its spans."""
     kinds = [detector.kind for detector in DETECTORS]
 
     def of_kinds(*wanted: str) -> Column:
@@ -75,14 +75,14 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages in the shared folder, and list the records that are read back from there."""
+    """Archive all pages in the shared folder, and list the records as they are read back."""
     path = new_scratch_path(spark, "archive")
     archive_pages(read_table(spark, sf_dir, "pages"), path)
     return archived_pages(spark, path).drop("html")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's toxicity, by a lexicon learned without the `held_out` quarter of the labels."""
+    """Each document's toxicity, by a lexicon learned without the `held_out` labels."""
     docs, held_out = read_table(spark, sf_dir), _fold(4) == 2
     lexicon = learn_lexicon(docs, read_table(spark, sf_dir, "labels").where(~held_out))
     return score_toxicity(docs, lexicon).select(

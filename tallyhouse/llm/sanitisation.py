@@ -198,7 +198,8 @@ def _term_spans(text: Column, rewrites: Column, rank: Column) -> Column:
 
 
 def _is_covered(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda one: (one["start"] <= span["start"]) & (span["end"] <= one["end"]))
+    start, end = span["start"], span["end"]
+    return F.exists(others, lambda other: (other["start"] <= start) & (end <= other["end"]))
 
 
 def _rewritten(text: Column, spans: Column) -> Column:

@@ -152,8 +152,8 @@ class Scorer:
                 continue
             tokens = list(_TOKEN.finditer(text, start, end))
             words = [token[0].lower() for token in tokens]
-            for place, (token, match) in enumerate(zip(tokens, map(self._match, words), strict=True)):
-                if match:
+            for place, token in enumerate(tokens):
+                if match := self._match(words[place]):
                     weight, term, edits = match
                     reach = self.context.window
                     around = words[max(place - reach, 0) : place + reach + 1]

@@ -25,13 +25,14 @@ class MalformedArchive(ValueError):
 
 def header_block(first_line: str, fields: Mapping[str, object]) -> bytes:
     """A WARC or HTTP header. Null fields are left out, and line breaks in values are escaped."""
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     escaped = (line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
-    return "\r\n".join(escaped).encode() + _BLANK_LINE
+    return "\r\n".join([first_line, *escaped]).encode() + _BLANK_LINE
 
 
 def compressed_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
-    record = header_block("WARC/1.1", {**fields, "Content-Length": len(block)}) + block + _BLANK_LINE
+    fields = {**fields, "Content-Length": len(block)}
+    record = header_block("WARC/1.1", fields) + block + _BLANK_LINE
     body = zlib.compress(record, level, -zlib.MAX_WBITS)
     trailer = struct.pack("<II", zlib.crc32(record), len(record))
     stored = _SIZED_BYTES + len(body) + len(trailer)
@@ -152,7 +153,8 @@ class Record:
 
     def read_http_header(self) -> tuple[str, dict[str, str]]:
         """The first line and the fields of the HTTP message, if the block holds one."""
-        if not self.unread or not self.headers.get("content-type", "").startswith("application/http"):
+        is_http = self.headers.get("content-type", "").startswith("application/http")
+        if not (is_http and self.unread):
             return "", {}
         header = self._stream.read_header(min(self.unread, _MAX_HEADER_BYTES))
         self.unread -= len(header)

@@ -86,5 +86,6 @@ def _page_id(record_id: str) -> Column:
 
 def _base32(sha1: Column) -> Column:
     """Forty hex digits in the base32 of RFC 4648, converted forty bits at a time."""
-    groups = (F.lpad(F.conv(F.substring(sha1, n + 1, 10), 16, 32), 8, "0") for n in range(0, 40, 10))
+    quarters = (F.substring(sha1, start, 10) for start in range(1, 40, 10))
+    groups = (F.lpad(F.conv(quarter, 16, 32), 8, "0") for quarter in quarters)
     return F.translate(F.concat(*groups), digits + ascii_uppercase[:22], ascii_uppercase + "234567")

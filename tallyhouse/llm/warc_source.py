@@ -125,7 +125,8 @@ class WarcReader(api.DataSourceReader):
         entry = system.get_file_info(root)
         entries = [entry]
         if not entry.is_file:
-            entries = filter(_is_archive, system.get_file_info(fs.FileSelector(root, recursive=True)))
+            everything = system.get_file_info(fs.FileSelector(root, recursive=True))
+            entries = filter(_is_archive, everything)
         wanted = self._test(["file"])
         runs, filled = [[]], 0
         for entry in sorted(entries, key=lambda entry: (-entry.size, entry.path)):
@@ -175,7 +176,7 @@ class _Written(api.WriterCommitMessage):
 
 
 class WarcWriter(api.DataSourceArrowWriter):
-    """Tasks write under names that readers skip; only the attempts that Spark commits are renamed."""
+    """Tasks write under names that readers skip; only committed attempts are renamed."""
 
     def __init__(self, options: Mapping[str, str]):
         self._path = options["path"]

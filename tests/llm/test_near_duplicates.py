@@ -69,15 +69,17 @@ def test_crowded_buckets_lose_no_link(spark):
     exactly_80_percent = ["a b c d e f g", "A B C D E F G h", "É b c d", "é b c d", "x y", "X  y"]
     texts = [*on_the_edge, *sharing_a_passage, *chain, *exactly_80_percent, *ODD_TEXTS * 2]
     chance.shuffle(texts)
+    similarity = Similarity(Sketcher(width=4), growth=10)
     with configured(spark, NO_BROADCASTS):
-        found = near_duplicate_components(documents(spark, texts), Similarity(Sketcher(4), growth=10))
+        found = near_duplicate_components(documents(spark, texts), similarity)
         assert shown(found) == components_by_hand(dict(enumerate(texts)), 4)
 
 
 def test_one_of_each_group_stays_with_all_its_columns(spark):
     long = prose(random.Random(2), 100_000)
     texts = [*ODD_TEXTS, f"{long} end", long, "ONE", None]
-    docs = with_clashes(documents(spark, texts, (None, "one"), (None, "one"), (3, "one"), (9, "ONE")))
+    more = [(None, "one"), (None, "one"), (3, "one"), (9, "ONE")]
+    docs = with_clashes(documents(spark, texts, *more))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     staying = [*enumerate(texts[:8]), (10, None), (None, "one"), (None, "one")]

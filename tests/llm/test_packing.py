@@ -49,8 +49,8 @@ def test_the_configurations_are_optimal_where_best_fit_alone_is_not():
     sizes, demands = np.array([51, 27, 26, 23]), np.array([600.0, 600, 600, 1200])
     assert sum(n for _, n in solve_configurations(sizes, demands, 100)) == pytest.approx(900)
     histogram = {51: 600, 27: 600, 26: 600, 23: 1200}
-    counts = [sum(one.count for one in plan_packing(histogram, 100, 5, share)) for share in (0.2, 1)]
-    assert counts == [900, 1100]
+    plans = [plan_packing(histogram, 100, 5, small_share) for small_share in (0.2, 1)]
+    assert [sum(layout.count for layout in plan) for plan in plans] == [900, 1100]
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -83,7 +83,8 @@ def test_odd_rows_end_up_in_whole_sequences(spark):
     docs = with_clashes(documents(spark, texts, *more))
     packed = pack_pieces(with_clashes(tokenize_pieces(docs, encoder, 16)), 16)
     rows = packed.collect()
-    assert in_order(row[:5] for row in rows) == pieces_by_hand(encoder, [*enumerate(texts), *more], 16)
+    expected = pieces_by_hand(encoder, [*enumerate(texts), *more], 16)
+    assert in_order(row[:5] for row in rows) == expected
     assert {row["rank"] for row in rows} == {"own rank"}
 
     sequences = dict(shown(assemble_sequences(packed), "sequence_id ids"))

@@ -82,7 +82,8 @@ def test_tangled_and_odd_texts_are_masked_as_by_hand(spark):
 
 
 def test_very_long_texts_take_neither_quadratic_time_nor_the_stack(spark):
-    texts = ["a" * 300_000 + " @", "1" * 300_000 + ".1", "x@y" + ".z" * 100_000, "é a@b.c " * 20_000]
+    texts = ["a" * 300_000 + " @", "1" * 300_000 + ".1", "x@y" + ".z" * 100_000]
+    texts.append("é a@b.c " * 20_000)
     masked = shown(Sanitiser(documents(spark, texts)).documents())
     assert masked == list(enumerate([*texts[:2], "[EMAIL]", "é [EMAIL] " * 20_000]))
 

@@ -12,10 +12,10 @@ LINKS = "src long, dst long"
 
 
 def assert_even_and_gapless(rows: list, shards: int) -> None:
-    slots = {shard: sorted(row.slot for row in rows if row.shard == shard) for shard in range(shards)}
-    sizes = [len(own) for own in slots.values()]
+    slots = [sorted(row.slot for row in rows if row.shard == shard) for shard in range(shards)]
+    sizes = [len(own) for own in slots]
     assert sum(sizes) == len(rows) and max(sizes) - min(sizes) <= 1
-    assert all(own == list(range(len(own))) for own in slots.values())
+    assert all(own == list(range(len(own))) for own in slots)
 
 
 def test_equal_texts_share_a_shard(spark, small):

@@ -52,7 +52,7 @@ def test_the_pages_come_back_as_sql_says(spark, small):
 def test_odd_pages_make_an_exact_round_trip(spark, tmp_path):
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00é🍇\r\n"
     htmls = [None, "", tricky, tricky, prose(random.Random(0), 300_000), *["copy"] * 300]
-    rows = [(n - 3, f"http://example.org/é{n}" if n else None, html) for n, html in enumerate(htmls)]
+    rows = [(n - 3, f"http://a.example/é{n}" if n else None, html) for n, html in enumerate(htmls)]
     pages, path = rows_of(spark, PAGES, [*rows, rows[3]]), tmp_path / "an archive"
     with configured(spark, NO_BROADCASTS):
         archive_pages(with_clashes(pages), str(path))
@@ -124,7 +124,8 @@ def test_pushed_predicates_mean_what_they_do_in_sql(spark, folder):
         "http_status >= 400 AND media_type LIKE '%plain' AND file LIKE '%whole%'",
         "NOT (target_uri <=> 'http://a.example/') AND (payload_length = 0 OR http_status = 404)",
     ]:
-        assert shown(records().where(condition), columns) == shown(everything.where(condition)) != []
+        expected = shown(everything.where(condition))
+        assert expected and shown(records().where(condition), columns) == expected
 
 
 def test_files_are_dealt_into_partitions_by_size(spark, folder):
