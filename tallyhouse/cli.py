@@ -93,7 +93,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def star(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the sales star from the raw order lines."""
-    print("facts:", SalesStar(spark, args.target).load(Layers(spark, args.inputs).raw("order_details")))
+    orders = Layers(spark, args.inputs).raw("order_details")
+    print("facts:", SalesStar(spark, args.target).load(orders))
 
 
 def log(spark: SparkSession, args: argparse.Namespace) -> None:

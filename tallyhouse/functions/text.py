@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Second lower-case forms of a letter, such as the micro sign or the final sigma, with the usual one.
+# Second lower-case forms of a letter, such as the micro sign or final sigma, with the usual one.
 _VARIANTS = {
     letter: letter.upper().lower()
     for letter in map(chr, range(0x2000))

@@ -55,7 +55,9 @@ def customer_tastes(purchases: DataFrame, popularity: DataFrame, passes: int) ->
     def of_customers(products: DataFrame) -> DataFrame:
         votes = purchases.join(products, "prod_sku").groupBy("cust_num", "taste")
         votes = votes.agg(
-            F.sum("times").alias("votes"), F.max("buyers").alias("buyers"), F.count("*").alias("skus")
+            F.sum("times").alias("votes"),
+            F.max("buyers").alias("buyers"),
+            F.count("*").alias("skus"),
         )
         return votes.groupBy("cust_num").agg(
             F.max(F.struct("votes", "buyers", "taste"))["taste"].alias("taste"),
@@ -65,19 +67,20 @@ def customer_tastes(purchases: DataFrame, popularity: DataFrame, passes: int) ->
 
     customers = of_customers(popularity.withColumn("taste", F.col("prod_sku")))
     for _ in range(passes):
-        # A customer's one vote is shared among their purchases; as decimals, so that sums are exact.
+        # A customer's one vote is shared among their purchases; in decimals, so sums are exact.
         share = (F.col("times") / F.col("lines")).cast("decimal(7,6)")
         votes = purchases.join(lookup_table(customers), "cust_num").groupBy("prod_sku", "taste")
         votes = votes.agg(F.sum(share).alias("votes"), F.count("*").alias("buyers"))
         products = votes.groupBy("prod_sku").agg(
-            F.max(F.struct("votes", "taste"))["taste"].alias("taste"), F.sum("buyers").alias("buyers")
+            F.max(F.struct("votes", "taste"))["taste"].alias("taste"),
+            F.sum("buyers").alias("buyers"),
         )
         customers = of_customers(lookup_table(products))
     return customers
 
 
 def _ranked_lists(purchases: DataFrame, customers: DataFrame, popularity: DataFrame) -> DataFrame:
-    """All tastes' lists end to end, numbered by `place`. The last has no taste and is everybody's."""
+    """All lists end to end, numbered by `place`. The last has no taste and is everybody's."""
     entries = (
         purchases.join(customers, "cust_num")
         .groupBy("taste", "prod_sku")
@@ -97,8 +100,8 @@ def _candidates(customers: DataFrame, lists: DataFrame, picks: int) -> DataFrame
     those with a shorter list than that also need everybody's.
     """
     first, last = F.col("first"), F.col("last")
-    extents = lists.groupBy("taste").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    extents = lookup_table(extents)
+    ends = F.min("place").alias("first"), F.max("place").alias("last")
+    extents = lookup_table(lists.groupBy("taste").agg(*ends))
     everybody = extents.where(F.isnull("taste")).first() or {"first": 0, "last": 0}
 
     deepest = first + F.col("owned") + picks - 1

@@ -68,7 +68,8 @@ def changed_product_states(
     stored = known.select("prod_sku", F.inline("parts"), F.lit("stored").alias("side"))
 
     adjusted = checkpoint(_adjust(stored.unionByName(_parts(moved, "side"))))
-    parts, doubtful = adjusted.where(~F.col("in_doubt")).drop("in_doubt"), adjusted.where("in_doubt")
+    parts = adjusted.where(~F.col("in_doubt")).drop("in_doubt")
+    doubtful = adjusted.where("in_doubt")
     if ranges := ranges_of(doubtful):
         lines = lines_in(ranges).join(resent, "order_num", "left_anti").unionByName(winners)
         lines = lines.withColumn("prod_sku", sku())

@@ -116,8 +116,8 @@ class Batch:
 
         run_all(self.warehouse.spark, attempt, range(len(steps)), self.parallelism)
         if errors and not keep_going:
-            step = steps[min(errors)]
-            raise BatchFailed(self.batch_id, f"at {step.layer}.{step.name}") from errors[min(errors)]
+            step, error = steps[min(errors)], errors[min(errors)]
+            raise BatchFailed(self.batch_id, f"at {step.layer}.{step.name}") from error
         return counts
 
     def has_loaded(self, layer: str, name: str) -> bool:

@@ -56,7 +56,8 @@ def load_bronze(
     def load_feed(feed: str, report: DataFrame) -> int:
         if feed not in loadable():
             raise FileNotFoundError(f"{source} has no file of the feed {feed}")
-        return batch.replace("bronze", feed, typed_rows(without_failed_files(judged(), report), feed))
+        usable = without_failed_files(judged(), report)
+        return batch.replace("bronze", feed, typed_rows(usable, feed))
 
     # While a feed is still to be loaded, a restart audits again: its file may have come since.
     audit = partial(Step, "audit", durable=all(batch.has_loaded("bronze", feed) for feed in feeds))
@@ -68,7 +69,7 @@ def load_bronze(
 
 
 def quarantine(warehouse: Warehouse, judged: DataFrame, feeds: Iterable[str] = FEEDS) -> int:
-    """Store the bad ones of some feeds' judged lines, with their reasons, in audit.rejected_lines."""
+    """Store the bad ones of the judged lines, with their reasons, in audit.rejected_lines."""
     return _replace_feeds(warehouse, "rejected_lines", rejected_lines(judged), list(feeds))
 
 

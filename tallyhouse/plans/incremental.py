@@ -76,7 +76,7 @@ class OrderFacts(ExportFollower):
 
     Each line also keeps its list price and its export_no. The lines are laid out by ranges of order
     numbers, so the old orders that no export touches are never joined or shuffled again. A range
-    spans `min_range` numbers or more; its width is fixed from the history when the table is started.
+    spans `min_range` numbers or more; its width is fixed when the table is started.
     """
 
     SCHEMA = schema_of(

@@ -59,7 +59,8 @@ def refresh_report(warehouse: Warehouse, target: str, as_of: datetime) -> str:
     silver = {name: warehouse.read_loaded("silver", name).drop(LOAD_TIME) for name in tables}
     data_sets = _data_sets(silver, as_of)
     with Versions(spark, target).draft() as draft:
-        run_all(spark, lambda name: data_sets[name].write.parquet(f"{draft.path}/{name}"), data_sets)
+        paths = {name: f"{draft.path}/{name}" for name in data_sets}
+        run_all(spark, lambda name: data_sets[name].write.parquet(paths[name]), paths)
     return draft.path
 
 

@@ -102,7 +102,7 @@ def require_no_leaks(
     masker: TermMasker,
     accept_terms_in_ids: bool = False,
 ) -> None:
-    """Raise if the export has a true name or email, or a listed term in any text but a placeholder."""
+    """Raise if the export has a true name or email, or a listed term outside a placeholder."""
     texts = list(map(_texts, written.values()))
     between_masks = F.explode(F.split("value", rf"\Q{MASK}\E"))
     pieces = reduce(DataFrame.union, texts).distinct().withColumn("value", between_masks)
@@ -163,7 +163,8 @@ def _texts(rows: DataFrame) -> DataFrame:
     """Each text of a data set that is no placeholder, with its kind: id or label."""
     names = [name for name, kind in rows.dtypes if kind == "string"]
     labels = [F.col(name) for name in names if name not in (*IDS, *PERSONAL_COLUMNS)]
-    labels += [F.when(is_guest(F.col(name)), F.col(name)) for name in names if name in PERSONAL_COLUMNS]
+    personal = [F.col(name) for name in names if name in PERSONAL_COLUMNS]
+    labels += [F.when(is_guest(value), value) for value in personal]
     kinds = {"label": labels, "id": [F.col(name) for name in names if name in IDS]}
     pairs = [F.struct(value, F.lit(kind)) for kind, values in kinds.items() for value in values]
     pair = "struct<value: string, kind: string>"

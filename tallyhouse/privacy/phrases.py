@@ -91,7 +91,7 @@ class PhraseBook:
             F.collect_list(F.struct(start, (-length).alias("minus_length"), "replacement"))
         )
         rewritten = hits.groupBy(text).agg(_rewrite(text, in_reading_order).alias("_new"))
-        joined = rows.join(lookup_table(rewritten.withColumnRenamed("text", column)), column, "left")
+        joined = rows.join(lookup_table(rewritten.toDF(column, "_new")), column, "left")
         return joined.withColumn(column, F.coalesce("_new.text", column)).select(
             *rows.columns, F.zeroifnull("_new.replaced").alias("replacements")
         )

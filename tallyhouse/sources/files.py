@@ -80,5 +80,6 @@ class Folder:
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not taken."""
-        if self.has(new) or not self._fs.rename(self._path_of(self / old), self._path_of(self / new)):
+        source, target = self._path_of(self / old), self._path_of(self / new)
+        if self.has(new) or not self._fs.rename(source, target):
             raise OSError(f"could not create {self / new}")

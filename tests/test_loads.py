@@ -38,7 +38,9 @@ def steps_of(warehouse, attempt: int, columns: str) -> list[tuple]:
     return [row[1:] for row in shown(steps, f"step_no {columns}")]
 
 
-def test_a_stopped_refresh_is_finished_without_redoing_work(spark, warehouse, tmp_path, monkeypatch):
+def test_a_stopped_refresh_is_finished_without_redoing_work(
+    spark, warehouse, tmp_path, monkeypatch
+):
     write_delivery(tmp_path, without="special_events_calendar.csv")
     with pytest.raises(BatchFailed) as failure:
         refresh_warehouse(str(tmp_path), warehouse)

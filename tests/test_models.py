@@ -187,13 +187,15 @@ def test_many_common_words_do_not_crowd_out_the_audiences(spark):
         for audience in opens
     ]
     columns = "send_date email_audience email_subject successful_deliveries unique_opens"
-    rows = frame(predict_open_rates(grid(spark, "email_campaigns", columns, *sends), LEARNING_CUTOFF))
+    campaigns = grid(spark, "email_campaigns", columns, *sends)
+    rows = frame(predict_open_rates(campaigns, LEARNING_CUTOFF))
     error = (rows.predicted_rate - rows.actual_rate).abs().mean()
     assert error <= 0.3 * (rows.actual_rate - rows.actual_rate.mean()).abs().mean()
 
 
 def test_a_short_history_is_still_learned_from(spark):
-    days = spark.range(6).selectExpr("id % 2 AS busy", "id / 365 AS trend", "10 + id % 2 * 90 AS sales")
+    sales = "10 + id % 2 * 90 AS sales"
+    days = spark.range(6).selectExpr("id % 2 AS busy", "id / 365 AS trend", sales)
     model = fit_linear_model(days, ["busy", "trend"], "sales", "poisson")
     assert model.weights["busy"] > 0.5 > abs(model.weights["trend"])
 

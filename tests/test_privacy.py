@@ -245,18 +245,23 @@ def test_every_name_has_its_own_placeholder_and_other_words_stay(spark):
     bank = grid(spark, "bank_transactions", columns, *credits)
     scrubbed, numbers = scrub_payer_names(bank, SALT), {}
 
+    def number(placeholder: re.Match) -> str:
+        return f"#{numbers.setdefault(placeholder[0], len(numbers))}"
+
     def numbered(text: str | None) -> str | None:
-        return text and re.sub(r"PAYER-\w+", lambda m: f"#{numbers.setdefault(m[0], len(numbers))}", text)
+        return text and re.sub(r"PAYER-\w+", number, text)
 
     assert [tuple(map(numbered, row[2:])) for row in shown(scrubbed, columns)] == [*lines.values()]
     assert labels_of(scrubbed) == labels_of(bank)
 
 
 def test_no_person_of_a_transfer_stays_in_any_memo(spark, small):
-    transfers, scrubbed = read_input(spark, small, "bank_transfers"), privacy.scrub_transfer_names(spark, small)
+    transfers = read_input(spark, small, "bank_transfers")
+    scrubbed = privacy.scrub_transfer_names(spark, small)
     assert labels_of(scrubbed) == labels_of(transfers)
-    descriptions = "\n".join(filter(None, (row.bank_transaction_name for row in transfers.collect())))
-    people = set(re.findall(r"PMT FROM (?!CUSTOMER)([^\W\d]+ [^\W\d]+)$", descriptions, re.MULTILINE))
+    name, full_name = "bank_transaction_name", r"(?!CUSTOMER)([^\W\d]+ [^\W\d]+)$"
+    descriptions = "\n".join(filter(None, (text for text, in shown(transfers, name))))
+    people = set(re.findall(f"PMT FROM {full_name}", descriptions, re.MULTILINE))
     left = str(shown(scrubbed, "bank_transaction_name bank_memo")).upper()
     assert len(people) > 100 and not [name for name in people if name in left]
 

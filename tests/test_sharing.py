@@ -99,8 +99,9 @@ def test_a_listed_term_in_an_id_or_a_place_stops_the_export(spark, tmp_path, ter
     raw["email_campaigns"] = table(spark, "email_campaigns", {"unique_id": "Spring24"})
     places = grid(spark, "location_pool", "place_id place_city", (1, "Oakvale"))
     terms = grid(spark, "sensitive_terms", "term_text", ("club",), (term,))
+    is_place = term == "oakvale"
     with pytest.raises(LeakFound, match="listed terms"):
-        export_masked(raw, terms, places, str(tmp_path), SALT, accept_terms_in_ids=term == "oakvale")
+        export_masked(raw, terms, places, str(tmp_path), SALT, accept_terms_in_ids=is_place)
     assert not list(tmp_path.iterdir())
 
     if term == "red-":

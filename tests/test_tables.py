@@ -73,7 +73,8 @@ def test_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path):
     table.replace(spark.range(50_000).selectExpr("id AS key", "0 AS value"))
     [full] = table.versions.current()
     for step in range(1, 5):
-        table.upsert(pairs(spark, (0, step), (10 + step, step)), pairs(spark, (step, 0)).drop("value"))
+        deleted = pairs(spark, (step, None)).select("key")
+        table.upsert(pairs(spark, (0, step), (10 + step, step)), deleted)
     assert table.versions.current()[0] == full and len(table.versions.current()) == 2
     changed = table.read().where("key < 5 OR value > 0")
     assert shown(changed) == [(0, 4), (11, 1), (12, 2), (13, 3), (14, 4)]
