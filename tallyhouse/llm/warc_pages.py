@@ -6,13 +6,15 @@ from string import ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.warc_source import register_warc
+from tallyhouse.llm.warc_source import read_warc, register_warc
 from tallyhouse.operators.hot_keys import KeyTable
 
 # The profile that WARC 1.1 defines for a revisit whose payload is stored in another record.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _ID_PREFIX = "<urn:page:"
+# Pages inflate to several times their stored size.
+_PARTITION_BYTES = 16 << 20
 
 
 def archive_pages(
@@ -58,10 +60,8 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     page_id that a revisit `refers_to`, url and html. A response's size and digest are taken from
     the payload as read. A revisit has no html, and reports those of the payload that it stands for.
     """
-    register_warc(spark)
-    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    records = spark.read.format("warc").option("partitionBytes", partition_bytes).load(path)
-    records = records.where(F.col("record_type").isin("response", "revisit"))
+    is_page = F.col("record_type").isin("response", "revisit")
+    records = read_warc(spark, path, is_page, partitionBytes=_PARTITION_BYTES)
     stored = F.col("record_type") == "response"
     declared = F.substring_index("payload_digest", ":", -1)
     return records.withColumn("sha1", F.sha1("payload")).select(

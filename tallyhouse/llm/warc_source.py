@@ -1,7 +1,6 @@
 """The data source `warc`: web archives as a table of records.
 
-    register_warc(spark)
-    spark.read.format("warc").load(path).where("record_type = 'response' AND http_status = 200")
+    read_warc(spark, path, "record_type = 'response' AND http_status = 200")
 
 A path is a file or a folder on any file system that pyarrow opens. Files are dealt into partitions
 of about `partitionBytes`; a file is never split, as a record can be found only from the one before.
@@ -25,8 +24,9 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +84,20 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", **options: object
+) -> DataFrame:
+    """The records that satisfy `where`, which is pushed down as far as it tests headers.
+
+    Spark 4.1 remembers the filters last pushed into a Python source and applies them to every other
+    query over the same `load`, which loses rows. The source therefore takes filters only under the
+    option `pushFilters`, and here a generator keeps all later filters from reaching it.
+    """
+    register_warc(spark)
+    reader = spark.read.format("warc").options(**options, pushFilters=True)
+    return reader.load(path).where(where).select(F.inline(F.array(F.struct("*"))))
+
+
 class WarcSource(api.DataSource):
     @classmethod
     def name(cls) -> str:
@@ -112,10 +126,11 @@ class WarcReader(api.DataSourceReader):
         self._path = options["path"]
         self._partition_bytes = int(options.get("partitionBytes", 128 << 20))
         self._is_lenient = _is_set(options, "ignoreCorruptFiles")
+        self._takes_filters = _is_set(options, "pushFilters")
         self._filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        testable = {"file", *WARC_FIELDS, *_HTTP_COLUMNS}
+        testable = {"file", *WARC_FIELDS, *_HTTP_COLUMNS} if self._takes_filters else ()
         self._filters = [one for one in filters if _column_of(one) in testable]
         return [one for one in filters if _column_of(one) not in testable]
 

@@ -12,10 +12,10 @@ from tallyhouse.llm.queries import page_archive, read_table
 from tallyhouse.llm.specs import PAGE_ARCHIVE_SQL
 from tallyhouse.llm.warc_format import MalformedArchive, compressed_record, read_records
 from tallyhouse.llm.warc_pages import archive_pages, archived_pages
-from tallyhouse.llm.warc_source import WarcReader, register_warc
+from tallyhouse.llm.warc_source import WarcReader, read_warc, register_warc
 from tallyhouse.session import configured
 from tests.llm.corpus import assert_matches_sql, prose, rows_of, with_clashes
-from tests.support import NO_BROADCASTS, shown
+from tests.support import NO_BROADCASTS, plan_of, shown
 
 PAGES = "page_id long, url string, html string"
 HTTP = b"Content-Type: application/http;\r\n msgtype=response\r\n"
@@ -99,7 +99,7 @@ def test_a_payload_that_a_predicate_rules_out_is_never_inflated(spark, tmp_path)
     schema = StructType.fromDDL("payload binary")
 
     def read(*filters, **options) -> list[bytes]:
-        reader = WarcReader(schema, {"path": str(tmp_path), **options})
+        reader = WarcReader(schema, {"path": str(tmp_path), "pushFilters": "true", **options})
         assert not reader.pushFilters(list(filters))
         batches = [batch for part in reader.partitions() for batch in reader.read(part)]
         return [payload for batch in batches for payload in batch["payload"].to_pylist()]
@@ -111,10 +111,8 @@ def test_a_payload_that_a_predicate_rules_out_is_never_inflated(spark, tmp_path)
 
 
 def test_pushed_predicates_mean_what_they_do_in_sql(spark, folder):
-    register_warc(spark)
-
-    def records():
-        return spark.read.format("warc").option("payload", False).load(str(folder))
+    def records(where: str = "true"):
+        return read_warc(spark, str(folder), where, payload=False)
 
     columns = "file record_type target_uri http_status media_type payload_length"
     everything = spark.createDataFrame(records().select(*columns.split()).toArrow())
@@ -125,7 +123,18 @@ def test_pushed_predicates_mean_what_they_do_in_sql(spark, folder):
         "NOT (target_uri <=> 'http://a.example/') AND (payload_length = 0 OR http_status = 404)",
     ]:
         expected = shown(everything.where(condition))
-        assert expected and shown(records().where(condition), columns) == expected
+        assert expected and shown(records(condition), columns) == expected
+    assert "EqualTo(http_status,404)" in plan_of(records("http_status = 404"))
+
+
+def test_the_filters_of_one_query_do_not_leak_into_another(spark, folder):
+    register_warc(spark)
+    for records, total in [
+        (spark.read.format("warc").load(str(folder)), 12),
+        (read_warc(spark, str(folder), "record_type <> 'warcinfo'"), 9),
+    ]:
+        assert records.where("record_type = 'response'").count() == 6
+        assert records.count() == total
 
 
 def test_files_are_dealt_into_partitions_by_size(spark, folder):
