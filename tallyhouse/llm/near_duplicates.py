@@ -23,6 +23,8 @@ from tallyhouse.operators.hot_keys import KeyTable
 from tallyhouse.sources.scratch import lookup_table, spill
 
 _MEMBER = ("bucket", "doc_id", "n_shingles")
+_TILE = ["bucket", "row", "column"]
+_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -144,7 +146,8 @@ class _BucketSearch:
     def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame | None:
         """The members of buckets that span several components, if there are any.
 
-        Each gets its `component`, and its bucket's `size`, `main` component and `fewest` shingles.
+        Each gets its `component`, and of its bucket the `size`, the `main` component, the number
+        of `outsiders` to that, and the `fewest` shingles of any member.
         """
         if members.isEmpty():
             return None
@@ -157,6 +160,7 @@ class _BucketSearch:
         buckets = parts.groupBy("bucket").agg(
             F.sum("count").alias("size"),
             largest["component"].alias("main"),
+            (F.sum("count") - largest["count"]).alias("outsiders"),
             F.min("fewest").alias("fewest"),
             F.count("*").alias("parts"),
         )
@@ -164,14 +168,25 @@ class _BucketSearch:
         return spill(mixed.join_to(members, "doc_id")) if mixed.count else None
 
     def _trials(self, members: DataFrame, tried: int) -> DataFrame:
-        """Pair those outside a bucket's main component with about `tried` of its members."""
+        """Pair those outside a bucket's main component with about `tried` of its members.
+
+        Either side may be huge, so both are cut into blocks and each two blocks meet in a tile.
+        """
         members = members.join(self._outlines, "doc_id")
-        lot = F.pmod(F.xxhash64("doc_id"), 1 << 40) / (1 << 40)
-        drawn = members.where(lot * F.col("size") < tried)
-        partner = F.struct("doc_id", "component", "outline").alias("other")
-        partners = KeyTable(drawn.select("bucket", "size", partner), "bucket", load="size")
+        blocks = {
+            "row": F.ceil(F.col("outsiders") / _BLOCK),
+            "column": F.ceil(F.least("size", F.lit(tried)) / _BLOCK),
+        }
 
-        outsiders = members.where(F.col("component") != F.col("main")).drop("size")
+        def tiled(side: DataFrame, own: str, across: str) -> DataFrame:
+            block = F.pmod(F.xxhash64("doc_id", F.lit(own)), blocks[own])
+            everywhere = F.explode(F.sequence(F.lit(0), blocks[across] - 1))
+            return side.withColumn(own, block).withColumn(across, everywhere)
+
+        lot = F.pmod(F.xxhash64("doc_id"), 1 << 40) / (1 << 40)
+        drawn = tiled(members.where(lot * F.col("size") < tried), "column", "row")
+        drawn = drawn.select(*_TILE, F.struct("doc_id", "component", "outline").alias("other"))
+        outsiders = members.where(F.col("component") != F.col("main"))
         # Where all members are tried, two outsiders would otherwise meet twice.
         first_meeting = (
             (F.col("size") > tried)
@@ -179,7 +194,8 @@ class _BucketSearch:
             | (F.col("other.doc_id") < F.col("doc_id"))
         )
         return (
-            partners.join_to(outsiders, "doc_id")
+            tiled(outsiders, "row", "column")
+            .join(drawn, _TILE)
             .where((F.col("component") != F.col("other.component")) & first_meeting)
             .where(self._similarity.is_possible(F.col("outline"), F.col("other.outline")))
             .select("doc_id", F.col("other.doc_id").alias("partner"))

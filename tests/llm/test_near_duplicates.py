@@ -58,7 +58,8 @@ def test_the_corpus_is_grouped_as_by_brute_force(spark, small):
     assert shown(near_duplicates(spark, small)) == components_by_hand(texts, 4)
 
 
-def test_crowded_buckets_lose_no_link(spark):
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.near_duplicates._BLOCK", 16)
     chance = random.Random(1)
     original, passage = prose(chance, 120), prose(chance, 60)
     on_the_edge = [edited(original, chance, chance.randint(1, 3)) for _ in range(120)]
