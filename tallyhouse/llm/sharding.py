@@ -35,11 +35,14 @@ def equal_value_links(docs: DataFrame, column: str) -> DataFrame:
     return shared.join_to(members, "src").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def assign_shards(docs: DataFrame, links: DataFrame, shards: int, passes: int = 10) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, links: DataFrame, shards: int, passes: int = 10, settled: float = 0.005
+) -> DataFrame:
     """`docs` with a `shard` from 0 and a `slot` in it, gapless from 0. These replace any namesakes.
 
     The shards' row counts are at most one apart, always; within that law as few of the undirected
-    `links` (src, dst) are cut as `passes` passes achieve. A group larger than a shard is split.
+    `links` (src, dst) are cut as `passes` passes achieve. They end early with one that moves less
+    than the share `settled` of the linked documents. A group larger than a shard is split.
     Only `doc_id` is read, but all columns are shuffled, and `docs` is read more than once. Every
     row gets a slot of its own. A row whose doc_id is null or repeated counts as unlinked, and links
     to such or unknown ids are ignored. Ties are settled by hashes, so reruns agree.
@@ -59,9 +62,10 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, passes: int =
         requests = spill(_requests(edges, labels, number))
         asked = {tuple(route): n for *route, n in requests.groupBy(*_ROUTE).count().collect()}
         quotas, room = grant_quotas(asked, room)
-        if not quotas:
+        if quotas:
+            labels = _moved(labels, requests if quotas == asked else _admitted(requests, quotas))
+        if sum(quotas.values()) <= settled * labels.count:
             break
-        labels = _moved(labels, requests, quotas)
 
     placed = _fill(rows.join(lookup_table(labels.rows.drop("degree")), "node", "left"), room)
     slotted = _ranked(spill(placed), ["shard"], "slot")
@@ -145,13 +149,16 @@ def _requests(edges: DataFrame, labels: KeyTable, number: int) -> DataFrame:
     return free.select("node", "shard", "target", F.log2("gain").cast("int").alias("grade"))
 
 
-def _moved(labels: KeyTable, requests: DataFrame, quotas: Mapping[tuple, int]) -> KeyTable:
+def _admitted(requests: DataFrame, quotas: Mapping[tuple, int]) -> DataFrame:
     schema = StructType.fromDDL("shard int, target int, grade int, quota long")
     records = [dict(zip(schema.names, (*route, n), strict=True)) for route, n in quotas.items()]
     granted = F.broadcast(local_rows(requests.sparkSession, records, schema))
     queued = _ranked(requests, _ROUTE, "queue").join(granted, _ROUTE)
-    moves = queued.where(F.col("rank") < F.col("quota")).select("node", "target")
-    moved = labels.rows.join(moves, "node", "left")
+    return queued.where(F.col("rank") < F.col("quota"))
+
+
+def _moved(labels: KeyTable, moves: DataFrame) -> KeyTable:
+    moved = labels.rows.join(moves.select("node", "target"), "node", "left")
     moved = moved.select("node", "degree", F.coalesce("target", "shard").alias("shard"))
     return KeyTable(moved, "node", load="degree")
 
