@@ -4,7 +4,6 @@ import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,10 +13,33 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.batches import broadcast, chunks, utf8_of
 
 _ID_FORMATS = {2: "H", 4: "I"}
-_MAX_REMEMBERED_WORDS = 400_000
+_MAX_REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED_WORD = 64
 
 
+class _WordIds(dict):
+    """The ids of the words met so far. A new word gets a buffer, which `learn` then fills."""
+
+    def __init__(self):
+        self.waiting: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> bytearray:
+        self.waiting.append(word)
+        return self.setdefault(word, bytearray())
+
+    def learn(self, encoded: list[bytes]) -> None:
+        for word, ids in zip(self.waiting, encoded, strict=True):
+            self[word].extend(ids)
+            self[word] = ids
+            if len(word) > _LONGEST_REMEMBERED_WORD:
+                del self[word]
+        self.waiting.clear()
+        if len(self) > _MAX_REMEMBERED_WORDS:
+            # Common words turn up early, so it is the latest that are forgotten.
+            for _ in range(len(self) // 4):
+                self.popitem()
+
+
 @dataclass
 class Encoder:
     """A tokenizer, as the JSON of the `tokenizers` library, and the id that ends a document.
@@ -32,7 +54,7 @@ class Encoder:
     word_by_word: bool = False
     id_bytes: int = 4
     _tokenizer: Tokenizer | None = field(default=None, repr=False)
-    _known: dict[bytes, bytes] = field(default_factory=dict, repr=False)
+    _known: _WordIds = field(default_factory=_WordIds, repr=False)
 
     @classmethod
     def from_file(cls, path: str | Path, end_id: int, **options) -> "Encoder":
@@ -58,16 +80,9 @@ class Encoder:
 
     def _by_words(self, texts: list[bytes]) -> list[bytes]:
         known = self._known
-        if len(known) > _MAX_REMEMBERED_WORDS:
-            known.clear()
-        words = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(known))
-        known.update(zip(new, self._whole(new), strict=True))
-        encoded = [b"".join(map(known.__getitem__, own)) for own in words]
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED_WORD:
-                del known[word]
-        return encoded
+        parts = [list(map(known.__getitem__, text.split())) for text in texts]
+        known.learn(self._whole(known.waiting))
+        return list(map(b"".join, parts))
 
 
 def tokenize_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
