@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder, write_counted
@@ -97,10 +97,14 @@ class Lookup:
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         path = new_scratch_path(spark, "lookup")
-        self.count = write_counted(rows, path)
+        # Text is also measured unpacked, since much of it can hide in a small file.
+        texts = [rows[name] for name, kind in rows.dtypes if kind == "string"]
+        text_bytes, unpacked = F.octet_length(F.concat_ws("", *texts)), Observation()
+        self.count = write_counted(rows.observe(unpacked, F.sum(text_bytes).alias("bytes")), path)
+        size = max(Folder(spark, path).size(), unpacked.get["bytes"] or 0)
         self.rows = spark.read.schema(rows.schema).parquet(path)
-        self.for_join = broadcast_if_small(self.rows, self.count, [path])
-        self.is_small = self.for_join is not self.rows
+        self.is_small = fits_broadcast(spark, self.count, size)
+        self.for_join = F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

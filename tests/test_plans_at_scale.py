@@ -13,7 +13,7 @@ from tallyhouse.plans.incremental import OrderFacts, ProductSummary
 from tallyhouse.queries import customers, gold, marketing, quality, revenue
 from tallyhouse.session import configured
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import BROADCAST_ROWS_SETTING, lookup_table, staged
+from tallyhouse.sources.scratch import BROADCAST_ROWS_SETTING, Lookup, lookup_table, staged
 from tallyhouse.sources.tables import KeyedTable
 from tests.support import plan_of, shown
 
@@ -73,6 +73,10 @@ def test_a_lookup_table_is_broadcast_only_if_small(spark, lopsided):
         assert splits_a_hot_key(joined())
 
 
+def test_text_that_packs_into_a_small_file_is_not_broadcast(spark):
+    assert not Lookup(spark.range(200).withColumn("text", F.repeat(F.lit("ab"), 50_000))).is_small
+
+
 def test_a_best_seller_is_split_when_favourites_are_resolved(spark, lopsided):
     with configured(spark, AS_IF_HUGE):
         assert splits_a_hot_key(favourite_products(lopsided, dim_products(lopsided)))
