@@ -51,13 +51,17 @@ PAGES = {
 def refresh_report(warehouse: Warehouse, target: str, as_of: datetime) -> str:
     """Store all data sets of the report in a new folder under `target`, and return that folder.
 
-    The silver tables are pinned to their present versions first, so a load that starts meanwhile
-    changes no page. The folder takes the place of the earlier refresh only once it is complete.
+    The silver tables must come from one load. They are pinned to their present versions, so a load
+    that starts meanwhile changes no page. The folder takes the place of the earlier refresh only
+    once it is complete.
     """
     spark = warehouse.spark
     tables = [*recipes(), "dim_date"]
-    silver = {name: warehouse.read_loaded("silver", name).drop(LOAD_TIME) for name in tables}
-    data_sets = _data_sets(silver, as_of)
+    silver = {name: warehouse.read_loaded("silver", name) for name in tables}
+    stamps = reduce(DataFrame.union, (silver[n].select(LOAD_TIME).limit(1) for n in recipes()))
+    if len(set(stamps.collect())) > 1:
+        raise ValueError("the silver tables come from different loads; finish or repeat the last")
+    data_sets = _data_sets({name: rows.drop(LOAD_TIME) for name, rows in silver.items()}, as_of)
     with Versions(spark, target).draft() as draft:
         paths = {name: f"{draft.path}/{name}" for name in data_sets}
         run_all(spark, lambda name: data_sets[name].write.parquet(paths[name]), paths)

@@ -74,6 +74,11 @@ def test_a_stopped_refresh_is_finished_without_redoing_work(
     attach_catalog(elsewhere)
     assert shown(elsewhere.read("gold", "vw_cust_summary")) == shown(summary)
 
+    with open_batch(warehouse) as batch:
+        load_silver(batch, tables=["revenue"])
+    with pytest.raises(ValueError, match="different loads"):
+        refresh_report(warehouse, report, noon)
+
 
 def test_loading_a_feed_again_doubles_nothing_and_spares_the_others(warehouse, tmp_path):
     write_delivery(tmp_path)
