@@ -13,7 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node merges into whichever of itself and its neighbours has the smallest
     hash, which shrinks the graph by a constant factor. The number of passes is thus logarithmic in
-    the size of the largest component, even for one long chain, and there is no cap on it.
+    the size of the largest component, even for one long chain, and there is no cap on it. The first
+    pass goes by the nodes themselves, which settles at once every star around its smallest node.
     """
     edges = checkpoint(_both_ways(links))
     merges: list[DataFrame] = []
@@ -46,7 +47,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     options = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("to"))
-    lowest = F.min_by("to", F.xxhash64(F.lit(seed), "to"))
+    lowest = F.min_by("to", F.xxhash64(F.lit(seed), "to")) if seed else F.min("to")
     return options.groupBy("node").agg(lowest.alias("component"))
 
 
