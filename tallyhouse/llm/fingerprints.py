@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -161,6 +161,23 @@ def compare_texts(
     return rows.select(*dict.fromkeys([*keep, *text_columns])).mapInArrow(compare, schema)
 
 
+def match_fingerprints(own: Column, other: Column, scheme: Syncmers = Syncmers()) -> Column:
+    """The `likeness` and shared `passages` of two stored fingerprints; null if either is null.
+
+    Two equal texts that are too short for an anchor show one passage of length `k`.
+    """
+    kind = StructType.fromDDL(f"likeness double, passages {_PASSAGES}")
+    arrow_kind = pa.struct(to_arrow_schema(kind))
+
+    @F.arrow_udf(kind)
+    def match(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
+        found = (scheme.match(*map(Anchors.parse, pair)) if all(pair) else None for pair in pairs)
+        return pa.array(found, arrow_kind)
+
+    return match(own, other)
+
+
 def _within(text: str, passages: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     return [(start, other, min(length, len(text) - start)) for start, other, length in passages]
 

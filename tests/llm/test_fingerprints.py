@@ -2,9 +2,16 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import mix32
-from tallyhouse.llm.fingerprints import Anchors, Syncmers, compare_texts, fingerprint_documents
+from tallyhouse.llm.fingerprints import (
+    Anchors,
+    Syncmers,
+    compare_texts,
+    fingerprint_documents,
+    match_fingerprints,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes
 from tests.support import in_order, shown
 
@@ -50,13 +57,18 @@ def test_a_moved_passage_is_found_at_both_positions(spark):
         (4, "short", "shirt"),
     ]
     rows = rows_of(spark, "doc_id long, text string, revised string", pairs)
-    found = shown(compare_texts(rows, {"new": "revised"}), "doc_id near_new new_passages")
+    compared = compare_texts(rows, {"new": "revised"})
+    found = shown(compared, "doc_id near_new new_passages")
     assert 0.35 < found[0][1] < 0.65
     [(start, other_start, length)] = found[0][2]
     assert start - len(before) == other_start - len(other_before) < 32
     assert len(passage) - 64 < length <= len(passage) + 2
     assert [likeness for _, likeness, _ in found[1:]] == [1, 0, 1, 0]
 
+    other = F.when(F.col("doc_id") < 3, F.col("new_fingerprint"))
+    stored = compared.withColumn("match", match_fingerprints(F.col("fingerprint"), other))
+    assert shown(stored, "doc_id match.*") == [*found[:3], (3, None, None), (4, None, None)]
+
 
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, prose(random.Random(3), 200_000)]
