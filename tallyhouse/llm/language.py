@@ -80,7 +80,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the n-grams of every whole `text` that has a letter and a `lang`. Repeats count again.
 
-    Each task adds up its own counts first. The driver receives one matrix of languages by buckets;
+    Each task adds up its own counts first. Only one matrix of languages by buckets is collected;
     labels so many that it would pass `MAX_MODEL_CELLS` are refused.
     """
     labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER))

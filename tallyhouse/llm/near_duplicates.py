@@ -65,7 +65,6 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     """
     sketches = spill(sketch_documents(docs, similarity.sketcher))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    sketches = sketches.withColumn("digest", F.when(linkable, F.col("digest")))
 
     first, copies = F.min("doc_id").alias("first"), F.count("*").alias("copies")
     sets = sketches.where(linkable).groupBy("digest").agg(first, copies)

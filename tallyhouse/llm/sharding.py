@@ -18,7 +18,7 @@ from tallyhouse.operators.hot_keys import KeyTable, with_total_before
 from tallyhouse.sources.inputs import local_rows
 from tallyhouse.sources.scratch import lookup_table, spill
 
-# The driver sets a quota per pair of shards and size of gain, so the shard count bounds its work.
+# Requests are collected per pair of shards and size of gain, so the shard count bounds them.
 MAX_SHARDS = 512
 
 _ROUTE = ["shard", "target", "grade"]

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, grid, plan_of
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", " ", "a\x00b ﻿🍇 İß é", "12 + 34"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "\u00a0", "a\x00b \ufeff🍇 İß e\u0301", "12 + 34"]
 
 # The names of columns that the operators use along the way or return.
 CLASHING = """

@@ -65,7 +65,7 @@ def test_the_corpus_is_searched_as_by_hand(spark, small):
 def test_tangled_and_odd_texts_are_masked_as_by_hand(spark):
     chance = random.Random(1)
     pieces = ["a@b.c", "_d@e.f", "1.2.3.4", "0255", "256", CARD, "+1 (784) 555-8120"]
-    pieces += [*"@.+- 7é🍇\n﻿", "00000000000000"]
+    pieces += [*"@.+- 7é🍇\n\ufeff", "00000000000000"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(pieces, k=9)) for _ in range(1500))]
     more = [(None, "a@b.c"), (None, "a@b.c"), (7, texts[7]), (7, CARD)]
     docs = with_clashes(documents(spark, texts, *more))
