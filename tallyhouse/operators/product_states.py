@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import any_of
+from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.operators.orders import has_usable_price, ranked_price, sku
 from tallyhouse.sources.scratch import checkpoint, lookup_table, spill
 from tallyhouse.sources.tables import KEY_RANGE, ranges_of
@@ -35,7 +36,9 @@ def summarise_states(states: DataFrame) -> DataFrame:
         return F.when(F.col(f"count_{name}") > 0, F.col(f"sum_{name}"))
 
     def mean(name: str) -> Column:
-        return F.try_divide(f"sum_{name}", f"count_{name}").cast("decimal(16,6)")
+        # A wider sum would leave the quotient so few places that it is rounded twice.
+        amount = F.col(f"sum_{name}").cast(MONEY_TOTAL)
+        return F.try_divide(amount, f"count_{name}").cast("decimal(16,6)")
 
     return states.where(F.col("latest_price").isNotNull()).select(
         "prod_sku",
