@@ -16,7 +16,7 @@ from tallyhouse.sources.schemas import BRONZE, FEEDS, TEXT
 
 MAX_BAD_LINES = 10
 FILE = ["feed_name", "file_name"]
-PARTITIONS = ["feed_name", "outcome"]
+PARTITIONS = ["feed_name", "is_fit"]
 HEADER, FIT = "header", "fit"
 
 
@@ -43,6 +43,7 @@ def judge_lines(lines: DataFrame, feeds: Collection[str] = FEEDS) -> DataFrame:
         .withColumn("fault", computed_once(fault))
         .withColumn("outcome", F.coalesce(outcome, "fault.reason", F.lit(FIT)))
         .select(*FILE, "line_no", "outcome", "fault.bad_column", "line_text")
+        .withColumn("is_fit", F.col("outcome") == FIT)
     )
 
 
@@ -73,7 +74,7 @@ def without_failed_files(judged: DataFrame, report: DataFrame) -> DataFrame:
 
 def typed_rows(judged: DataFrame, feed: str) -> DataFrame:
     """The good lines of one feed as rows of its bronze table, with fields bound by position."""
-    good = judged.where((F.col("feed_name") == feed) & (F.col("outcome") == FIT))
+    good = judged.where((F.col("feed_name") == feed) & F.col("is_fit"))
     return good.select(F.split(_fields(), ",").alias("texts")).selectExpr(
         *(
             f"CAST(nullif(texts[{place}], '') AS {field.dataType.simpleString()}) AS {field.name}"
@@ -83,7 +84,7 @@ def typed_rows(judged: DataFrame, feed: str) -> DataFrame:
 
 
 def _is_bad() -> Column:
-    return ~F.col("outcome").isin(HEADER, FIT)
+    return ~F.col("is_fit") & (F.col("outcome") != HEADER)
 
 
 def _fields() -> Column:
