@@ -53,7 +53,8 @@ class Sanitiser:
     """What a corpus reveals about the entities in it, and the corpus without that.
 
     A null text counts as empty and stays null. Every row counts and is returned, whatever its
-    doc_id; equal texts get equal results. The documents are read up to four times.
+    doc_id; equal texts get equal results. The documents are read up to four times. The table
+    `disclosures` (term, documents, disclosure) shows what each candidate was judged by.
     """
 
     def __init__(self, docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()):
