@@ -20,7 +20,7 @@ BROADCAST_ROWS_SETTING = "spark.tallyhouse.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_FILE_BYTES = 16 << 20
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[str, tuple[Folder, str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet. It lasts until the process ends."""
+    """A path in the shared folder that nothing has used yet. It lasts until the run ends."""
     return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -112,16 +112,26 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return Lookup(rows).for_join
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this process has written so far.
+
+    Call it between the jobs of a long session. DataFrames that still rest on them become unreadable.
+    """
+    if claim := _run_folders.pop(shared_folder(spark), None):
+        _release(*claim)
+
+
 def _run_folder(spark: SparkSession) -> str:
     """A folder in the shared one for this run alone, removed at exit if Java is still up."""
     shared = shared_folder(spark)
-    if shared in _run_folders:
-        return _run_folders[shared]
-    parent, name = Folder(spark, shared), f"run-{uuid.uuid4().hex}"
+    if shared not in _run_folders:
+        parent, name = Folder(spark, shared), f"run-{uuid.uuid4().hex}"
+        parent.claim(name)
+        atexit.register(_release, *_run_folders.setdefault(shared, (parent, name)))
+    parent, name = _run_folders[shared]
+    return parent / name
 
-    @atexit.register
-    def release() -> None:
-        with suppress(Py4JError, OSError):
-            parent.release(name)
 
-    return _run_folders.setdefault(shared, parent.claim(name))
+def _release(parent: Folder, name: str) -> None:
+    with suppress(Py4JError, OSError):
+        parent.release(name)

@@ -1,12 +1,13 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import INT, schema_of
-from tallyhouse.sources.scratch import new_scratch_path, shared_folder
+from tallyhouse.sources.scratch import new_scratch_path, release_scratch, shared_folder, spill
 from tallyhouse.sources.tables import KeyedTable, Table
 from tests.support import grid, in_order, shown
 
@@ -100,6 +101,16 @@ def test_scratch_goes_to_the_configured_folder(spark):
     assert one.parent.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_releasing_scratch_spares_what_others_wrote(spark, tmp_path):
+    (tmp_path / "run-of-another-job").mkdir()
+    with patch("tallyhouse.sources.scratch.shared_folder", return_value=str(tmp_path)):
+        spill(pairs(spark, (1, 1)))
+        assert len(folders(tmp_path)) == 2
+        release_scratch(spark)
+        assert folders(tmp_path) == ["run-of-another-job"]
+        assert shown(spill(pairs(spark, (2, 2)))) == [(2, 2)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
