@@ -1,8 +1,8 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
-import os
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -13,40 +13,48 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.batches import broadcast, chunks, utf8_of
 
 _ID_FORMATS = {2: "H", 4: "I"}
+_LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([.,:;!?#$%&*)]*+)")
 _MAX_REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED_WORD = 64
 
 
 class _WordIds(dict):
-    """The ids of the words met so far. A new word gets a buffer, which `learn` then fills."""
-
-    def __init__(self):
-        self.waiting: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> bytearray:
-        self.waiting.append(word)
-        return self.setdefault(word, bytearray())
-
-    def learn(self, encoded: list[bytes]) -> None:
-        for word, ids in zip(self.waiting, encoded, strict=True):
-            self[word].extend(ids)
-            self[word] = ids
-            if len(word) > _LONGEST_REMEMBERED_WORD:
-                del self[word]
-        self.waiting.clear()
-        if len(self) > _MAX_REMEMBERED_WORDS:
+    """The packed ids of the words met so far; any other word is encoded when it is looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, pack: Callable[[list[int]], bytes]):
+        self._tokenizer, self._merge, self._pack = tokenizer, tokenizer.model.tokenize, pack
+        normalise = tokenizer.normalizer.normalize_str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = filter(_LETTERS_THEN_SIGNS.match, map(chr, range(256)))
+        self._spelling = {ord(letter): split(normalise(letter))[0][0] for letter in letters}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        plain = _LETTERS_THEN_SIGNS.fullmatch(text)
+        if not plain:
+            ids = self._pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            # Normalising and splitting cost more than merging, and here their result is known.
+            ids = self._pack([token.id for token in self._merge(text.translate(self._spelling))])
+        if len(self) >= _MAX_REMEMBERED_WORDS:
             # Common words turn up early, so it is the latest that are forgotten.
             for _ in range(len(self) // 4):
                 self.popitem()
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            self[word] = ids
+        return ids
 
 
 @dataclass
 class Encoder:
     """A tokenizer, as the JSON of the `tokenizers` library, and the id that ends a document.
 
-    Set `word_by_word` only if the tokenizer drops white space and no token reaches across it. Each
-    worker then encodes a word once and reuses its ids, which is several times faster. Ids are
-    stored as little-endian unsigned integers of `id_bytes`: 4, or 2 if the vocabulary allows.
+    Set `word_by_word` only if the tokenizer drops white space and takes each run of letters as a
+    word of its own. Each worker then encodes a word once and reuses its ids, which is many times
+    faster. Ids are stored as little-endian unsigned integers of `id_bytes`: 4, or 2 if the
+    vocabulary allows.
     """
 
     definition: str = field(repr=False)
@@ -54,7 +62,7 @@ class Encoder:
     word_by_word: bool = False
     id_bytes: int = 4
     _tokenizer: Tokenizer | None = field(default=None, repr=False)
-    _known: _WordIds = field(default_factory=_WordIds, repr=False)
+    _words: _WordIds | None = field(default=None, repr=False)
 
     @classmethod
     def from_file(cls, path: str | Path, end_id: int, **options) -> "Encoder":
@@ -63,27 +71,22 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without special tokens, followed by `end_id`."""
-        encoded = self._by_words(texts) if self.word_by_word else self._whole(texts)
-        return [ids + self._packed([self.end_id]) for ids in encoded]
-
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self.definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [self._packed(one.ids) for one in encodings]
+            self._words = _WordIds(self._tokenizer, self._packed) if self.word_by_word else None
+        return [self._ids_of(text) + self._packed([self.end_id]) for text in texts]
+
+    def _ids_of(self, text: bytes) -> bytes:
+        if self.word_by_word:
+            return b"".join(map(self._words.__getitem__, text.split()))
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return self._packed(encoding.ids)
 
     def _packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{_ID_FORMATS[self.id_bytes]}", *ids)
 
-    def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        known = self._known
-        parts = [list(map(known.__getitem__, text.split())) for text in texts]
-        known.learn(self._whole(known.waiting))
-        return list(map(b"".join, parts))
-
 
 def tokenize_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     """One row per piece: doc_id, `piece` from 0, the `start` in its document, `length` and `ids`.
@@ -98,8 +101,6 @@ def tokenize_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFra
     step = capacity * id_bytes
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark runs one task per core; the tokenizer's own threads would only compete with them.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for chunk in chunks(batches):
             pieces = [
                 (row, number, ids[start : start + step])

@@ -67,10 +67,13 @@ def test_a_plan_has_one_place_for_every_piece(seed):
     assert placed == Counter(histogram)
 
 
-def test_encoding_word_by_word_changes_no_id():
+def test_encoding_word_by_word_changes_no_id(monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.tokenizing._MAX_REMEMBERED_WORDS", 5000)
     chance, encoder = random.Random(1), word_encoder()
     signs = [*"aAΣé\u0301İ's1.!🍇 \t\n\x0b\x1c\x85\u00a0\u2003\x00", "<|endoftext|>", "'re"]
     texts = ["".join(chance.choices(signs, k=30)) for _ in range(1000)]
+    latin = list(map(chr, range(33, 256)))
+    texts += [" ".join(f"{one}{other} Sa{one}{other}." for other in latin) for one in latin]
     expected = [piece[4] for piece in pieces_by_hand(encoder, list(enumerate(texts)), 2048)]
     assert encoder.encode([text.encode() for text in texts]) == expected
 
