@@ -22,24 +22,35 @@ def with_total_before(
 
     `key` must be a 64-bit hash. Its leading bits then cut every group, however large, into ranges
     of equal size without any sampling, so a retried task sees the same ranges. Each range is
-    sorted and summed on its own and shifted by the totals of the ranges before it. Null is a group
-    like any other, and rows with equal keys follow each other in any order. `rows` is read twice.
+    sorted and summed on its own and shifted by the totals of the ranges before it, which are added
+    up in the same way. Null is a group like any other, and rows with equal keys follow each other
+    in any order. `rows` is read more than once.
     """
     bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
-    ranged = rows.withColumns(
-        {"_group": F.struct(F.lit(0), *group), "_range": F.shiftright(key, 64 - bits)}
+    keyed = rows.withColumns(
+        {"_group": F.struct(F.lit(0), *group), "_key": F.col(key), "_weight": weight}
     )
-    totals = ranged.groupBy("_group", "_range").agg(F.sum(weight).alias("_total"))
-    earlier_ranges = Window.partitionBy("_group").orderBy("_range")
-    shifts = totals.select(
-        "_group", "_range", (F.sum("_total").over(earlier_ranges) - F.col("_total")).alias("_shift")
-    )
-    in_range = Window.partitionBy("_group", "_range").orderBy(key)
-    so_far = F.sum(weight).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    summed = _sum_in_ranges(keyed, [64 - bits, bits // 2])
+    return summed.drop("_group", "_key", "_weight").withColumnRenamed("_before", name)
+
+
+def _sum_in_ranges(rows: DataFrame, dropped_bits: Sequence[int]) -> DataFrame:
+    """Add `_before`. Each level of ranges drops so many more of the key's trailing bits."""
+
+    def before_within(*partition: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy("_key")
+        so_far = F.sum("_weight").over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return so_far - F.col("_weight")
+
+    if not dropped_bits:
+        return rows.withColumn("_before", before_within("_group"))
+    ranged = rows.withColumn("_range", F.shiftright("_key", dropped_bits[0]))
+    totals = ranged.groupBy("_group", "_range").sum("_weight").toDF("_group", "_key", "_weight")
+    shifts = _sum_in_ranges(totals, dropped_bits[1:]).select("_group", "_key", "_before")
     return (
-        ranged.join(shifts, ["_group", "_range"])
-        .withColumn(name, F.col("_shift") + so_far - weight)
-        .drop("_group", "_range", "_shift")
+        ranged.join(shifts.toDF("_group", "_range", "_shift"), ["_group", "_range"])
+        .withColumn("_before", F.col("_shift") + before_within("_group", "_range"))
+        .drop("_range", "_shift")
     )
 
 
