@@ -105,6 +105,11 @@ def test_how_often_a_report_scans_its_main_table(spark, tiny, query, table, scan
     assert plan_of(query(spark, tiny)).count(f"{table}.parquet") == scans
 
 
+def test_the_best_campaigns_are_picked_before_the_shuffle(spark, tiny):
+    plan = plan_of(marketing.top_campaigns(spark, tiny), "simple")
+    assert re.search(r"WindowGroupLimit.*Partial", plan.partition("Exchange")[2])
+
+
 def test_a_line_is_matched_once_and_later_steps_read_only_their_own(spark, tiny):
     judged = feeds.judge_lines(read_input(spark, tiny, "feed_lines"), ["facebook_data"])
     plan = plan_of(judged, "simple")
