@@ -161,9 +161,9 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy)
     )
     pairs = spill(KeyTable(entities, "entity", load="mentioning").join_to(pairs, "term"))
 
-    candidates = KeyTable(pairs.groupBy("term").count(), "term", load="count")
     found = texts.select(F.explode(with_stems(terms_of(F.col("text")))).alias("term"))
-    counted = KeyTable(candidates.count_rows(found, "documents"), "term", load="count")
+    vocabulary = found.groupBy("term").agg(F.count("*").alias("documents"))
+    counted = KeyTable(pairs.groupBy("term").count().join(vocabulary, "term"), "term", load="count")
 
     # One unseen document more keeps the information of an entity that is everywhere above zero.
     information = F.log((texts.count() + 1) / F.col("mentioning"))
