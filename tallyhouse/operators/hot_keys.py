@@ -85,9 +85,3 @@ class KeyTable:
         right = self.rows.join(hot, key, "left")
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
         return left.drop("_salts").join(right.drop("_salts"), [key, "_salt"], how).drop("_salt")
-
-    def count_rows(self, rows: DataFrame, name: str) -> DataFrame:
-        """This table's rows whose key occurs in `rows`, with how often it does as `name`."""
-        if self._stored.is_small:
-            rows = rows.join(self._stored.for_join, self._key, "semi")
-        return rows.groupBy(self._key).agg(F.count("*").alias(name)).join(self.rows, self._key)
