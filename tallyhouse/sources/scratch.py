@@ -115,7 +115,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 def release_scratch(spark: SparkSession) -> None:
     """Remove the intermediate tables that this process has written so far.
 
-    Call it between the jobs of a long session. DataFrames that still rest on them become unreadable.
+    Call it between the jobs of a long session. DataFrames that rest on them become unreadable.
     """
     if claim := _run_folders.pop(shared_folder(spark), None):
         _release(*claim)
