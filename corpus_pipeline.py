@@ -21,7 +21,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents whose language a model, learned from their `lang` labels, cannot tell.
 
     Those are null texts, texts without a letter, and texts for which no language is likelier than
-    all others together. If no document has a label, only the first two kinds go.
+    all others together, an unknown one included. If no document has a label, only the first two
+    kinds go.
     """
     return keep_identified(docs, train_language_model(docs))
 

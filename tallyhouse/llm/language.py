@@ -52,10 +52,17 @@ class Ngrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """The learned languages compete with an unknown one, in which all n-grams are equally likely.
+
+    That rival has the prior odds `unknown_odds` and is never predicted. It takes the posterior from
+    a text in a script that no label covers, which would otherwise be sure of its least bad match.
+    """
+
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
     ngrams: Ngrams
+    unknown_odds: float = 0.001
 
     def classify(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text, the first by name on a tie, and its posterior."""
@@ -69,7 +76,11 @@ class LanguageModel:
         ]
         # Each length of n-gram reads the same characters again; together they count once.
         scores = np.transpose(evidence) / self.ngrams.longest + self.log_priors
-        posteriors = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        uniform = np.add.reduceat(counts, rows[:-1]) * self.ngrams.bits * np.log(0.5)
+        unknown = uniform / self.ngrams.longest + np.log(self.unknown_odds)
+        total = np.logaddexp(np.logaddexp.reduce(scores, axis=1), unknown)
+        # The matrix is in single precision, so further digits would be noise.
+        posteriors = np.exp(scores.max(axis=1) - total).round(6)
         best = np.take(self.languages, scores.argmax(axis=1))
         lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         return np.where(lettered, best, UNDETERMINED), np.where(lettered, posteriors, 0.0)

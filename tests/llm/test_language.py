@@ -11,7 +11,7 @@ from tallyhouse.llm.language import (
     keep_identified,
     train_language_model,
 )
-from tallyhouse.llm.queries import document_languages
+from tallyhouse.llm.queries import document_languages, read_table
 from tests.llm.corpus import documents, prose, rows_of, stored, with_clashes
 from tests.support import shown
 
@@ -37,6 +37,16 @@ def test_held_out_documents_are_recognised(spark, small):
     assert 300 < len(right) < 370 and sum(right) >= 0.99 * len(right)
 
 
+def test_scripts_that_no_label_covers_are_rejected_and_all_other_texts_stay(spark, small):
+    learned = train_language_model(read_table(spark, small))
+    known = [doc["text"] for doc in stored(small) if any(map(str.isalpha, doc["text"] or ""))]
+    foreign = [prose(random.Random(4), 12, letters) for letters in ("абвгдежз", "山川日月火水", "αβγδε")]
+    docs = documents(spark, [*known, *foreign])
+    assert shown(keep_identified(docs, learned)) == list(enumerate(known))
+    guesses, scores = learned.classify(foreign)
+    assert set(guesses) <= set(learned.languages) and scores.max() < 0.01
+
+
 def test_scores_are_the_posteriors_of_naive_bayes(model):
     seen = {"ab": grams(" abba baba ") + grams(" abab "), "gr": grams(" ωψω ψωψ a ")}
     joint = {"ab": 2 / 3, "gr": 1 / 3}
