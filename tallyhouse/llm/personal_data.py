@@ -1,6 +1,7 @@
 """Patterns that find personal data in a text, as column expressions."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import let, running_sums
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
+_IN_TERM = r"[\p{L}\p{M}\p{N}]"
+TERM = f"{_IN_TERM}+"
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,23 @@ DETECTORS = (
 )
 
 
+def listed_entities(kind: str, phrases: Iterable[str]) -> Detector:
+    """A detector for a hand-kept list of entities, such as names or diagnoses.
+
+    A phrase matches as whole words, whatever their case and spacing; the longest match wins.
+    """
+    spellings = {r"\s++".join(map(re.escape, phrase.split())) for phrase in phrases} - {""}
+    if not spellings:
+        raise ValueError(f"the list of the kind {kind} has no phrase")
+    either = "|".join(sorted(spellings, key=lambda spelling: (-len(spelling), spelling)))
+    pattern = f"(?<!{_IN_TERM})(?iu:{either})(?!{_IN_TERM})"
+
+    def identity(value: Column) -> Column:
+        return F.regexp_replace(F.lower(value), r"\s+", " ")
+
+    return Detector(kind, pattern, clue=pattern, identity=identity)
+
+
 def locate(text: Column, pattern: str) -> Column:
     """Each match as (value, start, end) in code points, with the text `before` and `after` it.
 

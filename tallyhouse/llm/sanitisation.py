@@ -6,12 +6,13 @@ reveals PMI(e; t) = log p(e, t) / (p(e) p(t)) of that, with the probabilities co
 documents of the corpus. The share PMI / IC is the term's disclosure: 1 if the term occurs nowhere
 but with the entity, 0 if it is independent of it.
 
-A term whose disclosure reaches the threshold is generalised to its first letters. That stem is
-counted and tested like a term; if it still reveals too much, the term is removed.
+A term whose disclosure reaches the threshold is generalised to its category in a taxonomy or, if it
+has none, to its first letters. That broader form is counted and tested like a term; if it still
+reveals too much, the term is removed.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ class DisclosurePolicy:
     A term occurs with an entity in a document if it is within `window` terms of a mention. Its
     disclosure is trusted only if that happens in `min_contexts` differently worded places, so
     neither chance nor copies of one document condemn a word. Revealing terms are rewritten in the
-    documents that hold an entity; with `everywhere`, in all others too.
+    documents that hold an entity; with `everywhere`, in all others too. `taxonomy` maps categories
+    to their terms, in any case; a term that is listed twice belongs to the first.
     """
 
     threshold: float = 0.85
@@ -44,9 +46,15 @@ class DisclosurePolicy:
     stem_length: int = 3
     everywhere: bool = False
     detectors: Sequence[Detector] = DETECTORS
+    taxonomy: Mapping[str, Collection[str]] = field(default_factory=dict)
 
-    def stem(self, term: Column) -> Column:
-        return F.concat(F.substring(term, 1, self.stem_length), F.lit("*"))
+    def broader(self, term: Column) -> Column:
+        """A term's generalisation, "[CATEGORY]" or "ste*". Neither can be mistaken for a term."""
+        categories = (
+            F.when(term.isin([one.lower() for one in terms]), _placeholder(F.lit(category)))
+            for category, terms in self.taxonomy.items()
+        )
+        return F.coalesce(*categories, F.concat(F.substring(term, 1, self.stem_length), F.lit("*")))
 
 
 class Sanitiser:
@@ -103,12 +111,13 @@ class Sanitiser:
         """Each term to rewrite, with the number of its `documents` and its `replacement`."""
         policy = self._policy
         revealing = self.disclosures.where(F.col("disclosure") >= policy.threshold)
-        is_stem = F.col("term").endswith("*")
-        stems = revealing.where(is_stem).select(F.col("term").alias("stem"), "documents")
-        unsafe = KeyTable(stems.toDF("stem", "stem_documents"), "stem", load="stem_documents")
-        terms = revealing.where(~is_stem).withColumn("stem", policy.stem(F.col("term")))
-        hidden = F.col("stem_documents").isNull() & (F.length("term") > policy.stem_length)
-        replacement = F.when(hidden, F.col("stem")).otherwise(_placeholder(F.lit(REMOVED)))
+        term, broader = F.col("term"), F.col("broader")
+        is_broader = term.endswith("*") | term.endswith("]")
+        forms = revealing.where(is_broader).select("term", "documents").toDF("broader", "holders")
+        unsafe = KeyTable(forms, "broader", load="holders")
+        terms = revealing.where(~is_broader).withColumn("broader", policy.broader(term))
+        hidden = F.col("holders").isNull() & ~broader.startswith(term)
+        replacement = F.when(hidden, broader).otherwise(_placeholder(F.lit(REMOVED)))
         terms = unsafe.join_to(terms, "term", "left")
         return terms.select("term", "documents", replacement.alias("replacement"))
 
@@ -138,11 +147,11 @@ class Sanitiser:
 
 
 def _disclosures(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per term or stem with enough contexts: its `documents` and its highest `disclosure`."""
+    """Per term or broader form with enough contexts: its `documents` and highest `disclosure`."""
 
-    def with_stems(terms: Column) -> Column:
+    def with_broader(terms: Column) -> Column:
         distinct = F.array_distinct(terms)
-        return let(distinct, lambda own: F.array_union(own, F.transform(own, policy.stem)))
+        return let(distinct, lambda own: F.array_union(own, F.transform(own, policy.broader)))
 
     # A document counts once per entity, with all the terms around its mentions of that entity.
     around = (
@@ -154,14 +163,14 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy)
     entities = contexts.groupBy("entity").agg(F.sum("count").alias("mentioning"))
     entities = entities.where(F.col("mentioning") >= policy.min_contexts)
     pairs = (
-        contexts.select("entity", "count", F.explode(with_stems(F.col("context"))).alias("term"))
+        contexts.select("entity", "count", F.explode(with_broader(F.col("context"))).alias("term"))
         .groupBy("entity", "term")
         .agg(F.sum("count").alias("together"), F.count("*").alias("contexts"))
         .where(F.col("contexts") >= policy.min_contexts)
     )
     pairs = spill(KeyTable(entities, "entity", load="mentioning").join_to(pairs, "term"))
 
-    found = texts.select(F.explode(with_stems(terms_of(F.col("text")))).alias("term"))
+    found = texts.select(F.explode(with_broader(terms_of(F.col("text")))).alias("term"))
     vocabulary = found.groupBy("term").agg(F.count("*").alias("documents"))
     counted = KeyTable(pairs.groupBy("term").count().join(vocabulary, "term"), "term", load="count")
 
@@ -189,7 +198,8 @@ def _span(place: Column, rank: Column, kind: Column, replacement: Column) -> Col
 def _term_spans(text: Column, rewrites: Column, rank: Column) -> Column:
     def span(term: Column) -> Column:
         def described(replacement: Column) -> Column:
-            kind = F.when(replacement.endswith("*"), GENERALISED).otherwise(REMOVED)
+            is_removed = replacement == _placeholder(F.lit(REMOVED))
+            kind = F.when(is_removed, REMOVED).otherwise(GENERALISED)
             return _span(term, rank, kind, replacement)
 
         return let(F.try_element_at(rewrites, F.lower(term["value"])), described)

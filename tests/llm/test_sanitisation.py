@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from tallyhouse.llm.personal_data import listed_entities
 from tallyhouse.llm.queries import personal_data_spans
 from tallyhouse.llm.sanitisation import DisclosurePolicy, Sanitiser
 from tallyhouse.session import configured
@@ -110,5 +111,26 @@ def test_revealing_terms_are_generalised_or_removed(spark, everywhere):
     ]
 
 
+def test_a_listed_entity_is_protected_and_its_terms_climb_a_taxonomy(spark):
+    chance = random.Random(3)
+    spellings = ["Zoë Q. Vex", "ZOË  Q.\nVEX"] * 3
+    openings = [prose(chance, 3) for _ in spellings]
+    about = [f"{a} {b} luthier Quorvale" for a, b in zip(openings, spellings, strict=True)]
+    others = ["Zoë Qx Vex", "Zoë Q. Vexing", *(f"baker {prose(chance, 5)}" for _ in range(100))]
+    policy = DisclosurePolicy(
+        detectors=[listed_entities("name", ["Q. Vex", "zoë q. vex", " "])],
+        taxonomy={"trade": ["Luthier", "baker"], "town": ["quorvale"], "unused": []},
+    )
+    sanitiser = Sanitiser(documents(spark, [*about, *others]), policy)
+
+    # Many have a trade, but only one person has a town, so that category would give them away too.
+    safe = [f"{opening} [NAME] [TRADE] [REMOVED]" for opening in openings]
+    assert [text for _, text in shown(sanitiser.documents())] == [*safe, *others]
+    kinds = [span.kind for span in sanitiser.spans().where("doc_id = 0").first().spans]
+    assert kinds == ["name", "generalised", "removed"]
+    with pytest.raises(ValueError, match="no phrase"):
+        listed_entities("name", [""])
+
+
 def test_no_documents(spark):
     assert Sanitiser(documents(spark, [])).documents().collect() == []
