@@ -6,9 +6,12 @@ A path is a file or a folder on any file system that pyarrow opens. Files are de
 of about `partitionBytes`; a file is never split, as a record can be found only from the one before.
 Predicates on the headers are pushed down: the WARC header is parsed first, then the HTTP header,
 and the payload is read only for a record that passed both. With the option `payload` set to false,
-or a schema without that column, none is. Payloads are returned as stored, whatever their transfer
-or content encoding. A damaged file fails the job, unless `ignoreCorruptFiles` is true, which keeps
-the records before the damage.
+or a schema without that column, none is. A damaged file fails the job, unless `ignoreCorruptFiles`
+is true, which keeps the records before the damage. Names that start with "_" or "." are skipped.
+
+Payloads are returned as stored. With the option `decode`, chunking and compression are undone. A
+payload that is damaged, has an unknown coding or inflates past `maxDecodedBytes` then stays as it
+is stored, and its `decode_error` says why.
 
 Writing takes the same columns, of which record_type, record_id and date must be present. It adds
 gzipped files of about `fileBytes` to a folder, and they appear only once the whole job succeeded.
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.http_codings import UndecodableBody, decoded_body
 from tallyhouse.llm.warc_format import (
     MalformedArchive,
     Record,
@@ -63,6 +67,7 @@ _COLUMNS = {
     "warc_headers": "map<string, string>",
     "http_headers": "map<string, string>",
     "payload": "binary",
+    "decode_error": "string",
 }
 _COMPARISONS = {
     api.EqualTo: operator.eq,
@@ -104,8 +109,11 @@ class WarcSource(api.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        unwanted = None if _is_set(self.options, "payload", default=True) else "payload"
-        return ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items() if name != unwanted)
+        wanted = {
+            "payload": _is_set(self.options, "payload", default=True),
+            "decode_error": _is_set(self.options, "decode"),
+        }
+        return ", ".join(f"{name} {_COLUMNS[name]}" for name in _COLUMNS if wanted.get(name, True))
 
     def reader(self, schema: StructType) -> "WarcReader":
         return WarcReader(schema, self.options)
@@ -126,6 +134,8 @@ class WarcReader(api.DataSourceReader):
         self._path = options["path"]
         self._partition_bytes = int(options.get("partitionBytes", 128 << 20))
         self._is_lenient = _is_set(options, "ignoreCorruptFiles")
+        self._decodes = _is_set(options, "decode")
+        self._max_decoded_bytes = int(options.get("maxDecodedBytes", 256 << 20))
         self._takes_filters = _is_set(options, "pushFilters")
         self._filters: list[api.Filter] = []
 
@@ -141,7 +151,7 @@ class WarcReader(api.DataSourceReader):
         entries = [entry]
         if not entry.is_file:
             everything = system.get_file_info(fs.FileSelector(root, recursive=True))
-            entries = filter(_is_archive, everything)
+            entries = [entry for entry in everything if _is_archive(entry, root)]
         wanted = self._test(["file"])
         runs, filled = [[]], 0
         for entry in sorted(entries, key=lambda entry: (-entry.size, entry.path)):
@@ -175,11 +185,21 @@ class WarcReader(api.DataSourceReader):
                     row = {name: headers.get(key.lower()) for name, key in WARC_FIELDS.items()}
                     if warc_passes(row) and http_passes(http := _http_columns(record)):
                         row |= {"file": path, "warc_headers": headers, **http}
-                        yield row | {"payload": record.read_rest()} if wants_payload else row
+                        if wants_payload:
+                            row |= self._payload_columns(record.read_rest(), http["http_headers"])
+                        yield row
         except MalformedArchive as error:
             if not self._is_lenient:
                 raise MalformedArchive(f"{path}: {error}") from error
 
+    def _payload_columns(self, stored: bytes, headers: Mapping[str, str]) -> dict:
+        if not self._decodes:
+            return {"payload": stored}
+        try:
+            return {"payload": decoded_body(stored, headers, self._max_decoded_bytes)}
+        except UndecodableBody as error:
+            return {"payload": stored, "decode_error": str(error)}
+
     def _test(self, columns: Iterable[str]) -> Callable[[Mapping], bool]:
         filters = [one for one in self._filters if _column_of(one) in columns]
         return lambda row: all(_evaluate(one, row[_column_of(one)]) for one in filters)
@@ -253,9 +273,10 @@ def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
-def _is_archive(entry: fs.FileInfo) -> bool:
-    name = entry.base_name
-    return entry.is_file and name.endswith((".warc", ".warc.gz")) and name[0] not in "_."
+def _is_archive(entry: fs.FileInfo, root: str) -> bool:
+    names = entry.path.removeprefix(root).split("/")
+    is_hidden = any(name.startswith(("_", ".")) for name in names)
+    return entry.is_file and entry.path.endswith((".warc", ".warc.gz")) and not is_hidden
 
 
 def _names_in(messages: list[_Written | None]) -> list[str]:

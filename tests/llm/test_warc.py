@@ -41,6 +41,8 @@ ARCHIVES = {
 def folder(tmp_path):
     for name, content in {**ARCHIVES, "_unfinished.warc.gz": b"x", "notes.txt": b"x"}.items():
         (tmp_path / name).write_bytes(content)
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "_temporary" / "half.warc.gz").write_bytes(b"x")
     return tmp_path
 
 
@@ -137,6 +139,17 @@ def test_the_filters_of_one_query_do_not_leak_into_another(spark, folder):
         assert records.count() == total
 
 
+def test_payloads_are_decoded_on_request_and_none_is_lost(spark, tmp_path):
+    packed, fields = gzip.compress(b"page"), {"Content-Type": "application/http"}
+    head = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n"
+    records = (compressed_record(fields, head + body, 1) for body in (packed, packed[:-9]))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(records))
+    stored = read_warc(spark, str(tmp_path)).collect()
+    assert [row.payload for row in stored] == [packed, packed[:-9]]
+    decoded = read_warc(spark, str(tmp_path), decode=True).select("payload", "decode_error")
+    assert decoded.collect() == [(b"page", None), (packed[:-9], "the stream breaks off")]
+
+
 def test_files_are_dealt_into_partitions_by_size(spark, folder):
     def runs(size: int) -> list[int]:
         options = {"path": f"file://{folder}", "partitionBytes": size}
