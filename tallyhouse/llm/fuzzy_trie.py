@@ -2,6 +2,10 @@
 
 from collections.abc import Mapping
 
+# A term that ends in this sign is a stem, and stands for itself with any ending.
+WILDCARD = "*"
+_ANY_ENDING = "any ending"
+
 
 class _State(dict):
     """The trie nodes still within reach and their edits. Maps a character to the next state."""
@@ -16,7 +20,7 @@ class FuzzyTrie:
     (trie node, characters read, edits). They are explored a character at a time, and a branch is
     given up as soon as it has more edits than any term below it allows. The sets of states met on
     the way are remembered with their transitions, up to `max_states`, so that most characters of
-    most words cost a single dictionary lookup.
+    most words cost a single dictionary lookup. A stem leads to a node that reads anything for free.
     """
 
     def __init__(self, max_edits: Mapping[str, int], max_states: int = 50_000):
@@ -25,6 +29,7 @@ class FuzzyTrie:
         self._terms: dict[int, tuple[str, int]] = {}
         for term, edits in max_edits.items():
             self._terms[self._insert(term, edits)] = (term, edits)
+        self._endings = {node for node, (term, _) in self._terms.items() if term.endswith(WILDCARD)}
         self._alphabet = set("".join(max_edits))
         self._max_states = max_states
         self._states: dict[frozenset, _State] = {}
@@ -42,8 +47,8 @@ class FuzzyTrie:
 
     def _insert(self, term: str, edits: int) -> int:
         node = 0
-        for character in term:
-            node = self._children[node].setdefault(character, len(self._children))
+        for label in [*term[:-1], _ANY_ENDING] if term.endswith(WILDCARD) else term:
+            node = self._children[node].setdefault(label, len(self._children))
             if node == len(self._children):
                 self._children.append({})
                 self._allowance.append(0)
@@ -59,7 +64,7 @@ class FuzzyTrie:
             self._start = self._state_of({0: 0})
         reached: dict[int, int] = {}
         for node, edits in state.edits:
-            self._reach(reached, node, edits + 1)
+            self._reach(reached, node, edits + (node not in self._endings))
             for label, child in self._children[node].items():
                 self._reach(reached, child, edits + (label != character))
         state[character] = self._state_of(reached)
@@ -70,8 +75,9 @@ class FuzzyTrie:
         pending = list(reached)
         while pending:
             node = pending.pop()
-            children = self._children[node].values()
-            pending += [one for one in children if self._reach(reached, one, reached[node] + 1)]
+            for child in self._children[node].values():
+                if self._reach(reached, child, reached[node] + (child not in self._endings)):
+                    pending.append(child)
         key = frozenset(reached.items())
         if key not in self._states:
             state = self._states[key] = _State()

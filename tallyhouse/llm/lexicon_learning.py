@@ -5,6 +5,9 @@ documents, an ordinary one as often there as any word does. Each toxic document
 telling words, so words that merely stand beside an insult stay out. A nominee is then judged
 together with the words a few edits from it, which pools the spellings of a rare insult and shows
 how far from each term a match can be trusted.
+
+An inflected insult spreads its evidence over many forms, so stems are learned in the same way. For
+a stem each form counts once, which keeps one frequent word from condemning all that start like it.
 """
 
 import math
@@ -13,15 +16,16 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.fuzzy_trie import FuzzyTrie
+from tallyhouse.llm.fuzzy_trie import WILDCARD, FuzzyTrie
 from tallyhouse.llm.toxicity import TOKEN, Lexicon, max_edits
 from tallyhouse.operators.hot_keys import KeyTable
 from tallyhouse.sources.scratch import lookup_table, spill
 
 _LONGEST_TERM = 64
+_STEM_LENGTHS = range(4, 11)
 
 
 @dataclass(frozen=True)
@@ -29,16 +33,17 @@ class Learning:
     """How a lexicon is learned.
 
     At most `max_labelled` labelled documents are used, chosen by a hash of their id. With at most
-    `nominees` words from each toxic one, that also bounds the lexicon. A nominee must occur in
-    `min_documents` different toxic texts. `purity` is the share of an abusive word's documents that
-    are labelled toxic, `prior` the share of words that are abusive, and `per_edit` what each edit
-    leaves of the trust in a spelling that the labels have not shown. Lighter matches than
-    `min_weight` are left out.
+    `nominees` words and as many stems from each toxic one, that also bounds the lexicon. A nominee
+    must occur in `min_documents` different toxic texts, and a stem in `min_forms` different words.
+    `purity` is the share of an abusive word's documents that are labelled toxic, `prior` the share
+    of words that are abusive, and `per_edit` what each edit leaves of the trust in a spelling that
+    the labels have not shown. Lighter matches than `min_weight` are left out.
     """
 
     max_labelled: int = 50_000
     nominees: int = 5
     min_documents: int = 2
+    min_forms: int = 4
     purity: float = 0.95
     prior: float = 0.001
     per_edit: float = 0.7
@@ -81,13 +86,18 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, learning: Learning = Learn
     evidence = _Evidence(
         math.log(purity / usual), math.log((1 - purity) / (1 - usual)), learning.prior
     )
-    terms = _nominees(words.where("is_toxic"), counts, evidence, learning)
+    toxic_words = words.where("is_toxic")
+    terms = _nominees(toxic_words, counts.withColumn("uses", F.col("toxic")), evidence, learning)
+    terms += _nominated_stems(toxic_words, counts, evidence, learning)
     neighbours = _neighbours(counts, terms)
     weights = _weights(neighbours, evidence, learning)
     harmless = (row.word for row in neighbours if evidence.log_odds(row.toxic, row.clean) < 0)
-    uses = sum(row.toxic * weights.get(row.term, [0])[0] for row in neighbours if not row.edits)
+    uses = defaultdict(float)
+    for row in neighbours:
+        if not row.edits and row.term in weights:
+            uses[row.word] = max(uses[row.word], row.toxic * weights[row.term][0])
     [characters] = examples.where("is_toxic").agg(F.sum("characters")).first()
-    return Lexicon(weights, frozenset(harmless), usual, round(uses, 6) / characters)
+    return Lexicon(weights, frozenset(harmless), usual, math.fsum(uses.values()) / characters)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -102,12 +112,30 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return examples.toDF("example", "is_toxic", "characters", "words")
 
 
+def _nominated_stems(
+    toxic_words: DataFrame, counts: DataFrame, evidence: _Evidence, learning: Learning
+) -> list[str]:
+    def stem(length: int) -> Column:
+        start = F.substring("word", 1, length)
+        return F.when(F.length("word") >= length, F.concat(start, F.lit(WILDCARD)))
+
+    stems = F.explode(F.array_compact(F.array(*map(stem, _STEM_LENGTHS)))).alias("word")
+    is_telling = evidence.log_odds(F.col("toxic"), F.col("clean")) > 0
+    forms = counts.select("toxic", "clean", stems).groupBy("word").agg(
+        F.count_if(is_telling).alias("toxic"),
+        F.count_if(~is_telling).alias("clean"),
+        F.sum("toxic").alias("uses"),
+    )
+    varied = forms.where(F.col("toxic") >= learning.min_forms)
+    return _nominees(toxic_words.select("example", stems), varied, evidence, learning)
+
+
 def _nominees(
     toxic_words: DataFrame, counts: DataFrame, evidence: _Evidence, learning: Learning
 ) -> list[str]:
     telling = counts.withColumn("log_odds", evidence.log_odds(F.col("toxic"), F.col("clean")))
     telling = telling.where((F.col("toxic") >= learning.min_documents) & (F.col("log_odds") > 0))
-    found = KeyTable(telling, "word", load="toxic").join_to(toxic_words, "example")
+    found = KeyTable(telling, "word", load="uses").join_to(toxic_words, "example").distinct()
     best_first = Window.partitionBy("example").orderBy(F.desc("log_odds"), "word")
     ranked = found.withColumn("rank", F.row_number().over(best_first))
     votes = ranked.where(F.col("rank") <= learning.nominees).groupBy("word").count()
@@ -135,6 +163,8 @@ def _weights(
 ) -> dict[str, tuple[float, ...]]:
     rings = defaultdict(lambda: defaultdict(list))
     for term, edits, _, toxic, clean in neighbours:
+        if term.endswith(WILDCARD):
+            toxic, clean = (1, 0) if evidence.log_odds(toxic, clean) > 0 else (0, 1)
         rings[term][edits].append((toxic, clean))
 
     weights = {}

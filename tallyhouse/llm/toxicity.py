@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import broadcast, chunks, strings_of
-from tallyhouse.llm.fuzzy_trie import FuzzyTrie
+from tallyhouse.llm.fuzzy_trie import WILDCARD, FuzzyTrie
 
 # Letters and digits, and inside a word the signs that are used to disguise a letter.
 TOKEN = r"[\p{L}\p{M}\p{N}]++(?:[*@$!]{1,2}+[\p{L}\p{M}\p{N}]++)*+"
@@ -35,7 +35,9 @@ _SCHEMA = f"doc_id long, score double, hits array<struct<{_HIT}>>"
 
 
 def max_edits(term: str) -> int:
-    """How many edits a term can take and still be recognised."""
+    """How many edits a term can take and still be recognised. A stem is looser, so takes fewer."""
+    if term.endswith(WILDCARD):
+        return 0 if len(term) < 9 else 1
     return 0 if len(term) < 4 else 1 if len(term) < 6 else 2
 
 
@@ -43,6 +45,8 @@ def max_edits(term: str) -> int:
 class Lexicon:
     """Lower-case terms, each with the chance of abuse for a word 0, 1, ... edits away from it.
 
+    A term such as "dunder*" is a stem, which matches whatever ending follows it.
+
     `harmless` words are real words that merely resemble a term; they never match. `base_rate` is
     the share of text that is toxic, and `density` the abusive words per character of such text.
     """

@@ -33,6 +33,21 @@ def test_the_trie_finds_what_the_edit_distance_does(max_states):
         assert list(trie.search(word)) == [(term, n) for term, n in near if n <= terms[term]]
 
 
+def test_a_stem_is_as_near_as_the_nearest_start_of_a_word():
+    chance = random.Random(4)
+    spellings = prose(chance, 40, "abé").split()
+    terms = {one + chance.choice(["", "*"]): chance.randrange(3) for one in spellings}
+    trie = FuzzyTrie(terms)
+
+    def edits(word: str, term: str) -> int:
+        starts = [word[:n] for n in range(len(word) + 1)] if term.endswith("*") else [word]
+        return min(distance(start, term.rstrip("*")) for start in starts)
+
+    for word in ["", *prose(chance, 300, "aabbééx*").split()]:
+        near = ((term, edits(word, term)) for term in sorted(terms))
+        assert list(trie.search(word)) == [(term, n) for term, n in near if n <= terms[term]]
+
+
 @pytest.mark.parametrize(
     ("text", "is_toxic"),
     [
@@ -77,6 +92,16 @@ def test_a_lexicon_is_learned_without_bystanders_or_harmless_neighbours(spark):
     assert learn_lexicon(docs.limit(0), labels) == Lexicon({})
 
 
+def test_a_stem_is_learned_from_forms_that_are_each_seen_once(spark):
+    chance = random.Random(5)
+    toxic = [f"{prose(chance, 20)} zorrum{prose(chance, 1, 'qrstuvw')}" for _ in range(12)]
+    clean = ["zorrumland", *(prose(chance, 20) for _ in range(90))]
+    labels = rows_of(spark, "doc_id long, toxic int", [(n, int(n < 12)) for n in range(103)])
+    scorer = Scorer(learn_lexicon(documents(spark, [*toxic, *clean]), labels))
+    texts = ["ZORRUMYXYXYX", '"zorrumyxyxyx"', "zorrumland", "zor"]
+    assert [scorer.score(text)[0] >= TOXIC_FROM for text in texts] == [True, False, False, False]
+
+
 def test_odd_rows(spark):
     long = f"{prose(random.Random(3), 100_000, 'xyz')} {'o' * 100_000} oaf"
     docs = with_clashes(documents(spark, [*ODD_TEXTS, long], *[(None, "İ🍇 oaf")] * 2))
