@@ -10,7 +10,7 @@ capacity and the number of groups, and not on the number of pieces.
 """
 
 from bisect import bisect_left, insort
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -37,14 +37,13 @@ def plan_packing(
     """Layouts with one place for every piece. Up to `small_share` of the capacity is small."""
     left = Counter(histogram)
     large = {n: count for n, count in left.items() if small_share * capacity < n < capacity}
-    grouped = _linear_groups(large, groups)
-    sizes = np.array([group[0][0] for group in grouped], np.int64)
-    demands = np.array([sum(count for _, count in group) for group in grouped], np.float64)
+    rounded = _linear_groups(large, groups)
+    sizes, demands = np.array(list(rounded), np.int64), np.array(list(rounded.values()), np.float64)
 
-    layouts = []
+    layouts, stock = [], sorted(map(list, large.items()))
     for configuration, count in solve_configurations(sizes, demands, capacity):
-        places = [grouped[n] for n in np.repeat(np.arange(len(sizes)), configuration)]
-        layouts += _substituted(Layout(capacity, int(count + _TOLERANCE)), places)
+        places = np.repeat(sizes, configuration).tolist()
+        layouts += _substituted(Layout(capacity, int(count + _TOLERANCE)), places, stock)
     for layout in layouts:
         for length, pieces in layout.parts:
             left[length] -= pieces * layout.count
@@ -96,35 +95,38 @@ def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
     return configuration
 
 
-def _linear_groups(histogram: Mapping[int, int], groups: int) -> list[deque[list[int]]]:
-    """Queues of [length, count], longest first. Groups that round to the same size are merged."""
+def _linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, int]:
+    """How many pieces are rounded up to each size, longest first. Groups of one size are merged."""
     cardinality = -(-sum(histogram.values()) // groups)
-    queues, room = [], 0
+    demands, size, room = {}, 0, 0
     for length, count in sorted(histogram.items(), reverse=True):
         if taken := min(count, room):
-            queues[-1].append([length, taken])
+            demands[size] += taken
             room -= taken
         if rest := count - taken:
-            queues.append(deque([[length, rest]]))
-            room = -rest % cardinality
-    return queues
+            demands[length], size, room = rest, length, -rest % cardinality
+    return demands
 
 
-def _substituted(empty: Layout, places: list[deque[list[int]]]) -> list[Layout]:
-    """Fill each place of a configuration with actual lengths, taken from its group's queue."""
+def _substituted(empty: Layout, places: list[int], stock: list[list[int]]) -> list[Layout]:
+    """Give each place the longest piece that fits, out of the ascending [length, count] `stock`.
+
+    The last place also gets the room that rounding left in the others, which would otherwise be too
+    little for any small piece. Taking the longest never leaves a later place worse off.
+    """
     layouts = [empty] if empty.count else []
-    for queue in places:
+    for number, size in enumerate(places, start=1):
         filled = []
         for layout in layouts:
-            waiting = layout.count
-            while waiting and queue:
-                length, available = queue[0]
+            waiting, room = layout.count, size if number < len(places) else layout.free
+            while waiting and (fitting := bisect_left(stock, [room + 1])):
+                length, available = stock[fitting - 1]
                 taken = min(waiting, available)
                 filled.append(layout.adding(length, 1, taken))
                 waiting -= taken
-                queue[0][1] -= taken
+                stock[fitting - 1][1] -= taken
                 if taken == available:
-                    queue.popleft()
+                    del stock[fitting - 1]
             if waiting:
                 filled.append(layout._replace(count=waiting))
         layouts = filled

@@ -53,6 +53,14 @@ def test_the_configurations_are_optimal_where_best_fit_alone_is_not():
     assert [sum(layout.count for layout in plan) for plan in plans] == [900, 1100]
 
 
+def test_the_room_that_rounding_leaves_is_used():
+    chance = random.Random(3)
+    histogram = Counter(min(20 + int(chance.lognormvariate(6, 1)), 2048) for _ in range(20_000))
+    volume = sum(length * count for length, count in histogram.items()) / 2048
+    plan = plan_packing(histogram, 2048, 128, 0.25)
+    assert sum(layout.count for layout in plan) <= 1.0015 * volume
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_a_plan_has_one_place_for_every_piece(seed):
     chance = random.Random(seed)
