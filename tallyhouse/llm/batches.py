@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 CHUNK_BYTES = 1 << 18
 _ROW_BYTES = 64
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
+
 
 class _WithCode:
     """Pickles a value together with its classes, and unpickles as the bare value."""
@@ -29,6 +32,16 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session hand texts to Python in small batches, unless it has a limit of its own.
+
+    Spark's default is 64 MiB, of which each task holds several copies outside the Java heap. The
+    allocators keep that memory after the task, so it piles up over the stages of a long job.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("text",), size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

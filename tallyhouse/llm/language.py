@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import broadcast, chunks, code_points, strings_of
+from tallyhouse.llm.batches import broadcast, chunks, code_points, limit_batches, strings_of
 from tallyhouse.llm.columns import whole_row
 
 UNDETERMINED = "und"
@@ -94,6 +94,7 @@ def train_language_model(
     Each task adds up its own counts first. Only one matrix of languages by buckets is collected;
     labels so many that it would pass `MAX_MODEL_CELLS` are refused.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER))
     buckets = 1 << ngrams.bits
     most = MAX_MODEL_CELLS // buckets
@@ -153,6 +154,7 @@ def keep_identified(
 
 
 def _guess(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    limit_batches(spark)
     shared = broadcast(spark, model)
 
     @F.arrow_udf("lang_pred string, score double")

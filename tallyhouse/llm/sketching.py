@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import CHUNK_BYTES, bounds_of, chunks, mix64, utf8_of
+from tallyhouse.llm.batches import CHUNK_BYTES, bounds_of, chunks, limit_batches, mix64, utf8_of
 from tallyhouse.sources.scratch import spill
 
 PARITY_WORDS = 16
@@ -107,6 +107,7 @@ def sketch_documents(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
                 }
             )
 
+    limit_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(sketch, _SCHEMA)
 
 
@@ -130,6 +131,7 @@ def count_shared_shingles(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
             ):
                 yield part.append_column("shingle", shingle).append_column("size", size)
 
+    limit_batches(docs.sparkSession)
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     rows = spill(rows.mapInArrow(owned, "doc_id long, version long, shingle long, size long"))
     owner = [F.max(name).alias(name) for name in ("doc_id", "version")]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import broadcast, chunks, utf8_of
+from tallyhouse.llm.batches import broadcast, chunks, limit_batches, utf8_of
 
 _ID_FORMATS = {2: "H", 4: "I"}
 _LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([.,:;!?#$%&*)]*+)")
@@ -96,6 +96,7 @@ def tokenize_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFra
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    limit_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, encoder)
     id_bytes = encoder.id_bytes
     step = capacity * id_bytes

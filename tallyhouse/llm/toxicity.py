@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import broadcast, chunks, strings_of
+from tallyhouse.llm.batches import broadcast, chunks, limit_batches, strings_of
 from tallyhouse.llm.fuzzy_trie import WILDCARD, FuzzyTrie
 
 # Letters and digits, and inside a word the signs that are used to disguise a letter.
@@ -185,6 +185,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context
     """
     schema = StructType.fromDDL(_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
+    limit_batches(docs.sparkSession)
     scorer = broadcast(docs.sparkSession, Scorer(lexicon, context))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

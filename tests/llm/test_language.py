@@ -40,7 +40,9 @@ def test_held_out_documents_are_recognised(spark, small):
 def test_scripts_that_no_label_covers_are_rejected_and_all_other_texts_stay(spark, small):
     learned = train_language_model(read_table(spark, small))
     known = [doc["text"] for doc in stored(small) if any(map(str.isalpha, doc["text"] or ""))]
-    foreign = [prose(random.Random(4), 12, letters) for letters in ("абвгдежз", "山川日月火水", "αβγδε")]
+    # Made-up words in Cyrillic, Chinese and Greek letters.
+    scripts = ["абвгдежз", "山川日月火水", "αβγδε"]
+    foreign = [prose(random.Random(4), 12, letters) for letters in scripts]
     docs = documents(spark, [*known, *foreign])
     assert shown(keep_identified(docs, learned)) == list(enumerate(known))
     guesses, scores = learned.classify(foreign)
