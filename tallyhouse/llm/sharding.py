@@ -3,11 +3,12 @@
 After Ugander and Backstrom (2013): in each pass a document asks to move to the shard that holds
 most of its neighbours, and quotas admit the moves that gain most while no shard passes its
 capacity. Only linked documents take part; the others fill the room that is left at the end.
+Every pass that moves a document leaves fewer links cut, so the passes come to an end.
 """
 
+import itertools
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ def equal_value_links(docs: DataFrame, column: str) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int, passes: int = 10, settled: float = 0.005
+    docs: DataFrame, links: DataFrame, shards: int, passes: int | None = None
 ) -> DataFrame:
     """`docs` with a `shard` from 0 and a `slot` in it, gapless from 0. These replace any namesakes.
 
-    The shards' row counts are at most one apart, always; within that law as few of the undirected
-    `links` (src, dst) are cut as `passes` passes achieve. They end early with one that moves less
-    than the share `settled` of the linked documents. A group larger than a shard is split.
+    The shards' row counts are at most one apart, always; within that law documents move until none
+    can cut fewer of the undirected `links` (src, dst) by going to a shard with room, or for at most
+    `passes` passes if that is given. A group larger than a shard is split.
     Only `doc_id` is read, but all columns are shuffled, and `docs` is read more than once. Every
     row gets a slot of its own. A row whose doc_id is null or repeated counts as unlinked, and links
     to such or unknown ids are ignored. Ties are settled by hashes, so reruns agree.
@@ -53,19 +54,22 @@ def assign_shards(
     capacities = _even_split(rows.count(), shards)
 
     edges = spill(_edges_between(rows.select("node"), links))
-    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    dealt = _ranked(degrees, [], "start").withColumn("shard", (F.col("rank") % shards).cast("int"))
-    labels = KeyTable(dealt.drop("rank"), "node", load="degree")
+    labels = KeyTable(_starting_labels(edges, shards), "node", load="degree")
     room = [a - b for a, b in zip(capacities, _even_split(labels.count, shards), strict=True)]
 
-    for number in range(passes):
-        requests = spill(_requests(edges, labels, number))
-        asked = {tuple(route): n for *route, n in requests.groupBy(*_ROUTE).count().collect()}
-        quotas, room = grant_quotas(asked, room)
-        if quotas:
-            labels = _moved(labels, requests if quotas == asked else _admitted(requests, quotas))
-        if sum(quotas.values()) <= settled * labels.count:
+    for number in itertools.islice(itertools.count(), passes):
+        # A node may be waiting for a neighbour that is itself refused by a full shard. So before
+        # giving up, the nodes choose among the shards with room alone.
+        with_room = tuple(shard for shard in range(shards) if room[shard])
+        for targets in dict.fromkeys([tuple(range(shards)), with_room]):
+            requests = spill(_requests(edges, labels, targets, number))
+            asked = {tuple(route): n for *route, n in requests.groupBy(*_ROUTE).count().collect()}
+            quotas, room = grant_quotas(asked, room)
+            if quotas or not asked:
+                break
+        if not quotas:
             break
+        labels = _moved(labels, requests if quotas == asked else _admitted(requests, quotas))
 
     placed = _fill(rows.join(lookup_table(labels.rows.drop("degree")), "node", "left"), room)
     slotted = _ranked(spill(placed), ["shard"], "slot")
@@ -128,24 +132,43 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"node": F.col("neighbour"), "neighbour": F.col("node")})
 
 
-def _requests(edges: DataFrame, labels: KeyTable, number: int) -> DataFrame:
-    """The nodes that ask to move in pass `number`, with the logarithm of the gain as `grade`."""
+def _starting_labels(edges: DataFrame, shards: int) -> DataFrame:
+    """An even deal of (node, degree, shard), in which nodes lie next to their lowest neighbour.
+
+    A small group that began scattered could be caught for good with some of its members in a shard
+    that a large group fills: the others cannot enter, and none of those inside gains by leaving.
+    """
+    anchor = F.min(F.least("node", "neighbour")).alias("anchor")
+    nodes = spill(edges.groupBy("node").agg(F.count("*").alias("degree"), anchor))
+    groups = nodes.groupBy("anchor").count().withColumn("order", F.xxhash64("anchor"))
+    offsets = with_total_before(groups, [], "order", F.col("count"), "offset").drop("order")
+    members = _ranked(nodes, ["anchor"], "start")
+    lined_up = KeyTable(offsets, "anchor", load="count").join_to(members, "node")
+    shard = _shard_at(F.col("offset") + F.col("rank"), _even_split(nodes.count(), shards))
+    return lined_up.select("node", "degree", shard.alias("shard"))
+
+
+def _requests(edges: DataFrame, labels: KeyTable, targets: Sequence[int], number: int) -> DataFrame:
+    """The nodes that ask for one of `targets` in pass `number`; `grade` is the gain's logarithm."""
     heard = _reversed(labels.join_to(edges, "neighbour"))
     votes = heard.groupBy("node", F.col("shard").alias("target")).count()
     best = F.max(F.struct("count", F.xxhash64("target", F.lit(number)), "target"))
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
-    options = votes.join(labels.rows, "node").groupBy("node", "shard", "degree")
+    is_option = F.col("target").isin(list(targets)) | (F.col("target") == F.col("shard"))
+    options = votes.join(labels.rows, "node").where(is_option).groupBy("node", "shard", "degree")
     options = options.agg(best["target"].alias("target"), (best["count"] - at_home).alias("gain"))
     wishes = KeyTable(options.where(F.col("gain") > 0), "node", load="degree")
 
-    # Two neighbours that moved towards each other at once would only trade places. So a node
-    # stays put while a neighbour that outranks it wishes to leave the shard that it is drawn to.
+    # A node gains nothing from a neighbour that leaves as it arrives. So of two neighbours, one
+    # of which is drawn to the shard that the other wishes to leave, the outranked one stays put.
     def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(number))
 
     outranked = wishes.join_to(edges.where(rank("node") > rank("neighbour")), "neighbour")
     waiting = outranked.select("neighbour", "shard").toDF("node", "target").distinct()
+    awaited = outranked.select("neighbour", "target").toDF("node", "shard").distinct()
     free = wishes.rows.join(waiting, ["node", "target"], "anti")
+    free = free.join(awaited, ["node", "shard"], "anti")
     return free.select("node", "shard", "target", F.log2("gain").cast("int").alias("grade"))
 
 
@@ -163,10 +186,14 @@ def _moved(labels: KeyTable, moves: DataFrame) -> KeyTable:
     return KeyTable(moved, "node", load="degree")
 
 
+def _shard_at(place: Column, sizes: Sequence[int]) -> Column:
+    """The shard that holds `place` when shards of these `sizes` are laid end to end."""
+    ends = F.array(*(F.lit(end).cast("long") for end in itertools.accumulate(sizes)))
+    return F.size(F.filter(ends, lambda end: end <= place))
+
+
 def _fill(rows: DataFrame, room: Sequence[int]) -> DataFrame:
     """Deal the rows that have no shard yet into the room that each shard has left."""
-    ends = F.array(*(F.lit(end).cast("long") for end in accumulate(room)))
     loose = _ranked(rows.where(F.col("shard").isNull()), [], "fill")
-    shard = F.size(F.filter(ends, lambda end: end <= F.col("rank")))
-    filled = loose.withColumn("shard", shard).drop("rank")
+    filled = loose.withColumn("shard", _shard_at(F.col("rank"), room)).drop("rank")
     return rows.where(F.col("shard").isNotNull()).unionByName(filled)

@@ -51,6 +51,29 @@ def test_odd_rows_and_a_group_larger_than_a_shard(spark):
     assert max(Counter(row.shard for row in rows if row.text == "copy").values()) >= 9
 
 
+def test_small_groups_stay_whole_beside_one_with_a_third_of_the_rows(spark):
+    small = [f"group {n}" for n in range(300) for _ in range(2 + n % 4)]
+    docs = documents(spark, [*["copy"] * 4000, *small, *map(str, range(8000 - len(small)))])
+    rows = assign_shards(docs, equal_value_links(docs, "text"), 8).collect()
+    assert_even_and_gapless(rows, 8)
+    assert len({(row.text, row.shard) for row in rows if row.text.startswith("group")}) == 300
+
+
+def test_no_gainful_move_is_left_beside_a_large_group(spark):
+    chance = random.Random(3)
+    links = {(n, chance.randrange(n - n % 20, n)) for n in range(80) for _ in "ab" if n % 20}
+    links |= {(n, 100) for n in range(101, 10_100)}
+    docs = documents(spark, [""] * 30_000)
+    rows = assign_shards(docs, rows_of(spark, LINKS, links), 8).collect()
+    homes, votes = {row.doc_id: row.shard for row in rows}, defaultdict(Counter)
+    for a, b in links:
+        votes[a][homes[b]] += 1
+        votes[b][homes[a]] += 1
+    linked = Counter(homes[node] for node in votes)
+    with_room = [shard for shard in range(8) if linked[shard] < len(rows) // 8]
+    assert all(own[shard] <= own[homes[n]] for n, own in votes.items() for shard in with_room)
+
+
 def test_fewer_rows_than_shards(spark):
     for texts in ([], ["a", "a", "b"]):
         docs = documents(spark, texts)
