@@ -33,16 +33,20 @@ _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 class DisclosurePolicy:
     """When a term counts as revealing.
 
-    A term occurs with an entity in a document if it is within `window` terms of a mention. Its
-    disclosure is trusted only if that happens in `min_contexts` differently worded places, so
-    neither chance nor copies of one document condemn a word. Revealing terms are rewritten in the
-    documents that hold an entity; with `everywhere`, in all others too. `taxonomy` maps categories
-    to their terms, in any case; a term that is listed twice belongs to the first.
+    A term occurs with an entity in a document if it is within `window` terms of a mention. Every
+    entity is scored, however rare. A term reveals one if its disclosure reaches `threshold` and the
+    chance of their meeting so often by accident is at most `significance`. Copies of a text are one
+    meeting. A single meeting can be told from accident only among 1 / `significance` documents or
+    more; a `significance` of 1 turns the test off.
+
+    Revealing terms are rewritten in the documents that hold an entity; with `everywhere`, in all
+    others too. `taxonomy` maps categories to their terms, in any case; a term that is listed twice
+    belongs to the first.
     """
 
     threshold: float = 0.85
     window: int = 8
-    min_contexts: int = 3
+    significance: float = 0.001
     stem_length: int = 3
     everywhere: bool = False
     detectors: Sequence[Detector] = DETECTORS
@@ -62,7 +66,7 @@ class Sanitiser:
 
     A null text counts as empty and stays null. Every row counts and is returned, whatever its
     doc_id; equal texts get equal results. The documents are read up to four times. The table
-    `disclosures` (term, documents, disclosure) shows what each candidate was judged by.
+    `disclosures` (term, documents, disclosure, chance) shows what each candidate was judged by.
     """
 
     def __init__(self, docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()):
@@ -115,7 +119,8 @@ class Sanitiser:
         is_broader = term.endswith("*") | term.endswith("]")
         forms = revealing.where(is_broader).select("term", "documents").toDF("broader", "holders")
         unsafe = KeyTable(forms, "broader", load="holders")
-        terms = revealing.where(~is_broader).withColumn("broader", policy.broader(term))
+        terms = revealing.where(~is_broader & (F.col("chance") <= policy.significance))
+        terms = terms.withColumn("broader", policy.broader(term))
         hidden = F.col("holders").isNull() & ~broader.startswith(term)
         replacement = F.when(hidden, broader).otherwise(_placeholder(F.lit(REMOVED)))
         terms = unsafe.join_to(terms, "term", "left")
@@ -147,7 +152,10 @@ class Sanitiser:
 
 
 def _disclosures(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per term or broader form with enough contexts: its `documents` and highest `disclosure`."""
+    """Per term or broader form that occurs with an entity: its `documents` and top `disclosure`.
+
+    `chance` is the lowest for any entity that it discloses up to the threshold, or null.
+    """
 
     def with_broader(terms: Column) -> Column:
         distinct = F.array_distinct(terms)
@@ -159,26 +167,45 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy)
         .groupBy("key", "entity")
         .agg(F.flatten(F.sort_array(F.collect_set("context"))).alias("context"))
     )
-    contexts = spill(around.groupBy("entity", "context").count())
-    entities = contexts.groupBy("entity").agg(F.sum("count").alias("mentioning"))
-    entities = entities.where(F.col("mentioning") >= policy.min_contexts)
+    contexts = spill(around.groupBy("entity", "key.text", "context").count())
+    entities = contexts.groupBy("entity").agg(
+        F.sum("count").alias("mentioning"), F.count("*").alias("texts")
+    )
     pairs = (
         contexts.select("entity", "count", F.explode(with_broader(F.col("context"))).alias("term"))
         .groupBy("entity", "term")
-        .agg(F.sum("count").alias("together"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+        .agg(F.sum("count").alias("together"), F.count("*").alias("meetings"))
     )
-    pairs = spill(KeyTable(entities, "entity", load="mentioning").join_to(pairs, "term"))
+    pairs = KeyTable(entities, "entity", load="mentioning").join_to(pairs, "term")
+    # Entities with equal counts score alike, so even the commonest term keeps only a few rows.
+    tallies = pairs.drop("entity").distinct()
 
     found = texts.select(F.explode(with_broader(terms_of(F.col("text")))).alias("term"))
     vocabulary = found.groupBy("term").agg(F.count("*").alias("documents"))
-    counted = KeyTable(pairs.groupBy("term").count().join(vocabulary, "term"), "term", load="count")
 
     # One unseen document more keeps the information of an entity that is everywhere above zero.
-    information = F.log((texts.count() + 1) / F.col("mentioning"))
+    corpus = texts.count() + 1
+    information = F.log(corpus / F.col("mentioning"))
     doubt = F.log(F.greatest("documents", "together") / F.col("together"))
-    disclosure = F.max(1 - doubt / information).alias("disclosure")
-    return counted.join_to(pairs, "entity").groupBy("term", "documents").agg(disclosure)
+    disclosure = 1 - doubt / information
+    chance = F.when(disclosure >= policy.threshold, _chance_of_accident(corpus))
+    scored = tallies.join(vocabulary, "term").groupBy("term", "documents")
+    return scored.agg(F.max(disclosure).alias("disclosure"), F.min(chance).alias("chance"))
+
+
+def _chance_of_accident(corpus: int) -> Column:
+    """How likely an unrelated term is to lie in `meetings` or more of an entity's distinct `texts`.
+
+    This is Hoeffding's upper bound on the hypergeometric tail, which is exact for a single text.
+    """
+
+    def divergence(share: Column, expected: Column) -> Column:
+        return F.when(share > 0, share * F.log(share / expected)).otherwise(0)
+
+    elsewhere = F.greatest("documents", "together") - F.col("together")
+    usual = (elsewhere + F.col("meetings")) / (corpus - F.col("mentioning") + F.col("texts"))
+    seen = F.greatest(F.col("meetings") / F.col("texts"), usual)
+    return F.exp(-F.col("texts") * (divergence(seen, usual) + divergence(1 - seen, 1 - usual)))
 
 
 def _placeholder(kind: Column) -> Column:

@@ -132,5 +132,15 @@ def test_a_listed_entity_is_protected_and_its_terms_climb_a_taxonomy(spark):
         listed_entities("name", [""])
 
 
+def test_rare_entities_and_a_repeated_signature_are_protected(spark):
+    filler = "and so on " * 4
+    rare = ["ask Quorvale q@example.org", "ask Vexley v@example.org", "so Vexley v@example.org"]
+    signed = [f"{'ask ' * n}{filler}Zyxwell z@example.org" for n in range(20)]
+    others = [f"ask {filler}{n}" for n in range(1200)]
+    texts = [*rare, *signed, *others]
+    safe = [re.sub("Quorvale|Vexley|Zyxwell", "[REMOVED]", masked_by_hand(text)) for text in texts]
+    assert [text for _, text in shown(Sanitiser(documents(spark, texts)).documents())] == safe
+
+
 def test_no_documents(spark):
     assert Sanitiser(documents(spark, [])).documents().collect() == []
