@@ -83,10 +83,7 @@ def listed_entities(kind: str, phrases: Iterable[str]) -> Detector:
 
 
 def locate(text: Column, pattern: str) -> Column:
-    """Each match as (value, start, end) in code points, with the text `before` and `after` it.
-
-    Those two reach as far as the neighbouring matches.
-    """
+    """Each match as (value, start, end) in code points."""
 
     def located(found: Column) -> Column:
         values, gaps = found["values"], found["gaps"]
@@ -97,8 +94,6 @@ def locate(text: Column, pattern: str) -> Column:
                 values[n].alias("value"),
                 (end - F.length(values[n])).alias("start"),
                 end.alias("end"),
-                gaps[n].alias("before"),
-                gaps[n + 1].alias("after"),
             ),
         )
 
@@ -111,23 +106,17 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
-def find_mentions(text: Column, detectors: Sequence[Detector], window: int) -> Column:
-    """The valid matches as (kind, start, end, entity, context), detector by detector.
-
-    `context` holds up to `window` terms from each side. A null text has no mentions.
-    """
+def find_mentions(text: Column, detectors: Sequence[Detector]) -> Column:
+    """The valid matches as (kind, start, end, entity), detector by detector; none if null."""
 
     def mentions(detector: Detector) -> Column:
         def described(match: Column) -> Column:
-            before = F.slice(F.reverse(terms_of(match["before"])), 1, window)
-            after = F.slice(terms_of(match["after"]), 1, window)
             entity = F.concat(F.lit(f"{detector.kind}:"), detector.identity(match["value"]))
             return F.struct(
                 F.lit(detector.kind).alias("kind"),
                 match["start"].alias("start"),
                 match["end"].alias("end"),
                 entity.alias("entity"),
-                F.concat(before, after).alias("context"),
             )
 
         matches = locate(text, detector.pattern)

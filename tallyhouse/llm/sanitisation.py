@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation (Sánchez and Batet, 2016), with DataFrame functions alone.
 
-Masking an address is not enough if a word next to it gives it away. The protected entities are the
+Masking an address is not enough if another word gives it away. The protected entities are the
 values that the detectors find. An entity e carries IC(e) = -log p(e) of information, and a term t
 reveals PMI(e; t) = log p(e, t) / (p(e) p(t)) of that, with the probabilities counted over all
 documents of the corpus. The share PMI / IC is the term's disclosure: 1 if the term occurs nowhere
@@ -33,7 +33,7 @@ _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 class DisclosurePolicy:
     """When a term counts as revealing.
 
-    A term occurs with an entity in a document if it is within `window` terms of a mention. Every
+    A term occurs with an entity if one document holds both, at whatever distance. Every
     entity is scored, however rare. A term reveals one if its disclosure reaches `threshold` and the
     chance of their meeting so often by accident is at most `significance`. Copies of a text are one
     meeting. A single meeting can be told from accident only among 1 / `significance` documents or
@@ -45,7 +45,6 @@ class DisclosurePolicy:
     """
 
     threshold: float = 0.85
-    window: int = 8
     significance: float = 0.001
     stem_length: int = 3
     everywhere: bool = False
@@ -78,7 +77,7 @@ class Sanitiser:
 
         clues = "|".join(f"(?:{detector.clue})" for detector in policy.detectors)
         suspects = texts.dropna() if policy.everywhere else texts.where(F.col("text").rlike(clues))
-        mentions = find_mentions(F.col("text"), policy.detectors, policy.window)
+        mentions = find_mentions(F.col("text"), policy.detectors)
         exposed = spill(suspects.withColumn("mentions", mentions))
         if not policy.everywhere:
             exposed = exposed.where(F.size("mentions") > 0)
@@ -156,31 +155,25 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy)
 
     `chance` is the lowest for any entity that it discloses up to the threshold, or null.
     """
-
-    def with_broader(terms: Column) -> Column:
-        distinct = F.array_distinct(terms)
-        return let(distinct, lambda own: F.array_union(own, F.transform(own, policy.broader)))
-
-    # A document counts once per entity, with all the terms around its mentions of that entity.
-    around = (
-        exposed.select("key", F.inline("mentions"))
-        .groupBy("key", "entity")
-        .agg(F.flatten(F.sort_array(F.collect_set("context"))).alias("context"))
-    )
-    contexts = spill(around.groupBy("entity", "key.text", "context").count())
-    entities = contexts.groupBy("entity").agg(
-        F.sum("count").alias("mentioning"), F.count("*").alias("texts")
+    terms = let(
+        F.array_distinct(terms_of(F.col("text"))),
+        lambda own: F.array_union(own, F.transform(own, policy.broader)),
     )
+    entities = F.array_distinct(F.col("mentions.entity")).alias("entities")
+    holders = exposed.where(F.size("mentions") > 0).groupBy("text", entities).count()
+    holders = holders.select(F.xxhash64("text"), "count", "entities", terms)
+    holders = spill(holders.toDF("holder", "copies", "entities", "terms"))
     pairs = (
-        contexts.select("entity", "count", F.explode(with_broader(F.col("context"))).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.sum("count").alias("together"), F.count("*").alias("meetings"))
+        _entities_to_score(holders)
+        .join(holders.select("holder", "terms"), "holder")
+        .withColumn("term", F.explode("terms"))
+        .groupBy("entity", "mentioning", "texts", "term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("meetings"))
     )
-    pairs = KeyTable(entities, "entity", load="mentioning").join_to(pairs, "term")
     # Entities with equal counts score alike, so even the commonest term keeps only a few rows.
     tallies = pairs.drop("entity").distinct()
 
-    found = texts.select(F.explode(with_broader(terms_of(F.col("text")))).alias("term"))
+    found = texts.select(F.explode(terms).alias("term"))
     vocabulary = found.groupBy("term").agg(F.count("*").alias("documents"))
 
     # One unseen document more keeps the information of an entity that is everywhere above zero.
@@ -193,6 +186,21 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy)
     return scored.agg(F.max(disclosure).alias("disclosure"), F.min(chance).alias("chance"))
 
 
+def _entities_to_score(holders: DataFrame) -> DataFrame:
+    """A row per holder of an entity, with the rows `mentioning` it and their distinct `texts`.
+
+    Entities found in the very same texts meet the same terms, so one stands for all of them. A long
+    list of addresses thus pairs its terms with one address and not with each.
+    """
+    held = holders.select("holder", "copies", F.explode("entities").alias("entity"))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "holder")) for half in range(2)))
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("mentioning"), F.count("*").alias("texts"), digest.alias("digest")
+    )
+    unlike = entities.groupBy("mentioning", "texts", "digest").agg(F.min("entity").alias("entity"))
+    return KeyTable(unlike.drop("digest"), "entity", load="texts").join_to(held, "holder")
+
+
 def _chance_of_accident(corpus: int) -> Column:
     """How likely an unrelated term is to lie in `meetings` or more of an entity's distinct `texts`.
 

@@ -142,5 +142,14 @@ def test_rare_entities_and_a_repeated_signature_are_protected(spark):
     assert [text for _, text in shown(Sanitiser(documents(spark, texts)).documents())] == safe
 
 
+def test_a_name_reveals_an_address_from_the_other_end_of_a_letter(spark):
+    letters = [f"Dear Zyxwell, {'and so on ' * n}z@example.org" for n in range(5, 11)]
+    others = [f"Dear {n}, and so on" for n in range(100)]
+    sanitiser = Sanitiser(documents(spark, [*letters, *others]))
+    safe = [masked_by_hand(text).replace("Zyxwell", "[REMOVED]") for text in letters]
+    assert [text for _, text in shown(sanitiser.documents())] == [*safe, *others]
+    assert dict(shown(sanitiser.disclosures, "term disclosure"))["zyxwell"] == 1
+
+
 def test_no_documents(spark):
     assert Sanitiser(documents(spark, [])).documents().collect() == []
