@@ -1,8 +1,9 @@
 """Toxicity scores from a lexicon that tolerates misspellings and reads each hit in its context."""
 
-from bisect import bisect
+from bisect import bisect, bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +61,8 @@ class Lexicon:
         """The posterior that a text with hits of these weights is toxic.
 
         A toxic text is taken to be ordinary text plus abusive words at an unknown intensity. One
-        hit in a short text therefore scores its weight, several add up quickly, and a lone weak
-        hit in a long text, where abuse would have left more, is put down to chance.
+        hit in a short text therefore scores its weight, and several add up quickly. The longer
+        the text, the more hits abuse would have left, and the less any one of them counts.
         """
         weights = np.minimum(weights, 0.9999)
         prior_odds = self.base_rate / (1 - self.base_rate)
@@ -89,12 +90,17 @@ class Context:
     Inside quotation marks, or on a line that starts with ">", the weight is multiplied by `quoted`;
     near a word that reports speech, by `reported`. Otherwise a word that addresses the reader
     multiplies the odds of abuse by `addressed`.
+
+    A hit and those within `window` words of it form a passage. One that scores at least `decisive`
+    on its own is not diluted by the text around it. Weaker ones are, since a long clean text holds
+    some by chance.
     """
 
     window: int = 5
     quoted: float = 0.2
     reported: float = 0.25
     addressed: float = 3.0
+    decisive: float = 0.95
     # English, German, French and Spanish words that report speech or talk about a word.
     reporting_words: frozenset[str] = frozenset(
         "said says wrote called calling quoted quote word term slur insult "
@@ -120,14 +126,28 @@ class Scorer:
     def score(self, text: str) -> tuple[float, list[tuple]]:
         """The chance that a text is toxic, and its hits.
 
+        That is the score of the whole text, or of its worst passage if that is decisive and higher.
         All mere mentions together count as the strongest of them: quoting much is still quoting.
         """
         if not self._may_have_hits(text):
             return 0.0, []
         hits = list(self._hits(text))
         mentioned = max((weight for *_, quoted, weight in hits if quoted), default=0)
-        used = (weight for *_, quoted, weight in hits if not quoted)
-        return self.lexicon.chance_of_abuse([mentioned, *used], len(text)), hits
+        used = [(start, end, weight) for start, end, *_, quoted, weight in hits if not quoted]
+        whole = self.lexicon.chance_of_abuse([mentioned, *(hit[-1] for hit in used)], len(text))
+        worst = max(self._passage_scores(text, used), default=0)
+        return max(whole, worst) if worst >= self.context.decisive else whole, hits
+
+    def _passage_scores(self, text: str, used: Sequence[tuple[int, int, float]]) -> Iterator[float]:
+        """The score of the passage around each hit, as if it were the whole text."""
+        reach, places = self.context.window, [0]
+        for (_, end, _), (start, _, _) in pairwise(used):
+            between = list(islice(_TOKEN.finditer(text, end, start), reach))
+            places.append(places[-1] + len(between) + 1)
+        for place in places[: len(used)]:
+            near = used[bisect_left(places, place - reach) : bisect(places, place + reach)]
+            starts, ends, weights = zip(*near, strict=True)
+            yield self.lexicon.chance_of_abuse(weights, ends[-1] - starts[0])
 
     def _match(self, word: str) -> tuple[float, str, int] | None:
         """The weight, term and edits of the best match of a lower-case word."""

@@ -102,6 +102,22 @@ def test_a_stem_is_learned_from_forms_that_are_each_seen_once(spark):
     assert [scorer.score(text)[0] >= TOXIC_FROM for text in texts] == [True, False, False, False]
 
 
+def test_an_abusive_passage_is_found_in_a_very_long_clean_text(spark):
+    chance = random.Random(6)
+    toxic = [f"{prose(chance, 20)} {word}" for word in ["zorrum"] * 60 + ["quyxter"] * 8]
+    clean = [prose(chance, 20) for _ in range(500)]
+    labels = rows_of(spark, "doc_id long, toxic int", [(n, int(n < 68)) for n in range(568)])
+    scorer = Scorer(learn_lexicon(documents(spark, [*toxic, *clean]), labels))
+    assert scorer.lexicon.density > 0
+
+    half = "and so on " * 50_000
+    abusive = ["what a zorrum", "Quyxter. What a quyxter!"]
+    innocent = ['"zorrum zorrum zorrum"', "the word zorrum", "quyxter", ""]
+    for passage in abusive + innocent:
+        score, _ = scorer.score(f"{half}{passage} {half}")
+        assert (score >= TOXIC_FROM) == (passage in abusive)
+
+
 def test_odd_rows(spark):
     long = f"{prose(random.Random(3), 100_000, 'xyz')} {'o' * 100_000} oaf"
     docs = with_clashes(documents(spark, [*ODD_TEXTS, long], *[(None, "İ🍇 oaf")] * 2))
