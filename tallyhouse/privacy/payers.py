@@ -53,11 +53,10 @@ def scrub_payer_names(bank: DataFrame, salt: str, rules: BankRules = STANDARD_RU
     placeholder = F.concat(F.lit("PAYER-"), F.substring(digest, 1, 16))
     directory = PhraseBook(names.distinct().withColumn("replacement", placeholder))
 
-    rows = bank
-    for column in (_DESCRIPTION, _MEMO):
-        spaced = rows.withColumn(f"_{column}", _single_spaced(column))
-        rows = directory.replace(spaced, f"_{column}", whole_words=True)
-        rows = rows.withColumnRenamed("replacements", f"_names_in_{column}")
+    texts = (_DESCRIPTION, _MEMO)
+    spaced = bank.withColumns({f"_{column}": _single_spaced(column) for column in texts})
+    counted_as = {f"_{column}": f"_names_in_{column}" for column in texts}
+    rows = directory.replace_in_each(spaced, counted_as, whole_words=True)
 
     original, hidden = F.col(_DESCRIPTION), F.col(f"_{_DESCRIPTION}")
     whole_phrases = Wording(equals=sum((wording.equals for wording in rules.wordings()), ()))

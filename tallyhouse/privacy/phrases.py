@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold_case, is_blank, occurrences
-from tallyhouse.sources.scratch import Lookup, lookup_table
+from tallyhouse.operators.sieve import SievedTable
+from tallyhouse.sources.scratch import Lookup
 
 MASK = "[MASKED]"
 MAX_PATTERN_TERMS = 5000
-_HEAD_LENGTH = 8
+_HEAD_WIDTHS = (8, 4, 2, 1)
 
 
 class TermMasker:
@@ -57,44 +58,71 @@ class PhraseBook:
     """A table (phrase, replacement) of any size, whose phrases are distinct and case-folded.
 
     Each position of a text looks up the lengths of the phrases that begin like it, and then the
-    phrase of each length, so a common first word never pairs many texts with many phrases.
+    phrase of each length, so a common first word never pairs many texts with many phrases. Where
+    the table is too large to broadcast, only the likely hits and the rows they change are shuffled.
     """
 
     def __init__(self, phrases: DataFrame):
-        listed, length = Lookup(phrases), F.length("phrase")
-        self._phrases = listed.for_join
-        self._head_length = min(listed.rows.agg(F.min(length)).first()[0] or 1, _HEAD_LENGTH)
-        heads = listed.rows.select(F.substring("phrase", 1, self._head_length), length)
-        self._heads = lookup_table(heads.toDF("head", "length").distinct())
+        self._phrases = SievedTable(phrases, "phrase")
+        # Every position meets the heads, so they are narrowed until they can be broadcast.
+        for widest in _HEAD_WIDTHS:
+            heads = Lookup(_heads_of(self._phrases.rows, widest))
+            if heads.is_small:
+                break
+        self._heads = heads.for_join
+        [self._widths] = heads.rows.agg(F.collect_set(F.length("head"))).first()
 
     def replace(self, rows: DataFrame, column: str, whole_words: bool = False) -> DataFrame:
         """`rows` with the phrases in `column` replaced, and their number as `replacements`."""
+        return self.replace_in_each(rows, {column: "replacements"}, whole_words)
+
+    def replace_in_each(
+        self, rows: DataFrame, counted_as: Mapping[str, str], whole_words: bool = False
+    ) -> DataFrame:
+        """Like `replace` for several columns, each mapped to the name that its number gets."""
+        replaced = rows
+        for column, number in counted_as.items():
+            changed = SievedTable(self._changed_texts(rows, column, whole_words), column)
+            joined = changed.left_join_to(replaced)
+            replaced = joined.withColumn(column, F.coalesce("_new.text", column)).select(
+                *replaced.columns, F.zeroifnull("_new.replaced").alias(number)
+            )
+        return replaced
+
+    def _changed_texts(self, rows: DataFrame, column: str, whole_words: bool) -> DataFrame:
+        """Each distinct text of `column` that holds a phrase, with its `_new` (text, replaced)."""
         text, folded, start, length = map(F.col, ("text", "folded", "start", "length"))
-        starts = F.sequence(F.lit(1), F.length(text) - self._head_length + 1)
-        hits = (
+        candidates = (
             rows.select(F.col(column).alias("text"))
-            .where(F.length(text) >= self._head_length)
+            .where(F.length(text) > 0)
             .distinct()
-            .withColumn("folded", fold_case(text))
-            .withColumn("start", F.explode(starts))
-            .withColumn("head", F.substring(folded, start, self._head_length))
+            .withColumns({"folded": fold_case(text), "last": F.length(text)})
+            .withColumn("start", F.explode(F.sequence(F.lit(1), "last")))
+            .withColumn("width", F.explode(F.lit(self._widths).cast("array<int>")))
+            .where(start + F.col("width") - 1 <= F.col("last"))
+            .withColumn("head", F.substring(folded, start, F.col("width")))
             .join(self._heads, "head")
-            .where(start + length - 1 <= F.length(text))
-            .withColumn("phrase", F.substring(folded, start, length))
-            .join(self._phrases, "phrase")
+            .where(start + length - 1 <= F.col("last"))
         )
         if whole_words:
-            hits = hits.where(~_is_letter(text, start - 1) & ~_is_letter(text, start + length))
+            apart = ~_is_letter(text, start - 1) & ~_is_letter(text, start + length)
+            candidates = candidates.where(apart)
+        phrase = F.substring(folded, start, length).alias("phrase")
+        hits = self._phrases.inner_join_to(candidates.select(text, start, length, phrase))
 
         # A text has at most one hit per position and phrase length.
         in_reading_order = F.sort_array(
             F.collect_list(F.struct(start, (-length).alias("minus_length"), "replacement"))
         )
         rewritten = hits.groupBy(text).agg(_rewrite(text, in_reading_order).alias("_new"))
-        joined = rows.join(lookup_table(rewritten.toDF(column, "_new")), column, "left")
-        return joined.withColumn(column, F.coalesce("_new.text", column)).select(
-            *rows.columns, F.zeroifnull("_new.replaced").alias("replacements")
-        )
+        return rewritten.toDF(column, "_new")
+
+
+def _heads_of(phrases: DataFrame, widest: int) -> DataFrame:
+    """The distinct (head, length). A short phrase has a narrow head, but narrows no other's."""
+    length = F.length("phrase")
+    width = F.coalesce(*(F.when(length >= one, one) for one in _HEAD_WIDTHS if one <= widest))
+    return phrases.select(F.substring("phrase", 1, width), length).toDF("head", "length").distinct()
 
 
 def _is_letter(text: Column, position: Column) -> Column:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from tallyhouse.queries.specs import spec_sql
 from tallyhouse.session import configured
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.schemas import CLEANED
-from tests.support import assert_matches_sql, duck, grid, in_order, shown
+from tallyhouse.sources.scratch import BROADCAST_ROWS_SETTING, Lookup
+from tests.support import NO_BROADCASTS, assert_matches_sql, duck, grid, in_order, plan_of, shown
 
 SALT = "made-up salt"
 
@@ -255,6 +257,41 @@ def test_every_name_has_its_own_placeholder_and_other_words_stay(spark):
     assert labels_of(scrubbed) == labels_of(bank)
 
 
+def test_lines_stay_as_they_are_if_none_names_a_person(spark):
+    lines = [("DEPOSIT", "cash  float"), ("", None)]
+    bank = grid(spark, "bank_transactions", "bank_transaction_name bank_memo", *lines)
+    assert shown(scrub_payer_names(bank, SALT)) == [(*row, None, 0) for row in shown(bank)]
+
+
+def shuffled_rows(rows) -> int:
+    rows.toArrow()
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(rows))
+    return round(sum(map(float, counts)))
+
+
+def test_with_too_many_names_to_broadcast_lines_without_one_are_not_shuffled(spark, monkeypatch):
+    names = ["T", *(f"T{a}{b}ra L{'e' * n}" for a, b, n in product("aeiou", "lmnrs", range(1, 13)))]
+    named = [(f"PMT FROM {name.upper()}", f"wine for {name}") for name in names]
+    plain = [("DEPOSIT", f"Talra Ridge tasting, two tickets to the tour {n}") for n in range(2000)]
+    bank = grid(spark, "bank_transactions", "bank_transaction_name bank_memo", *named, *plain * 5)
+    bank = bank.coalesce(2)
+    expected = shown(scrub_payer_names(bank, SALT))
+    assert Counter(row[-1] for row in expected) == {2: len(named), 0: 5 * len(plain)}
+
+    stored, store = [], Lookup.__init__
+
+    def record(lookup, rows):
+        stored.append(rows)
+        store(lookup, rows)
+
+    monkeypatch.setattr(Lookup, "__init__", record)
+    with configured(spark, NO_BROADCASTS | {BROADCAST_ROWS_SETTING: str(len(names) - 1)}):
+        scrubbed = scrub_payer_names(bank, SALT)
+        assert shown(scrubbed) == expected
+        assert len(plain) < sum(map(shuffled_rows, stored)) < 5 * len(plain)
+        assert len(named) < shuffled_rows(scrubbed) < len(plain)
+
+
 def test_no_person_of_a_transfer_stays_in_any_memo(spark, small):
     transfers = read_input(spark, small, "bank_transfers")
     scrubbed = privacy.scrub_transfer_names(spark, small)
