@@ -71,16 +71,20 @@ def ranked_line(*tie_breakers: str) -> Column:
     return F.struct("order_date", "order_num", *tie_breakers, *DETAILS)
 
 
-def customer_spans(orders: DataFrame) -> DataFrame:
+def customer_spans(orders: DataFrame, **totals: Column) -> DataFrame:
     """Per customer, the first order date (active_since) and the latest line (latest_line).
 
     Both come from one aggregation that combines before the shuffle, so the walk-in account costs
-    one row per task, however many lines it has.
+    one row per task, however many lines it has. `totals` are further aggregates, by column name.
     """
     return (
         orders.where(F.col("cust_num").isNotNull())
         .groupBy("cust_num")
-        .agg(F.min("order_date").alias("active_since"), F.max(ranked_line()).alias("latest_line"))
+        .agg(
+            F.min("order_date").alias("active_since"),
+            F.max(ranked_line()).alias("latest_line"),
+            *(total.alias(name) for name, total in totals.items()),
+        )
     )
 
 
@@ -107,6 +111,9 @@ def describe_customers(spans: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def dim_customers(orders: DataFrame) -> DataFrame:
-    """One row per customer, from their latest line. Older lines never fill its gaps."""
-    return describe_customers(customer_spans(orders))
+def dim_customers(orders: DataFrame, **totals: Column) -> DataFrame:
+    """One row per customer, from their latest line. Older lines never fill its gaps.
+
+    `totals` are aggregates over a customer's lines, taken in the same pass, by column name.
+    """
+    return describe_customers(customer_spans(orders, **totals), *totals)

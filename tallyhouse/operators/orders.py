@@ -26,18 +26,28 @@ def order_lines(orders: DataFrame) -> DataFrame:
     return orders.select(*CLEANED["order_details"].names)
 
 
-def latest_prices(orders: DataFrame) -> DataFrame:
+def latest_prices(orders: DataFrame, keep_unpriced: bool = False, **totals: Column) -> DataFrame:
     """Each SKU's most recent price above zero, and that price's date. Works on streams too.
 
-    A later line without a usable price never hides an earlier one.
+    A later line without a usable price never hides an earlier one. Such lines are left out, unless
+    `keep_unpriced` is set; a SKU that has no others then gets a null price. `totals` are further
+    aggregates over the lines that are kept, by column name.
     """
-    usable = orders.where(F.col("prod_sku").isNotNull() & has_usable_price())
-    latest = F.max(ranked_price())
-    return usable.groupBy(sku()).agg(
-        latest.prod_retail_price.alias("prod_retail_price"), latest.order_date.alias("price_date")
+    lines = orders.where(F.col("prod_sku").isNotNull())
+    if keep_unpriced:
+        latest = F.max(F.when(has_usable_price(), ranked_price()))
+    else:
+        lines, latest = lines.where(has_usable_price()), F.max(ranked_price())
+    return lines.groupBy(sku()).agg(
+        latest.prod_retail_price.alias("prod_retail_price"),
+        latest.order_date.alias("price_date"),
+        *(total.alias(name) for name, total in totals.items()),
     )
 
 
-def dim_products(orders: DataFrame) -> DataFrame:
-    """One row per SKU that ever had a usable price, with the latest one."""
-    return latest_prices(orders).drop("price_date")
+def dim_products(orders: DataFrame, keep_unpriced: bool = False, **totals: Column) -> DataFrame:
+    """One row per SKU that ever had a usable price, with the latest one.
+
+    `keep_unpriced` adds the other SKUs and `totals` further columns, as in `latest_prices`.
+    """
+    return latest_prices(orders, keep_unpriced, **totals).drop("price_date")

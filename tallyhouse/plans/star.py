@@ -9,7 +9,7 @@ from tallyhouse.operators.customers import dim_customers
 from tallyhouse.operators.hot_keys import KeyTable
 from tallyhouse.operators.orders import dim_products, order_lines, sku
 from tallyhouse.operators.ranking import with_rows_before
-from tallyhouse.sources.schemas import CLEANED, LONG, columns_of, schema_of
+from tallyhouse.sources.schemas import CLEANED, LONG, TEXT, columns_of, schema_of
 from tallyhouse.sources.scratch import spill
 from tallyhouse.sources.tables import Table
 
@@ -25,23 +25,26 @@ class Dimension:
     key: str
     natural: str
 
-    def load(self, members: DataFrame) -> None:
+    def load(self, members: DataFrame) -> DataFrame:
         """Take over the details of `members`. New ones are numbered on from the highest key.
 
         Stored members that are not among them stay as they are, so no key is ever used again.
+        Returns each member's `count` of lines, which can be read without another pass over those.
         """
         stored, key, natural = self.table.read(), self.key, self.natural
         [highest] = stored.agg(F.coalesce(F.max(key), F.lit(UNKNOWN_KEY))).first()
         members = spill(members.join(stored.select(natural, key), natural, "left"))
-        new = with_rows_before(members.where(F.isnull(key)), [natural], "place")
+        details = members.drop("count")
+        new = with_rows_before(details.where(F.isnull(key)), [natural], "place")
         rows = self.table.spark.range(UNKNOWN_KEY, UNKNOWN_KEY + 1, numPartitions=1).toDF(key)
         for part in (
             stored.where(F.col(key) != UNKNOWN_KEY).join(members, natural, "anti"),
-            members.where(F.isnotnull(key)),
+            details.where(F.isnotnull(key)),
             new.withColumn(key, F.col("place") + highest + 1),
         ):
             rows = rows.unionByName(part, allowMissingColumns=True)
         self.table.replace(rows)
+        return members.select(natural, "count")
 
     def add_keys(self, lines: DataFrame, uses: DataFrame) -> DataFrame:
         """`lines` with their key. `uses` counts the lines per member, to spread the busiest."""
@@ -49,15 +52,20 @@ class Dimension:
         keyed = KeyTable(keys, self.natural, load="count").join_to(lines, _whole(lines), "left")
         return keyed.drop("count").fillna(UNKNOWN_KEY, [self.key])
 
-    def add_details(self, rows: DataFrame, facts: DataFrame, *details: str) -> DataFrame:
-        """`rows`, which are the `facts` with any further columns, with their member's details."""
+    def add_details(self, facts: DataFrame, uses: DataFrame, *details: str) -> DataFrame:
+        """`facts` with their member's details.
+
+        `uses` counts the facts per key, only to spread the busiest: it may be stale or empty.
+        """
         members = self.table.read().select(self.key, self.natural, *details)
-        used = KeyTable(members.join(facts.groupBy(self.key).count(), self.key), self.key, "count")
-        return used.join_to(rows, _whole(rows)).drop("count")
+        counted = KeyTable(members.join(uses, self.key, "left"), self.key, load="count")
+        return counted.join_to(facts, _whole(facts)).drop("count")
 
-    def require_one_member_each(self, facts: DataFrame) -> None:
+    def require_one_member_each(self, uses: DataFrame) -> None:
         single = self.table.read().groupBy(self.key).count().where(F.col("count") == 1)
-        if stray := facts.select(self.key).distinct().join(single, self.key, "anti").first():
+        strays = uses.select(self.key).join(single, self.key, "anti")
+        # With an order, `first` takes one job; without, it keeps starting more until it has a row.
+        if stray := strays.orderBy(self.key).first():
             raise ValueError(f"{self.key} {stray[0]} does not find exactly one member")
 
 
@@ -65,7 +73,8 @@ class SalesStar:
     """The order facts and their two dimensions, stored under one root.
 
     The dimensions only ever gain members and are committed first, so the facts find their members
-    even if a load stops halfway, and loading the same lines again changes nothing.
+    even if a load stops halfway, and loading the same lines again changes nothing. The table
+    `key_uses` has the number of facts per key, which a load finds while it verifies them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -79,26 +88,33 @@ class SalesStar:
         del measures["cust_num"], measures["prod_sku"]
         schema = schema_of(customer_key=LONG, product_key=LONG, **measures)
         self.facts = Table(spark, f"{root}/fact_sales", schema)
+        uses = schema_of(key_name=TEXT, key=LONG, count=LONG)
+        self.key_uses = Table(spark, f"{root}/key_uses", uses)
 
     def load(self, orders: DataFrame) -> int:
         """Bring the dimensions up to date with raw order lines, and make those the facts."""
         lines = order_lines(orders).withColumn("prod_sku", sku())
-        buyers, skus = (lines.groupBy(name).count().dropna() for name in ("cust_num", "prod_sku"))
-        skus = spill(skus)
-        self.customers.load(dim_customers(orders))
-        self.products.load(skus.join(dim_products(orders), "prod_sku", "left"))
+        buyers = self.customers.load(dim_customers(orders, count=F.count("*")))
+        skus = self.products.load(dim_products(orders, keep_unpriced=True, count=F.count("*")))
         facts = self.products.add_keys(self.customers.add_keys(lines, buyers), skus)
         return self.facts.replace(facts, verify=self._require_members)
 
     def read(self) -> DataFrame:
         """The facts with the customer's number and status, and the product's SKU and price."""
         facts = self.facts.read()
-        with_customers = self.customers.add_details(facts, facts, "cust_status")
-        return self.products.add_details(with_customers, facts, "prod_retail_price")
+        facts = self.customers.add_details(facts, self._uses_of(self.customers), "cust_status")
+        return self.products.add_details(facts, self._uses_of(self.products), "prod_retail_price")
 
     def _require_members(self, facts: DataFrame) -> None:
+        """Count both keys of the written facts in one pass, and look up each key that occurs."""
+        keys = facts.unpivot([], [self.customers.key, self.products.key], "key_name", "key")
+        self.key_uses.replace(keys.groupBy("key_name", "key").count())
         for dimension in (self.customers, self.products):
-            dimension.require_one_member_each(facts)
+            dimension.require_one_member_each(self._uses_of(dimension))
+
+    def _uses_of(self, dimension: Dimension) -> DataFrame:
+        uses = self.key_uses.read().where(F.col("key_name") == dimension.key)
+        return uses.select(F.col("key").alias(dimension.key), "count")
 
 
 def _whole(rows: DataFrame) -> Column:

@@ -1,13 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
 import io
+import json
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +127,28 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def rows_read_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the tasks of `job` read from files, by an event log kept just for it."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def assert_no_cross_join(rows: DataFrame) -> None:
     assert not re.search("Cartesian|NestedLoop", plan_of(rows, "simple"))
 

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.plans.star import SalesStar
-from tests.support import grid, shown
+from tallyhouse.plans.star import Dimension, SalesStar
+from tallyhouse.session import configured
+from tests.support import NO_BROADCASTS, grid, rows_read_by, shown
 
 LINE = "cust_num cust_status prod_sku prod_retail_price"
 
@@ -28,3 +30,41 @@ def test_keys_outlast_their_members_and_repeated_loads(spark, tmp_path):
     star.products.table.replace(star.products.table.read().where("product_key <> 3"))
     with pytest.raises(ValueError, match="product_key 3"):
         star.products.require_one_member_each(star.facts.read())
+
+
+def test_a_load_takes_four_passes_over_the_lines_and_reading_takes_one(spark, tmp_path):
+    lines = [(n % 7, "New", f"sku-{n % 5}", n % 3) for n in range(5000)]
+    grid(spark, "order_details", LINE, *lines).write.parquet(str(tmp_path / "orders"))
+    orders = spark.read.parquet(str(tmp_path / "orders"))
+    star = SalesStar(spark, str(tmp_path / "star"))
+    assert rows_read_by(spark, lambda: star.load(orders)) // len(lines) == 4
+    assert rows_read_by(spark, lambda: star.read().collect()) // len(lines) == 1
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_null_unpriced_and_repeated_lines_stay_with_or_without_counts(spark, tmp_path, settings):
+    lines = [(1, "New", "a", 2), (2, "Old", "", None), *[(1, "New", "A ", -3), (None,) * 4] * 300]
+    expected = [
+        *[(0, 0, None, None, None, None)] * 300,
+        *[(1, 2, 1, "New", "A", "2.00")] * 301,
+        (2, 1, 2, "Old", "", None),
+    ]
+    with configured(spark, settings):
+        SalesStar(spark, str(tmp_path)).load(grid(spark, "order_details", LINE, *lines))
+        star = SalesStar(spark, str(tmp_path))
+        assert shown(star.read(), f"customer_key product_key {LINE}") == expected
+        assert ("customer_key", 1, 301) in shown(star.key_uses.read())
+        star.key_uses.replace(star.key_uses.read().limit(0))
+        assert shown(star.read(), f"customer_key product_key {LINE}") == expected
+
+
+def test_facts_without_a_key_do_not_replace_those_of_an_empty_load(spark, tmp_path, monkeypatch):
+    def without_keys(dimension, lines, uses):
+        return lines.withColumn(dimension.key, F.lit(None))
+
+    star = SalesStar(spark, str(tmp_path))
+    assert star.load(grid(spark, "order_details", LINE)) == 0
+    monkeypatch.setattr(Dimension, "add_keys", without_keys)
+    with pytest.raises(ValueError, match="customer_key None"):
+        star.load(grid(spark, "order_details", LINE, (1, "New", "a", 2)))
+    assert shown(star.read()) == []
