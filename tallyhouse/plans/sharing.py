anonymized_export: publish drafts by renaming them

Symptom: An export wrote every data set twice, first as a draft and then into the target.
Evidence: 16.1 million rows were read for 3.0 million input rows. Publishing decoded and encoded all 2.9 million masked rows again, which took over a fifth of the CPU.
Fix: Drafts that pass the leak search are renamed into the target, and are written again only for another file system or a caller's own writer. Drafts without a text column are no longer read at all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 756 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.17 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 231 -> 231 MB; at 6 GB of input CPU 3480 -> 2639 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 20.30 -> 13.06 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 821 -> 662 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.13 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 231 -> 231 MB.

@@ -57,7 +57,7 @@ def export_masked(
 ) -> None:
     """Write the five masked data sets as `<target>/<data set>`, without the salt or any mapping.
 
-    They are first written to the shared folder and searched for leaks; `target` is touched only if
+    They are first written to the shared folder and searched for leaks, and move to `target` only if
     there are none. It never holds two exports. This function deletes nothing there, so it refuses a
     target that has an earlier one. To replace that, pass a `write(rows, path)` that overwrites.
     """
@@ -65,14 +65,14 @@ def export_masked(
     folder = Folder(spark, target)
     if write is None and any(map(folder.has, DATA_SETS)):
         raise FileExistsError(f"{target} holds an earlier export; remove it or name another target")
-    write = write or (lambda rows, path: rows.write.parquet(path))
 
     masked = masked_data_sets(raw, masker, places, salt)
+    drafts = [staged(masked[name], publish_as=None if write else folder / name) for name in masked]
     with ExitStack() as scratch:
-        drafts = run_all(spark, lambda rows: scratch.enter_context(staged(rows)), masked.values())
-        written = dict(zip(masked, drafts, strict=True))
+        written = dict(zip(masked, run_all(spark, scratch.enter_context, drafts), strict=True))
         require_no_leaks(written, raw["order_details"], masker, accept_terms_in_ids)
-        run_all(spark, lambda name: write(written[name], folder / name), written)
+        if write:
+            run_all(spark, lambda name: write(written[name], folder / name), written)
 
 
 def masked_data_sets(
@@ -103,7 +103,7 @@ def require_no_leaks(
     accept_terms_in_ids: bool = False,
 ) -> None:
     """Raise if the export has a true name or email, or a listed term outside a placeholder."""
-    texts = list(map(_texts, written.values()))
+    texts = [_texts(rows) for rows in written.values() if "string" in dict(rows.dtypes).values()]
     between_masks = F.explode(F.split("value", rf"\Q{MASK}\E"))
     pieces = reduce(DataFrame.union, texts).distinct().withColumn("value", between_masks)
     terms = masker.mask(pieces, "value").where(F.col("replacements") > 0)

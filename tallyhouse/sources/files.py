@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,20 @@ class Folder:
             self._fs.delete(self._path_of(self / name), True)
             self._claimed.remove(name)
 
+    def hand_over(self, name: str, path: str) -> bool:
+        """Rename an entry that this object claimed to a free `path`. Returns whether it could."""
+        other = Folder(self.spark, path)
+        target = self._path_of(other.path)
+        is_near = self._fs.getUri().equals(other._fs.getUri())
+        if name not in self._claimed or not is_near or self._fs.exists(target):
+            return False
+        self._fs.mkdirs(target.getParent())
+        try:
+            return self._fs.rename(self._path_of(self / name), target)
+        except Py4JJavaError:
+            # A file system may refuse to rename across its mount points or encryption zones.
+            return False
+
     def touch(self, name: str) -> None:
         self._fs.create(self._path_of(self / name), False).close()
 

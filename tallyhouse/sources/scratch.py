@@ -62,13 +62,22 @@ def spill(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like `spill`, but in folders by `partition_by`, and only for the length of a block."""
+def staged(
+    rows: DataFrame, partition_by: Sequence[str] = (), publish_as: str | None = None
+) -> Iterator[DataFrame]:
+    """Like `spill`, but in folders by `partition_by`, and only for the length of a block.
+
+    If the block ends without an error, the files become the new folder `publish_as`, if one is
+    given. They are written again only where they cannot be renamed, as on another file system.
+    """
     spark = rows.sparkSession
     folder, name = Folder(spark, _run_folder(spark)), uuid.uuid4().hex
     try:
         rows.write.partitionBy(*partition_by).parquet(folder.claim(name))
-        yield spark.read.schema(rows.schema).parquet(folder / name)
+        stored = spark.read.schema(rows.schema).parquet(folder / name)
+        yield stored
+        if publish_as and not folder.hand_over(name, publish_as):
+            stored.write.partitionBy(*partition_by).parquet(publish_as)
     finally:
         folder.release(name)
 

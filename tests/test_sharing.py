@@ -2,15 +2,18 @@
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.plans import sharing
 from tallyhouse.plans.sharing import DATA_SETS, LeakFound, export_manifest, export_masked
 from tallyhouse.privacy.demographics import require_k_anonymity
 from tallyhouse.privacy.phrases import MASK, TermMasker
 from tallyhouse.queries.specs import spec_sql
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_input, read_raw_tables
 from tallyhouse.sources.schemas import CLEANED, FEEDS
-from tests.support import assert_matches_sql, grid, in_order, shown, table
+from tallyhouse.sources.scratch import staged
+from tests.support import assert_matches_sql, grid, in_order, rows_read_by, shown, table
 
 SALT = "made-up salt"
 
@@ -78,6 +81,51 @@ def test_empty_and_repeated_rows_are_exported_as_they_are(spark, tiny, terms, tm
         assert [set(row) for row in rows] == [{None}, {None}]
 
 
+def test_an_export_reads_to_mask_and_to_search_but_not_to_publish(spark, tiny, terms, tmp_path):
+    # The names are made up.
+    lines = [(n % 7, f"Quill {n % 7}", "RED-1") for n in range(20_000)]
+    orders = grid(spark, "order_details", "cust_num cust_last_name prod_sku", *lines)
+    orders.write.parquet(str(tmp_path / "order_details.parquet"))
+    raw = {feed: table(spark, feed) for feed in FEEDS}
+    raw["order_details"] = read_input(spark, str(tmp_path), "order_details")
+    places, target = read_input(spark, tiny, "location_pool"), str(tmp_path / "new" / "an export")
+    read = rows_read_by(spark, lambda: export_masked(raw, terms, places, target, SALT))
+    assert read // len(lines) == 4
+    counts = dict(shown(export_manifest(spark, target), "data_set row_count"))
+    assert counts == dict.fromkeys(DATA_SETS, 0) | {"order_details": len(lines)}
+
+
+def test_drafts_are_published_to_another_file_system_but_never_over_a_folder(spark, tmp_path):
+    mounts = spark._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.elsewhere.link./out", tmp_path.as_uri())
+    with staged(spark.range(2), publish_as="viewfs://elsewhere/out/rows"):
+        assert not list(tmp_path.iterdir())
+    with pytest.raises(AnalysisException, match="already exists"):
+        with staged(spark.range(3), publish_as=str(tmp_path / "rows")):
+            pass
+    assert not Folder(spark, str(tmp_path)).hand_over("rows", str(tmp_path / "not claimed"))
+    assert shown(spark.read.parquet(str(tmp_path / "rows"))) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("max_pattern_terms", [2, 1], ids=["pattern", "join"])
+def test_a_leak_counts_once_and_nulls_guests_and_labels_are_nobody(spark, terms, max_pattern_terms):
+    # The names and addresses are made up.
+    columns = "cust_first_name cust_last_name cust_email cust_city"
+    nobody = [(None,) * 4, ("Guest", None, None, None)]
+    true = grid(spark, "order_details", columns, *nobody, *[("Zoë", "Ely", "z@e.test", None)] * 2)
+    masker = TermMasker(terms, max_pattern_terms)
+
+    def search(*lines) -> None:
+        written = grid(spark, "order_details", columns, *nobody, *lines, *lines)
+        sharing.require_no_leaks({"order_details": written}, true, masker)
+
+    search(("First-ask", "", None, "ELY"), (None, None, None, f"{MASK} Park"))
+    with pytest.raises(LeakFound, match="^2 true names"):
+        search(("ely ", "ZOË", None, None), (None, "Ely", None, None))
+    with pytest.raises(LeakFound, match="^1 texts"):
+        search((None, None, None, f"{MASK} Lodge"))
+
+
 def test_an_export_with_true_names_is_withdrawn(export, tmp_path, monkeypatch):
     monkeypatch.setattr(sharing, "pseudonymize", lambda orders, salt: orders)
     with pytest.raises(LeakFound, match="true names"):
