document_languages: count n-grams with less work

Symptom: Language identification took 245 CPU seconds a GB, 214 of them in Python.
Evidence: Counting n-grams was 5.5 of 7.1 s in a profile. It split each text into word objects, then masked, copied and sorted a million n-grams at a time. Training also read every text once more just to count documents.
Fix: Collapse spaces on the array and sort each text's n-grams in place, in chunks that fit the cache, with no pattern compiled per chunk. Documents are counted along with their n-grams. The model and scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 336 -> 209 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1789 -> 1019 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.14 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 173 -> 135 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -3,14 +3,21 @@
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import broadcast, chunks, code_points, limit_batches, strings_of
+from tallyhouse.llm.batches import (
+    bounds_of,
+    broadcast,
+    chunks,
+    code_points,
+    limit_batches,
+    strings_of,
+)
 from tallyhouse.llm.columns import whole_row
 
 UNDETERMINED = "und"
@@ -19,6 +26,8 @@ _LETTER = r"\p{L}"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # ASCII digits, signs and white space all read as a space; they say nothing about the language.
 _SIGNS_TO_SPACE = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
+# A character has several n-grams of four bytes each, which should fit the processor's cache.
+_CHUNK_BYTES = 1 << 16
 # The model is collected and broadcast, at four bytes a cell.
 MAX_MODEL_CELLS = 1 << 25
 
@@ -36,18 +45,31 @@ class Ngrams:
 
     def count(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A chunk's sparse matrix of texts by buckets, by rows: bounds, buckets and counts."""
-        points, bounds = code_points([_normalised(text) for text in texts])
-        owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << self.bits, np.diff(bounds))
-        cells, grams = [], np.zeros(len(points) + 1, np.uint32)
-        for offset in range(min(self.longest, len(points))):
-            grams = (grams[:-1] ^ points[offset:]) * _MULTIPLIER
-            cell = grams >> (32 - self.bits) | owners[offset:]
-            cells.append(cell[owners[: len(grams)] == owners[offset:]])
-        cells = np.sort(np.concatenate(cells))
-        edges = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1], [True]]))
-        cells = cells[edges[:-1]]
-        rows = np.searchsorted(cells, np.arange(len(texts) + 1, dtype=np.uint32) << self.bits)
-        return rows, (cells & ((1 << self.bits) - 1)).astype(np.intp), np.diff(edges)
+        buckets, bounds = self._buckets(texts)
+        for start, end in pairwise(bounds.tolist()):
+            buckets[start:end].sort()
+        is_edge = np.empty(len(buckets) + 1, bool)
+        np.not_equal(buckets[1:], buckets[:-1], out=is_edge[1:-1])
+        is_edge[bounds] = True
+        edges = np.flatnonzero(is_edge)
+        return np.searchsorted(edges, bounds), buckets[edges[:-1]].astype(np.intp), np.diff(edges)
+
+    def _buckets(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket of every n-gram, text after text, and the bounds between the texts."""
+        points, bounds = _normalised(texts)
+        by_length, grams = [], np.zeros(len(points) + 1, np.uint32)
+        for offset in range(self.longest):
+            grams = grams[:-1]
+            grams ^= points[offset:]
+            grams *= _MULTIPLIER
+            by_length.append(grams >> (32 - self.bits))
+        sizes = np.maximum(np.diff(bounds)[:, None] - np.arange(self.longest), 0)
+        within_texts = [
+            buckets[start : start + size]
+            for start, own_sizes in zip(bounds[:-1].tolist(), sizes.tolist(), strict=True)
+            for buckets, size in zip(by_length, own_sizes, strict=True)
+        ]
+        return np.concatenate(within_texts), bounds_of(sizes.sum(axis=1))
 
 
 @dataclass(frozen=True)
@@ -82,7 +104,7 @@ class LanguageModel:
         # The matrix is in single precision, so further digits would be noise.
         posteriors = np.exp(scores.max(axis=1) - total).round(6)
         best = np.take(self.languages, scores.argmax(axis=1))
-        lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+        lettered = [any(map(str.isalpha, text)) for text in texts]
         return np.where(lettered, best, UNDETERMINED), np.where(lettered, posteriors, 0.0)
 
 
@@ -98,29 +120,38 @@ def train_language_model(
     labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER))
     buckets = 1 << ngrams.bits
     most = MAX_MODEL_CELLS // buckets
-    documents = dict(sorted(labelled.groupBy("lang").count().take(most + 1)))
-    if len(documents) > most:
+    # Listing all labels reads no text. Only if they are too many does it matter which have one.
+    labels = _labels(docs, most + 1)
+    if len(labels) > most:
+        labels = _labels(labelled, most + 1)
+    if len(labels) > most:
         raise ValueError(f"over {most} languages; check the labels or hash to fewer bits")
-    numbers = {language: number for number, language in enumerate(documents)}
+    numbers = {language: number for number, language in enumerate(labels)}
+    # A language has a cell for each bucket, and a last one that counts its documents.
+    width = buckets + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(buckets, np.int64))
-        for chunk in chunks(batches):
+        totals = defaultdict(lambda: np.zeros(width, np.int64))
+        for chunk in chunks(batches, size=_CHUNK_BYTES):
             rows, found, counts = ngrams.count(strings_of(chunk["text"]))
-            labels = chunk["lang"].to_pylist()
-            for language, start, end in zip(labels, rows[:-1], rows[1:], strict=True):
-                np.add.at(totals[numbers[language]], found[start:end], counts[start:end])
+            languages = chunk["lang"].to_pylist()
+            for language, (start, end) in zip(languages, pairwise(rows.tolist()), strict=True):
+                total = totals[numbers[language]]
+                np.add.at(total, found[start:end], counts[start:end])
+                total[-1] += 1
         for number, counts in totals.items():
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": number * buckets + seen, "n": counts[seen]})
+            yield pa.record_batch({"cell": number * width + seen, "n": counts[seen]})
 
     cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell")
     cells = cells.agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full((len(documents), buckets), smoothing)
-    counts.ravel()[cells["cell"].to_numpy()] += cells["n"].to_numpy()
-    sizes = np.array(list(documents.values()), np.float64)
+    counts = np.zeros((len(labels), width))
+    counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    learned = counts[:, -1] > 0
+    sizes, counts = counts[learned, -1], counts[learned, :-1] + smoothing
     log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(tuple(documents), np.log(sizes / sizes.sum()), log_probabilities, ngrams)
+    languages = tuple(compress(labels, learned))
+    return LanguageModel(languages, np.log(sizes / sizes.sum()), log_probabilities, ngrams)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -159,7 +190,7 @@ def _guess(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def guess(texts: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch({"text": texts})])
+        parts = chunks([pa.record_batch({"text": texts})], size=_CHUNK_BYTES)
         guesses = [shared.value.classify(strings_of(part["text"])) for part in parts]
         columns = [pa.array(np.concatenate(column)) for column in zip(*guesses, strict=True)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
@@ -167,6 +198,15 @@ def _guess(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     return guess(text)
 
 
-def _normalised(text: str) -> str:
-    """Lower-case words with one space between and around them."""
-    return f" {b' '.join(text.lower().encode().translate(_SIGNS_TO_SPACE).split()).decode()} "
+def _labels(docs: DataFrame, most: int) -> list[str]:
+    return sorted(label for [label] in docs.select("lang").dropna().distinct().take(most))
+
+
+def _normalised(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The `code_points` of each text's lower-case words, with one space between and around them."""
+    spaced = [f" {text} ".lower().encode().translate(_SIGNS_TO_SPACE).decode() for text in texts]
+    points, bounds = code_points(spaced)
+    is_space = points == ord(" ")
+    is_repeat = is_space & np.roll(is_space, 1)
+    is_repeat[bounds[:-1]] = False
+    return points[~is_repeat], bounds - np.searchsorted(np.flatnonzero(is_repeat), bounds)

@@ -1,6 +1,8 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -13,7 +15,7 @@ from tallyhouse.llm.language import (
 )
 from tallyhouse.llm.queries import document_languages, read_table
 from tests.llm.corpus import documents, prose, rows_of, stored, with_clashes
-from tests.support import shown
+from tests.support import plan_of, shown
 
 # Made-up languages, each with letters of its own.
 EXAMPLES = [("Abba, baba!", "ab"), ("abab", "ab"), ("ωψω ψωψ a", "gr"), ("123", "no"), ("x", None)]
@@ -60,6 +62,48 @@ def test_scores_are_the_posteriors_of_naive_bayes(model):
     assert math.isclose(score, joint[guess] / sum(joint.values()), rel_tol=1e-5)
 
 
+def test_n_grams_never_reach_into_the_next_text():
+    words = {"a": " a ", "A.": " a ", " \n1 b,, ΑΣ ": " b ας ", "İ": " i̇ ", "x x x": " x x x "}
+    rows, _, counts = Ngrams(bits=19).count(["", *words, " ."])
+    found = [sorted(counts[start:end]) for start, end in pairwise(rows)]
+    assert found[1:-1] == [sorted(grams(text).values()) for text in words.values()]
+
+
+def test_counting_keeps_few_copies_of_the_n_grams():
+    texts = [prose(random.Random(seed), 1000, "ab") for seed in range(20)]
+    tracemalloc.start()
+    try:
+        Ngrams().count(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 48 * sum(map(len, texts))
+
+
+def test_labels_are_listed_without_reading_the_texts(spark, tiny, monkeypatch):
+    docs, plans = read_table(spark, tiny), []
+    take = type(docs).take
+
+    def noted_take(rows, number):
+        plans.append(plan_of(rows))
+        return take(rows, number)
+
+    monkeypatch.setattr(type(docs), "take", noted_take)
+    assert train_language_model(docs).languages
+    [plan] = plans
+    assert "ReadSchema: struct<lang:string>" in plan
+
+
+@pytest.mark.parametrize("room", [2, 10])
+def test_repeats_count_again_and_labels_without_a_letter_not_at_all(spark, monkeypatch, room):
+    monkeypatch.setattr(language, "MAX_MODEL_CELLS", room << 16)
+    examples = [*EXAMPLES, ("abab", "ab"), (None, "aa"), ("", "bb"), (None, "gr"), (None, None)]
+    learned = train_language_model(rows_of(spark, "text string, lang string", examples))
+    assert learned.languages == ("ab", "gr")
+    assert list(map(math.exp, learned.log_priors)) == pytest.approx([3 / 4, 1 / 4])
+    assert list(learned.classify(["baba", "ψω", "½ ²"])[0]) == ["ab", "gr", "und"]
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", " \n", "12 + 34 🍇", "ψ", prose(random.Random(0), 200_000, "ab")]
     docs = with_clashes(documents(spark, texts, (4, "ψ"), (None, "BABA")))
